@@ -40,6 +40,7 @@ PROMISES = {f"raw_{entity.name}": Promise(("batch_id", "ingest_date")) for entit
 }
 
 NAMES = ["", " ", "007", "_x", "a/b", "..", "50%+1", "k=v", "[*]", "Ærø", "😀", "NULL", "x" * 300]
+EXTREME_IDS = [0, -1, 2**63 - 1, -(2**63)]
 TYPED_TEXT = {
     "int": [" 3 ", "+3", "-0", "03", "2.5", "2147483647", "2147483648", "\t3", "3\n", "٣", "", " "],
     "float": ["NaN", "1e3", ".5", "5.", "1,299.00", "-4.25", "+1.50", "1.5f", "0.125", "2\n", ""],
@@ -66,7 +67,7 @@ LINES = [
     '""',
     '"",""',
     "#1,not a comment",
-    "﻿2,byte order mark",
+    "\ufeff2,byte order mark",
     '3,"say ""hi"", twice",back\\slash\\',
     "4,carriage\rreturn,\x00,\\N,NULL\r",
     "5,6,7,8,9,10,11,12,13,14",
@@ -76,7 +77,7 @@ DOCUMENTS = ["", "{}", " {}\n", "null", "[]", "[{}]", "{} {}", "{}x", "{'next':
 
 ODD_VALUES: dict[str, list] = {
     **{f.name: TYPED_TEXT[f.type] for e in RETAIL for f in e.fields if f.type in TYPED_TEXT},
-    **{f.name: [0, -1, 2**63 - 1, -(2**63)] for e in RETAIL for f in e.fields if f.type == "bigint"},
+    **{f.name: EXTREME_IDS for e in RETAIL for f in e.fields if f.type == "bigint"},
     "watermark_used": TYPED_TEXT["timestamp"],
     "ceiling_used": TYPED_TEXT["timestamp"],
     "line_text": LINES,

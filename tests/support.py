@@ -28,7 +28,9 @@ def at(text: str) -> datetime:
     return datetime.fromisoformat(text)
 
 
-def frame(spark: SparkSession, schema: T.StructType | str, rows: Iterable[Sequence | Mapping]) -> DataFrame:
+def frame(
+    spark: SparkSession, schema: T.StructType | str, rows: Iterable[Sequence | Mapping]
+) -> DataFrame:
     """A DataFrame from tuples, or from mappings that may leave columns out."""
     if isinstance(schema, str):
         schema = T.StructType.fromDDL(schema)
@@ -78,7 +80,7 @@ def _same(left: Any, right: Any) -> bool:
 
 
 def assert_same_rows(actual: Sequence[Record], expected: Sequence[Record]) -> None:
-    """Compare as multisets on the expected columns. Sums of floats may differ in the last digits."""
+    """Compare as multisets on the expected columns. Float sums may differ in the last digits."""
     columns = list(expected[0]) if expected else []
 
     def ordered(rows: Sequence[Record]) -> list[list]:

@@ -6,11 +6,11 @@ cleaning, the quality gate and the gold load need nothing else.
 
 from __future__ import annotations
 
+import tomllib
 from collections.abc import Iterable
 from dataclasses import dataclass, replace
 from pathlib import Path
 
-import yaml
 from pyspark.sql import types as T
 
 # Declared column types and the Spark types that they are stored as.
@@ -94,6 +94,8 @@ class Entity:
             raise ValueError(f"{self.name}: unknown columns {sorted(unknown)}")
         if not self.key or not all(self.field(name).required for name in self.key):
             raise ValueError(f"{self.name}: the key must be one or more required columns")
+        if any(self.field(name).personal for name in self.key):
+            raise ValueError(f"{self.name}: a key appears in reports, so it cannot be personal")
         if self.windowed_by and not self.field(self.windowed_by).parent:
             raise ValueError(f"{self.name}: {self.windowed_by} names no parent entity")
 
@@ -101,6 +103,11 @@ class Entity:
     def columns(self) -> list[str]:
         return [field.name for field in self.fields]
 
+    @property
+    def links(self) -> list[Field]:
+        """The columns that name a parent."""
+        return [field for field in self.fields if field.parent]
+
     @property
     def load_type(self) -> str:
         return "incremental" if self.event_time or self.windowed_by else "full_snapshot"
@@ -215,12 +222,12 @@ def by_name(entities: Iterable[Entity]) -> dict[str, Entity]:
 
 
 def load_entities(path: str | Path) -> tuple[Entity, ...]:
-    """Read definitions from a YAML or JSON file.
+    """Read definitions from a TOML file.
 
     The file maps names to the attributes of `Entity` under `entities`. Attributes under
     `defaults` apply to every entity that doesn't set them itself.
     """
-    document = yaml.safe_load(Path(path).read_text(encoding="utf-8"))
+    document = tomllib.loads(Path(path).read_text(encoding="utf-8"))
     entities = []
     for name, own in document["entities"].items():
         settings = document.get("defaults", {}) | own

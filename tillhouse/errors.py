@@ -1,25 +1,29 @@
 """Failures that a scheduler is expected to tell apart."""
 
 
-class MissingSourceError(FileNotFoundError):
+class JobError(Exception):
+    """A job stopped for a reason that it could name."""
+
+
+class MissingSourceError(JobError, FileNotFoundError):
     """An input file or table is not where it should be."""
 
 
-class SchemaChangeError(ValueError):
+class SchemaChangeError(JobError, ValueError):
     """Columns changed in a way that would lose or corrupt data."""
 
 
-class PublishConflictError(RuntimeError):
+class PublishConflictError(JobError):
     """Another writer published the table while this change was being prepared."""
 
 
-class QualityGateError(RuntimeError):
+class QualityGateError(JobError):
     """A blocking quality check failed."""
 
 
-class DuplicateKeyError(RuntimeError):
+class DuplicateKeyError(JobError):
     """A gold table holds a business key more than once."""
 
 
-class FreshnessBreachError(RuntimeError):
+class FreshnessBreachError(JobError):
     """Gold was not ready by its deadline."""

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from datetime import datetime, time, timezone
+from collections.abc import Iterable
+from datetime import UTC, date, datetime, time, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -12,11 +13,32 @@ MICROS_PER_HOUR = 60 * MICROS_PER_MINUTE
 FRIDAY = 4
 
 
+def in_utc(moment: datetime) -> datetime:
+    """The time in UTC. A time without a zone is UTC, whatever the machine's zone is."""
+    return moment.astimezone(UTC) if moment.tzinfo else moment.replace(tzinfo=UTC)
+
+
 def instant(moment: datetime | None) -> Column:
-    """A timestamp literal. A time without a zone is UTC, whatever the machine's zone is."""
-    if moment is not None and moment.tzinfo is None:
-        moment = moment.replace(tzinfo=timezone.utc)
-    return F.lit(moment).cast("timestamp")
+    """A timestamp literal, null for None."""
+    return F.lit(moment and in_utc(moment)).cast("timestamp")
+
+
+def date_range(first: date, last: date) -> list[date]:
+    """All dates from the first to the last, both included."""
+    if last < first:
+        raise ValueError(f"the range {first} to {last} holds no date")
+    return [first + timedelta(days) for days in range((last - first).days + 1)]
+
+
+def on_dates(column: str, dates: Iterable[date]) -> Column:
+    """Whether a date or time column falls on one of the dates.
+
+    Their whole span is stated too, since a scan can test that against the statistics of a file.
+    """
+    if not (days := sorted(set(map(str, dates)))):
+        return F.lit(False)
+    moment, start, end = F.col(column), F.to_date(F.lit(days[0])), F.date_add(F.lit(days[-1]), 1)
+    return (moment >= start) & (moment < end) & moment.cast("date").isin(days)
 
 
 def micros_between(start: Column | str, end: Column | str) -> Column:

@@ -18,12 +18,22 @@ SHAPES = {
 }
 
 
+def _has_shape(text: Column, declared_type: str) -> Column:
+    return text.rlike(rf"\A *{SHAPES[declared_type]} *\z")
+
+
 def parse(text: Column, declared_type: str) -> Column:
     """The typed value of text that may be padded with spaces; null if blank or unreadable."""
     if declared_type == "string":
         return text
-    well_shaped = text.rlike(rf"\A *{SHAPES[declared_type]} *\z")
-    return F.when(well_shaped, text.try_cast(SPARK_TYPES[declared_type]))
+    return F.when(_has_shape(text, declared_type), text.try_cast(SPARK_TYPES[declared_type]))
+
+
+def is_readable(text: Column, declared_type: str) -> Column:
+    """Whether `parse` gives a value. For a float the shape alone decides, which spares the cast."""
+    if declared_type == "float":
+        return text.isNotNull() & _has_shape(text, declared_type)
+    return parse(text, declared_type).isNotNull()
 
 
 def is_blank(text: Column) -> Column:

@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.entities import Entity
+from tillhouse.jobs import bronze
 from tillhouse.jobs.alerts import alert_table, raise_alerts
 from tillhouse.operators import arrival, marks
+from tillhouse.operators.frames import EntityFrames
 from tillhouse.storage import changes
 from tillhouse.storage.lake import Lake
 from tillhouse.storage.published import PublishedTable
@@ -46,6 +52,16 @@ def validate(lake: Lake, manifests: DataFrame, found: DataFrame) -> DataFrame:
     return outcome.select("batch_id", "entity", F.isnull("ok").alias("skipped"), "ok", "reason")
 
 
+def validated_rows(
+    lake: Lake, entities: Sequence[Entity], dates: Sequence[date], scratch: Scratch | None = None
+) -> EntityFrames:
+    """The raw rows of the batches that were landed under these dates and passed validation."""
+    passed = verdict_table(lake).read().where("ok")
+    listing = bronze.manifests(lake, dates).join(passed, "batch_id", "left_semi")
+    listing = (scratch or Scratch(lake.spark)).keep(listing.hint("rebalance"))
+    return {entity: bronze.read(lake, entity, dates, listing) for entity in entities}
+
+
 def quarantine(lake: Lake, objects: DataFrame) -> None:
     """Copy the objects of batches that failed validation, then alert once for each batch."""
     alerted = alert_table(lake).read().where(F.col("cause") == "quarantine")

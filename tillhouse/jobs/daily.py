@@ -10,6 +10,7 @@ All sources go through each stage together, but they pass or fail the quality ga
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from datetime import UTC, date, datetime, time, timedelta
@@ -33,6 +34,8 @@ from tillhouse.storage.lake import Lake
 from tillhouse.storage.published import PublishedTable
 from tillhouse.storage.scratch import Scratch
 
+log = logging.getLogger(__name__)
+
 BATCH_SCHEMA = (
     "source_name string, entity string, batch_id string, ingest_date date, "
     "watermark timestamp, ceiling timestamp, run_id string"
@@ -89,20 +92,27 @@ class DailyRun:
         `today` is the ingest date of batches that have none yet.
         """
         batches = self._open_batches(extract, today or datetime.now(UTC).date())
-        steps = (self._validate, self._catalogue, self._transform, self._check, self._load)
+
+        def land(work: Work) -> None:
+            bronze.land(self.lake, extract, batches, work.batches, look_back=self.after is None)
+
+        steps = (land, self._validate, self._catalogue, self._transform, self._check, self._load)
         with Scratch(self.lake.spark) as scratch:
-            if work := self._due(batches, "LANDED", stop, scratch):
-                bronze.land(self.lake, extract, batches, work.batches, look_back=self.after is None)
-            manifests = scratch.keep(self.manifests())
-            last = STAGES.index(stop.stage) if stop else marks.LAST_STAGE
-            for stage, step in zip(STAGES[1 : last + 1], steps):
-                if work := self._due(manifests, stage, stop, scratch):
-                    step(work)
-            if stop:
-                return None
-            verdict, _ = together(
-                self.lake.spark, self._freshness, lambda: watermarks.advance(self.lake, manifests)
-            )
+            due = None
+            for stage, step in zip(STAGES, steps):
+                due = self._due(batches, stop, scratch) if due is None else due
+                if stage in due:
+                    log.info("run %s: taking batches to %s", self.run_id, stage)
+                    step(due[stage])
+                    due = None
+                if stop and stop.stage == stage:
+                    return None
+        verdict, *_ = together(
+            self.lake.spark,
+            self._freshness,
+            self._quarantine,
+            lambda: watermarks.advance(self.lake, self.manifests()),
+        )
         return verdict
 
     def batches(self) -> DataFrame:
@@ -111,15 +121,14 @@ class DailyRun:
 
     def manifests(self) -> DataFrame:
         """The manifests of those that have been landed."""
-        batches = self.batches()
-        landed = bronze.manifests(self.lake, partition_values(batches, "ingest_date"))
-        return landed.join(batches, "batch_id", "left_semi")
+        landed = bronze.manifests(self.lake, self._dates())
+        return landed.join(self.batches(), "batch_id", "left_semi")
 
     def report(self) -> DataFrame:
         """One row per landed batch: its rows in each layer, and the stage that it is at."""
-        batches = self.batches()
-        dates = partition_values(batches, "ingest_date")
-        cleaned = union_all(self.lake.silver(e).read(dates).select("batch_id") for e in self.entities)
+        dates = self._dates()
+        stored = (self.lake.silver(entity).read(dates) for entity in self.entities)
+        cleaned = union_all(rows.select("batch_id") for rows in stored)
         stage = F.when(F.col("quarantined"), "QUARANTINED").otherwise(F.col("stage"))
         silver_rows = F.zeroifnull("count")
         return (
@@ -136,6 +145,14 @@ class DailyRun:
             )
         )
 
+    def held_back(self) -> DataFrame:
+        """The batches that wait at the quality gate; after a whole run, those that failed it."""
+        waiting = self.lake.registry.with_next_stage(self.batches())
+        return waiting.where(F.col("next_stage") == "DQ_PASSED").drop("next_stage")
+
+    def _dates(self) -> list[date]:
+        return partition_values(self.batches(), "ingest_date")
+
     def _batch_table(self) -> PublishedTable:
         return self.lake.table("registry/batches", partition_by=["run_id"], schema=BATCH_SCHEMA)
 
@@ -147,31 +164,41 @@ class DailyRun:
         self._batch_table().append(new.withColumn("run_id", F.lit(self.run_id)))
         return self.batches()
 
-    def _due(self, batches: DataFrame, stage: str, stop: Stop | None, scratch: Scratch) -> Work | None:
-        due = self.lake.registry.due(batches, stage)
-        if stop and stop.stage == stage and stop.entities is not None:
-            due = due.where(F.col("entity").isin(list(stop.entities)))
-        due = scratch.keep(due)
-        names, dates = due.agg(F.collect_set("entity"), F.collect_set("ingest_date")).first()
-        entities = [entity for entity in self.entities if entity.name in names]
-        return Work(due, entities, dates) if entities else None
+    def _due(self, batches: DataFrame, stop: Stop | None, scratch: Scratch) -> dict[str, Work]:
+        """What the registry shows as waiting, by the stage that it waits for."""
+        waiting, next_stage = self.lake.registry.with_next_stage(batches), F.col("next_stage")
+        if stop and stop.entities is not None:
+            goes_on = (next_stage != stop.stage) | F.col("entity").isin(list(stop.entities))
+            waiting = waiting.where(goes_on)
+        waiting = scratch.keep(waiting)
+        stages = waiting.groupBy(next_stage).agg(*map(F.collect_set, ["entity", "ingest_date"]))
+        return {
+            stage: Work(
+                waiting.where(next_stage == stage).drop("next_stage"),
+                [entity for entity in self.entities if entity.name in names],
+                dates,
+            )
+            for stage, names, dates in stages.collect()
+        }
 
     def _validate(self, work: Work) -> None:
-        objects = bronze.objects(self.lake, work.dates)
-        arrival.validate(self.lake, work.batches, digests(objects))
-        arrival.quarantine(self.lake, objects)
+        manifests = bronze.manifests(self.lake, work.dates)
+        found = digests(bronze.objects(self.lake, work.dates))
+        arrival.validate(self.lake, manifests.join(work.batches, "batch_id", "left_semi"), found)
+
+    def _quarantine(self) -> None:
+        """Comes last, so that a stop after validation cannot leave a failed batch unreported."""
+        arrival.quarantine(self.lake, bronze.objects(self.lake, self._dates()))
 
     def _catalogue(self, work: Work) -> None:
-        raw_store.refresh_catalogue(self.lake, bronze.objects(self.lake, work.dates), complete=False)
+        objects = bronze.objects(self.lake, work.dates)
+        raw_store.refresh_catalogue(self.lake, objects, complete=False)
         self.lake.registry.mark(work.batches, "CRAWLED")
 
     def _transform(self, work: Work) -> None:
         """Silver replaces whole dates, so it takes every validated batch of these dates."""
-        validated = arrival.verdict_table(self.lake).read().where("ok")
         with Scratch(self.lake.spark) as scratch:
-            landed = bronze.manifests(self.lake, work.dates)
-            listing = scratch.keep(landed.join(validated, "batch_id", "left_semi"))
-            raw = {e: bronze.read(self.lake, e, work.dates, listing) for e in work.entities}
+            raw = arrival.validated_rows(self.lake, work.entities, work.dates, scratch)
             silver.run(self.lake, raw, work.dates, within=versions.PER_BATCH)
         self.lake.registry.mark(work.batches, "TRANSFORMED")
 
@@ -179,8 +206,8 @@ class DailyRun:
         """Gate each source on its own rows. Parents may have come from any source."""
         stored = {entity: self.lake.silver(entity).read() for entity in self.entities}
         days_before = {day - timedelta(days=1) for day in work.dates} - set(work.dates)
-        origins = work.batches.unionByName(bronze.manifests(self.lake, days_before))
-        origins = origins.select("batch_id", "source_name")
+        known = (work.batches, bronze.manifests(self.lake, days_before))
+        origins = union_all(batches.select("batch_id", "source_name") for batches in known)
         sourced = {entity: stored[entity].join(origins, "batch_id") for entity in work.entities}
         results = gate.run(self.lake, sourced, work.dates, parents=stored, per=["source_name"])
         failing = results.where(~F.col("date_passed"))

@@ -21,7 +21,7 @@ def ingest(lake: Lake, pages: DataFrame) -> DataFrame:
     """
     deliveries = lake.table("events/deliveries")
     table = lake.table("silver/events", partition_by=["ingest_date"], sort_by=["event_id"])
-    first_pages = not deliveries.current().folders
+    first_pages = deliveries.is_empty()
     with Scratch(lake.spark) as scratch:
         parsed = scratch.keep(event_pages.deliveries(pages))
         usable = parsed.where(F.isnull("reject_reason")).drop("at", "reject_reason")

@@ -40,7 +40,7 @@ def publish(
         fitting, overlong = records.where(~F.col("overlong")), records.where("overlong")
         refused = overlong.drop("overlong").withColumn("reject_reason", F.lit("bad_record"))
         aside = lake.table(f"bad_records/{entity.name}")
-        (published, _), _ = together(
+        published, _ = together(
             lake.spark,
             lambda: silver.publish(lake, entity.extended(*added), fitting),
             lambda: changes.upsert(aside, refused, ["batch_id"], outdated=manifests),

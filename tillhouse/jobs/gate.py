@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.errors import QualityGateError
+from tillhouse.functions.times import on_dates
 from tillhouse.operators import gate
 from tillhouse.operators.frames import EntityFrames, partition_values
 from tillhouse.storage.lake import Lake
@@ -28,10 +29,10 @@ def run(
     if dates is None:
         results = gate.run_checks(silver, parents, per)
     else:
-        day = F.col("ingest_date")
-        needed = day.isin(list(dates)) | F.date_add(day, 1).isin(list(dates))
+        needed = on_dates("ingest_date", [*dates, *(day - timedelta(days=1) for day in dates)])
         recent = {entity: rows.where(needed) for entity, rows in silver.items()}
-        results = gate.run_checks(recent, parents or silver, per).where(day.isin(list(dates)))
+        results = gate.run_checks(recent, parents or silver, per)
+        results = results.where(on_dates("ingest_date", dates))
     stamped = results.withColumn("checked_at", F.current_timestamp())
     return lake.table("audit/quality").append(stamped).drop("checked_at")
 

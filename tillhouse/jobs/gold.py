@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.entities import Entity
 from tillhouse.errors import DuplicateKeyError
+from tillhouse.functions.times import on_dates
 from tillhouse.jobs import gate
 from tillhouse.operators import audits
 from tillhouse.operators.frames import EntityFrames, per_entity
@@ -31,7 +32,14 @@ class GoldTable(KeyedTable):
     def load(
         self, silver: DataFrame, retried: DataFrame | None = None, ahead: Sequence[Column] = ()
     ) -> None:
-        """Upsert the newest of the rows per key, all or nothing.
+        """`upsert` the rows and refresh the statistics."""
+        self.upsert(silver, retried, ahead)
+        self.refresh_statistics()
+
+    def upsert(
+        self, silver: DataFrame, retried: DataFrame | None = None, ahead: Sequence[Column] = ()
+    ) -> None:
+        """Put the newest of the typed rows per key into the table, all or nothing.
 
         All earlier rows of the batches in `retried` go, so that rows dropped from a corrected
         batch leave gold too. `ahead` outranks the usual order of versions.
@@ -42,26 +50,32 @@ class GoldTable(KeyedTable):
         self, silver: DataFrame, retried: DataFrame | None = None, ahead: Sequence[Column] = ()
     ) -> Release:
         """Stage one row per key, write the load without publishing it, and clear the staging."""
+        if self.table.is_empty():
+            return self.prepare_rebuild(silver, ahead)
         with Scratch(self.table.spark) as staging:
             staged = staging.keep(newest(silver, self.entity, ahead=ahead))
             if retried is not None:
                 retried = staging.keep(retried.select("batch_id").distinct())
             return self.prepare_upsert(staged, retried)
 
-    def publish(self, release: Release) -> None:
-        """Show readers the release, then refresh the statistics of the key ranges it changed."""
-        changed = set(self.table.current().folders) ^ set(release.folders)
-        super().publish(release)
-        ranges = set(map(partition_of, changed))
-        rows = self.table.read(ranges)
-        self._summaries.replace(audits.column_summaries(rows, self.entity, [KEY_RANGE]), ranges)
+    def refresh_statistics(self) -> None:
+        """Measure again the key ranges whose files changed since they were last measured."""
+        release = self.table.current()
+        measured = self._summaries.current().properties.get("measured", ())
+        ranges = set(map(partition_of, set(measured) ^ set(release.folders)))
+        rows = self.table.read(ranges, release)
+        summaries = audits.column_summaries(rows, self.entity, [KEY_RANGE])
+        refreshed = self._summaries.prepare(summaries, ranges, measured=release.folders)
+        self._summaries.publish(refreshed)
 
     def statistics(self) -> DataFrame:
         """Rows, nulls, width and distinct values of each column, without reading the table."""
         return audits.column_statistics(self._summaries.read())
 
 
-def load_behind_gate(lake: Lake, silver: EntityFrames, dates: Sequence[date] | None = None) -> DataFrame:
+def load_behind_gate(
+    lake: Lake, silver: EntityFrames, dates: Sequence[date] | None = None
+) -> DataFrame:
     """Check the ingest dates, load those that pass into every entity, and return the checks.
 
     A batch is marked DQ_PASSED once all its dates have passed, and LOADED once its own entity
@@ -72,8 +86,8 @@ def load_behind_gate(lake: Lake, silver: EntityFrames, dates: Sequence[date] | N
         return rows.select("batch_id", "ingest_date")
 
     results = gate.run(lake, silver, dates)
-    passed = F.col("ingest_date").isin(gate.passed_dates(results))
-    asked = F.lit(True) if dates is None else F.col("ingest_date").isin(list(dates))
+    passed = on_dates("ingest_date", gate.passed_dates(results))
+    asked = F.lit(True) if dates is None else on_dates("ingest_date", dates)
     batches = per_entity(silver, batch_dates).where(asked).groupBy("entity", "batch_id")
     blocked = results.where(F.col("status") == "fail").drop("status", "date_passed")
     with Scratch(lake.spark) as scratch:
@@ -100,5 +114,6 @@ def audit_keys(lake: Lake, silver: EntityFrames) -> DataFrame:
 
     report = lake.store("audit/gold_keys", per_entity(silver, audit))
     if faulty := report.where(F.col("duplicate_keys") > 0).select("entity").collect():
-        raise DuplicateKeyError(f"duplicate keys in gold {', '.join(row.entity for row in faulty)}")
+        names = ", ".join(sorted(row.entity for row in faulty))
+        raise DuplicateKeyError(f"duplicate keys in gold {names}")
     return report

@@ -4,9 +4,8 @@ from __future__ import annotations
 
 import calendar
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from datetime import date
-from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -40,12 +39,14 @@ def compact(
         table = lake.silver(entity)
         before = scratch.keep(file_counts(table, "files_before"))
         needed = F.greatest(F.round(F.col("bytes") / file_bytes), F.lit(1)).cast("int")
-        crowded = before.where(F.col("files_before") > needed)
-        if plan := crowded.select("ingest_date", needed.alias("files"), "bytes").collect():
-            files = {row.ingest_date: row.files for row in plan}
-            tasks = math.ceil(sum(row.bytes for row in plan) / file_bytes)
-            rows = _one_task_per_file(table.read(files), entity, files, tasks)
-            table.publish(table.prepare(rows, files, rebalance=False))
+        crowded = before.withColumn("files", needed).where(F.col("files_before") > F.col("files"))
+        if plan := crowded.collect():
+            days = [row.ingest_date for row in plan]
+            volume = math.ceil(sum(row.bytes for row in plan) / file_bytes)
+            tasks = max(volume, lake.spark.sparkContext.defaultParallelism)
+            base = table.current()
+            rows = _one_task_per_file(table.read(days, base), entity, crowded, tasks)
+            table.publish(base.followed_by(table.draft(rows, rebalance=False), days))
         after = file_counts(table, "files_after").drop("bytes")
         return before.join(after, "ingest_date").select(F.lit(entity.name).alias("entity"), "*")
 
@@ -54,19 +55,26 @@ def compact(
         return lake.table("audit/compaction").append(reports)
 
 
-def _one_task_per_file(
-    rows: DataFrame, entity: Entity, files: Mapping[date, int], tasks: int
-) -> DataFrame:
-    """Spread each date's rows evenly over as many different tasks as it is to have files."""
-    spark = rows.sparkSession
-    tasks = max(tasks, *files.values(), spark.sparkContext.defaultParallelism)
-    shares = zip(files, files.values(), accumulate(files.values()))
-    plan = spark.createDataFrame(list(shares), "ingest_date date, _files int, _offset int")
-    task = (F.col("_offset") + F.pmod(F.hash(*entity.key), F.col("_files"))) % tasks
-    spread = rows.join(F.broadcast(plan), "ingest_date").repartitionById(tasks, task)
+def _one_task_per_file(rows: DataFrame, entity: Entity, plan: DataFrame, tasks: int) -> DataFrame:
+    """Spread each date's rows evenly over as many different tasks as the plan gives it `files`.
+
+    The plan has one row per date, so the calendar bounds what is broadcast.
+    """
+    shares = F.broadcast(plan.select("ingest_date", F.col("files").alias("_files")))
+    task = F.pmod(F.hash("ingest_date"), tasks) + F.pmod(F.hash(*entity.key), F.col("_files"))
+    spread = rows.join(shares, "ingest_date").repartitionById(tasks, task % tasks)
     return spread.select(rows.columns)
 
 
+def compact_registry(lake: Lake) -> None:
+    """Merge the many small appends of the registry, which every stage of every run reads."""
+    marks = lake.registry.table
+    base = marks.current()
+    if len(base.folders) > 1:
+        merged = marks.draft(marks.read(release=base).hint("rebalance"))
+        marks.publish(base.followed_by(merged, replacing=None))
+
+
 def retention_cutoff(as_of: date, months: int = SILVER_RETENTION_MONTHS) -> date:
     """The earliest ingest date that stays: the same day of the month, or that month's last."""
     year, month = divmod(as_of.year * 12 + as_of.month - 1 - months, 12)
@@ -95,6 +103,7 @@ def expire(lake: Lake, entities: Sequence[Entity], as_of: date) -> DataFrame:
             table.drop(expired(table))
             table.vacuum()
 
-    record = lake.table("retention/silver").append(union_all(for_each(lake.spark, entities, removal)))
+    removals = union_all(for_each(lake.spark, entities, removal))
+    record = lake.table("retention/silver").append(removals)
     for_each(lake.spark, entities, remove)
     return record

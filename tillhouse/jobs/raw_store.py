@@ -30,7 +30,7 @@ def refresh_catalogue(lake: Lake, objects: DataFrame, complete: bool = True) ->
     """
     catalogue = lake.table("catalogue/folders")
     files = raw_store.data_files(objects)
-    if not catalogue.current().folders:
+    if catalogue.is_empty():
         return catalogue.replace(raw_store.batch_folders(files)).read()
 
     known = catalogue.read()

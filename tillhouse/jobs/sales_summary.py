@@ -2,21 +2,24 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.entities import ORDER_ITEMS, ORDERS
+from tillhouse.functions.times import on_dates
 from tillhouse.operators import sales
-from tillhouse.operators.frames import partition_values, union_all
-from tillhouse.operators.versions import current_rows
+from tillhouse.operators.conform import sound_rows
+from tillhouse.operators.frames import partition_values
 from tillhouse.session import together
 from tillhouse.storage.keyed import KeyedTable
 from tillhouse.storage.lake import Lake
 from tillhouse.storage.published import Release
 from tillhouse.storage.scratch import Scratch
 
+AREA = "marts/sales_summary"
 SUMMARY_SCHEMA = (
     "order_day date, order_status string, orders bigint, sold_orders bigint, "
     "line_count bigint, units bigint, revenue double"
@@ -31,50 +34,70 @@ class SalesSummary:
 
     def __init__(self, lake: Lake) -> None:
         self._spark = lake.spark
-        self._orders = KeyedTable(lake, "marts/sales_summary", ORDERS)
-        self._items = KeyedTable(lake, "marts/sales_summary", ORDER_ITEMS)
-        self.table = lake.table(
-            "marts/sales_summary/days", partition_by=["order_day"], schema=SUMMARY_SCHEMA
-        )
+        self._orders = KeyedTable(lake, AREA, ORDERS)
+        self._items = KeyedTable(lake, AREA, ORDER_ITEMS)
+        self.table = lake.table(f"{AREA}/days", partition_by=["order_day"], schema=SUMMARY_SCHEMA)
 
     def refresh(self, raw_orders: DataFrame, raw_items: DataFrame) -> None:
-        """Take in raw rows, in any order, and rewrite the days whose figures they may change.
+        """Take in raw rows, in any order, and rewrite the days whose figures they may change."""
+        orders, items = sound_rows(raw_orders, ORDERS), sound_rows(raw_items, ORDER_ITEMS)
+        if self._orders.table.is_empty() and self._items.table.is_empty():
+            self._build(orders, items)
+        else:
+            self._update(orders, items)
+
+    def _build(self, orders: DataFrame, items: DataFrame) -> None:
+        next_orders, next_items = together(
+            self._spark,
+            lambda: self._orders.prepare_rebuild(orders),
+            lambda: self._items.prepare_rebuild(items),
+        )
+        self._publish(next_orders, next_items)
 
-        The summary is published before the rows behind it. If a refresh stops in between,
-        repeating it still finds every day that a row has left.
-        """
+    def _update(self, orders: DataFrame, items: DataFrame) -> None:
         with Scratch(self._spark) as scratch:
-
-            def absorb(table: KeyedTable, raw: DataFrame) -> tuple[DataFrame, Release]:
-                changed = scratch.keep(table.newer(scratch.keep(current_rows(raw, table.entity))))
-                return changed, table.prepare_upsert(changed)
-
-            (changed_orders, next_orders), (changed_items, next_items) = together(
+            changed_orders, changed_items = together(
                 self._spark,
-                lambda: absorb(self._orders, raw_orders),
-                lambda: absorb(self._items, raw_items),
+                lambda: scratch.keep(self._orders.changes(orders)),
+                lambda: scratch.keep(self._items.changes(items)),
             )
-            orders, items, days = self._orders.read(next_orders), self._items.read(next_items), None
-            if self.table.current().folders:
-                days = self._affected_days(changed_orders, changed_items)
-                orders = orders.where(F.to_date("order_date").isin(days))
-                items = _near(items, orders)
-            self.table.replace(sales.status_summary(sales.order_totals(orders, items)), days)
-            self._orders.publish(next_orders)
-            self._items.publish(next_items)
+            next_orders, next_items, days = together(
+                self._spark,
+                lambda: self._orders.prepare_upsert(changed_orders),
+                lambda: self._items.prepare_upsert(changed_items),
+                lambda: self._affected_days(changed_orders, changed_items),
+            )
+        self._publish(next_orders, next_items, days)
 
     def _affected_days(self, changed_orders: DataFrame, changed_items: DataFrame) -> list[date]:
         """The old and new days of changed orders, and of the orders that items leave or join."""
-        replaced_items = self._items.read().join(changed_items, "order_item_id", "left_semi")
-        owner = F.col("order_item_order_id").alias("order_id")
-        touched = union_all(
-            [changed_orders.select("order_id"), changed_items.select(owner), replaced_items.select(owner)]
-        )
-        stored = self._orders.read().join(touched.distinct(), "order_id", "left_semi")
-        return partition_values(stored.unionByName(changed_orders), F.to_date("order_date"))
+        owners = _new_and_former(changed_items, "order_item_order_id").toDF("order_id")
+        stored = _near(self._orders.read(), "order_id", owners)
+        holding = stored.join(owners.distinct(), "order_id", "left_semi").select("order_date")
+        placed = holding.union(_new_and_former(changed_orders, "order_date"))
+        return partition_values(placed, F.to_date("order_date"))
+
+    def _publish(
+        self, next_orders: Release, next_items: Release, days: Sequence[date] | None = None
+    ) -> None:
+        """Publish the summary before the rows behind it.
+
+        If a refresh stops in between, repeating it still finds every day that a row has left.
+        """
+        orders, items = self._orders.read(next_orders), self._items.read(next_items)
+        if days is not None:
+            orders = orders.where(on_dates("order_date", days))
+            items = _near(items, "order_item_order_id", orders)
+        self.table.replace(sales.status_summary(sales.order_totals(orders, items)), days)
+        self._orders.publish(next_orders)
+        self._items.publish(next_items)
+
+
+def _new_and_former(changes: DataFrame, column: str) -> DataFrame:
+    return changes.select(F.explode(F.array(column, f"former.{column}")).alias(column))
 
 
-def _near(items: DataFrame, orders: DataFrame) -> DataFrame:
-    """Items within the orders' range of ids. The bounds reach the scan, which skips old files."""
+def _near(rows: DataFrame, column: str, orders: DataFrame) -> DataFrame:
+    """Rows within the orders' range of ids. The bounds reach the scan, which skips old files."""
     low, high = (orders.agg(bound("order_id")).scalar() for bound in (F.min, F.max))
-    return items.where(F.col("order_item_order_id").between(low, high))
+    return rows.where(F.col(column).between(low, high))

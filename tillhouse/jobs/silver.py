@@ -8,12 +8,13 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
-from datetime import date, timedelta
+from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.entities import Entity
+from tillhouse.functions.times import date_range, on_dates
 from tillhouse.operators import conform, marks, versions
 from tillhouse.operators.frames import EntityFrames, empty_frame, partition_values, union_all
 from tillhouse.session import for_each
@@ -49,13 +50,15 @@ def run(
 
     def process(entity: Entity) -> DataFrame:
         rows = _of_dates(raw[entity], dates)
-        if rows.isEmpty():
+        cleaned = _Cleaned(lake, entity, rows, within)
+        if cleaned.dates():
+            cleaned.publish(dates)
+        else:
             log.warning("%s has no raw rows for these dates and is skipped", entity.name)
-            return empty_frame(lake.spark, AUDIT_SCHEMA)
-        return _account(entity, rows, *publish(lake, entity, rows, dates, within))
+        return _fates(entity, rows, cleaned.kept, cleaned.refused())
 
-    accounts = union_all(for_each(lake.spark, raw, process))
-    stamped = accounts.withColumn("processed_at", F.current_timestamp())
+    account = _account(union_all(for_each(lake.spark, raw, process)))
+    stamped = account.withColumn("processed_at", F.current_timestamp())
     return lake.table("audit/silver").append(stamped).drop("processed_at")
 
 
@@ -65,36 +68,27 @@ def publish(
     raw: DataFrame,
     dates: Sequence[date] | None = None,
     within: Sequence[str] = versions.PER_DATE,
-) -> tuple[DataFrame, DataFrame]:
-    """Replace the dates, by default all that have raw rows; returns their silver and rejects.
+) -> DataFrame:
+    """Replace the dates, by default all that have raw rows, and return their silver rows.
 
     A key keeps one version `within` a date, or within a batch with `versions.PER_BATCH`. A
     listed date that has no rows left is emptied.
     """
-    silver, rejects = lake.silver(entity), lake.rejects(entity)
-    raw = _of_dates(raw, dates)
-    if dates is None and (silver.current().folders or rejects.current().folders):
-        dates = partition_values(raw, "ingest_date")
-
-    sound = conform.sound_rows(raw, entity)
-    winners = versions.newest(sound, entity, within, measures=[F.count("*").alias("deliveries")])
-    new_silver = silver.prepare(winners, dates)
-    kept = silver.read(dates, new_silver)
-
-    losers = versions.superseded(sound, kept.where(F.col("deliveries") > 1), entity, within)
-    refused = conform.unsound_rows(raw, entity).unionByName(
-        losers.withColumn("reject_reason", F.lit("duplicate_pk"))
-    )
-    rejects.replace(refused, dates)
-    silver.publish(new_silver)
-    return kept, rejects.read(dates)
+    cleaned = _Cleaned(lake, entity, _of_dates(raw, dates), within)
+    cleaned.publish(dates)
+    return cleaned.kept
 
 
-def backfill(lake: Lake, entity: Entity, raw: DataFrame, first: date, last: date) -> None:
+def backfill(
+    lake: Lake,
+    entity: Entity,
+    raw: DataFrame,
+    first: date,
+    last: date,
+    within: Sequence[str] = versions.PER_DATE,
+) -> None:
     """Rebuild the ingest dates from `first` to `last` from what bronze holds now."""
-    if last < first:
-        raise ValueError(f"the range {first} to {last} holds no date")
-    publish(lake, entity, raw, [first + timedelta(days) for days in range((last - first).days + 1)])
+    publish(lake, entity, raw, date_range(first, last), within)
 
 
 def run_batches(lake: Lake, raw: EntityFrames, manifests: DataFrame) -> DataFrame:
@@ -125,32 +119,66 @@ def publish_by_business_date(lake: Lake, entity: Entity, raw: DataFrame) -> Publ
         schema=entity.schema.add("business_date", "date"),
     )
     changed = versions.newer_than(versions.current_rows(raw, entity), table.read(), entity)
-    changes.upsert(table, changed.withColumn("business_date", F.to_date(entity.event_time)), entity.key)
+    dated = changed.drop("former").withColumn("business_date", F.to_date(entity.event_time))
+    changes.upsert(table, dated, entity.key)
     return table
 
 
+class _Cleaned:
+    """The silver rows and the rejects of some raw rows: written, but not yet published."""
+
+    def __init__(self, lake: Lake, entity: Entity, raw: DataFrame, within: Sequence[str]) -> None:
+        self._silver, self._rejects = lake.silver(entity), lake.rejects(entity)
+        sound, deliveries = conform.sound_rows(raw, entity), F.count("*").alias("deliveries")
+        winners = versions.newest(sound, entity, within, measures=[deliveries])
+        self._silver_draft = self._silver.draft(winners)
+        self.kept = self._silver.read(release=self._silver_draft)
+
+        contested = self.kept.where(F.col("deliveries") > 1)
+        losers = versions.superseded(raw, contested, entity, within)
+        duplicates = losers.withColumn("reject_reason", F.lit("duplicate_pk"))
+        refused = conform.unsound_rows(raw, entity).unionByName(duplicates)
+        self._rejects_draft = self._rejects.draft(refused)
+
+    def refused(self) -> DataFrame:
+        return self._rejects.read(release=self._rejects_draft)
+
+    def dates(self) -> set[str]:
+        """The ingest dates that had raw rows, since each of those left a row on one side."""
+        return {*self._silver_draft.partitions(), *self._rejects_draft.partitions()}
+
+    def publish(self, dates: Sequence[date] | None) -> None:
+        replaced = self.dates() if dates is None else dates
+        self._rejects.publish(self._rejects.current().followed_by(self._rejects_draft, replaced))
+        self._silver.publish(self._silver.current().followed_by(self._silver_draft, replaced))
+
+
 def _of_dates(raw: DataFrame, dates: Sequence[date] | None) -> DataFrame:
-    return raw if dates is None else raw.where(F.col("ingest_date").isin(list(dates)))
+    return raw if dates is None else raw.where(on_dates("ingest_date", dates))
 
 
-def _account(entity: Entity, raw: DataFrame, silver: DataFrame, rejects: DataFrame) -> DataFrame:
-    """Rows in and out per date, each side counted where it is stored."""
+def _fates(entity: Entity, raw: DataFrame, silver: DataFrame, rejects: DataFrame) -> DataFrame:
+    """A row for each row that went in or came out, taken from where it is stored."""
 
-    def tally(rows: DataFrame, fate: object, deliveries: object = 0) -> DataFrame:
-        return rows.select("ingest_date", F.lit(fate).alias("fate"), F.lit(deliveries).alias("sound"))
+    def tally(rows: DataFrame, fate: Column | str, deliveries: Column | int = 0) -> DataFrame:
+        columns = F.lit(entity.name), "ingest_date", F.lit(fate), F.lit(deliveries)
+        return rows.select(*columns).toDF("entity", "ingest_date", "fate", "sound")
 
-    fates = union_all(
+    return union_all(
         [
             tally(raw, "rows_in"),
             tally(rejects, F.col("reject_reason")),
             tally(silver, "rows_out", F.col("deliveries")),
         ]
     )
+
+
+def _account(fates: DataFrame) -> DataFrame:
     rows_in, bad_cast, null_mandatory, duplicate_pk, rows_out = (
         F.count_if(F.col("fate") == fate).alias(fate)
         for fate in ("rows_in", "bad_cast", "null_mandatory", "duplicate_pk", "rows_out")
     )
     exact_repeats = (F.sum("sound") - duplicate_pk - rows_out).alias("exact_repeats")
-    return fates.groupBy(F.lit(entity.name).alias("entity"), "ingest_date").agg(
+    return fates.groupBy("entity", "ingest_date").agg(
         rows_in, bad_cast, null_mandatory, exact_repeats, duplicate_pk, rows_out
     )

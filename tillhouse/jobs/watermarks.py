@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from datetime import UTC, datetime, timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.entities import Entity
 from tillhouse.operators import watermarks
 from tillhouse.storage.lake import Lake
 from tillhouse.storage.published import PublishedTable
 
+EPOCH = datetime.fromtimestamp(0, UTC)
 CONTROL_SCHEMA = (
     "source_name string, entity string, watermark timestamp, batch_id string, "
     "extract_from timestamp, batches_ahead bigint"
@@ -24,7 +29,20 @@ def advance(lake: Lake, manifests: DataFrame) -> DataFrame:
     control = control_table(lake)
     incremental = manifests.where(F.col("load_type") == "incremental")
     reached = control.read().select(
-        *watermarks.FEED, "batch_id", F.col("watermark").alias("ceiling"), F.lit(True).alias("loaded")
+        *watermarks.FEED,
+        "batch_id",
+        F.col("watermark").alias("ceiling"),
+        F.lit(True).alias("loaded"),
     )
     windows = watermarks.extraction_windows(incremental, lake.registry.log()).drop("start")
     return control.replace(watermarks.control_table(windows.unionByName(reached))).read()
+
+
+def extraction_start(lake: Lake, source_name: str, entities: Sequence[Entity]) -> datetime | None:
+    """How far back a source must be read for all its entities; None if one has no watermark."""
+    stored = control_table(lake).read().where(F.col("source_name") == source_name)
+    reached = dict(stored.select("entity", F.unix_micros("watermark")).dropna().collect())
+    timed = [entity for entity in entities if entity.event_time]
+    if not timed or any(entity.name not in reached for entity in timed):
+        return None
+    return min(EPOCH + timedelta(-e.lookback_days, microseconds=reached[e.name]) for e in timed)

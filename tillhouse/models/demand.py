@@ -60,7 +60,7 @@ def backtest(daily: DataFrame, first_day: date, days: int = HORIZON_DAYS) -> Dat
     """The `forecast` next to what sold, and to the same weekday of the last week it knew."""
 
     def units_as(name: str, day: str) -> DataFrame:
-        return daily.select("category_id", F.col("order_day").alias(day), F.col("units").alias(name))
+        return daily.withColumnsRenamed({"order_day": day, "units": name})
 
     offset = F.datediff("forecast_day", F.lit(first_day)) % 7
     return (

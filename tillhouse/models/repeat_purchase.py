@@ -26,7 +26,8 @@ SCORE_BANDS = 1_000
 
 def order_days(orders: DataFrame) -> DataFrame:
     """Orders per customer and day, which is all that the model looks at."""
-    return order_headers(orders).groupBy("customer_id", "order_day").agg(F.count("*").alias("orders"))
+    by_day = order_headers(orders).groupBy("customer_id", "order_day")
+    return by_day.agg(F.count("*").alias("orders"))
 
 
 def histories(days: DataFrame, cutoffs: Sequence[date]) -> DataFrame:
@@ -89,12 +90,14 @@ class RepeatPurchaseModel:
     def score(self, customers: DataFrame) -> DataFrame:
         """Add the `probability` to rows of `histories`."""
         terms = (feature * weight for feature, weight in zip(_features(), self.weights))
-        return customers.withColumn("probability", 1 / (1 + F.exp(-sum(terms, F.lit(self.intercept)))))
+        log_odds = sum(terms, F.lit(self.intercept))
+        return customers.withColumn("probability", 1 / (1 + F.exp(-log_odds)))
 
     def scorecard(self, scored: DataFrame) -> DataFrame:
         """Per cutoff: the model, its area under the ROC curve and its mean squared error."""
         outcome = F.col("bought").cast("int")
-        bands = scored.groupBy("cutoff", F.floor(F.col("probability") * SCORE_BANDS).alias("band")).agg(
+        band = F.floor(F.col("probability") * SCORE_BANDS).alias("band")
+        bands = scored.groupBy("cutoff", band).agg(
             F.sum(outcome).cast("double").alias("buyers"),
             F.sum(1 - outcome).cast("double").alias("others"),
             F.sum((F.col("probability") - outcome) ** 2).alias("squared_error"),
@@ -102,10 +105,11 @@ class RepeatPurchaseModel:
         upwards = Window.partitionBy("cutoff").orderBy("band")
         bands = bands.withColumn("outranked", F.sum("others").over(upwards) - F.col("others") / 2)
         buyers, others = F.sum("buyers"), F.sum("others")
+        pairs_in_order = F.sum(F.col("buyers") * F.col("outranked"))
         return bands.groupBy("cutoff").agg(
             F.lit(self.intercept).alias("intercept"),
             F.lit(self.weights).cast("array<double>").alias("weights"),
-            F.try_divide(F.sum(F.col("buyers") * F.col("outranked")), buyers * others).alias("roc_area"),
+            F.try_divide(pairs_in_order, buyers * others).alias("roc_area"),
             (F.sum("squared_error") / (buyers + others)).alias("model_error"),
             (buyers * others / (buyers + others) ** 2).alias("constant_error"),
         )

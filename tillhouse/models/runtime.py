@@ -57,7 +57,8 @@ class RuntimeModel:
             F.count("*").cast("double").alias("runs"),
         )
         fitted = IsotonicRegression(weightCol="runs").fit(bands)
-        return cls(fitted.boundaries.toArray().tolist(), fitted.predictions.toArray().tolist(), median)
+        gb, minutes = fitted.boundaries.toArray(), fitted.predictions.toArray()
+        return cls(gb.tolist(), minutes.tolist(), median)
 
     def predict(self, gb: Column) -> Column:
         """Minutes for a volume; flat beyond the volumes seen, and null if none was."""

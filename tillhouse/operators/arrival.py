@@ -44,9 +44,8 @@ def verdicts(manifests: DataFrame, found: DataFrame) -> DataFrame:
 def objects_to_quarantine(failed: DataFrame, objects: DataFrame) -> DataFrame:
     """Everything directly in the folders of failed batches, listed or not, with its new key."""
     key = F.col("object_key")
-    folders = failed.select(
-        "batch_id", "entity", "reason", object_keys.without_bucket(F.col("s3_prefix")).alias("folder")
-    )
+    folder = object_keys.without_bucket(F.col("s3_prefix")).alias("folder")
+    folders = failed.select("batch_id", "entity", "reason", folder)
     placed = objects.withColumn("folder", object_keys.folder_of(key))
     return placed.join(folders, "folder").select(
         "entity",

@@ -34,6 +34,24 @@ def cluster_plan(manifests: DataFrame) -> DataFrame:
     )
 
 
+def tier_accuracy(timed_jobs: DataFrame) -> DataFrame:
+    """Per month and tier, how long jobs took against its estimate, and the worker hours used.
+
+    `timed_jobs` have a data_date, their `input_gb` and their `actual_minutes`.
+    """
+    tier, minutes = sizing.capacity_tier(F.col("input_gb")), F.col("actual_minutes")
+    sized = timed_jobs.withColumn("tier", tier).select("*", "tier.*")
+    month = month_of("data_date").alias("report_month")
+    return sized.groupBy(month, "worker_type", "number_of_workers", "estimated_minutes").agg(
+        F.count("*").alias("jobs"),
+        F.sum("input_gb").alias("input_gb"),
+        F.avg(minutes).alias("mean_minutes"),
+        F.max(minutes).alias("max_minutes"),
+        F.count_if(minutes > F.col("estimated_minutes")).alias("over_estimate"),
+        F.sum(minutes * F.col("number_of_workers") / 60).alias("worker_hours"),
+    )
+
+
 def file_plan(manifests: DataFrame) -> DataFrame:
     """The silver files that each entity and date needs, next to the files that were landed."""
     return (

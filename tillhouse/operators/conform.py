@@ -17,16 +17,37 @@ DECLARED_TYPES = {spark_type.simpleString(): name for name, spark_type in SPARK_
 
 
 class Reading(NamedTuple):
-    """How one field is read. `unreadable` is None where no text has to be parsed."""
+    """How one field is read from a raw column of the `delivered` type, or from none."""
 
     field: Field
-    value: Column
-    unreadable: Column | None = None
+    delivered: str | None
 
     @property
-    def stored(self) -> Column:
-        value = values.mask(self.value) if self.field.personal else self.value
-        return value.alias(self.field.name)
+    def is_parsed(self) -> bool:
+        return self.delivered == "string" != self.field.type
+
+    @property
+    def source(self) -> Column:
+        return F.col(self.field.name) if self.delivered else F.lit(None)
+
+    def value(self, checked: bool = False) -> Column:
+        """The typed value, masked if personal. Text that was `checked` before is only cast."""
+        value, kind = self.source, SPARK_TYPES[self.field.type]
+        if self.is_parsed and not checked:
+            value = values.parse(value, self.field.type)
+        elif self.is_parsed and not self.field.required:
+            value = F.when(~values.is_blank(value), value.try_cast(kind))
+        elif self.delivered != self.field.type:
+            value = value.try_cast(kind)
+        return values.mask(value) if self.field.personal else value
+
+    def has_value(self) -> Column:
+        if self.is_parsed:
+            return values.is_readable(self.source, self.field.type)
+        return F.isnotnull(self.source)
+
+    def is_unreadable(self) -> Column:
+        return ~(self.has_value() | values.is_blank(self.source))
 
 
 def readings(raw: DataFrame, entity: Entity) -> list[Reading]:
@@ -35,19 +56,10 @@ def readings(raw: DataFrame, entity: Entity) -> list[Reading]:
     Text is parsed, a narrower number is widened and a missing optional column is null.
     """
     delivered_types = {name: DECLARED_TYPES.get(kind, kind.upper()) for name, kind in raw.dtypes}
-    found = []
-    for field in entity.fields:
-        column, delivered = F.col(field.name), delivered_types.get(field.name)
-        if delivered == field.type:
-            found.append(Reading(field, column))
-        elif delivered == "string":
-            value = values.parse(column, field.type)
-            found.append(Reading(field, value, value.isNull() & ~values.is_blank(column)))
-        elif (delivered, field.type) in WIDENINGS:
-            found.append(Reading(field, column.cast(SPARK_TYPES[field.type])))
-        elif delivered is None and not field.required:
-            found.append(Reading(field, F.lit(None).cast(SPARK_TYPES[field.type])))
-        else:
+    found = [Reading(field, delivered_types.get(field.name)) for field in entity.fields]
+    for field, delivered in found:
+        fits = delivered in (field.type, "string") or (delivered, field.type) in WIDENINGS
+        if not fits and (delivered or field.required):
             problem = f"arrives as {delivered}" if delivered else "is missing"
             raise SchemaChangeError(f"{entity.name}.{field.name} ({field.type}) {problem}")
     return found
@@ -60,24 +72,34 @@ def with_added_columns(entity: Entity, raw: DataFrame) -> Entity:
     return entity.extended(*(Field(name, DECLARED_TYPES.get(kind, kind)) for name, kind in added))
 
 
+def with_typed_key(raw: DataFrame, entity: Entity) -> DataFrame:
+    """Raw rows whose key is typed, so that they can be matched before the rest is parsed."""
+    key = (reading for reading in readings(raw, entity) if reading.field.name in entity.key)
+    return raw.withColumns({reading.field.name: reading.value() for reading in key})
+
+
+def is_complete(fields: Sequence[Reading]) -> Column:
+    """Every required field has a value."""
+    return all_of(reading.has_value() for reading in fields if reading.field.required)
+
+
 def is_sound(fields: Sequence[Reading]) -> Column:
-    """No value is unreadable and no required one is missing."""
-    return all_of(
-        reading.value.isNotNull() if reading.field.required else ~reading.unreadable
-        for reading in fields
-        if reading.field.required or reading.unreadable is not None
-    )
+    """No required value is missing and no optional one is unreadable."""
+    optional = (reading for reading in fields if reading.is_parsed and not reading.field.required)
+    return all_of([is_complete(fields), *(~reading.is_unreadable() for reading in optional)])
 
 
-def sound_rows(raw: DataFrame, entity: Entity, keep: Sequence[str] = BATCH_COLUMNS) -> DataFrame:
-    """The rows that are fit for silver, typed and masked, with the columns in `keep`."""
+def sound_rows(raw: DataFrame, entity: Entity, keep: Sequence[str] = ()) -> DataFrame:
+    """The rows that are fit for silver, typed and masked, with any further columns to `keep`."""
     fields = readings(raw, entity)
-    return raw.where(is_sound(fields)).select(*(reading.stored for reading in fields), *keep)
+    typed = (reading.value(checked=True).alias(reading.field.name) for reading in fields)
+    return raw.where(is_sound(fields)).select(*typed, *BATCH_COLUMNS, *keep)
 
 
-def unsound_rows(raw: DataFrame, entity: Entity, keep: Sequence[str] = BATCH_COLUMNS) -> DataFrame:
+def unsound_rows(raw: DataFrame, entity: Entity) -> DataFrame:
     """All other rows, typed and masked, with the `reject_reason` bad_cast or null_mandatory."""
     fields = readings(raw, entity)
-    unreadable = any_of(r.unreadable for r in fields if r.unreadable is not None)
+    typed = (reading.value().alias(reading.field.name) for reading in fields)
+    unreadable = any_of(reading.is_unreadable() for reading in fields if reading.is_parsed)
     reason = F.when(unreadable, "bad_cast").otherwise("null_mandatory").alias("reject_reason")
-    return raw.where(~is_sound(fields)).select(*(r.stored for r in fields), *keep, reason)
+    return raw.where(~is_sound(fields)).select(*typed, *BATCH_COLUMNS, reason)

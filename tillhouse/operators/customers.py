@@ -105,7 +105,7 @@ def segments(profiles: DataFrame) -> DataFrame:
 
     Equal values get equal scores. Only the twelve quintile boundaries leave the cluster.
     """
-    profiles = materialize(profiles.select("customer_id", "recency_days", "orders", "revenue_cents"))
+    profiles = materialize(profiles.drop("revenue"))
     merits = {
         "r_score": -F.col("recency_days").cast("bigint"),
         "f_score": F.col("orders"),
@@ -145,7 +145,8 @@ def identity_groups(customers: DataFrame) -> DataFrame:
         .agg(F.min("customer_id").alias("first_holder"), F.count("*").alias("holders"))
         .where(F.col("holders") > 1)
     )
-    links = lookup(held, shared, ["value", "zipcode"], "inner").select("customer_id", "first_holder")
+    sharing = lookup(held, shared, ["value", "zipcode"], "inner")
+    links = sharing.select("customer_id", "first_holder")
 
     members = graphs.connected_components(links).withColumnRenamed("node", "customer_id")
     groups = members.groupBy("component").agg(

@@ -28,7 +28,8 @@ def admissions(manifests: DataFrame, objects: DataFrame, entity: Entity) -> Data
     )
     checked = arrival.verdicts(manifests, arrival.digests(objects)).join(breaks, "batch_id", "left")
     blocked = F.col("ok") & F.col("breaks").isNotNull()
-    reason = F.when(blocked, F.concat(F.lit("schema change: "), "breaks")).otherwise(F.col("reason"))
+    message = F.concat(F.lit("schema change: "), "breaks")
+    reason = F.when(blocked, message).otherwise(F.col("reason"))
     return checked.withColumns({"reason": reason, "ok": F.col("ok") & ~blocked}).drop("breaks")
 
 

@@ -48,7 +48,13 @@ def run_checks(
     Parents are looked for in `parents`, or else among the rows being checked.
     """
     unit = [*per, "ingest_date"]
-    totals = per_entity(silver, lambda rows, entity: _totals(rows, entity, unit))
+    keys = per_entity(silver, lambda rows, entity: _key_faults(rows, entity, unit))
+    totals = keys.groupBy("entity", *unit).agg(
+        F.sum("copies").alias("row_count"),
+        F.sum("incomplete").alias("null_check"),
+        F.count_if(F.col("copies") > 1).alias("duplicate_pk"),
+        F.sum("stale").alias("freshness"),
+    )
     today, yesterday = F.col("row_count"), day_before("row_count", ["entity", *per])
     delta = F.when(count_jumped(today, yesterday), jump_size(today, yesterday)).otherwise(0.0)
     own_checks = (
@@ -72,7 +78,7 @@ def run_checks(
     return checks.withColumn("status", status).withColumn("date_passed", passed)
 
 
-def _totals(rows: DataFrame, entity: Entity, unit: Sequence[str]) -> DataFrame:
+def _key_faults(rows: DataFrame, entity: Entity, unit: Sequence[str]) -> DataFrame:
     incomplete = any_of(F.col(field.name).isNull() for field in entity.fields if field.required)
     stale = F.lit(None).cast("boolean")
     if entity.event_time:
@@ -82,12 +88,7 @@ def _totals(rows: DataFrame, entity: Entity, unit: Sequence[str]) -> DataFrame:
         F.count_if(incomplete).alias("incomplete"),
         F.sum(stale.cast("int")).alias("stale"),
     )
-    return keys.groupBy(*unit).agg(
-        F.sum("copies").alias("row_count"),
-        F.sum("incomplete").alias("null_check"),
-        F.count_if(F.col("copies") > 1).alias("duplicate_pk"),
-        F.sum("stale").alias("freshness"),
-    )
+    return keys.drop(*entity.key)
 
 
 def _orphan_check(

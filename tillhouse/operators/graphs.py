@@ -45,7 +45,7 @@ def _least_neighbours(edges: DataFrame, seed: int) -> DataFrame:
 def _contracted(edges: DataFrame, merge: DataFrame) -> DataFrame:
     moved = edges.join(merge.toDF("a", "x"), "a").join(merge.toDF("b", "y"), "b")
     remaining = moved.where(F.col("x") != F.col("y"))
-    return remaining.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
+    return remaining.select(F.least("x", "y"), F.greatest("x", "y")).toDF("a", "b").distinct()
 
 
 def reachable(nodes: DataFrame) -> DataFrame:

@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+from collections import ChainMap
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.entities import Entity
+from tillhouse.operators.frames import EntityFrames
+from tillhouse.session import for_each
+
 HOT_SHARE = 0.02
 SALTS_PER_PARTITION = 4
 
@@ -25,6 +30,16 @@ def frequent_values(rows: DataFrame, columns: Sequence[str], share: float = HOT_
     }
 
 
+def hot_parents(tables: EntityFrames) -> HotKeys:
+    """The `frequent_values` of every column that names a parent."""
+
+    def scan(entity: Entity) -> HotKeys:
+        return frequent_values(tables[entity], [link.name for link in entity.links])
+
+    spark = next(iter(tables.values())).sparkSession
+    return dict(ChainMap(*for_each(spark, tables, scan)))
+
+
 def lookup(
     facts: DataFrame,
     details: DataFrame,

@@ -125,7 +125,8 @@ def mark_audit(log: DataFrame) -> DataFrame:
     applied = [holds(at == F.least(*reached[index:], never)) for index, at in enumerate(reached)]
     applied_count = sum(flag.cast("bigint") for flag in applied)
     bypassed = {
-        stage: ~applied[index] & (F.col("stage_index") > index) for index, stage in enumerate(STAGES)
+        stage: ~applied[index] & (F.col("stage_index") > index)
+        for index, stage in enumerate(STAGES)
     }
     return progress(log).select(
         *BATCH,

@@ -15,6 +15,7 @@ from tillhouse.operators.running import value_ranks
 from tillhouse.policy import MONEY_TOLERANCE
 from tillhouse.storage.scratch import materialize
 
+SHELF = ["department_id", "category_id"]
 PERIOD_DAYS = 28
 RANK_BLOCK_UNITS = 10_000
 
@@ -61,24 +62,24 @@ def category_movement(
     The join leaves each order's few category sums in one task. They are rolled up there, so
     distinct orders at every level are plain counts and need no shuffle of their own.
     """
-    shelves = tree.select("product_id", "department_id", "category_id")
+    shelves = tree.select("product_id", *SHELF)
     baskets = (
         sales.with_details(sales.order_lines(items), shelves, "product_id", hot)
-        .groupBy("order_id", "department_id", "category_id")
+        .groupBy("order_id", *SHELF)
         .agg(*sales.line_totals())
         .join(orders.select("order_id", week_of("order_date").alias("week_start")), "order_id")
     )
 
     def level(name: str, *kept: str) -> Column:
-        ids = (F.when(F.lit(c in kept), F.col(c)).alias(c) for c in ("department_id", "category_id"))
+        ids = (F.when(F.lit(column in kept), F.col(column)).alias(column) for column in SHELF)
         return F.struct(F.lit(name).alias("level"), *ids)
 
     levels = F.array(
-        level("category", "department_id", "category_id"),
+        level("category", *SHELF),
         level("department", "department_id"),
         level("total"),
     )
-    group = ["level", "department_id", "category_id"]
+    group = ["level", *SHELF]
     weeks = (
         baskets.select("order_id", "week_start", "units", "revenue", F.inline(levels))
         .groupBy("order_id", "week_start", *group)
@@ -87,10 +88,11 @@ def category_movement(
         .agg(*sales.sums("units", "revenue"), F.count("*").alias("orders"))
     )
     total_units = F.max(F.when(F.col("level") == "total", F.col("units")))
+    week = Window.partitionBy("week_start")
     week_before = Window.partitionBy(*group).orderBy(F.unix_date("week_start")).rangeBetween(-7, -7)
     return weeks.select(
         "*",
-        F.try_divide("units", total_units.over(Window.partitionBy("week_start"))).alias("unit_share"),
+        F.try_divide("units", total_units.over(week)).alias("unit_share"),
         F.coalesce(F.sum("units").over(week_before), F.lit(0)).alias("units_week_before"),
     )
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.entities import Entity, Field, by_name
-from tillhouse.functions.logic import any_of, holds
+from tillhouse.functions.logic import holds
 from tillhouse.functions.times import month_of
 from tillhouse.operators import conform, gate
 from tillhouse.operators.frames import EntityFrames, per_entity, union_all, with_days_ahead
@@ -19,11 +19,11 @@ from tillhouse.policy import FRESHNESS_DAYS
 
 def bronze_checks(raw: DataFrame, entity: Entity) -> DataFrame:
     """Missing required values and repeated keys per ingest date, before any cleaning."""
-    fields = conform.readings(raw, entity)
-    key = [reading.stored for reading in fields if reading.field.name in entity.key]
-    incomplete = any_of(reading.value.isNull() for reading in fields if reading.field.required)
-    keys = raw.groupBy("ingest_date", *key).agg(
-        F.count("*").alias("copies"), F.count_if(incomplete).alias("incomplete")
+    complete = conform.is_complete(conform.readings(raw, entity))
+    keys = (
+        conform.with_typed_key(raw.withColumn("complete", complete), entity)
+        .groupBy("ingest_date", *entity.key)
+        .agg(F.count("*").alias("copies"), F.count_if(~F.col("complete")).alias("incomplete"))
     )
     return keys.groupBy("ingest_date").agg(
         F.sum("copies").alias("row_count"),
@@ -100,7 +100,7 @@ def orphan_keys(raw: EntityFrames) -> DataFrame:
 
     reports = []
     for child, rows in raw.items():
-        if links := [field for field in child.fields if field.parent]:
+        if links := child.links:
             children = current_rows(rows, child, [link.name for link in links])
             reports += [missing_parents(children, child, link) for link in links]
     return union_all(reports)
@@ -109,7 +109,7 @@ def orphan_keys(raw: EntityFrames) -> DataFrame:
 def _delivered_keys(raw: DataFrame, entity: Entity) -> DataFrame:
     """Every key that was ever delivered, and whether any of its rows was `accepted`."""
     fields = conform.readings(raw, entity)
-    key = fields[entity.columns.index(entity.key[0])].value
+    key = fields[entity.columns.index(entity.key[0])].value()
     accepted = F.bool_or(conform.is_sound(fields))
     return raw.groupBy(key.alias("missing_id")).agg(accepted.alias("accepted"))
 
@@ -147,12 +147,14 @@ def _problems(raw: DataFrame, entity: Entity) -> DataFrame:
 
     fields = conform.readings(raw, entity)
     findings = []
-    for field, value, unreadable in fields:
-        found = []
-        if unreadable is not None:
-            found.append(F.when(unreadable, finding(field, "unreadable", F.col(field.name))))
+    for reading in fields:
+        field, found = reading.field, []
+        if reading.is_parsed:
+            unreadable = finding(field, "unreadable", reading.source)
+            found.append(F.when(reading.is_unreadable(), unreadable))
         if field.required:
-            found.append(F.when(value.isNull(), finding(field, "null_mandatory", F.lit(None))))
+            missing = finding(field, "null_mandatory", F.lit(None))
+            found.append(F.when(~reading.has_value(), missing))
         if found:
             findings.append(F.coalesce(*found))
     unsound = raw.where(~conform.is_sound(fields))

@@ -28,8 +28,8 @@ def batch_folders(files: DataFrame, only: DataFrame | None = None) -> DataFrame:
     `fingerprint` changes whenever a file is added, removed or rewritten. Selecting it alone
     reads no body.
     """
-    body = F.col("body")
-    files = files.withColumns({"bytes": F.octet_length(body), "records": F.size(record_lines(body))})
+    records = F.size(record_lines(F.col("body")))
+    files = files.withColumns({"bytes": F.octet_length("body"), "records": records})
     if only is not None:
         files = files.join(only, FOLDER, "left_semi")
     return files.groupBy(*FOLDER).agg(
@@ -66,6 +66,26 @@ def ledger_entries(new_files: DataFrame, ledger: DataFrame) -> DataFrame:
     return entries.withColumn("is_repeat", F.col("object_key") != F.col("first_key"))
 
 
+def unlisted(objects: DataFrame, manifests: DataFrame) -> DataFrame:
+    """The objects that none of the manifests lists. No job reads them, so they may be lost data."""
+    listed = manifests.select(F.explode("files.object_key").alias("object_key")).distinct()
+    announced = manifests.select("batch_id", F.lit(True).alias("announced")).distinct()
+    sized = objects.select(
+        "object_key",
+        object_keys.batch_id_in(F.col("object_key")).alias("batch_id"),
+        F.octet_length("body").cast("bigint").alias("byte_count"),
+        "modified_at",
+    )
+    finding = (
+        F.when(F.isnull("batch_id"), "outside_any_batch")
+        .when(F.isnull("announced"), "batch_not_announced")
+        .otherwise("not_in_manifest")
+    )
+    return lookup(sized.join(listed, "object_key", "left_anti"), announced, "batch_id").select(
+        "object_key", "batch_id", finding.alias("finding"), "byte_count", "modified_at"
+    )
+
+
 def retention_actions(objects: DataFrame, as_of: date) -> DataFrame:
     """Whether each raw object is kept, archived or expired by its age, and when that changes."""
     modified_on = F.to_date("modified_at")

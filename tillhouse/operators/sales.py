@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.entities import ORDER_ITEMS
+from tillhouse.entities import BATCH_COLUMNS, ORDER_ITEMS
 from tillhouse.functions import sketches
 from tillhouse.functions.logic import holds
 from tillhouse.functions.times import month_of
@@ -27,9 +27,7 @@ PERCENTILE_ACCURACY = 2_000
 def order_headers(orders: DataFrame) -> DataFrame:
     """Orders under the names that reports use, with their `order_day`."""
     renamed = orders.withColumnRenamed("order_customer_id", "customer_id")
-    return renamed.withColumn("order_day", F.to_date("order_date")).drop(
-        "batch_id", "ingest_date", "arrived_at"
-    )
+    return renamed.withColumn("order_day", F.to_date("order_date")).drop(*BATCH_COLUMNS)
 
 
 def order_lines(items: DataFrame) -> DataFrame:
@@ -88,11 +86,12 @@ def product_tree(
     products: DataFrame, categories: DataFrame, departments: DataFrame | None = None
 ) -> DataFrame:
     """Products with their category and department, as far as those are known."""
-    technical = ("batch_id", "ingest_date", "arrived_at")
-    shelves = categories.drop(*technical).withColumnRenamed("category_department_id", "department_id")
+    shelves = categories.select(
+        "category_id", "category_name", F.col("category_department_id").alias("department_id")
+    )
     if departments is not None:
-        shelves = shelves.join(departments.drop(*technical), "department_id", "left")
-    listed = products.drop(*technical).withColumnRenamed("product_category_id", "category_id")
+        shelves = shelves.join(departments.drop(*BATCH_COLUMNS), "department_id", "left")
+    listed = products.drop(*BATCH_COLUMNS).withColumnRenamed("product_category_id", "category_id")
     return lookup(listed, shelves, "category_id")
 
 
@@ -100,7 +99,8 @@ def sales_fact(
     lines: DataFrame, customers: DataFrame, tree: DataFrame, hot: HotKeys | None = None
 ) -> DataFrame:
     """`sold_lines` with the customer's state and the `product_tree`, and nothing personal."""
-    placed = with_details(lines, customers.select("customer_id", "customer_state"), "customer_id", hot)
+    states = customers.select("customer_id", "customer_state")
+    placed = with_details(lines, states, "customer_id", hot)
     return with_details(placed, tree, "product_id", hot).select(
         "order_item_id",
         "order_id",

@@ -90,20 +90,20 @@ def layer_deadlines(tries: DataFrame, entities: Sequence[Entity]) -> DataFrame:
         "bronze": F.when(all_landed, F.array_max(F.array(*landings))),
         "silver": finished_at(policy.SILVER_TASK),
     }
+    scheduled = runs(tries, *(at.alias(layer) for layer, at in ready.items())).where(is_scheduled())
     layers = (
-        runs(tries, *(at.alias(layer) for layer, at in ready.items()))
-        .where(is_scheduled())
-        .unpivot(["run_id", "source_name", "data_date"], list(ready), "layer", "ready_at")
+        F.struct(F.lit(layer), deadline(layer), F.col(layer).alias("ready_at")) for layer in ready
     )
-    due = first_match((F.col("layer") == layer, deadline(layer)) for layer in ready)
-    return layers.select(
+    checked = F.inline(F.array(*layers)).alias("layer", "deadline_utc", "ready_at")
+    late = times.not_negative(times.minutes_between("deadline_utc", "ready_at"))
+    return scheduled.select("run_id", "source_name", checked).select(
         "run_id",
         "layer",
         "source_name",
-        due.alias("deadline_utc"),
+        "deadline_utc",
         "ready_at",
-        holds(F.col("ready_at") <= due).alias("ok"),
-        times.not_negative(times.minutes_between(due, "ready_at")).alias("late_minutes"),
+        holds(late == 0).alias("ok"),
+        late.alias("late_minutes"),
     )
 
 
@@ -129,6 +129,38 @@ def stage_budgets(tries: DataFrame) -> DataFrame:
     )
 
 
+def retry_report(tries: DataFrame) -> DataFrame:
+    """Per task and month, how often it needed retries, whether they helped and what they cost.
+
+    `minutes_lost` runs from a task's first start to the start of the try that succeeded.
+    """
+    state = F.col("task_state")
+    good_start = F.min(F.when(state == "success", F.col("started_at")))
+    tasks = (
+        tries.where(F.col("try_number") > 0)
+        .groupBy("run_id", "task_id")
+        .agg(
+            F.count("*").alias("tries"),
+            F.count_if(state == "failed").alias("failures"),
+            (F.count_if(state == "success") > 0).alias("succeeded"),
+            times.minutes_between(F.min("started_at"), good_start).alias("delay"),
+        )
+    )
+    return (
+        lookup(tasks, runs(tries), "run_id", "inner")
+        .groupBy("task_id", times.month_of("data_date").alias("report_month"))
+        .agg(
+            F.count("*").alias("runs"),
+            F.count_if(F.col("tries") > 1).alias("retried_runs"),
+            F.count_if((F.col("failures") > 0) & F.col("succeeded")).alias("recovered_runs"),
+            F.count_if(~F.col("succeeded")).alias("failed_runs"),
+            F.sum("failures").alias("failed_tries"),
+            F.max("tries").alias("most_tries"),
+            F.zeroifnull(F.sum("delay")).alias("minutes_lost"),
+        )
+    )
+
+
 def monthly_report(tries: DataFrame) -> DataFrame:
     """Success and freshness rates per source and month, with the month before for the trend."""
     scheduled, succeeded = is_scheduled(), F.col("gold_ready_at").isNotNull()
@@ -163,7 +195,8 @@ def arrival_to_gold(manifests: DataFrame, log: DataFrame, as_of: datetime) -> Da
     """How long each batch took, or has taken so far, from its first arrival to gold."""
     now = times.instant(as_of)
     loaded = marks.loaded(log.where(F.col("updated_at") <= now))
-    lag = times.not_negative(times.minutes_between("first_arrived_at", F.coalesce("loaded_at", now)))
+    until = F.coalesce("loaded_at", now)
+    lag = times.not_negative(times.minutes_between("first_arrived_at", until))
     in_gold, in_time = F.col("loaded_at").isNotNull(), lag <= 60 * policy.GOLD_LAG_HOURS
     status = F.when(in_gold & in_time, "met").when(in_gold, "late").when(in_time, "pending")
     return manifests.join(loaded, marks.BATCH, "left").select(

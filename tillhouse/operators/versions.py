@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.entities import BATCH_COLUMNS, Entity
-from tillhouse.operators.conform import sound_rows
+from tillhouse.operators.conform import sound_rows, with_typed_key
 
 PER_DATE = ("ingest_date",)
 PER_BATCH = ("ingest_date", "batch_id")
@@ -73,21 +73,28 @@ def current_rows(raw: DataFrame, entity: Entity, columns: Sequence[str] | None =
 
 
 def newer_than(rows: DataFrame, stored: DataFrame, entity: Entity) -> DataFrame:
-    """Of rows that are one per key, those that are new or newer than the stored version."""
+    """Of rows that are one per key, those that are new or newer than the stored version.
+
+    That version is added as the struct `former`, which is null for a new key.
+    """
     own_version = version(_value_columns(rows, entity))
-    known = stored.select(*entity.key, own_version.alias("_stored"))
-    newer = F.col("_stored").isNull() | (own_version > F.col("_stored"))
-    return rows.join(known, list(entity.key), "left").where(newer).select(rows.columns)
+    known = stored.select(*entity.key, own_version.alias("former"))
+    newer = F.isnull("former") | (own_version > F.col("former"))
+    return rows.join(known, list(entity.key), "left").where(newer).select(*rows.columns, "former")
 
 
 def superseded(
-    rows: DataFrame, winners: DataFrame, entity: Entity, within: Sequence[str]
+    raw: DataFrame, winners: DataFrame, entity: Entity, within: Sequence[str]
 ) -> DataFrame:
-    """The distinct typed rows that lost to one of the `winners`; a winner's copies didn't lose.
+    """The distinct sound rows that lost to one of the `winners`; a winner's copies didn't lose.
 
-    Both sides should come straight from storage, so that a hot key's partition can be split.
+    Only raw rows with a winner's key are parsed. Both sides should come straight from storage,
+    so that a hot key's partition can be split.
     """
     group = [*entity.key, *within]
-    own_version = version(_value_columns(rows, entity))
-    contests = rows.join(winners.select(*group, own_version.alias("_winner")), group)
-    return contests.where(own_version != F.col("_winner")).select(rows.columns).distinct()
+    own_version = version(_value_columns(winners, entity))
+    rivals = with_typed_key(raw, entity).join(
+        winners.select(*group, own_version.alias("_winner")), group
+    )
+    contests = sound_rows(rivals, entity, keep=["_winner"])
+    return contests.where(own_version != F.col("_winner")).drop("_winner").distinct()

@@ -7,13 +7,14 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.entities import PRODUCT_BRAND, PRODUCTS, RETAIL
+from tillhouse.entities import ORDERS, PRODUCT_BRAND, PRODUCTS, RETAIL
 from tillhouse.functions.times import month_of
 from tillhouse.jobs import arrival, feeds, raw_store
 from tillhouse.jobs.gold import GoldTable
 from tillhouse.operators import manifests
 from tillhouse.operators.arrival import digests
 from tillhouse.operators.conform import sound_rows
+from tillhouse.operators.raw_store import unlisted
 from tillhouse.plans.calendar import MONTH_START, RUN_DATE
 from tillhouse.plans.inputs import Inputs, is_supplier_batch
 from tillhouse.session import together
@@ -66,7 +67,9 @@ def catalog_schema_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return manifests.merged_schemas(Inputs(spark, data_dir).manifests())
 
 
-def catalog_refresh(spark: SparkSession, data_dir: str, first_pass: date = MONTH_START) -> DataFrame:
+def catalog_refresh(
+    spark: SparkSession, data_dir: str, first_pass: date = MONTH_START
+) -> DataFrame:
     """Catalogue the batch folders as they were on the day of `first_pass`, then catch up."""
     lake, objects = Lake.create(spark), Inputs(spark, data_dir).table("landed_files")
     raw_store.refresh_catalogue(lake, objects.where(F.col("modified_at") < first_pass))
@@ -108,11 +111,13 @@ def feed_gold_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
         records = feeds.admitted_records(lake, PRODUCTS, *_supplier_feeds(inputs), PRODUCT_BRAND)
         return materialize(sound_rows(records.where(~F.col("overlong")), branded))
 
-    own_products = sound_rows(inputs.raw(PRODUCTS), PRODUCTS)
-    supplied, _ = together(spark, supplied_rows, lambda: GoldTable(lake, PRODUCTS).load(own_products))
+    def store_own_products() -> None:
+        GoldTable(lake, PRODUCTS).upsert(inputs.sound(PRODUCTS))
+
+    supplied, _ = together(spark, supplied_rows, store_own_products)
     gold = GoldTable(lake, branded)
     before = gold.read().select("product_id", F.lit(True).alias("was_there"))
-    gold.load(supplied)
+    gold.upsert(supplied)
 
     staged = supplied.select("product_id", F.lit(True).alias("was_staged")).distinct()
     action = F.when(F.isnull("was_staged"), "kept").when(F.col("was_there"), "updated")
@@ -122,3 +127,25 @@ def feed_gold_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
         .join(staged, "product_id", "left")
         .select(*branded.columns, "batch_id", action.otherwise("inserted").alias("action"))
     )
+
+
+def _uploaded_manifests(objects: DataFrame) -> DataFrame:
+    return manifest_documents.parse_manifests(objects.where(manifest_documents.is_manifest()))
+
+
+def upload_silver_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish to silver the orders that sources upload as files, each with a manifest beside it."""
+    objects = Inputs(spark, data_dir).table("landed_files")
+    announced = manifest_documents.first_per_batch(_uploaded_manifests(objects))
+    uploads = announced.where((F.col("entity") == ORDERS.name) & F.isnotnull("ingest_date"))
+    silver = feeds.publish(Lake.create(spark), ORDERS, materialize(uploads), objects)
+    return silver.select(*ORDERS.columns, "batch_id", "ingest_date")
+
+
+def unlisted_objects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find raw objects that no manifest lists, before retention removes them unread."""
+    inputs, claims = Inputs(spark, data_dir), ["batch_id", "files"]
+    objects = inputs.table("landed_files")
+    sent = inputs.table("batch_manifests").select(claims)
+    is_data = F.col("object_key").startswith("raw/") & ~manifest_documents.is_manifest()
+    return unlisted(objects.where(is_data), sent.union(_uploaded_manifests(objects).select(claims)))

@@ -30,7 +30,15 @@ def volume_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     return capacity.monthly_growth(Inputs(spark, data_dir).manifests())
 
 
-def silver_runtime_model(spark: SparkSession, data_dir: str, cutoff: date = MONTH_START) -> DataFrame:
+def capacity_tier_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hold each capacity tier's estimate against measured runs, to see which are sized wrongly."""
+    inputs = Inputs(spark, data_dir)
+    return capacity.tier_accuracy(runtime.examples(inputs.table("task_runs"), inputs.manifests()))
+
+
+def silver_runtime_model(
+    spark: SparkSession, data_dir: str, cutoff: date = MONTH_START
+) -> DataFrame:
     """Learn running time from volume on runs before the cutoff, and predict the later ones."""
     inputs = Inputs(spark, data_dir)
     examples = materialize(runtime.examples(inputs.table("task_runs"), inputs.manifests()))

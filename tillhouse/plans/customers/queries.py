@@ -55,7 +55,9 @@ def customer_clusters(spark: SparkSession, data_dir: str, as_of: date = RUN_DATE
     return model.assign(profiles)
 
 
-def repeat_purchase_model(spark: SparkSession, data_dir: str, cutoff: date = MONTH_START) -> DataFrame:
+def repeat_purchase_model(
+    spark: SparkSession, data_dir: str, cutoff: date = MONTH_START
+) -> DataFrame:
     """Predict from orders before the cutoff who buys again, and store how well that went."""
     orders = Inputs(spark, data_dir).current(ORDERS, ["order_customer_id"])
     days = materialize(repeat_purchase.order_days(orders))

@@ -45,10 +45,10 @@ def gold_load_orders(
     spark: SparkSession, data_dir: str, last_date: date = LAST_INGEST_DATE
 ) -> DataFrame:
     """Load the history of orders, then two daily loads, then the last of them a second time."""
-    silver, table = Inputs(spark, data_dir).silver(ORDERS), GoldTable(Lake.create(spark), ORDERS)
+    orders, table = Inputs(spark, data_dir).sound(ORDERS), GoldTable(Lake.create(spark), ORDERS)
     day, day_before = F.col("ingest_date"), last_date - timedelta(days=1)
     for dates in (day < day_before, day == day_before, day > day_before, day > day_before):
-        table.load(silver.where(dates))
+        table.load(orders.where(dates))
     return table.read().select(*ORDERS.columns, "batch_id")
 
 
@@ -59,24 +59,25 @@ def gold_load_order_items(
 
     `batch_after_failure` is what a reader found for the key in between.
     """
-    lake, silver = Lake.create(spark), Inputs(spark, data_dir).silver(ORDER_ITEMS)
+    lake, items = Lake.create(spark), Inputs(spark, data_dir).sound(ORDER_ITEMS)
     table, is_history = GoldTable(lake, ORDER_ITEMS), F.col("ingest_date") <= history_end
-    table.load(silver.where(is_history))
-    table.prepare_load(silver.where(~is_history))
+    table.upsert(items.where(is_history))
+    table.prepare_load(items.where(~is_history))
     reader = GoldTable(Lake(spark, lake.root), ORDER_ITEMS)
     seen = reader.read().select("order_item_id", F.col("batch_id").alias("batch_after_failure"))
-    table.load(silver.where(~is_history))
-    return table.read().select(*ORDER_ITEMS.columns, "batch_id").join(seen, "order_item_id", "left")
+    table.upsert(items.where(~is_history))
+    loaded = table.read().select(*ORDER_ITEMS.columns, "batch_id")
+    return loaded.join(seen, "order_item_id", "left")
 
 
 def gold_load_customers(
     spark: SparkSession, data_dir: str, last_date: date = LAST_INGEST_DATE
 ) -> DataFrame:
     """Merge customer snapshots. Customers who left the latest one stay, and are flagged."""
-    silver = Inputs(spark, data_dir).silver(CUSTOMERS)
+    snapshots = Inputs(spark, data_dir).sound(CUSTOMERS)
     table, day = GoldTable(Lake.create(spark), CUSTOMERS), F.col("ingest_date")
-    table.load(silver.where(day < last_date))
-    table.load(silver.where(day >= last_date))
+    table.upsert(snapshots.where(day < last_date))
+    table.upsert(snapshots.where(day >= last_date))
     rows = table.read()
     is_latest = day == rows.agg(F.max(day)).scalar()
     return rows.select(*CUSTOMERS.columns, "batch_id", is_latest.alias("in_latest_snapshot"))
@@ -91,7 +92,7 @@ def gold_key_audit(
 
     def load_overlapping(entity: Entity) -> None:
         for dates in (day <= shared_date, day >= shared_date):
-            GoldTable(lake, entity).load(silver[entity].where(dates))
+            GoldTable(lake, entity).upsert(silver[entity].where(dates))
 
     for_each(spark, silver, load_overlapping)
     return gold.audit_keys(lake, silver)
@@ -119,4 +120,5 @@ def gold_column_limits(spark: SparkSession, data_dir: str) -> DataFrame:
 def gold_column_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the rows, nulls, width and estimated distinct values of every gold column."""
     summaries = per_entity(Inputs(spark, data_dir).all_current(), audits.column_summaries)
-    return Lake.create(spark).store("audit/columns", audits.column_statistics(summaries, ["entity"]))
+    statistics = audits.column_statistics(summaries, ["entity"])
+    return Lake.create(spark).store("audit/columns", statistics)

@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.entities import ORDER_ITEMS, ORDERS, RETAIL, Entity
-from tillhouse.operators import sales, versions
-from tillhouse.operators.joins import HotKeys, frequent_values
+from tillhouse.operators import conform, sales, versions
+from tillhouse.operators.joins import HotKeys, hot_parents
 from tillhouse.operators.manifests import latest_manifests
 from tillhouse.session import configure, for_each
 from tillhouse.sources.tables import read_table
@@ -48,6 +48,10 @@ class Inputs:
     def all_raw(self, entities: Sequence[Entity] = RETAIL) -> dict[Entity, DataFrame]:
         return dict(zip(entities, for_each(self._spark, entities, self.raw)))
 
+    def sound(self, entity: Entity) -> DataFrame:
+        """All sound versions, typed. A step that keeps the newest gets the same as from silver."""
+        return conform.sound_rows(self.raw(entity), entity)
+
     def silver(self, entity: Entity, columns: Sequence[str] | None = None) -> DataFrame:
         """What silver holds once all raw rows are processed."""
         return versions.silver_rows(self.raw(entity), entity, columns)
@@ -63,7 +67,8 @@ class Inputs:
         return {entity: self.current(entity) for entity in self.all_raw(entities)}
 
     def order_totals(self) -> DataFrame:
-        return sales.order_totals(self.current(ORDERS), self.current(ORDER_ITEMS))
+        items = self.current(ORDER_ITEMS, ["order_item_subtotal"])
+        return sales.order_totals(self.current(ORDERS), items)
 
     def sold_lines(self, hot: HotKeys | None = None) -> DataFrame:
         hot = self.hot_keys(ORDER_ITEMS) if hot is None else hot
@@ -71,9 +76,4 @@ class Inputs:
 
     def hot_keys(self, *entities: Entity) -> HotKeys:
         """The parents that many rows name. Raw rows tell this without being de-duplicated."""
-
-        def scan(entity: Entity) -> HotKeys:
-            return frequent_values(self.raw(entity), [f.name for f in entity.fields if f.parent])
-
-        found = for_each(self._spark, entities, scan)
-        return {column: values for columns in found for column, values in columns.items()}
+        return hot_parents(self.all_raw(entities))

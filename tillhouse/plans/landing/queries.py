@@ -87,9 +87,9 @@ def bronze_land_order_items(
 
 
 def source_malformed_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Name the lines with the wrong number of fields. Their text may be personal and is left out."""
+    """Name the lines with the wrong number of fields, but not their text: it may be personal."""
     lines = extraction.malformed(Inputs(spark, data_dir).table("source_lines"), RETAIL)
-    return lines.select("source_name", "entity", "line_no", "field_count", "expected_count", "action")
+    return lines.drop("line_text")
 
 
 def bronze_file_sizing(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -69,6 +69,6 @@ def distribution_key_skew(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
 
     def heavy(entity: Entity) -> DataFrame:
-        return quality.heavy_keys(inputs.raw(entity), [f.name for f in entity.fields if f.parent])
+        return quality.heavy_keys(inputs.raw(entity), [link.name for link in entity.links])
 
     return union_all(for_each(spark, FACTS, heavy))

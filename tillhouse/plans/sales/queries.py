@@ -47,7 +47,8 @@ def mart_sales_refresh(
 def revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the orders whose billing finance has to look at, and why."""
     inputs = Inputs(spark, data_dir)
-    return sales.billing_findings(inputs.current(ORDERS, ["order_date"]), inputs.current(ORDER_ITEMS))
+    orders = inputs.current(ORDERS, ["order_date"])
+    return sales.billing_findings(orders, inputs.current(ORDER_ITEMS))
 
 
 def revenue_restatements(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -84,3 +84,8 @@ def sla_excused_breaches(
 def quarantine_triage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show whether someone took up each quarantined batch by the next business day."""
     return marks.quarantine_follow_up(Inputs(spark, data_dir).table("registry_log"))
+
+
+def task_retry_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show which tasks only get through on a retry, and how much of the night that takes."""
+    return service_levels.retry_report(Inputs(spark, data_dir).table("task_runs"))

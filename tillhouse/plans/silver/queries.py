@@ -20,7 +20,7 @@ from tillhouse.storage.scratch import materialize
 
 
 def _published(spark: SparkSession, data_dir: str, entity: Entity) -> DataFrame:
-    rows, _ = silver.publish(Lake.create(spark), entity, Inputs(spark, data_dir).raw(entity))
+    rows = silver.publish(Lake.create(spark), entity, Inputs(spark, data_dir).raw(entity))
     return rows.select(*entity.columns, "batch_id", "ingest_date")
 
 
@@ -64,7 +64,8 @@ def silver_pending_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catch up on the dates of database batches that were validated but never transformed."""
     inputs = Inputs(spark, data_dir)
     lake = Lake.create(spark, earlier_marks=inputs.table("registry_log"))
-    account = silver.run_batches(lake, inputs.all_raw(), inputs.manifests().where(is_database_batch()))
+    manifests = inputs.manifests().where(is_database_batch())
+    account = silver.run_batches(lake, inputs.all_raw(), manifests)
     return account.select("entity", "ingest_date", "pending_batches", "rows_in", "rows_out")
 
 

@@ -12,56 +12,41 @@ from pyspark.sql import functions as F
 from tillhouse.entities import ORDER_ITEMS, ORDERS
 from tillhouse.operators import sales
 from tillhouse.plans.inputs import Inputs
-from tillhouse.sources.event_pages import REQUEST_SCHEMA
 from tillhouse.storage.lake import Lake
-from tillhouse.storage.registry import MARK_SCHEMA
 from tillhouse.streaming import events, progress, rows
-from tillhouse.streaming.runtime import Inbox, portions
+from tillhouse.streaming.replay import replay
 
 
 def stream_gold_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream orders into gold. The oldest come last, and must not replace what is newer."""
     lake, raw = Lake.create(spark), Inputs(spark, data_dir).raw(ORDERS)
-    inbox = Inbox(lake, ORDERS.name, raw.schema)
-    oldest, *later = portions(raw, "ingest_date")
-    for portion in (*later, oldest):
-        inbox.deliver(portion)
-        gold = rows.upsert_gold(lake, ORDERS, inbox.stream())
+    for stream in replay(lake, raw, "ingest_date", order=(1, 2, 0)):
+        gold = rows.upsert_gold(lake, ORDERS, stream)
     return gold.read().select(*ORDERS.columns, "batch_id", "ingest_date")
 
 
 def stream_late_order_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pass on each order that came in time exactly once, with the date that first brought it."""
     lake, raw = Lake.create(spark), Inputs(spark, data_dir).raw(ORDERS)
-    inbox = Inbox(lake, ORDERS.name, raw.schema)
-    for portion in portions(raw, "ingest_date"):
-        inbox.deliver(portion)
-        passed = rows.pass_on_once(lake, ORDERS, inbox.stream())
+    for stream in replay(lake, raw, "ingest_date"):
+        passed = rows.pass_on_once(lake, ORDERS, stream)
     return passed.read()
 
 
 def stream_batch_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow the registry's marks, and show which landed batches are late or stalled."""
     lake, log = Lake.create(spark), Inputs(spark, data_dir).table("registry_log")
-    inbox = Inbox(lake, "marks", MARK_SCHEMA)
-    for portion in portions(log, "updated_at"):
-        inbox.deliver(portion)
-        status = progress.track_batches(lake, inbox.stream())
+    for stream in replay(lake, log, "updated_at"):
+        status = progress.track_batches(lake, stream)
     landed = status.read().dropna(subset="landed_at")
     return landed.select("batch_id", "entity", "landed_at", "stage", "loaded_at", "status")
 
 
 def stream_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep daily sales current from the streams of orders and of items."""
-    inputs, lake = Inputs(spark, data_dir), Lake.create(spark)
-    raw_orders, raw_items = inputs.raw(ORDERS), inputs.raw(ORDER_ITEMS)
-    orders = Inbox(lake, ORDERS.name, raw_orders.schema)
-    items = Inbox(lake, ORDER_ITEMS.name, raw_items.schema)
-    deliveries = zip(portions(raw_orders, "ingest_date"), portions(raw_items, "ingest_date"))
-    for new_orders, new_items in deliveries:
-        orders.deliver(new_orders)
-        items.deliver(new_items)
-        summary = rows.summarise_sales(lake, orders.stream(), items.stream())
+    lake, raw = Lake.create(spark), Inputs(spark, data_dir).all_raw([ORDERS, ORDER_ITEMS])
+    for orders, items in zip(*(replay(lake, table, "ingest_date") for table in raw.values())):
+        summary = rows.summarise_sales(lake, orders, items)
     sold = summary.table.read().where(F.col("line_count") > 0).groupBy("order_day")
     return sold.agg(F.sum("sold_orders").alias("orders"), *sales.sums(*sales.LINE_TOTALS))
 
@@ -69,8 +54,6 @@ def stream_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count customer events per hour and kind from the stream of pages, each event once."""
     lake, pages = Lake.create(spark), Inputs(spark, data_dir).table("api_pages")
-    inbox = Inbox(lake, "pages", REQUEST_SCHEMA)
-    for portion in portions(pages, "fetched_at"):
-        inbox.deliver(portion)
-        counts = events.count_events(lake, inbox.stream())
+    for stream in replay(lake, pages, "fetched_at"):
+        counts = events.count_events(lake, stream)
     return counts.read().drop("month")

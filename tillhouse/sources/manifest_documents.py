@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -26,23 +26,14 @@ DOCUMENT_SCHEMA = """struct<
 >"""
 
 # The same fields, in the same order, as columns of a manifest table.
-TABLE_COLUMNS: Mapping[str, str] = {
-    "batch_id": "string",
-    "entity": "string",
-    "source_name": "string",
-    "ingest_date": "date",
-    "s3_prefix": "string",
-    "row_count": "bigint",
-    "file_count": "int",
-    "files": "array<struct<object_key:string,byte_count:bigint,checksum:string,row_count:bigint>>",
-    "bytes_extra": "bigint",
-    "watermark_used": "string",
-    "ceiling_used": "string",
-    "load_type": "string",
-    "arrived_at": "timestamp",
-    "schema_fields": "array<struct<field_name:string,field_type:string>>",
-}
-ROW_SCHEMA = f"struct<{', '.join(map(': '.join, TABLE_COLUMNS.items()))}>"
+TABLE_SCHEMA = """
+    batch_id string, entity string, source_name string, ingest_date date, s3_prefix string,
+    row_count bigint, file_count int,
+    files array<struct<object_key string, byte_count bigint, checksum string, row_count bigint>>,
+    bytes_extra bigint, watermark_used string, ceiling_used string, load_type string,
+    arrived_at timestamp, schema_fields array<struct<field_name string, field_type string>>
+"""
+ROW_SCHEMA = f"struct<{TABLE_SCHEMA}>"
 
 
 def is_manifest() -> Column:
@@ -58,12 +49,25 @@ def parse_manifests(documents: DataFrame) -> DataFrame:
     return once.select("*", readable, "manifest.*").drop("manifest")
 
 
+def names_batch() -> Column:
+    """Whether a parsed manifest says which batch it is about."""
+    return F.isnotnull("batch_id") & F.isnotnull("entity")
+
+
+def first_per_batch(parsed: DataFrame) -> DataFrame:
+    """Of `parse_manifests`, each batch's first. A later upload cannot change what it claims."""
+    claims = F.struct(*(name for name in parsed.columns if name != "batch_id"))
+    first = F.min_by(claims, F.struct("modified_at", "object_key")).alias("claims")
+    return parsed.where(names_batch()).groupBy("batch_id").agg(first).select("batch_id", "claims.*")
+
+
 def write_manifests(manifests: DataFrame, root: str) -> None:
     """Write each manifest as one document under ROOT/date=DATE/batch=ID, replacing its last.
 
     They have a tree of their own because Spark cannot read a file named `_MANIFEST.json`.
     """
-    documents = manifests.select(F.struct(*TABLE_COLUMNS).cast(DOCUMENT_SCHEMA).alias("document"))
+    row = F.struct(*T.StructType.fromDDL(TABLE_SCHEMA).names)
+    documents = manifests.select(row.cast(DOCUMENT_SCHEMA).alias("document"))
     (
         documents.select("document.*")
         .withColumns({"date": F.col("ingest_date"), "batch": F.col("batch_id")})

@@ -6,14 +6,33 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.errors import MissingSourceError
+from tillhouse.sources import event_pages, manifest_documents
 from tillhouse.storage.files import Files
+from tillhouse.storage.registry import MARK_SCHEMA
+
+# The platform's own tables have fixed columns. The raw tables have whatever their sources sent,
+# so their schema is read from the files and then checked against the entity's.
+DECLARED_SCHEMAS = {
+    "source_lines": "source_name string, entity string, line_no bigint, line_text string",
+    "landed_files": "object_key string, modified_at timestamp, body string",
+    "batch_manifests": manifest_documents.TABLE_SCHEMA,
+    "registry_log": MARK_SCHEMA,
+    "task_runs": (
+        "run_id bigint, source_name string, run_type string, data_date date, "
+        "run_started_at timestamp, task_id string, try_number int, task_state string, "
+        "started_at timestamp, ended_at timestamp"
+    ),
+    "api_pages": event_pages.REQUEST_SCHEMA,
+}
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """The table, with times that were stored without a zone read in the session's."""
+    """The table, with times that were stored without a zone read as UTC."""
     path = f"{folder}/{name}.parquet"
     if not Files(spark, path).exists(path):
         raise MissingSourceError(f"there is no table {name} in {folder}")
+    if name in DECLARED_SCHEMAS:
+        return spark.read.schema(DECLARED_SCHEMAS[name]).parquet(path)
     table = spark.read.parquet(path)
     unzoned = [column for column, kind in table.dtypes if kind == "timestamp_ntz"]
     return table.withColumns({column: F.col(column).cast("timestamp") for column in unzoned})

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable
 from itertools import batched
 from uuid import uuid4
 
@@ -20,31 +20,31 @@ def _literal(value: object) -> str:
     return "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def write_csv_to_folders(
-    rows: DataFrame, column: str, folders: Iterable[tuple[str, str]], options: Mapping[str, object]
+def write_lines_to_folders(
+    lines: DataFrame, folders: Iterable[tuple[str, str]], lines_per_file: int
 ) -> None:
-    """In one job, overwrite each (value, folder) with the rows that have the value in `column`.
+    """In one job, overwrite each (name, folder) with the rows of (line, name) that have its name.
 
     `partitionBy` can only make NAME=VALUE paths. The partitions of a table may lie anywhere, so
     the folders are declared as those of an external table that exists for this write alone.
+    A name with a large share of the lines is written by several tasks.
     """
-    spark, table = rows.sparkSession, f"landing_{uuid4().hex}"
-    rows = rows.select(*(name for name in rows.columns if name != column), column)
-    settings = {**options, "partitionOverwriteMode": "static"}
-    listed = ", ".join(f"{key} {_literal(value)}" for key, value in settings.items())
+    spark, table = lines.sparkSession, f"landing_{uuid4().hex}"
     with Scratch(spark) as scratch:
         spark.sql(
-            f"CREATE TABLE {table} ({rows.schema.toNullable().toDDL()}) USING csv "
-            f"OPTIONS ({listed}) PARTITIONED BY ({column}) LOCATION {_literal(scratch.root)}"
+            f"CREATE TABLE {table} (line STRING, name STRING) USING text "
+            f"OPTIONS (maxRecordsPerFile {lines_per_file}, partitionOverwriteMode 'static') "
+            f"PARTITIONED BY (name) LOCATION {_literal(scratch.root)}"
         )
         try:
             for some in batched(folders, PARTITIONS_PER_STATEMENT):
                 declared = " ".join(
-                    f"PARTITION ({column} = {_literal(value)}) LOCATION {_literal(folder)}"
-                    for value, folder in some
+                    f"PARTITION (name = {_literal(name)}) LOCATION {_literal(folder)}"
+                    for name, folder in some
                 )
                 spark.sql(f"ALTER TABLE {table} ADD {declared}")
-            rows.hint("rebalance", column).write.insertInto(table, overwrite=True)
+            spread = lines.toDF("line", "name").hint("rebalance", "name")
+            spread.write.insertInto(table, overwrite=True)
         finally:
             spark.sql(f"DROP TABLE {table}")
 
@@ -59,16 +59,16 @@ def register_for_reporting(
     A hot bucket is written by several tasks. Entities without a layout are left as they are,
     since their statistics get them broadcast.
     """
-    spark, name = lake.spark, f"`{database}`.`{entity.name}`"
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION {_literal(lake.path(database))}")
+    spark, name, home = lake.spark, f"`{database}`.`{entity.name}`", lake.path(database)
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION {_literal(home)}")
     writer = rows.write
-    if entity.bucket_by:
+    if join_key := entity.bucket_by:
         buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-        numbered = rows.withColumn("_bucket", F.pmod(F.hash(entity.bucket_by), buckets))
+        numbered = rows.withColumn("_bucket", F.pmod(F.hash(join_key), buckets))
         writer = numbered.hint("rebalance", "_bucket").drop("_bucket").write
-        writer = writer.bucketBy(buckets, entity.bucket_by).sortBy(entity.sort_by or entity.bucket_by)
-    path = lake.path(f"{database}/{entity.name}/{uuid4().hex}")
+        writer = writer.bucketBy(buckets, join_key).sortBy(entity.sort_by or join_key)
+    path = f"{home}/{entity.name}/{uuid4().hex}"
     writer.saveAsTable(name, format="parquet", mode="overwrite", path=path)
-    planned_by = {*entity.key, entity.bucket_by, entity.sort_by} - {None}
-    spark.sql(f"ANALYZE TABLE {name} COMPUTE STATISTICS FOR COLUMNS {', '.join(sorted(planned_by))}")
+    planned_by = ", ".join(sorted({*entity.key, entity.bucket_by, entity.sort_by} - {None}))
+    spark.sql(f"ANALYZE TABLE {name} COMPUTE STATISTICS FOR COLUMNS {planned_by}")
     return spark.table(name)

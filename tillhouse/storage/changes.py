@@ -13,7 +13,7 @@ from tillhouse.storage.scratch import Scratch
 
 def append_new(table: PublishedTable, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Append the rows whose keys the table doesn't hold yet, and return them."""
-    if table.current().folders:
+    if not table.is_empty():
         rows = rows.join(table.read().select(*keys).distinct(), list(keys), "left_anti")
     return table.append(rows)
 
@@ -25,7 +25,7 @@ def upsert(
 
     Only partitions that lose or gain rows are rewritten. A row may move to another partition.
     """
-    if not table.current().folders:
+    if table.is_empty():
         table.replace(rows)
         return
     with Scratch(table.spark) as scratch:

@@ -6,9 +6,16 @@ write to and use the same credentials. Only names and small control files pass t
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+
+def write_parquet(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:
+    """Write a new folder. Nobody learns its name before it is complete, so it needs no marker."""
+    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+    writer.partitionBy(*partition_by).parquet(folder)
 
 
 class Files:
@@ -76,7 +83,14 @@ class OwnFolders(Files):
         parts = path.split("/")
         return ".." not in parts and not self._names.isdisjoint(parts)
 
+    def move(self, path: str, target: str) -> None:
+        if not self._system.rename(self._own(path), self._own(target)):
+            raise OSError(f"could not move {path} to {target}")
+
     def remove(self, path: str) -> None:
+        self._system.delete(self._own(path), True)
+
+    def _own(self, path: str) -> object:
         if not self.owns(path):
             raise PermissionError(f"{path} was not made by this run")
-        self._system.delete(self._path(path), True)
+        return self._path(path)

@@ -8,6 +8,7 @@ are not a single integer are ranged by their hash.
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from tillhouse.entities import Entity
 from tillhouse.functions.sizing import quotient
 from tillhouse.operators.frames import partition_values
-from tillhouse.operators.versions import newer_than
+from tillhouse.operators.versions import newer_than, newest
 from tillhouse.storage.lake import Lake
 from tillhouse.storage.published import Release
 
@@ -23,13 +24,13 @@ KEY_RANGE = "key_range"
 
 # The first load fixes the width of a range: wide enough for a worthwhile file, and such that
 # this load fills at most FIRST_LOAD_RANGES. Range numbers wrap around at MAX_RANGES.
-MIN_KEYS_PER_RANGE = 2**20
-FIRST_LOAD_RANGES = 512
+MIN_KEYS_PER_RANGE = 2**16
+FIRST_LOAD_RANGES = 256
 MAX_RANGES = 4096
 
 
 class KeyedTable:
-    """The table AREA/ENTITY of a lake. Changes should come materialised: they are read twice."""
+    """The table AREA/ENTITY of a lake. Its `prepare_` methods write a change for `publish`."""
 
     def __init__(self, lake: Lake, area: str, entity: Entity) -> None:
         self.entity = entity
@@ -46,36 +47,53 @@ class KeyedTable:
     def publish(self, release: Release) -> None:
         self.table.publish(release)
 
-    def newer(self, rows: DataFrame) -> DataFrame:
-        """Of rows that are one per key, those that the table lacks or holds an older version of."""
-        release = self.table.current()
-        if not release.folders:
-            return rows
-        touched = partition_values(rows, self._range(release.properties["range_width"]))
-        return newer_than(rows, self.table.read(touched), self.entity)
+    def changes(self, rows: DataFrame) -> DataFrame:
+        """Of typed rows, each key's newest if that is news to the table, with its `former` row."""
+        stored = self.table.read(self._ranges_of(rows))
+        return newer_than(newest(rows, self.entity), stored, self.entity)
 
-    def prepare_upsert(self, staged: DataFrame, retried: DataFrame | None = None) -> Release:
-        """Write the table with staged rows in place of those with their keys.
+    def prepare_rebuild(self, rows: DataFrame, ahead: Sequence[Column] = ()) -> Release:
+        """Make each key's newest typed row the whole table, in ranges chosen to fit them.
 
-        Rows stamped with a batch_id in `retried` are taken out too, staged again or not.
+        Passing the table's own rows lays it out afresh after it has outgrown its ranges.
         """
-        release = self.table.current()
-        width = release.properties["range_width"] if release.folders else self._choose_width(staged)
-        staged = staged.select(*self.entity.schema.names, self._range(width).alias(KEY_RANGE))
-        if not release.folders:
-            return self.table.prepare(staged, properties={"range_width": width})
+        width = self._choose_width(rows)
+        latest = self._ranged(newest(rows, self.entity, ahead=ahead), width)
+        return self.table.prepare(latest, range_width=width)
+
+    def prepare_merge(self, rows: DataFrame) -> Release:
+        """Keep each key's newest version among the stored and these typed rows."""
+        if self.table.is_empty():
+            return self.prepare_rebuild(rows)
+        touched = self._ranges_of(rows)
+        versions = rows.unionByName(self.table.read(touched), allowMissingColumns=True)
+        return self.table.prepare(self._ranged(newest(versions, self.entity)), touched)
 
-        places = staged.select(KEY_RANGE)
-        if retried is not None:
-            stamped = self.table.read().join(retried, "batch_id", "left_semi")
-            places = places.union(stamped.select(KEY_RANGE))
-        touched = partition_values(places, KEY_RANGE)
-        staying = self.table.read(touched).join(staged, list(self.entity.key), "left_anti")
+    def prepare_upsert(self, staged: DataFrame, retried: DataFrame | None = None) -> Release:
+        """Put staged rows, one per key, in place of the stored ones, whichever is newer.
+
+        Rows stamped with a batch_id in `retried` are taken out too, staged again or not. Both
+        frames are read several times, so they should come from storage.
+        """
+        if self.table.is_empty():
+            return self.prepare_rebuild(staged)
+        key = list(self.entity.key)
+        leaving = staged.select(key)
         if retried is not None:
-            staying = staying.join(retried, "batch_id", "left_anti")
-        return self.table.prepare(staged.unionByName(staying, allowMissingColumns=True), touched)
+            leaving = leaving.union(self.read().join(retried, "batch_id", "left_semi").select(key))
+        touched = self._ranges_of(leaving)
+        staying = self.table.read(touched).join(leaving, key, "left_anti")
+        merged = self._ranged(staged).unionByName(staying, allowMissingColumns=True)
+        return self.table.prepare(merged, touched)
+
+    def _ranges_of(self, rows: DataFrame) -> list[int]:
+        return [] if self.table.is_empty() else partition_values(rows, self._range())
+
+    def _ranged(self, rows: DataFrame, width: int | None = None) -> DataFrame:
+        return rows.select(*self.entity.schema.names, self._range(width).alias(KEY_RANGE))
 
-    def _range(self, width: int) -> Column:
+    def _range(self, width: int | None = None) -> Column:
+        width = width or self.table.current().properties["range_width"]
         return F.pmod(quotient(self._position(), width), MAX_RANGES).cast("int")
 
     def _position(self) -> Column:

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import json
 from bisect import bisect_left
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from threading import Lock
 from typing import Any
@@ -26,7 +26,7 @@ from pyspark.sql import types as T
 
 from tillhouse.errors import PublishConflictError, SchemaChangeError
 from tillhouse.operators.frames import empty_frame
-from tillhouse.storage.files import OwnFolders
+from tillhouse.storage.files import OwnFolders, write_parquet
 
 WRITE_COLUMN = "write"
 
@@ -36,13 +36,30 @@ READABLE_AS = (("int", "bigint"), ("int", "double"))
 
 @dataclass(frozen=True)
 class Release:
-    """One state of a table. Number 0 is the state before anything is published."""
+    """One state of a table. Number 0 is a state that is not, and cannot be, published."""
 
     number: int = 0
     schema: T.StructType | None = None
     folders: Sequence[str] = ()
     properties: Mapping[str, Any] = field(default_factory=dict)
 
+    def partitions(self) -> list[str]:
+        return sorted(set(map(partition_of, self.folders)))
+
+    def folders_in(self, partitions: Iterable | None) -> Sequence[str]:
+        """The folders of some partitions, or of all for None."""
+        if partitions is None:
+            return self.folders
+        wanted = set(map(str, partitions))
+        return [folder for folder in self.folders if wanted and partition_of(folder) in wanted]
+
+    def followed_by(self, draft: Release, replacing: Iterable | None, **properties: Any) -> Release:
+        """The next state: the draft's folders in place of some or all partitions."""
+        kept = sorted(set(self.folders) - set(self.folders_in(replacing)))
+        schema = _evolved(self.schema, draft.schema) if kept else draft.schema
+        folders = [*kept, *draft.folders]
+        return Release(self.number + 1, schema, folders, {**self.properties, **properties})
+
 
 def partition_of(folder: str) -> str:
     """The value of the first partition column in a folder's relative path."""
@@ -90,44 +107,56 @@ class PublishedTable:
         self._known = latest = Release(number, schema, stored["folders"], stored["properties"])
         return latest
 
+    def is_empty(self) -> bool:
+        """Whether the table has no folders; this reads no data."""
+        return not self.current().folders
+
     def partitions(self) -> list[str]:
-        return sorted({partition_of(folder) for folder in self.current().folders})
+        return self.current().partitions()
 
     def read(self, partitions: Iterable | None = None, release: Release | None = None) -> DataFrame:
         """The rows of some or all partitions. Later releases don't change the returned frame."""
         release = release or self.current()
         if release.schema is None:
             raise FileNotFoundError(f"nothing is published at {self.root}")
-        return self._scan(_within(release.folders, partitions), release.schema)
+        return self._scan(release.folders_in(partitions), release.schema)
 
     def files(self, partitions: Iterable | None = None) -> DataFrame:
         """The partition columns and the `length` of each data file, from the listing alone."""
         release = self.current()
         keys = [release.schema[column] for column in self.partition_by]
         columns = T.StructType([*keys, T.StructField("length", T.LongType())])
-        if not (folders := _within(release.folders, partitions)):
+        if not (folders := release.folders_in(partitions)):
             return empty_frame(self.spark, columns)
         reader = self.spark.read.format("binaryFile").option("basePath", self.root)
         listed = reader.load([f"{self.root}/{folder}" for folder in folders])
         return listed.select(*(F.col(column.name).cast(column.dataType) for column in columns))
 
+    def draft(self, rows: DataFrame, rebalance: bool = True) -> Release:
+        """Write rows into a new folder, which readers of the table don't see.
+
+        Files are sized by adaptive execution, which also splits a partition that holds a large
+        share of the rows, unless the caller has spread them itself and turns `rebalance` off.
+        """
+        name = self._files.new_name(f"{WRITE_COLUMN}=")
+        if self.partition_by and rebalance:
+            rows = rows.hint("rebalance", *self.partition_by)
+        if self.sort_by:
+            rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
+        write_parquet(rows, f"{self.root}/{name}", self.partition_by)
+        return Release(schema=rows.schema, folders=self._folders_of(name))
+
     def prepare(
-        self,
-        rows: DataFrame,
-        partitions: Iterable | None = None,
-        properties: Mapping[str, Any] | None = None,
-        rebalance: bool = True,
+        self, rows: DataFrame, partitions: Collection | None = None, **properties: Any
     ) -> Release:
-        """Write rows that are to take the place of some or all partitions; readers see nothing.
+        """Draft rows that are to take the place of some or all partitions.
 
-        A listed partition that gets no rows ends up empty. Files are sized by adaptive
-        execution unless the caller has spread the rows itself and turns `rebalance` off.
+        A listed partition that gets no rows ends up empty.
         """
         base = self.current()
-        kept = sorted(set(base.folders) - set(_within(base.folders, partitions)))
-        schema = _evolved(base.schema, rows.schema) if kept else rows.schema
-        folders = kept + self._write(rows, rebalance)
-        return Release(base.number + 1, schema, folders, {**base.properties, **(properties or {})})
+        nothing_listed = partitions is not None and not partitions
+        draft = Release(schema=rows.schema) if nothing_listed else self.draft(rows)
+        return base.followed_by(draft, partitions, **properties)
 
     def publish(self, release: Release) -> None:
         content = {
@@ -139,7 +168,7 @@ class PublishedTable:
             raise PublishConflictError(f"{self.root} changed meanwhile; run the step again")
         self._known = release
 
-    def replace(self, rows: DataFrame, partitions: Iterable | None = None) -> PublishedTable:
+    def replace(self, rows: DataFrame, partitions: Collection | None = None) -> PublishedTable:
         """Prepare and publish in one step."""
         self.publish(self.prepare(rows, partitions))
         return self
@@ -151,20 +180,17 @@ class PublishedTable:
         """
         if epoch is not None and epoch <= self.current().properties.get("epoch", -1):
             return empty_frame(self.spark, rows.schema)
-        written = self._write(rows, rebalance=True)
+        draft = self.draft(rows)
+        progress = {} if epoch is None else {"epoch": epoch}
         with self._publishing:
-            base = self.current()
-            schema = _evolved(base.schema or rows.schema, rows.schema)
-            properties = base.properties if epoch is None else {**base.properties, "epoch": epoch}
-            self.publish(Release(base.number + 1, schema, [*base.folders, *written], properties))
-        return self._scan(written, rows.schema)
+            self.publish(self.current().followed_by(draft, (), **progress))
+        return self.read(release=draft)
 
-    def drop(self, partitions: Iterable) -> None:
+    def drop(self, partitions: Collection) -> None:
         """Publish the table without these partitions."""
         base = self.current()
-        if dropped := set(_within(base.folders, partitions)):
-            kept = sorted(set(base.folders) - dropped)
-            self.publish(Release(base.number + 1, base.schema, kept, base.properties))
+        if base.folders_in(partitions):
+            self.publish(base.followed_by(Release(schema=base.schema), partitions))
 
     def vacuum(self) -> list[str]:
         """Remove the folders that this run wrote and the table no longer uses.
@@ -172,21 +198,12 @@ class PublishedTable:
         Returns the unused folders of other runs, for the store's lifecycle rules to expire.
         Frames that were read from an older release stop working.
         """
-        used = set(self.current().folders)
-        unused = [f"{self.root}/{f}" for f in self._folders_of(f"{WRITE_COLUMN}=*") if f not in used]
+        written = set(self._folders_of(f"{WRITE_COLUMN}=*"))
+        unused = [f"{self.root}/{name}" for name in sorted(written - set(self.current().folders))]
         for path in filter(self._files.owns, unused):
             self._files.remove(path)
         return [path for path in unused if not self._files.owns(path)]
 
-    def _write(self, rows: DataFrame, rebalance: bool) -> list[str]:
-        name = self._files.new_name(f"{WRITE_COLUMN}=")
-        if self.partition_by and rebalance:
-            rows = rows.hint("rebalance", *self.partition_by)
-        if self.sort_by:
-            rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
-        rows.write.partitionBy(*self.partition_by).parquet(f"{self.root}/{name}")
-        return self._folders_of(name)
-
     def _folders_of(self, write: str) -> list[str]:
         pattern = "/".join([self.root, write, *(f"{column}=*" for column in self.partition_by)])
         return [path.removeprefix(f"{self.root}/") for path in self._files.matching(pattern)]
@@ -202,13 +219,6 @@ class PublishedTable:
         return f"{self.root}/_releases/{number:010d}.json"
 
 
-def _within(folders: Sequence[str], partitions: Iterable | None) -> Sequence[str]:
-    if partitions is None:
-        return folders
-    wanted = set(map(str, partitions))
-    return [folder for folder in folders if partition_of(folder) in wanted]
-
-
 def _evolved(stored: T.StructType, incoming: T.StructType) -> T.StructType:
     """The stored schema with added and widened columns. Older files read added ones as null."""
     merged = {column.name: column for column in stored}

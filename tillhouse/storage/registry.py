@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from tillhouse.functions.logic import holds
 from tillhouse.operators import marks
 from tillhouse.policy import STAGES, VALIDATOR_MARKS
 from tillhouse.storage.published import PublishedTable
@@ -42,12 +43,12 @@ class Registry:
         stage = F.when(F.col("ok"), "VALIDATED").otherwise("QUARANTINED")
         self._append(verdicts, stage, ["row_count", "reason"])
 
-    def due(self, batches: DataFrame, stage: str) -> DataFrame:
-        """Those of the batches whose next stage this is."""
-        progress = marks.progress(self.log()).select(*marks.BATCH, "stage_index", "quarantined")
-        next_index = F.coalesce(F.col("stage_index") + 1, F.lit(0))
-        waiting = (next_index == STAGES.index(stage)) & ~F.col("quarantined").eqNullSafe(True)
-        return batches.join(progress, marks.BATCH, "left").where(waiting).select(batches.columns)
+    def with_next_stage(self, batches: DataFrame) -> DataFrame:
+        """Those of the batches that are neither loaded nor quarantined, with their `next_stage`."""
+        progress = batches.join(marks.progress(self.log()), marks.BATCH, "left")
+        following = F.get(F.lit(list(STAGES)), F.zeroifnull(F.col("stage_index") + 1))
+        unfinished = progress.where(following.isNotNull() & ~holds(F.col("quarantined")))
+        return unfinished.select(*batches.columns, following.alias("next_stage"))
 
     def get(self, batch_id: str, entity: str) -> Row | None:
         """The state of one batch, or None if it has reached no stage."""

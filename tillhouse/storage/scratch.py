@@ -7,7 +7,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.storage.files import OwnFolders
+from tillhouse.storage.files import OwnFolders, write_parquet
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -39,7 +39,7 @@ class Scratch:
         them only if they are small.
         """
         path = f"{self.root}/{uuid4().hex}"
-        rows.write.parquet(path)
+        write_parquet(rows, path)
         return self._spark.read.schema(rows.schema).parquet(path)
 
     def __enter__(self) -> Scratch:

@@ -7,12 +7,17 @@ from pyspark.sql import functions as F
 
 from tillhouse.jobs import arrival
 from tillhouse.session import together
-from tillhouse.sources.manifest_documents import is_manifest, parse_manifests
+from tillhouse.sources.manifest_documents import (
+    first_per_batch,
+    is_manifest,
+    names_batch,
+    parse_manifests,
+)
 from tillhouse.storage import changes
 from tillhouse.storage.lake import Lake
 from tillhouse.streaming.runtime import each_batch, run_available
 
-NOTICE_SCHEMA = "object_key string, modified_at timestamp, body string"
+UPLOAD = ["object_key", "modified_at"]
 
 
 def validate_arrivals(lake: Lake, notices: DataFrame, found: DataFrame) -> None:
@@ -24,20 +29,12 @@ def validate_arrivals(lake: Lake, notices: DataFrame, found: DataFrame) -> None:
     unreadable = lake.table("rejects/manifests")
 
     def handle(manifests: DataFrame, _: int) -> None:
-        usable = F.col("batch_id").isNotNull() & F.col("entity").isNotNull()
-        claims = F.struct("entity", "s3_prefix", "row_count", "files")
-        first = (
-            manifests.where(usable)
-            .groupBy("batch_id")
-            .agg(F.min_by(claims, F.struct("modified_at", "object_key")).alias("claims"))
-            .select("batch_id", "claims.*")
-        )
         reason = F.when(F.col("readable"), "no_batch_named").otherwise("malformed").alias("reason")
-        refused = manifests.where(~usable).select("object_key", "modified_at", reason).distinct()
+        refused = manifests.where(~names_batch()).select(*UPLOAD, reason).distinct()
         together(
             lake.spark,
-            lambda: arrival.validate(lake, first, found),
-            lambda: changes.append_new(unreadable, refused, ["object_key", "modified_at"]),
+            lambda: arrival.validate(lake, first_per_batch(manifests), found),
+            lambda: changes.append_new(unreadable, refused, UPLOAD),
         )
 
     manifests = parse_manifests(notices.where(is_manifest()))

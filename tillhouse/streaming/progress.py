@@ -27,14 +27,15 @@ def track_batches(lake: Lake, log: DataFrame) -> PublishedTable:
 
     def with_status(batches: DataFrame, clock: DataFrame) -> DataFrame:
         now = clock.agg(F.max("last_marked_at")).scalar()
-        return marks.with_budget_status(batches, now).withColumn("month", month_of("last_marked_at"))
+        judged = marks.with_budget_status(batches, now)
+        return judged.withColumn("month", month_of("last_marked_at"))
 
     nothing = empty_frame(lake.spark, progress.schema)
     schema = with_status(nothing, nothing).schema
     table = lake.table("monitoring/batch_status", partition_by=["month"], schema=schema)
 
     def handle(marked: DataFrame, _: int) -> None:
-        running = table.read().where(F.col("landed_at").isNotNull() & (F.col("status") == "running"))
+        running = table.read().where(F.isnotnull("landed_at") & (F.col("status") == "running"))
         waiting = running.join(marked, marks.BATCH, "left_anti").select(marked.columns)
         recent = table.read(table.partitions()[-1:]).select(marked.columns)
         changes.upsert(table, with_status(marked.union(waiting), marked.union(recent)), marks.BATCH)

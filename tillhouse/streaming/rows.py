@@ -12,11 +12,9 @@ from tillhouse.jobs.gold import GoldTable
 from tillhouse.jobs.sales_summary import SalesSummary
 from tillhouse.operators import conform
 from tillhouse.operators.extraction import in_window
-from tillhouse.operators.versions import current_rows
 from tillhouse.session import together
 from tillhouse.storage.lake import Lake
 from tillhouse.storage.published import PublishedTable
-from tillhouse.storage.scratch import Scratch
 from tillhouse.streaming.runtime import each_batch, first_sightings, run_available
 
 
@@ -27,16 +25,14 @@ def upsert_gold(lake: Lake, entity: Entity, raw: DataFrame) -> GoldTable:
     """
     gold, rejects = GoldTable(lake, entity), lake.table(f"streams/gold/{entity.name}/rejects")
 
-    def upsert(rows: DataFrame) -> None:
-        with Scratch(lake.spark) as scratch:
-            newer = scratch.keep(gold.newer(scratch.keep(current_rows(rows, entity))))
-            gold.publish(gold.prepare_upsert(newer))
-
     def handle(rows: DataFrame, epoch: int) -> None:
-        unsound = conform.unsound_rows(rows, entity)
-        together(lake.spark, lambda: upsert(rows), lambda: rejects.append(unsound, epoch))
+        together(
+            lake.spark,
+            lambda: gold.publish(gold.prepare_merge(conform.sound_rows(rows, entity))),
+            lambda: rejects.append(conform.unsound_rows(rows, entity), epoch),
+        )
 
-    run_available(lake, **{f"gold_{entity.name}": each_batch(lake, raw, handle)})
+    run_available(lake, **{f"gold_{entity.name}": raw.writeStream.foreachBatch(handle)})
     return gold
 
 
@@ -48,7 +44,8 @@ def pass_on_once(lake: Lake, entity: Entity, raw: DataFrame) -> PublishedTable:
     watermark lets Spark forget it. Other rows go to the `out_of_window` and `rejects` tables.
     """
     area, identity = f"streams/once/{entity.name}", [*entity.key, entity.event_time]
-    schema = T.StructType([entity.schema[name] for name in identity]).add("first_ingest_date", "date")
+    first_date = T.StructField("first_ingest_date", T.DateType())
+    schema = T.StructType([*(entity.schema[name] for name in identity), first_date])
     passed = lake.table(f"{area}/passed", schema=schema)
 
     window_days = 1 + entity.lookback_days
@@ -60,8 +57,12 @@ def pass_on_once(lake: Lake, entity: Entity, raw: DataFrame) -> PublishedTable:
 
     def divert(rows: DataFrame, epoch: int) -> None:
         outside = conform.sound_rows(rows, entity).where(~in_time)
-        lake.table(f"{area}/out_of_window").append(outside, epoch)
-        lake.table(f"{area}/rejects").append(conform.unsound_rows(rows, entity), epoch)
+        unsound = conform.unsound_rows(rows, entity)
+        together(
+            lake.spark,
+            lambda: lake.table(f"{area}/out_of_window").append(outside, epoch),
+            lambda: lake.table(f"{area}/rejects").append(unsound, epoch),
+        )
 
     sinks = {
         f"once_{entity.name}": each_batch(lake, firsts, passed.append),

@@ -1,46 +1,17 @@
-"""What the streaming jobs share: inboxes, checkpointed runs and replaying stored tables."""
+"""What the streaming jobs share: checkpointed runs, repeatable sinks and de-duplication."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillhouse.storage.lake import Lake
 from tillhouse.storage.scratch import Scratch
 
 
-class Inbox:
-    """A folder of Parquet files that a stream picks up as they appear."""
-
-    def __init__(self, lake: Lake, name: str, schema: T.StructType | str) -> None:
-        self._spark = lake.spark
-        self._schema = schema
-        self.path = lake.path(f"inbox/{name}")
-        lake.files.make_folder(self.path)
-
-    def deliver(self, rows: DataFrame) -> None:
-        rows.write.parquet(self.path, mode="append")
-
-    def stream(self) -> DataFrame:
-        return self._spark.readStream.schema(self._schema).parquet(self.path)
-
-
-def portions(rows: DataFrame, time_column: str, count: int = 3) -> list[DataFrame]:
-    """Cut a stored table into about equal, consecutive stretches of time, for a replay."""
-    moment = F.unix_micros(F.col(time_column).cast("timestamp"))
-    shares = [number / count for number in range(1, count)]
-    cuts = rows.agg(F.percentile_approx(moment, shares, 100)).first()[0] or [0] * len(shares)
-    first, *_, last = bounds = [F.timestamp_micros(F.lit(cut)) for cut in (cuts[0], *cuts)]
-    time = F.col(time_column)
-    between = ((time > start) & (time <= end) for start, end in pairwise(bounds[1:]))
-    return [rows.where(stretch) for stretch in (time <= first, *between, time > last)]
-
-
 def each_batch(
     lake: Lake, stream: DataFrame, handle: Callable[[DataFrame, int], object]
 ) -> DataStreamWriter:
