@@ -13,6 +13,9 @@ from tests.odd_tables import write_odd_tables
 from tillhouse.session import build_session
 from tillhouse.storage.lake import Lake
 
+# Tests run thousands of tiny jobs, on which optimising compilation costs more than it gains.
+SHORT_LIVED_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
@@ -21,9 +24,11 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     settings = {
         "spark.master": "local[*,2]",
         "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": SHORT_LIVED_JVM,
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.shuffle.partitions": "8",
+        "spark.sql.codegen.cache.maxEntries": "3000",
         "spark.sql.codegen.fallback": "false",
         "spark.sql.warehouse.dir": str(folder / "warehouse"),
         "spark.checkpoint.dir": str(folder / "shared"),

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import UTC, date, datetime
+from hashlib import md5
 from pathlib import Path
 from typing import Any
 
@@ -15,6 +16,7 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tillhouse.entities import BATCH_FIELDS, Entity
+from tillhouse.sources.tables import DECLARED_SCHEMAS
 
 Record = dict[str, Any]
 
@@ -47,6 +49,29 @@ def raw_frame(spark: SparkSession, entity: Entity, rows: Iterable[Sequence]) ->
     return frame(spark, T.StructType([*own, *BATCH_FIELDS]), rows)
 
 
+def local_path(uri: str) -> Path:
+    return Path(uri.removeprefix("file:"))
+
+
+def objects_frame(spark: SparkSession, bodies: Mapping[str, str], modified: str) -> DataFrame:
+    rows = ((key, at(modified), body) for key, body in bodies.items())
+    return frame(spark, DECLARED_SCHEMAS["landed_files"], rows)
+
+
+def claim(key: str, body: str) -> Record:
+    """A manifest's true entry for a file."""
+    content = body.encode()
+    return {"object_key": key, "byte_count": len(content), "checksum": md5(content).hexdigest()}
+
+
+def write_exports(root: Path, files: Mapping[str, str], encoding: str = "utf-8") -> str:
+    """Write each text as the one file in its SOURCE/ENTITY folder."""
+    for folder, text in files.items():
+        (root / folder).mkdir(parents=True, exist_ok=True)
+        (root / folder / "part-00000").write_bytes(text.encode(encoding))
+    return str(root)
+
+
 def _plain(value: Any) -> Any:
     if isinstance(value, datetime) and value.tzinfo:
         return value.astimezone(UTC).replace(tzinfo=None)

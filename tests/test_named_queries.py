@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 
+import pyarrow as pa
 import pytest
 
 from tests.support import assert_same_rows, records, run_sql
@@ -13,32 +16,71 @@ from tillhouse.plans.specifications import specifications
 QUERIES = named_queries()
 STATEMENTS = specifications()
 
+# Queries whose statement has another name. It leaves out their random batch ids and file sizes.
+STATED_IN = {name: name for name in QUERIES if name in STATEMENTS} | {
+    "bronze_land_all": "landed_batches",
+    "daily_run": "daily_run_batches",
+    "daily_run_resume": "daily_run_gold_orders",
+    "distribution_key_skew": "exact_heavy_keys",
+}
+ESTIMATED = {
+    "approx_active_customers",
+    "approx_order_value_percentiles",
+    "category_demand_forecast",
+    "customer_clusters",
+    "gold_column_stats",
+    "repeat_purchase_model",
+    "silver_runtime_model",
+}
 
-@pytest.mark.parametrize("name", sorted(QUERIES.keys() & STATEMENTS.keys()))
-def test_query_returns_what_its_statement_does(spark, data_dir, name):
-    result = QUERIES[name](spark, data_dir)
-    expected = run_sql(STATEMENTS[name], data_dir)
-    assert not expected or result.columns == list(expected[0])
-    assert_same_rows(records(result), expected)
+on_both_inputs = pytest.mark.parametrize("tables", ["usual", "odd"])
 
 
-def test_landing_describes_every_export(spark, data_dir):
-    batches = records(QUERIES["bronze_land_all"](spark, data_dir))
-    assert_same_rows(batches, run_sql(STATEMENTS["landed_batches"], data_dir))
-    assert len({batch["batch_id"] for batch in batches}) == len(batches)
-    for batch in batches:
-        assert re.fullmatch("[0-9a-f]{32}", batch["batch_id"])
-        assert bool(batch["row_count"]) == bool(batch["file_count"]) == bool(batch["byte_count"])
+@pytest.fixture(scope="module")
+def folders(usual_tables, odd_tables) -> dict[str, str]:
+    return {"usual": usual_tables, "odd": odd_tables}
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, folders) -> Iterator[dict[tuple[str, str], Future]]:
+    """The selected queries, each run once and several at a time, since all of them are small."""
+
+    def run(name: str, tables: str) -> pa.Table:
+        return QUERIES[name](spark, folders[tables]).toArrow()
+
+    selected = (test for test in request.session.items if "results" in test.fixturenames)
+    wanted = [(test.callspec.params["name"], test.callspec.params["tables"]) for test in selected]
+    pool = ThreadPoolExecutor(6)
+    yield {pair: pool.submit(run, *pair) for pair in dict.fromkeys(wanted)}
+    pool.shutdown(cancel_futures=True)
 
 
-def test_daily_run_takes_each_batch_as_far_as_it_may_go(spark, data_dir):
-    batches = records(QUERIES["daily_run"](spark, data_dir))
-    assert_same_rows(batches, run_sql(STATEMENTS["daily_run_batches"], data_dir))
-    assert len({batch["batch_id"] for batch in batches}) == len(batches)
+def test_every_query_is_described_and_checked():
+    assert STATED_IN.keys() | ESTIMATED == QUERIES.keys()
+    assert all(query.__doc__ for query in QUERIES.values())
 
 
-def test_resumed_run_ends_with_the_gold_of_an_unbroken_one(spark, data_dir):
-    orders = records(QUERIES["daily_run_resume"](spark, data_dir))
-    assert_same_rows(orders, run_sql(STATEMENTS["daily_run_gold_orders"], data_dir))
-    batches = {(order["source_name"], order["batch_id"]) for order in orders}
-    assert len(batches) == len(dict(batches))
+@on_both_inputs
+@pytest.mark.parametrize("name", sorted(STATED_IN))
+def test_query_returns_what_its_statement_does(results, folders, name, tables):
+    result = results[name, tables].result()
+    expected = run_sql(STATEMENTS[STATED_IN[name]], folders[tables])
+    if expected and name in STATEMENTS:
+        assert result.column_names == list(expected[0])
+    assert_same_rows(records(result), expected)
+
+
+@on_both_inputs
+@pytest.mark.parametrize("name", ["bronze_land_all", "daily_run", "daily_run_resume"])
+def test_each_export_gets_a_batch_id_of_its_own(results, name, tables):
+    rows = records(results[name, tables].result())
+    batches = {((row["source_name"], row.get("entity")), row["batch_id"]) for row in rows}
+    assert len(batches) == len(dict(batches)) == len(set(dict(batches).values()))
+    assert all(re.fullmatch("[0-9a-f]{32}", batch_id) for _, batch_id in batches)
+
+
+@on_both_inputs
+@pytest.mark.parametrize("name", ["bronze_land_all"])
+def test_only_batches_with_rows_have_files(results, name, tables):
+    for batch in records(results[name, tables].result()):
+        assert bool(batch["row_count"]) == bool(batch["file_count"]) == bool(batch["byte_count"])

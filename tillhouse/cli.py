@@ -33,7 +33,7 @@ def daily(options: Namespace) -> None:
     day = DailyRun(
         _lake(options), options.data_date, _entities(options), options.after, options.revision
     )
-    freshness = day.run(_extract(day, options))
+    freshness = day.run(_extract(day, options), options.ingest_date)
     day.report().show(SHOWN_ROWS, truncate=False)
     if held := day.held_back().count():
         raise QualityGateError(f"{held} batch(es) are held back; see the table audit/quality")
@@ -60,6 +60,12 @@ def expire(options: Namespace) -> None:
     maintenance.expire(_lake(options), _entities(options), options.as_of).show(SHOWN_ROWS)
 
 
+def unused(options: Namespace) -> None:
+    """List the folders that no table uses any more."""
+    for path in maintenance.unused_folders(_lake(options), _entities(options)):
+        print(path)
+
+
 def publish_marts(options: Namespace) -> None:
     """Rebuild the reporting tables from gold."""
     marts.publish(_lake(options), options.as_of, options.marts)
@@ -150,6 +156,7 @@ def _parser() -> ArgumentParser:
     source = own.add_mutually_exclusive_group(required=True)
     source.add_argument("--exports", help="folder of export files, as SOURCE/ENTITY/FILE")
     source.add_argument("--database", type=Path, help="JSON file: source_name, url and options")
+    own.add_argument("--ingest-date", type=day, default=today, help="given to new batches")
     own.add_argument("--after", type=datetime.fromisoformat, help="overrides the watermarks")
     own.add_argument("--revision", type=int, default=1, help="raise it to load corrected exports")
     own.add_argument("--enforce-deadline", action="store_true", help="fail if gold was late")
@@ -160,6 +167,7 @@ def _parser() -> ArgumentParser:
 
     entity_command(compact).add_argument("--dates", type=day, nargs="+", default=())
     entity_command(expire).add_argument("--as-of", type=day, default=today)
+    entity_command(unused)
 
     own = lake_command(publish_marts)
     own.add_argument("--as-of", type=day, default=today)

@@ -6,6 +6,7 @@ cleaning, the quality gate and the gold load need nothing else.
 
 from __future__ import annotations
 
+import re
 import tomllib
 from collections.abc import Iterable
 from dataclasses import dataclass, replace
@@ -13,6 +14,8 @@ from pathlib import Path
 
 from pyspark.sql import types as T
 
+NAME = re.compile("[A-Za-z][A-Za-z0-9_]{0,127}")
+
 # Declared column types and the Spark types that they are stored as.
 SPARK_TYPES = {
     "string": T.StringType(),
@@ -89,6 +92,8 @@ class Entity:
     sort_by: str | None = None
 
     def __post_init__(self) -> None:
+        if odd := [name for name in (self.name, *self.columns) if not NAME.fullmatch(name)]:
+            raise ValueError(f"{odd} cannot be used as a folder or column name")
         named = {*self.key, self.event_time, self.windowed_by, self.bucket_by, self.sort_by}
         if unknown := named - {None, *self.columns}:
             raise ValueError(f"{self.name}: unknown columns {sorted(unknown)}")

@@ -7,7 +7,6 @@ decides whether a record is padded or refused, and feeds name their fields per b
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -44,18 +43,6 @@ def field_at(fields: Column, position: Column | int) -> Column:
     return F.coalesce(F.get(fields, position), F.lit(""))
 
 
-def join_record(fields: Sequence[Column]) -> Column:
-    """The fields as a line with commas and minimal quoting; never empty, as readers skip those."""
-
-    def quoted(field: Column) -> Column:
-        escaped = F.replace(field, F.lit(QUOTE), F.lit(QUOTE * 2))
-        enclosed = F.concat(F.lit(QUOTE), escaped, F.lit(QUOTE))
-        return F.when(field.rlike(NEEDS_QUOTES), enclosed).otherwise(field)
-
-    line = F.concat_ws(",", *map(quoted, fields))
-    return line if len(fields) > 1 else F.when(line == "", QUOTE * 2).otherwise(line)
-
-
 def written_bytes(fields: Column, columns: Column) -> Column:
     """The size of a record written with `columns` fields, minimal quoting and a line feed."""
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.entities import Entity, Field
+from tillhouse.entities import BATCH_COLUMNS, Entity, Field
 from tillhouse.jobs import silver
 from tillhouse.operators import feeds
 from tillhouse.session import together
@@ -13,6 +13,9 @@ from tillhouse.storage import changes
 from tillhouse.storage.lake import Lake
 from tillhouse.storage.scratch import Scratch
 
+# What is used of a manifest.
+MANIFEST_COLUMNS = [*BATCH_COLUMNS, "entity", "s3_prefix", "row_count", "files", "schema_fields"]
+
 
 def admitted_records(
     lake: Lake, entity: Entity, manifests: DataFrame, objects: DataFrame, *added: Field

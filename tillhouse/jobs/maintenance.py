@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.entities import Entity
+from tillhouse.jobs.gold import GoldTable
 from tillhouse.operators.frames import union_all
 from tillhouse.policy import SILVER_RETENTION_MONTHS, TARGET_FILE_BYTES
 from tillhouse.session import for_each
@@ -85,7 +86,7 @@ def expire(lake: Lake, entities: Sequence[Entity], as_of: date) -> DataFrame:
     """Take dates past their retention out of silver and rejects; no other file is touched.
 
     Returns the stored record of the silver rows removed. Files that other runs wrote are no
-    longer part of the table, but are left for the store's lifecycle rules to delete.
+    longer part of the table, but stay in the store; `unused_folders` lists them.
     """
     cutoff = retention_cutoff(as_of)
 
@@ -107,3 +108,12 @@ def expire(lake: Lake, entities: Sequence[Entity], as_of: date) -> DataFrame:
     record = lake.table("retention/silver").append(removals)
     for_each(lake.spark, entities, remove)
     return record
+
+
+def unused_folders(lake: Lake, entities: Sequence[Entity]) -> list[str]:
+    """What earlier releases of silver, rejects and gold left behind, for the store to delete.
+
+    Ask while no job is running, since a change that is being written is not in use yet either.
+    """
+    layers = (lake.silver, lake.rejects, lambda entity: GoldTable(lake, entity).table)
+    return [path for layer in layers for entity in entities for path in layer(entity).unused()]

@@ -92,7 +92,8 @@ def retention_raw(spark: SparkSession, data_dir: str, as_of: date = RUN_DATE) ->
 
 def _supplier_feeds(inputs: Inputs) -> tuple[DataFrame, DataFrame]:
     supplied = (F.col("entity") == PRODUCTS.name) & is_supplier_batch()
-    return materialize(inputs.manifests().where(supplied)), inputs.table("landed_files")
+    announced = inputs.manifests().where(supplied).select(feeds.MANIFEST_COLUMNS)
+    return materialize(announced), inputs.table("landed_files")
 
 
 def feed_silver_products(spark: SparkSession, data_dir: str) -> DataFrame:

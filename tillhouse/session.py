@@ -10,31 +10,36 @@ from typing import Any, TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-from tillhouse.policy import TARGET_FILE_BYTES
+from tillhouse.policy import MB, TARGET_FILE_BYTES
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 MAX_CONCURRENT_JOBS = 8
 
-# Sized writes and the splitting of skewed joins rely on adaptive execution.
-TUNING = {
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(TARGET_FILE_BYTES),
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.sql.files.openCostInBytes": "1m",
-}
+
+def _tuning(cores: int) -> dict[str, object]:
+    """Sized writes and the splitting of skewed joins rely on adaptive execution.
+
+    The smallest shuffle partition grows with the cluster: a few cores are all kept busy even by
+    a small shuffle, and thousands don't write a tiny file each.
+    """
+    return {
+        "spark.sql.adaptive.enabled": True,
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": TARGET_FILE_BYTES,
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": min(512 * cores, 8 * MB),
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": True,
+        "spark.sql.files.openCostInBytes": MB,
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": cores,
+    }
 
 
 def configure(spark: SparkSession) -> SparkSession:
     """Put a session on UTC and apply the tuning that its owner has not set otherwise."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
-    cores = str(spark.sparkContext.defaultParallelism)
-    listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores}
-    for key, value in (TUNING | listing).items():
+    for key, value in _tuning(spark.sparkContext.defaultParallelism).items():
         if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
+            spark.conf.set(key, str(value))
     return spark
 
 

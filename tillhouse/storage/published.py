@@ -192,17 +192,15 @@ class PublishedTable:
         if base.folders_in(partitions):
             self.publish(base.followed_by(Release(schema=base.schema), partitions))
 
-    def vacuum(self) -> list[str]:
-        """Remove the folders that this run wrote and the table no longer uses.
-
-        Returns the unused folders of other runs, for the store's lifecycle rules to expire.
-        Frames that were read from an older release stop working.
-        """
+    def unused(self) -> list[str]:
+        """The folders that the latest release doesn't use, drafts of running jobs included."""
         written = set(self._folders_of(f"{WRITE_COLUMN}=*"))
-        unused = [f"{self.root}/{name}" for name in sorted(written - set(self.current().folders))]
-        for path in filter(self._files.owns, unused):
+        return [f"{self.root}/{name}" for name in sorted(written - set(self.current().folders))]
+
+    def vacuum(self) -> None:
+        """Remove those `unused` folders that this run wrote. Frames that read them stop working."""
+        for path in filter(self._files.owns, self.unused()):
             self._files.remove(path)
-        return [path for path in unused if not self._files.owns(path)]
 
     def _folders_of(self, write: str) -> list[str]:
         pattern = "/".join([self.root, write, *(f"{column}=*" for column in self.partition_by)])
