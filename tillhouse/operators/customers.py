@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.times import month_of
 from tillhouse.functions.values import mask
 from tillhouse.operators import graphs, sales
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import lookup, salted_lookup
 from tillhouse.operators.running import exact_percentile, value_ranks
 from tillhouse.storage.scratch import materialize
 
@@ -129,7 +129,8 @@ def segments(profiles: DataFrame) -> DataFrame:
 def identity_groups(customers: DataFrame) -> DataFrame:
     """Group accounts that are connected through a shared email or address, however indirectly.
 
-    Each account is linked to the first one with the same trait, never to all of them.
+    Accounts are never paired with each other. Each one hangs on the first holder of its traits,
+    and only the links between first holders are followed.
     """
     email, street, zipcode = map(F.col, ("customer_email", "customer_street", "customer_zipcode"))
     by_email = F.struct(email.alias("value"), F.lit("").alias("zipcode"))
@@ -139,22 +140,29 @@ def identity_groups(customers: DataFrame) -> DataFrame:
         F.when((street != "") & (zipcode != ""), by_address),
     )
     accounts = materialize(customers.select("customer_id", F.array_compact(traits).alias("traits")))
-    held = accounts.select("customer_id", F.inline("traits"))
-    shared = (
-        held.groupBy("value", "zipcode")
-        .agg(F.min("customer_id").alias("first_holder"), F.count("*").alias("holders"))
-        .where(F.col("holders") > 1)
+    members = materialize(_first_holders(accounts.select("customer_id", F.inline("traits"))))
+
+    bridges = members.where(F.col("anchor") != F.col("other")).select("anchor", "other").distinct()
+    components = graphs.connected_components(bridges).withColumnRenamed("node", "anchor")
+    anchors = members.groupBy("anchor").count().join(components, "anchor", "left")
+    anchors = anchors.withColumn("component", F.coalesce("component", "anchor"))
+    groups = anchors.groupBy("component").agg(
+        F.min("anchor").alias("group_id"), F.sum("count").alias("group_size")
     )
-    sharing = lookup(held, shared, ["value", "zipcode"], "inner")
-    links = sharing.select("customer_id", "first_holder")
-
-    members = graphs.connected_components(links).withColumnRenamed("node", "customer_id")
-    groups = members.groupBy("component").agg(
-        F.min("customer_id").alias("group_id"), F.count("*").alias("group_size")
-    )
-    grouped = lookup(members, groups, "component", "inner")
+    placed = lookup(anchors, groups, "component")
+    grouped = salted_lookup(members, placed, ["anchor"], "customer_id")
     return accounts.join(grouped, "customer_id", "left").select(
         "customer_id",
         F.coalesce("group_id", "customer_id").alias("group_id"),
         F.coalesce("group_size", F.lit(1)).alias("group_size"),
     )
+
+
+def _first_holders(held: DataFrame) -> DataFrame:
+    """Per account that shares a trait, the lesser (`anchor`) and the greater first holder."""
+    trait = ["value", "zipcode"]
+    holders = held.groupBy(trait).agg(F.min("customer_id").alias("first"), F.count("*").alias("n"))
+    sharing = salted_lookup(held, holders.where(F.col("n") > 1), trait, "customer_id", "inner")
+    return sharing.groupBy("customer_id").agg(
+        F.min("first").alias("anchor"), F.max("first").alias("other")
+    )

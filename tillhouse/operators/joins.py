@@ -69,3 +69,10 @@ def lookup(
         detail_salt = F.explode(F.sequence(F.lit(0), salts - 1))
     facts, details = facts.withColumn("_salt", fact_salt), details.withColumn("_salt", detail_salt)
     return facts.join(details, [*keys, "_salt"], how).drop("_salt")
+
+
+def salted_lookup(
+    facts: DataFrame, details: DataFrame, on: Sequence[str], spread_by: str, how: str = "left"
+) -> DataFrame:
+    """`lookup` that finds the hot values itself, for facts that are cheap to read once more."""
+    return lookup(facts, details, on, how, frequent_values(facts, on[:1])[on[0]], spread_by)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions import object_keys
 from tillhouse.functions.delimited import record_lines
 from tillhouse.operators.arrival import digests
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import lookup, salted_lookup
 from tillhouse.policy import RAW_ARCHIVE_DAYS, RAW_EXPIRY_DAYS
 
 FOLDER = ["source_name", "entity", "ingest_date", "batch_id"]
@@ -53,7 +53,7 @@ def received_files(objects: DataFrame) -> DataFrame:
 
 def ledger_entries(new_files: DataFrame, ledger: DataFrame) -> DataFrame:
     """Entries for newly `received_files`. What the ledger holds came first and stays first."""
-    same = ["source_name", "content"]
+    same = ["content", "source_name"]
     entered = ledger.where(~F.col("is_repeat")).withColumn("is_new", F.lit(False))
     earliest = F.min_by("object_key", F.struct("is_new", "modified_at", "object_key"))
     firsts = (
@@ -62,7 +62,7 @@ def ledger_entries(new_files: DataFrame, ledger: DataFrame) -> DataFrame:
         .groupBy(*same)
         .agg(earliest.alias("first_key"))
     )
-    entries = lookup(new_files, firsts, same, "inner")
+    entries = salted_lookup(new_files, firsts, same, "object_key", "inner")
     return entries.withColumn("is_repeat", F.col("object_key") != F.col("first_key"))
 
 

@@ -17,7 +17,7 @@ from tillhouse.functions import times
 from tillhouse.functions.logic import all_of, first_match, holds
 from tillhouse.operators import marks
 from tillhouse.operators.conform import sound_rows
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import frequent_values, lookup
 from tillhouse.operators.versions import newest
 
 RUN_COLUMNS = ("source_name", "run_type", "data_date", "run_started_at")
@@ -211,7 +211,10 @@ def arrival_to_gold(manifests: DataFrame, log: DataFrame, as_of: datetime) -> Da
 
 def order_to_gold(raw_orders: DataFrame, log: DataFrame) -> DataFrame:
     """Per order day, how soon after being placed the orders could first be seen in gold."""
-    sent = lookup(sound_rows(raw_orders, ORDERS), marks.loaded_ids(log, ORDERS.name), "batch_id")
+    loads = marks.loaded_ids(log, ORDERS.name)
+    large_batches = frequent_values(raw_orders, ["batch_id"])["batch_id"]
+    sound = sound_rows(raw_orders, ORDERS)
+    sent = lookup(sound, loads, "batch_id", hot=large_batches, spread_by="order_id")
     orders = newest(
         sent.drop("order_customer_id", "order_status"),
         ORDERS,

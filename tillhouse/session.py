@@ -22,13 +22,15 @@ def _tuning(cores: int) -> dict[str, object]:
     """Sized writes and the splitting of skewed joins rely on adaptive execution.
 
     The smallest shuffle partition grows with the cluster: a few cores are all kept busy even by
-    a small shuffle, and thousands don't write a tiny file each.
+    a small shuffle, and thousands don't write a tiny file each. The skew factor is low because
+    partitions are compared by compressed size, and the rows of one key compress very well.
     """
     return {
         "spark.sql.adaptive.enabled": True,
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": TARGET_FILE_BYTES,
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": min(512 * cores, 8 * MB),
         "spark.sql.adaptive.forceOptimizeSkewedJoin": True,
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": 2,
         "spark.sql.files.openCostInBytes": MB,
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": cores,
     }
