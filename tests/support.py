@@ -92,7 +92,7 @@ def values(result: DataFrame, *columns: str) -> list:
 
 def run_sql(statement: str, data_dir: str | Path) -> list[Record]:
     """Run DuckDB SQL with the folder's Parquet tables as views."""
-    with duckdb.connect() as database:
+    with duckdb.connect(config={"memory_limit": "2GB", "temp_directory": ""}) as database:
         for path in Path(data_dir).glob("*.parquet"):
             database.read_parquet(str(path)).create_view(path.stem)
         return records(database.sql(statement).to_arrow_table())

@@ -44,8 +44,9 @@ def daily(options: Namespace) -> None:
 def backfill(options: Namespace) -> None:
     """Rebuild a range of ingest dates in silver from the validated batches in bronze."""
     lake, dates = _lake(options), date_range(options.first, options.last)
-    for entity, raw in arrival.validated_rows(lake, _entities(options), dates).items():
-        silver.publish(lake, entity, raw, dates, PER_BATCH)
+    with arrival.validated_rows(lake, _entities(options), dates) as raw:
+        for entity, rows in raw.items():
+            silver.publish(lake, entity, rows, dates, PER_BATCH)
 
 
 def compact(options: Namespace) -> None:

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import ExitStack, contextmanager
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -52,14 +53,22 @@ def validate(lake: Lake, manifests: DataFrame, found: DataFrame) -> DataFrame:
     return outcome.select("batch_id", "entity", F.isnull("ok").alias("skipped"), "ok", "reason")
 
 
+@contextmanager
 def validated_rows(
-    lake: Lake, entities: Sequence[Entity], dates: Sequence[date], scratch: Scratch | None = None
-) -> EntityFrames:
-    """The raw rows of the batches that were landed under these dates and passed validation."""
+    lake: Lake, entities: Sequence[Entity], dates: Sequence[date]
+) -> Iterator[EntityFrames]:
+    """The raw rows of the batches that were landed under these dates and passed validation.
+
+    They are cached for the length of the block, so that the text files are split only once.
+    """
     passed = verdict_table(lake).read().where("ok")
     listing = bronze.manifests(lake, dates).join(passed, "batch_id", "left_semi")
-    listing = (scratch or Scratch(lake.spark)).keep(listing.hint("rebalance"))
-    return {entity: bronze.read(lake, entity, dates, listing) for entity in entities}
+    with Scratch(lake.spark) as scratch, ExitStack() as cached:
+        listing = scratch.keep(listing)
+        raw = {entity: bronze.read(lake, entity, dates, listing) for entity in entities}
+        for rows in raw.values():
+            cached.callback(rows.persist().unpersist)
+        yield raw
 
 
 def quarantine(lake: Lake, objects: DataFrame) -> None:

@@ -197,8 +197,7 @@ class DailyRun:
 
     def _transform(self, work: Work) -> None:
         """Silver replaces whole dates, so it takes every validated batch of these dates."""
-        with Scratch(self.lake.spark) as scratch:
-            raw = arrival.validated_rows(self.lake, work.entities, work.dates, scratch)
+        with arrival.validated_rows(self.lake, work.entities, work.dates) as raw:
             silver.run(self.lake, raw, work.dates, within=versions.PER_BATCH)
         self.lake.registry.mark(work.batches, "TRANSFORMED")
 

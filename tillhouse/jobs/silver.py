@@ -21,7 +21,7 @@ from tillhouse.session import for_each
 from tillhouse.storage import changes
 from tillhouse.storage.lake import Lake
 from tillhouse.storage.published import PublishedTable
-from tillhouse.storage.scratch import materialize
+from tillhouse.storage.scratch import Scratch, materialize
 
 log = logging.getLogger(__name__)
 
@@ -79,16 +79,9 @@ def publish(
     return cleaned.kept
 
 
-def backfill(
-    lake: Lake,
-    entity: Entity,
-    raw: DataFrame,
-    first: date,
-    last: date,
-    within: Sequence[str] = versions.PER_DATE,
-) -> None:
+def backfill(lake: Lake, entity: Entity, raw: DataFrame, first: date, last: date) -> None:
     """Rebuild the ingest dates from `first` to `last` from what bronze holds now."""
-    publish(lake, entity, raw, date_range(first, last), within)
+    publish(lake, entity, raw, date_range(first, last))
 
 
 def run_batches(lake: Lake, raw: EntityFrames, manifests: DataFrame) -> DataFrame:
@@ -134,11 +127,12 @@ class _Cleaned:
         self._silver_draft = self._silver.draft(winners)
         self.kept = self._silver.read(release=self._silver_draft)
 
-        contested = self.kept.where(F.col("deliveries") > 1)
-        losers = versions.superseded(raw, contested, entity, within)
-        duplicates = losers.withColumn("reject_reason", F.lit("duplicate_pk"))
-        refused = conform.unsound_rows(raw, entity).unionByName(duplicates)
-        self._rejects_draft = self._rejects.draft(refused)
+        with Scratch(lake.spark) as scratch:
+            contested = scratch.keep(self.kept.where(F.col("deliveries") > 1))
+            losers = versions.superseded(raw, contested, entity, within)
+            duplicates = losers.withColumn("reject_reason", F.lit("duplicate_pk"))
+            refused = conform.unsound_rows(raw, entity).unionByName(duplicates)
+            self._rejects_draft = self._rejects.draft(refused)
 
     def refused(self) -> DataFrame:
         return self._rejects.read(release=self._rejects_draft)

@@ -39,6 +39,11 @@ def day_before(measure: str, series: Sequence[str]) -> Column:
     return F.max(measure).over(days.rangeBetween(-1, -1))
 
 
+def checked_columns(entity: Entity) -> list[str]:
+    """The columns that any check looks at."""
+    return [f.name for f in entity.fields if f.required or f.gated or f.name == entity.event_time]
+
+
 def run_checks(
     silver: EntityFrames, parents: EntityFrames | None = None, per: Sequence[str] = ()
 ) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -57,6 +58,16 @@ def totals_check(manifests: DataFrame) -> DataFrame:
     )
 
 
+def defined_fields(entities: Sequence[Entity]) -> Column:
+    """The `schema_fields` that the row's entity is defined with; null for an unknown entity."""
+    listed = {
+        entity.name: [{"field_name": f.name, "field_type": f.type} for f in entity.fields]
+        for entity in entities
+    }
+    kind = "map<string, array<struct<field_name: string, field_type: string>>>"
+    return F.try_element_at(F.from_json(F.lit(json.dumps(listed)), kind), "entity")
+
+
 def declared_position(name: Column | str) -> Column:
     """Where a manifest first declares the column, counted from 0; null if it doesn't."""
     position = F.array_position("schema_fields.field_name", name).cast("int")
@@ -78,8 +89,10 @@ def schema_changes(
     widenings: Sequence[tuple[str, str]] = WIDENINGS,
 ) -> DataFrame:
     """The columns in which batches differ from their entity, and whether that blocks them."""
-    names = translate(F.col("entity"), {entity.name: entity.columns for entity in entities})
-    columns = manifests.withColumn("field_name", F.explode(F.array_union(names, _declared_names())))
+    expected_fields = defined_fields(entities)
+    deviating = manifests.where(~F.col("schema_fields").eqNullSafe(expected_fields))
+    names = F.array_union(expected_fields["field_name"], _declared_names())
+    columns = deviating.withColumn("field_name", F.explode(names))
 
     defined = {f"{e.name}.{field.name}": field for e in entities for field in e.fields}
     path = F.concat_ws(".", "entity", "field_name")
@@ -111,15 +124,21 @@ def schema_changes(
 
 
 def merged_schemas(manifests: DataFrame) -> DataFrame:
-    """Every column that an entity's batches ever declared, with its types and its history."""
-    declared = manifests.withColumn("field_name", F.explode(_declared_names()))
+    """Every column that an entity's batches ever declared, with its types and its history.
+
+    A day's batches share a few layouts, so they are counted per layout before any is unpacked.
+    """
+    layouts = manifests.groupBy("entity", "ingest_date", "schema_fields").agg(
+        F.count("*").alias("batches"), F.max(F.struct("arrived_at", "batch_id")).alias("latest")
+    )
+    declared = layouts.withColumn("field_name", F.explode(_declared_names()))
     declared = declared.withColumn("field_type", _declared_type(F.col("field_name")))
     columns = declared.groupBy("entity", "field_name").agg(
         F.min("ingest_date").alias("first_seen"),
         F.max("ingest_date").alias("last_seen"),
-        F.count("*").alias("batches"),
+        F.sum("batches").alias("batches"),
         F.sort_array(F.collect_set("field_type")).alias("field_types"),
-        F.max_by("field_type", F.struct("arrived_at", "batch_id")).alias("latest_type"),
+        F.max_by("field_type", "latest").alias("latest_type"),
     )
     per_day = manifests.groupBy("entity", F.col("ingest_date").alias("first_seen")).count()
     from_then_on = Window.partitionBy("entity").orderBy(F.desc("first_seen"))

@@ -18,8 +18,9 @@ FOLDER = ["source_name", "entity", "ingest_date", "batch_id"]
 
 def data_files(objects: DataFrame) -> DataFrame:
     """The objects that are data files of a batch, with the columns that their key spells out."""
-    parsed = objects.select("*", *object_keys.data_file_parts(F.col("object_key")))
-    return parsed.where(F.col("ingest_date").isNotNull())
+    key = F.col("object_key")
+    files = objects.where(object_keys.is_data_file(key))
+    return files.withColumns(object_keys.data_file_parts(key))
 
 
 def batch_folders(files: DataFrame, only: DataFrame | None = None) -> DataFrame:

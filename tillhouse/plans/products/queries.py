@@ -11,6 +11,7 @@ from tillhouse.models import demand
 from tillhouse.operators import products, sales
 from tillhouse.plans.calendar import FORECAST_START, LAST_FULL_SALES_DAY
 from tillhouse.plans.inputs import Inputs
+from tillhouse.session import together
 from tillhouse.storage.lake import Lake
 from tillhouse.storage.scratch import materialize
 
@@ -31,16 +32,17 @@ def category_movement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report each week's sales by category, by department and in total."""
     inputs = Inputs(spark, data_dir)
     tree = sales.product_tree(_shelved_products(inputs), inputs.current(CATEGORIES))
-    orders, items = inputs.current(ORDERS, ["order_date"]), inputs.current(ORDER_ITEMS)
-    return products.category_movement(orders, items, tree, inputs.hot_keys(ORDER_ITEMS))
+    tree, hot = together(spark, lambda: materialize(tree), lambda: inputs.hot_keys(ORDER_ITEMS))
+    items = inputs.current(ORDER_ITEMS, ["order_item_subtotal"])
+    return products.category_movement(inputs.current(ORDERS, ["order_date"]), items, tree, hot)
 
 
 def product_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each list price that a product has had, and how it sold at that price."""
     inputs = Inputs(spark, data_dir)
-    hot = inputs.hot_keys(ORDER_ITEMS)
-    periods = products.price_periods(inputs.silver(PRODUCTS, ["product_price"]))
-    return products.sales_per_period(inputs.sold_lines(hot), periods, hot)
+    prices = products.price_periods(inputs.silver(PRODUCTS, ["product_price"]))
+    prices, hot = together(spark, lambda: materialize(prices), lambda: inputs.hot_keys(ORDER_ITEMS))
+    return products.sales_per_period(inputs.sold_lines(hot), prices, hot)
 
 
 def category_demand_forecast(

@@ -8,6 +8,7 @@ from tillhouse.entities import CUSTOMERS, ORDER_ITEMS, ORDERS, Entity
 from tillhouse.jobs import gate
 from tillhouse.operators import audits, quality
 from tillhouse.operators.frames import per_entity, union_all
+from tillhouse.operators.gate import checked_columns
 from tillhouse.plans.inputs import Inputs, is_database_batch
 from tillhouse.session import for_each
 from tillhouse.storage.lake import Lake
@@ -17,7 +18,9 @@ FACTS = (ORDERS, ORDER_ITEMS)
 
 def dq_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the gate's checks on every silver date, and store which dates may go to gold."""
-    return gate.run(Lake.create(spark), Inputs(spark, data_dir).all_silver())
+    inputs = Inputs(spark, data_dir)
+    silver = {entity: inputs.silver(entity, checked_columns(entity)) for entity in inputs.all_raw()}
+    return gate.run(Lake.create(spark), silver)
 
 
 def dq_bronze_checks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,17 +12,27 @@ from tillhouse.jobs.sales_summary import SalesSummary
 from tillhouse.operators import sales
 from tillhouse.plans.calendar import HISTORY_END
 from tillhouse.plans.inputs import Inputs
+from tillhouse.session import together
 from tillhouse.storage.lake import Lake
+from tillhouse.storage.scratch import materialize
 
 
 def mart_sales_fact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store every sold line, by day, with all that reports slice it by."""
+    """Store every sold line, by day, with all that reports slice it by.
+
+    The dimensions are stored first, so that a small one spares the lines a shuffle.
+    """
     inputs = Inputs(spark, data_dir)
     current = inputs.all_current()
-    hot = inputs.hot_keys(ORDERS, ORDER_ITEMS)
     products = inputs.current(PRODUCTS, ["product_name"])
-    tree = sales.product_tree(products, current[CATEGORIES], current[DEPARTMENTS])
-    fact = sales.sales_fact(inputs.sold_lines(hot), current[CUSTOMERS], tree, hot)
+    shelved = sales.product_tree(products, current[CATEGORIES], current[DEPARTMENTS])
+    hot, states, tree = together(
+        spark,
+        lambda: inputs.hot_keys(ORDERS, ORDER_ITEMS),
+        lambda: materialize(current[CUSTOMERS].select("customer_id", "customer_state")),
+        lambda: materialize(shelved),
+    )
+    fact = sales.sales_fact(inputs.sold_lines(hot), states, tree, hot)
     stored = Lake.create(spark).store("marts/sales_fact", fact, partition_by=["order_day"])
     return stored.select(fact.columns)
 

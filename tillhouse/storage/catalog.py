@@ -36,13 +36,16 @@ def write_csv_to_folders(
     listed = ", ".join(f"{key} {_literal(value)}" for key, value in settings.items())
     with Scratch(spark) as scratch:
         # Spark overwrites the partitions only if the table's own folder exists.
-        Files(spark, scratch.root).make_folder(scratch.root)
+        Files(spark, scratch.root).make_folders(scratch.root)
         spark.sql(
             f"CREATE TABLE {table} ({rows.schema.toNullable().toDDL()}) USING csv "
             f"OPTIONS ({listed}) PARTITIONED BY ({column}) LOCATION {_literal(scratch.root)}"
         )
         try:
             for some in batched(folders, PARTITIONS_PER_STATEMENT):
+                # The catalog would make missing folders itself, but one by one.
+                _, places = zip(*some)
+                Files(spark, places[0]).make_folders(*places)
                 declared = " ".join(
                     f"PARTITION ({column} = {_literal(value)}) LOCATION {_literal(folder)}"
                     for value, folder in some

@@ -30,19 +30,20 @@ def upsert(
         return
     with Scratch(table.spark) as scratch:
         rows = scratch.keep(rows)
-        leaving = (rows if outdated is None else outdated).select(*keys)
-        touched = None
-        if table.partition_by:
-            column = table.partition_by[0]
-            places = rows.select(column)
-            if column not in keys or outdated is not None:
-                former = table.read().join(leaving, list(keys), "left_semi")
-                places = places.union(former.select(column))
-            touched = partition_values(places, column)
-        staying = table.read(touched).join(leaving, list(keys), "left_anti")
-        table.replace(rows.unionByName(staying), touched)
+        _exchange(table, (rows if outdated is None else outdated).select(*keys), rows)
 
 
 def delete(table: PublishedTable, keys: DataFrame) -> None:
     """Take out the rows that match a row of `keys` in all its columns."""
-    upsert(table, table.read().where("false"), keys.columns, outdated=keys)
+    with Scratch(table.spark) as scratch:
+        _exchange(table, scratch.keep(keys), arriving=table.read(partitions=[]))
+
+
+def _exchange(table: PublishedTable, leaving: DataFrame, arriving: DataFrame) -> None:
+    keys, touched = leaving.columns, None
+    if table.partition_by:
+        column = table.partition_by[0]
+        former = leaving if column in keys else table.read().join(leaving, keys, "left_semi")
+        touched = partition_values(former.select(column).union(arriving.select(column)), column)
+    staying = table.read(touched).join(leaving, keys, "left_anti")
+    table.replace(arriving.unionByName(staying), touched)

@@ -7,10 +7,13 @@ write to and use the same credentials. Only names and small control files pass t
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+CONCURRENT_REQUESTS = 8
+
 
 def write_parquet(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:
     """Write a new folder. Nobody learns its name before it is complete, so it needs no marker."""
@@ -39,8 +42,10 @@ class Files:
         found = self._system.globStatus(self._path(pattern)) or []
         return [status.getPath().toString() for status in found]
 
-    def make_folder(self, path: str) -> None:
-        self._system.mkdirs(self._path(path))
+    def make_folders(self, *paths: str) -> None:
+        """Make the folders several at a time, since each is a round trip to the store."""
+        with ThreadPoolExecutor(CONCURRENT_REQUESTS) as pool:
+            list(pool.map(lambda path: self._system.mkdirs(self._path(path)), paths))
 
     def read_text(self, path: str) -> str:
         stream = self._system.open(self._path(path))

@@ -31,7 +31,7 @@ def replay(
     root = lake.path(f"replays/{folders.new_name('')}")
     numbered = rows.withColumn("portion", portion_number(rows, time_column, len(order)))
     write_parquet(numbered, f"{root}/waiting", ["portion"])
-    folders.make_folder(f"{root}/inbox")
+    folders.make_folders(f"{root}/inbox")
     for number in order:
         if folders.exists(portion := f"{root}/waiting/portion={number}"):
             folders.move(portion, f"{root}/inbox/{number}")
