@@ -65,7 +65,7 @@ def test_quarantine_moves_whole_folders_and_alerts_once(lake, manifests, objects
     for _ in range(2):
         arrival.move_to_quarantine(lake, store)
         assert values(store.read(), "object_key") == ["good/a", "good/empty"]
-        assert values(arrival.quarantine_table(lake).read(), "quarantine_key", "body") == [
+        assert values(arrival.quarantined(lake), "quarantine_key", "body") == [
             ("quarantine/products/altered/a", b"2\n"),
             ("quarantine/products/cut/a", b"1"),
             ("quarantine/products/cut/extra", b"x"),
@@ -74,6 +74,15 @@ def test_quarantine_moves_whole_folders_and_alerts_once(lake, manifests, objects
         assert raised == [(name, "P3") for name in ("altered", "cut", "hollow", "lost")]
 
 
+def test_batches_with_any_name_can_be_quarantined(spark, lake):
+    names = ["", "../x", "y" * 300]
+    objects = objects_frame(spark, {f"{name}/a": "1" for name in names}, "2026-03-01")
+    announced = frame(spark, TABLE_SCHEMA, [manifest(name, [], entity=name) for name in names])
+    arrival.validate(lake, announced, digests(objects))
+    arrival.quarantine(lake, objects)
+    assert values(arrival.quarantined(lake), "batch_id", "entity") == list(zip(names, names))
+
+
 def test_feeds_may_add_and_move_columns_but_not_retype_them(spark, lake):
     required = {"product_id": "int", "product_category_id": "bigint", "product_name": "string"}
     sent = {

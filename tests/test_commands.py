@@ -9,10 +9,12 @@ import pytest
 
 from tests.support import at, day, values, write_exports
 from tillhouse.cli import main
-from tillhouse.entities import ORDERS, RETAIL
+from tillhouse.entities import ORDERS, RETAIL, load_entities
 from tillhouse.jobs import alerts, marts, watermarks
-from tillhouse.jobs.daily import DailyRun
+from tillhouse.jobs.bronze import Extract
+from tillhouse.jobs.daily import DailyRun, Stop
 from tillhouse.jobs.gold import GoldTable
+from tillhouse.sources.exports import read_exports
 from tillhouse.storage.lake import Lake
 
 FIRST_NIGHT = {
@@ -110,3 +112,24 @@ def test_named_queries_are_listed_and_run(spark, usual_tables, tmp_path, capsys)
     assert main(["queries"]) == 0 and "capacity_plan" in capsys.readouterr().out
     assert main(["query", "capacity_plan", "--data", usual_tables, "--output", output]) == 0
     assert "number_of_workers" in spark.read.parquet(output).columns
+
+
+def test_a_night_resumed_late_does_not_undo_a_later_one(spark, lake, tmp_path):
+    definitions = tmp_path / "entities.toml"
+    definitions.write_text(
+        """
+        [entities.stores]
+        key = ["code"]
+        fields = [{ name = "code", required = true }, { name = "town" }]
+        """
+    )
+    (stores,) = load_entities(definitions)
+    exports = write_exports(tmp_path / "exports", {"office/stores": "a,Old\nb,Old\n"})
+    extract = Extract.from_lines(read_exports(spark, exports, [stores]), [stores])
+    DailyRun(lake, day("2026-03-01"), [stores]).run(extract, day("2026-03-02"), Stop("LANDED"))
+
+    write_exports(tmp_path / "exports", {"office/stores": "a,New\n"})
+    where = ["--lake", lake.root, "--exports", exports, "--definitions", str(definitions)]
+    for date in ("2026-03-02", "2026-03-01"):
+        assert main(["daily", *where, "--data-date", date, "--ingest-date", "2026-03-03"]) == 0
+    assert values(GoldTable(lake, stores).read(), "code", "town") == [("a", "New"), ("b", "Old")]

@@ -23,7 +23,7 @@ from tillhouse.storage.lake import Lake
 
 ROWS = 90_000
 
-# Reports that store nothing, so that their one plan shows all of their work.
+# Reports whose returned plan holds their joins and windows over the large tables.
 REPORTS = (
     "batch_reconciliation",
     "capacity_plan",

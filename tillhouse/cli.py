@@ -10,6 +10,8 @@ from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
 from pathlib import Path
 
+from pyspark.sql import SparkSession
+
 from tillhouse.entities import RETAIL, Entity, by_name, load_entities
 from tillhouse.errors import JobError, QualityGateError
 from tillhouse.functions.times import date_range
@@ -31,7 +33,7 @@ SHOWN_ROWS = 50
 def daily(options: Namespace) -> None:
     """Take one day from the sources to gold, or resume it where it stopped."""
     day = DailyRun(
-        _lake(options), options.data_date, _entities(options), options.after, options.revision
+        _lake(options), options.data_date, _defined(options), options.after, options.revision
     )
     freshness = day.run(_extract(day, options), options.ingest_date)
     day.report().show(SHOWN_ROWS, truncate=False)
@@ -80,7 +82,7 @@ def status(options: Namespace) -> None:
 
 def query(options: Namespace) -> None:
     """Run a named query over a folder of input tables."""
-    result = named_queries()[options.name](build_session(), options.data)
+    result = named_queries()[options.name](_session(options), options.data)
     if options.output:
         result.write.parquet(options.output)
     else:
@@ -106,24 +108,32 @@ def main(arguments: Sequence[str] | None = None) -> int:
     return 0
 
 
+def _session(options: Namespace) -> SparkSession:
+    return build_session(settings=dict(setting.split("=", 1) for setting in options.conf))
+
+
 def _lake(options: Namespace) -> Lake:
-    return Lake(build_session(), options.lake)
+    return Lake(_session(options), options.lake)
+
+
+def _defined(options: Namespace) -> Sequence[Entity]:
+    return load_entities(options.definitions) if options.definitions else RETAIL
 
 
 def _entities(options: Namespace) -> Sequence[Entity]:
-    defined = load_entities(options.definitions) if options.definitions else RETAIL
+    defined = _defined(options)
     if unknown := set(options.entities) - set(by_name(defined)):
         raise JobError(f"no definition of {', '.join(sorted(unknown))}")
     return [entity for entity in defined if entity.name in options.entities or not options.entities]
 
 
 def _extract(day: DailyRun, options: Namespace) -> Extract:
-    spark = day.lake.spark
+    spark, entities = day.lake.spark, _entities(options)
     if options.exports:
-        return Extract.from_lines(read_exports(spark, options.exports, day.entities), day.entities)
+        return Extract.from_lines(read_exports(spark, options.exports, entities), entities)
     database = Database(**json.loads(options.database.read_text(encoding="utf-8")))
-    after = day.after or watermarks.extraction_start(day.lake, database.source_name, day.entities)
-    return Extract.from_database(spark, database, day.entities, after, day.ceiling)
+    after = day.after or watermarks.extraction_start(day.lake, database.source_name, entities)
+    return Extract.from_database(spark, database, entities, after, day.ceiling)
 
 
 def _summary(function: Callable) -> str:
@@ -139,6 +149,7 @@ def _parser() -> ArgumentParser:
         name, summary = function.__name__.replace("_", "-"), _summary(function)
         own = commands.add_parser(name, help=summary, description=summary)
         own.set_defaults(command=function)
+        own.add_argument("--conf", action="append", default=[], help="a Spark setting, KEY=VALUE")
         return own
 
     def lake_command(function: Callable[[Namespace], None]) -> ArgumentParser:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.entities import Entity
+from tillhouse.functions.object_keys import folder_name
 from tillhouse.jobs import bronze
 from tillhouse.jobs.alerts import alert_table, raise_alerts
 from tillhouse.operators import arrival, marks
@@ -24,7 +25,7 @@ VERDICT_SCHEMA = (
 )
 QUARANTINE_SCHEMA = (
     "object_key string, quarantine_key string, reason string, modified_at timestamp, "
-    "body binary, entity string, batch_id string"
+    "body binary, batch struct<batch_id string, entity string>, entity string, batch_id string"
 )
 
 
@@ -32,10 +33,17 @@ def verdict_table(lake: Lake) -> PublishedTable:
     return lake.table("arrival/verdicts", schema=VERDICT_SCHEMA)
 
 
-def quarantine_table(lake: Lake) -> PublishedTable:
+def _quarantine_table(lake: Lake) -> PublishedTable:
+    """Not every name can be a folder's, so `batch` keeps the true ones."""
     return lake.table("quarantine", partition_by=["entity", "batch_id"], schema=QUARANTINE_SCHEMA)
 
 
+def quarantined(lake: Lake) -> DataFrame:
+    """The objects in quarantine, with their batch and the reason."""
+    stored = _quarantine_table(lake).read().drop(*marks.BATCH)
+    return stored.select("batch.*", "*").drop("batch")
+
+
 def validate(lake: Lake, manifests: DataFrame, found: DataFrame) -> DataFrame:
     """Give each batch its one verdict and mark it VALIDATED or QUARANTINED.
 
@@ -80,14 +88,18 @@ def quarantine(lake: Lake, objects: DataFrame) -> None:
         failed = scratch.keep(failed.join(handled, "batch_id", "left_anti"))
         if failed.isEmpty():
             return
-        copies = arrival.objects_to_quarantine(failed, objects)
-        copies = copies.withColumn("body", F.col("body").cast("binary"))
-        changes.append_new(quarantine_table(lake), copies, ["batch_id", "object_key"])
+        copies = (
+            arrival.objects_to_quarantine(failed, objects)
+            .join(quarantined(lake), ["batch_id", "object_key"], "left_anti")
+            .withColumns({"body": F.col("body").cast("binary"), "batch": F.struct(*marks.BATCH)})
+            .withColumns({name: folder_name(F.col(name)) for name in marks.BATCH})
+        )
+        _quarantine_table(lake).append(copies)
         raise_alerts(lake, failed, "quarantine", "batch_id", ["entity", "reason"])
 
 
 def move_to_quarantine(lake: Lake, raw_store: PublishedTable) -> None:
     """`quarantine` from a table of objects, which loses them once their copies are published."""
     quarantine(lake, raw_store.read())
-    changes.delete(raw_store, quarantine_table(lake).read().select("object_key", "modified_at"))
+    changes.delete(raw_store, quarantined(lake).select("object_key", "modified_at"))
     raw_store.vacuum()

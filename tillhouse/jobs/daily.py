@@ -203,27 +203,39 @@ class DailyRun:
 
     def _check(self, work: Work) -> None:
         """Gate each source on its own rows. Parents may have come from any source."""
-        stored = {entity: self.lake.silver(entity).read() for entity in self.entities}
         days_before = {day - timedelta(days=1) for day in work.dates} - set(work.dates)
         known = (work.batches, bronze.manifests(self.lake, days_before))
         origins = union_all(batches.select("batch_id", "source_name") for batches in known)
-        sourced = {entity: stored[entity].join(origins, "batch_id") for entity in work.entities}
-        results = gate.run(self.lake, sourced, work.dates, parents=stored, per=["source_name"])
+        sourced = {
+            entity: self._silver(entity, [*work.dates, *days_before], origins)
+            for entity in work.entities
+        }
+        named = {link.parent for entity in work.entities for link in entity.links if link.gated}
+        parents = {e: self.lake.silver(e).read() for e in self.entities if e.name in named}
+        results = gate.run(self.lake, sourced, work.dates, parents, per=["source_name"])
         failing = results.where(~F.col("date_passed"))
         self.lake.registry.mark(work.batches.join(failing, "source_name", "left_anti"), "DQ_PASSED")
 
     def _load(self, work: Work) -> None:
-        """If several sources send a key, the greatest source name wins."""
+        """If several sources send a key, the greatest source name wins.
+
+        A night that is resumed after a later one leaves that one's rows in place.
+        """
 
         def load(entity: Entity) -> None:
-            batches = work.of(entity)
-            rows = self.lake.silver(entity).read(work.dates)
-            rows = rows.join(batches.select("batch_id", "source_name"), "batch_id")
-            GoldTable(self.lake, entity).load(rows, ahead=[F.col("source_name")])
+            table, batches = GoldTable(self.lake, entity), work.of(entity)
+            later = table.read().where(F.col("ingest_date") > max(work.dates))
+            rows = self._silver(entity, work.dates, batches).join(later, [*entity.key], "left_anti")
+            table.load(rows, ahead=[F.col("source_name")])
             self.lake.registry.mark(batches, "LOADED")
 
         for_each(self.lake.spark, work.entities, load)
 
+    def _silver(self, entity: Entity, dates: Sequence[date], batches: DataFrame) -> DataFrame:
+        """The batches' silver rows, with their source."""
+        rows = self.lake.silver(entity).read(dates)
+        return rows.join(batches.select("batch_id", "source_name"), "batch_id")
+
     def _freshness(self) -> alerts.Freshness:
         """Gold was ready when the last batch was loaded; it is not while any is still open."""
         state = self.batches().join(self.lake.registry.state(), marks.BATCH)

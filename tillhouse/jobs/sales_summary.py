@@ -36,7 +36,9 @@ class SalesSummary:
         self._spark = lake.spark
         self._orders = KeyedTable(lake, AREA, ORDERS)
         self._items = KeyedTable(lake, AREA, ORDER_ITEMS)
-        self.table = lake.table(f"{AREA}/days", partition_by=["order_day"], schema=SUMMARY_SCHEMA)
+        self.table = lake.table(
+            f"{AREA}/days", partition_by=["order_day"], schema=SUMMARY_SCHEMA, summary=True
+        )
 
     def refresh(self, raw_orders: DataFrame, raw_items: DataFrame) -> None:
         """Take in raw rows, in any order, and rewrite the days whose figures they may change."""

@@ -9,6 +9,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,7 +21,7 @@ from tillhouse.operators.frames import EntityFrames, empty_frame, partition_valu
 from tillhouse.session import for_each
 from tillhouse.storage import changes
 from tillhouse.storage.lake import Lake
-from tillhouse.storage.published import PublishedTable
+from tillhouse.storage.published import PublishedTable, Release
 from tillhouse.storage.scratch import Scratch, materialize
 
 log = logging.getLogger(__name__)
@@ -50,12 +51,12 @@ def run(
 
     def process(entity: Entity) -> DataFrame:
         rows = _of_dates(raw[entity], dates)
-        cleaned = _Cleaned(lake, entity, rows, within)
+        cleaned = _clean(lake, entity, rows, within)
         if cleaned.dates():
             cleaned.publish(dates)
         else:
             log.warning("%s has no raw rows for these dates and is skipped", entity.name)
-        return _fates(entity, rows, cleaned.kept, cleaned.refused())
+        return _fates(entity, rows, cleaned.kept, cleaned.rejects.read())
 
     account = _account(union_all(for_each(lake.spark, raw, process)))
     stamped = account.withColumn("processed_at", F.current_timestamp())
@@ -74,7 +75,7 @@ def publish(
     A key keeps one version `within` a date, or within a batch with `versions.PER_BATCH`. A
     listed date that has no rows left is emptied.
     """
-    cleaned = _Cleaned(lake, entity, _of_dates(raw, dates), within)
+    cleaned = _clean(lake, entity, _of_dates(raw, dates), within)
     cleaned.publish(dates)
     return cleaned.kept
 
@@ -117,34 +118,44 @@ def publish_by_business_date(lake: Lake, entity: Entity, raw: DataFrame) -> Publ
     return table
 
 
-class _Cleaned:
-    """The silver rows and the rejects of some raw rows: written, but not yet published."""
+class _Draft(NamedTuple):
+    """Rows that are written to a table but not yet published."""
 
-    def __init__(self, lake: Lake, entity: Entity, raw: DataFrame, within: Sequence[str]) -> None:
-        self._silver, self._rejects = lake.silver(entity), lake.rejects(entity)
-        sound, deliveries = conform.sound_rows(raw, entity), F.count("*").alias("deliveries")
-        winners = versions.newest(sound, entity, within, measures=[deliveries])
-        self._silver_draft = self._silver.draft(winners)
-        self.kept = self._silver.read(release=self._silver_draft)
+    table: PublishedTable
+    written: Release
 
-        with Scratch(lake.spark) as scratch:
-            contested = scratch.keep(self.kept.where(F.col("deliveries") > 1))
-            losers = versions.superseded(raw, contested, entity, within)
-            duplicates = losers.withColumn("reject_reason", F.lit("duplicate_pk"))
-            refused = conform.unsound_rows(raw, entity).unionByName(duplicates)
-            self._rejects_draft = self._rejects.draft(refused)
+    def read(self) -> DataFrame:
+        return self.table.read(release=self.written)
 
-    def refused(self) -> DataFrame:
-        return self._rejects.read(release=self._rejects_draft)
+
+class _Cleaned(NamedTuple):
+    silver: _Draft
+    rejects: _Draft
+    kept: DataFrame
 
     def dates(self) -> set[str]:
         """The ingest dates that had raw rows, since each of those left a row on one side."""
-        return {*self._silver_draft.partitions(), *self._rejects_draft.partitions()}
+        return {*self.silver.written.partitions(), *self.rejects.written.partitions()}
 
     def publish(self, dates: Sequence[date] | None) -> None:
         replaced = self.dates() if dates is None else dates
-        self._rejects.publish(self._rejects.current().followed_by(self._rejects_draft, replaced))
-        self._silver.publish(self._silver.current().followed_by(self._silver_draft, replaced))
+        for table, written in (self.rejects, self.silver):
+            table.publish(table.current().followed_by(written, replaced))
+
+
+def _clean(lake: Lake, entity: Entity, raw: DataFrame, within: Sequence[str]) -> _Cleaned:
+    """Write the winners, and then look for losers only among keys that came more than once."""
+    sound, deliveries = conform.sound_rows(raw, entity), F.count("*").alias("deliveries")
+    winners = versions.newest(sound, entity, within, measures=[deliveries])
+    silver = _Draft(lake.silver(entity), lake.silver(entity).draft(winners))
+    kept = silver.read()
+    with Scratch(lake.spark) as scratch:
+        contested = scratch.keep(kept.where(F.col("deliveries") > 1))
+        losers = versions.superseded(raw, contested, entity, within)
+        duplicates = losers.withColumn("reject_reason", F.lit("duplicate_pk"))
+        refused = conform.unsound_rows(raw, entity).unionByName(duplicates)
+        rejects = _Draft(lake.rejects(entity), lake.rejects(entity).draft(refused))
+    return _Cleaned(silver, rejects, kept)
 
 
 def _of_dates(raw: DataFrame, dates: Sequence[date] | None) -> DataFrame:

@@ -100,7 +100,8 @@ def _orphan_check(
     rows: DataFrame, entity: Entity, parents: EntityFrames, unit: Sequence[str]
 ) -> DataFrame:
     def orphans(link: Field) -> DataFrame:
-        parent = by_name(parents)[link.parent]
+        if not (parent := by_name(parents).get(link.parent)):
+            raise ValueError(f"{entity.name}.{link.name} cannot be checked without {link.parent}")
         known = parents[parent].groupBy(F.col(parent.key[0]).alias(link.name))
         arrivals = known.agg(F.min("ingest_date").alias("known_since"))
         named = lookup(rows.groupBy(*unit, link.name).count(), arrivals, link.name)

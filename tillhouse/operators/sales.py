@@ -212,7 +212,7 @@ def restatements(silver_orders: DataFrame, silver_items: DataFrame) -> DataFrame
     )
 
     def figures(view: str) -> list[Column]:
-        counts = F.col(view) & views[view]
+        counts = F.col(view) & F.isnotnull("known_from") & views[view]
         return [
             F.col(view).cast("bigint").alias(f"{view}_orders"),
             F.sum(F.when(counts, F.col("units")).otherwise(0)).alias(f"{view}_units"),

@@ -42,7 +42,7 @@ def arrival_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda: arrival.validate(lake, inputs.manifests(), digests(objects)),
     )
     arrival.move_to_quarantine(lake, store)
-    return digests(arrival.quarantine_table(lake).read()).select(
+    return digests(arrival.quarantined(lake)).select(
         "batch_id", "object_key", "entity", "quarantine_key", "reason", "byte_count", "checksum"
     )
 

@@ -14,8 +14,7 @@ from tillhouse.storage.lake import Lake
 def registry_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store how far each batch has come, sorted so that looking one up reads little."""
     state = marks.batch_state(Inputs(spark, data_dir).table("registry_log"))
-    layout = {"partition_by": ["entity"], "sort_by": ["batch_id"]}
-    return Lake.create(spark).store("registry/state", state, **layout).select(state.columns)
+    return Lake.create(spark).store("registry/state", state, sort_by=marks.BATCH)
 
 
 def registry_resume_plan(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,35 +19,38 @@ from tillhouse.session import for_each
 from tillhouse.storage.lake import Lake
 from tillhouse.storage.scratch import materialize
 
+# The ingest dates to process; None stands for all that have raw rows.
+Dates = Sequence[date] | None
 
-def _published(spark: SparkSession, data_dir: str, entity: Entity) -> DataFrame:
-    rows = silver.publish(Lake.create(spark), entity, Inputs(spark, data_dir).raw(entity))
+
+def _published(spark: SparkSession, data_dir: str, entity: Entity, dates: Dates) -> DataFrame:
+    rows = silver.publish(Lake.create(spark), entity, Inputs(spark, data_dir).raw(entity), dates)
     return rows.select(*entity.columns, "batch_id", "ingest_date")
 
 
-def silver_run_all(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_run_all(spark: SparkSession, data_dir: str, dates: Dates = None) -> DataFrame:
     """Clean all entities, and show per ingest date where each raw row ended up."""
-    return silver.run(Lake.create(spark), Inputs(spark, data_dir).all_raw())
+    return silver.run(Lake.create(spark), Inputs(spark, data_dir).all_raw(), dates)
 
 
-def silver_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_orders(spark: SparkSession, data_dir: str, dates: Dates = None) -> DataFrame:
     """Publish orders with typed times, keeping the newest version of each per ingest date."""
-    return _published(spark, data_dir, ORDERS)
+    return _published(spark, data_dir, ORDERS, dates)
 
 
-def silver_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_order_items(spark: SparkSession, data_dir: str, dates: Dates = None) -> DataFrame:
     """Publish order lines with typed amounts, keeping the newest version per ingest date."""
-    return _published(spark, data_dir, ORDER_ITEMS)
+    return _published(spark, data_dir, ORDER_ITEMS, dates)
 
 
-def silver_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_customers(spark: SparkSession, data_dir: str, dates: Dates = None) -> DataFrame:
     """Publish customer snapshots. Emails and passwords are written only as hashes."""
-    return _published(spark, data_dir, CUSTOMERS)
+    return _published(spark, data_dir, CUSTOMERS, dates)
 
 
-def silver_products(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_products(spark: SparkSession, data_dir: str, dates: Dates = None) -> DataFrame:
     """Publish product snapshots with typed prices and their text uncut."""
-    return _published(spark, data_dir, PRODUCTS)
+    return _published(spark, data_dir, PRODUCTS, dates)
 
 
 def silver_rejects(

@@ -18,30 +18,40 @@ Result = TypeVar("Result")
 MAX_CONCURRENT_JOBS = 8
 
 
-def _tuning(cores: int) -> dict[str, object]:
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole application runs in one process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def _tuning(spark: SparkSession) -> dict[str, object]:
     """Sized writes and the splitting of skewed joins rely on adaptive execution.
 
     The smallest shuffle partition grows with the cluster: a few cores are all kept busy even by
     a small shuffle, and thousands don't write a tiny file each. The skew factor is low because
     partitions are compared by compressed size, and the rows of one key compress very well.
     """
-    return {
+    cores = spark.sparkContext.defaultParallelism
+    anywhere = {
         "spark.sql.adaptive.enabled": True,
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": TARGET_FILE_BYTES,
-        "spark.sql.adaptive.coalescePartitions.minPartitionSize": min(512 * cores, 8 * MB),
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": min(4096 * cores, 16 * MB),
         "spark.sql.adaptive.forceOptimizeSkewedJoin": True,
         "spark.sql.adaptive.skewJoin.skewedPartitionFactor": 2,
+    }
+    on_one_machine = {
         "spark.sql.files.openCostInBytes": MB,
+        "spark.sql.shuffle.partitions": cores,
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": cores,
     }
+    return anywhere | on_one_machine if is_local(spark) else anywhere
 
 
 def configure(spark: SparkSession) -> SparkSession:
     """Put a session on UTC and apply the tuning that its owner has not set otherwise."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
-    for key, value in _tuning(spark.sparkContext.defaultParallelism).items():
+    for key, value in _tuning(spark).items():
         if spark.conf.get(key, None) is None:
-            spark.conf.set(key, str(value))
+            spark.conf.set(key, value)
     return spark
 
 
@@ -50,8 +60,10 @@ def build_session(
 ) -> SparkSession:
     """A configured session. The master and resources come from `settings` or spark-submit."""
     defaults = {
-        "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
+        "spark.sql.codegen.cache.maxEntries": "2000",
+        "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+        "spark.ui.enabled": "false",
     }
     builder = SparkSession.builder.appName(name).config(map=defaults | dict(settings or {}))
     return configure(builder.getOrCreate())

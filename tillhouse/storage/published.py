@@ -69,7 +69,8 @@ def partition_of(folder: str) -> str:
 class PublishedTable:
     """A table at `root`. Partitions are named by values of the first `partition_by` column.
 
-    With a `schema`, the table reads as empty until its first release.
+    With a `schema`, the table reads as empty until its first release. The partitions of a
+    `summary` hold a few rows each, so writing is spread by their number and not by their size.
     """
 
     def __init__(
@@ -79,10 +80,12 @@ class PublishedTable:
         partition_by: Sequence[str] = (),
         sort_by: Sequence[str] = (),
         schema: T.StructType | str | None = None,
+        summary: bool = False,
     ) -> None:
         self.spark = spark
         self.partition_by = tuple(partition_by)
         self.sort_by = tuple(sort_by)
+        self._summary = summary
         self._files = OwnFolders(spark, root)
         self.root = self._files.qualified(root)
         declared = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
@@ -139,7 +142,9 @@ class PublishedTable:
         share of the rows, unless the caller has spread them itself and turns `rebalance` off.
         """
         name = self._files.new_name(f"{WRITE_COLUMN}=")
-        if self.partition_by and rebalance:
+        if self._summary:
+            rows = rows.repartition(self.spark.sparkContext.defaultParallelism, *self.partition_by)
+        elif self.partition_by and rebalance:
             rows = rows.hint("rebalance", *self.partition_by)
         if self.sort_by:
             rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
