@@ -110,8 +110,14 @@ def test_demand_forecast_is_no_worse_than_repeating_last_week(run, exact):
     actual, naive = column(days, "actual_units"), column(days, "baseline_units")
     forecast = column(days, "forecast_units")
     assert (np.isfinite(forecast) & (forecast >= 0)).all()
-    if actual.sum() >= 1000:
-        assert abs(forecast - actual).sum() <= 1.05 * abs(naive - actual).sum()
+    assert abs(forecast - actual).sum() <= abs(naive - actual).sum()
+
+
+def test_one_bulk_order_does_not_move_the_forecast(spark):
+    first_day = day("2026-03-01")
+    sold = [(1, first_day - timedelta(ago), 5000 if ago == 3 else 10) for ago in range(1, 60)]
+    daily = frame(spark, "category_id bigint, order_day date, units bigint", sold)
+    assert values(demand.forecast(daily, first_day), "forecast_units") == pytest.approx([10] * 14)
 
 
 def test_runtime_model_rises_with_volume_and_beats_the_median(run, exact):

@@ -1,25 +1,27 @@
 """A forecast of daily units per category.
 
 A single category's days are mostly noise, so little is learned from them: just the category's
-recent level. The weekly rhythm is learned from all categories together. All of it is
-aggregation, so the number of categories doesn't matter.
+recent level. The weekly rhythm is learned from all categories together. Both ignore extreme
+days, since one bulk order can outweigh a month and a missed load looks like no sales. All of it
+is aggregation, so the number of categories doesn't matter.
 """
 
 from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.logic import or_zero
 from tillhouse.operators.joins import lookup
 
 HORIZON_DAYS = 14
-HISTORY_WEEKS = 8
+RHYTHM_DAYS = 56
+LEVEL_DAYS = 28
 
-# Each week counts this much of the week after it towards a category's level.
-WEEKLY_DECAY = 0.6
+# This share of a category's best days, and of its worst, doesn't count towards its level.
+TRIMMED_SHARE = 0.125
 
 
 def daily_units(lines: DataFrame, products: DataFrame) -> DataFrame:
@@ -33,27 +35,30 @@ def daily_units(lines: DataFrame, products: DataFrame) -> DataFrame:
 def forecast(daily: DataFrame, first_day: date, days: int = HORIZON_DAYS) -> DataFrame:
     """`forecast_units` per category and `forecast_day`, from `daily_units` before the first day."""
     age = F.datediff(F.lit(first_day), "order_day")
-    history = daily.where(age > 0).withColumn("week", F.floor((age - 1) / 7))
-    units = F.when(F.col("week") < HISTORY_WEEKS, F.greatest("units", F.lit(0))).otherwise(0)
-
-    weekday_units = (F.sum(F.when(F.weekday("order_day") == day, units)) for day in range(7))
-    known_days, *rhythm = history.agg(F.max(age), *map(F.zeroifnull, weekday_units)).first()
-    shares = [(total + 1) / (sum(rhythm) + 7) for total in rhythm]
-    ages = range(1, min(known_days or 1, 7 * HISTORY_WEEKS) + 1)
-    weeks_seen = sum(
-        WEEKLY_DECAY ** ((ago - 1) // 7) * shares[(first_day.weekday() - ago) % 7] for ago in ages
-    )
+    history = daily.where(age > 0).withColumn("units", F.greatest("units", F.lit(0)))
+
+    def typical_total(weekday: int) -> Column:
+        counts = (F.weekday("order_day") == weekday) & (age <= RHYTHM_DAYS)
+        return F.greatest(F.median(F.when(counts, F.col("total"))), F.lit(1.0))
+
+    totals = history.groupBy("order_day").agg(F.sum("units").alias("total"))
+    known_days, *rhythm = totals.agg(F.max(age), *map(typical_total, range(7))).first()
+
+    def weight(day: str) -> Column:
+        return F.get(F.lit(rhythm), F.weekday(day))
+
+    span = min(known_days or 1, LEVEL_DAYS)
+    trimmed = int(span * TRIMMED_SHARE)
+    counted = span - 2 * trimmed
+    # Days without sales have no row. They would sort last and add nothing.
+    recent = F.collect_list(F.when(age <= span, F.col("units") / weight("order_day")))
+    usual = F.slice(F.sort_array(recent, asc=False), trimmed + 1, counted)
+    level = F.aggregate(usual, F.lit(0.0), lambda total, day: total + day) / counted
 
-    weighted_units = sum(
-        F.sum(F.when(F.col("week") == week, units).otherwise(0)) * WEEKLY_DECAY**week
-        for week in range(HISTORY_WEEKS)
-    )
-    levels = history.groupBy("category_id").agg((weighted_units / weeks_seen).alias("weekly_units"))
     ahead = F.explode(F.sequence(F.lit(first_day), F.date_add(F.lit(first_day), days - 1)))
-    share = F.get(F.lit(shares), F.weekday("forecast_day"))
-    return levels.withColumn("forecast_day", ahead).select(
-        "category_id", "forecast_day", (F.col("weekly_units") * share).alias("forecast_units")
-    )
+    levels = history.groupBy("category_id").agg(level.alias("level"))
+    expected = (F.col("level") * weight("forecast_day")).alias("forecast_units")
+    return levels.withColumn("forecast_day", ahead).select("category_id", "forecast_day", expected)
 
 
 def backtest(daily: DataFrame, first_day: date, days: int = HORIZON_DAYS) -> DataFrame:
