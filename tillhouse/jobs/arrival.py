@@ -15,6 +15,7 @@ from tillhouse.jobs import bronze
 from tillhouse.jobs.alerts import alert_table, raise_alerts
 from tillhouse.operators import arrival, marks
 from tillhouse.operators.frames import EntityFrames
+from tillhouse.session import for_each
 from tillhouse.storage import changes
 from tillhouse.storage.lake import Lake
 from tillhouse.storage.published import PublishedTable
@@ -73,10 +74,13 @@ def validated_rows(
     listing = bronze.manifests(lake, dates).join(passed, "batch_id", "left_semi")
     with Scratch(lake.spark) as scratch, ExitStack() as cached:
         listing = scratch.keep(listing)
-        raw = {entity: bronze.read(lake, entity, dates, listing) for entity in entities}
-        for rows in raw.values():
-            cached.callback(rows.persist().unpersist)
-        yield raw
+
+        def read(entity: Entity) -> DataFrame:
+            rows = bronze.read(lake, entity, dates, listing).persist()
+            cached.callback(rows.unpersist)
+            return rows
+
+        yield dict(zip(entities, for_each(lake.spark, entities, read)))
 
 
 def quarantine(lake: Lake, objects: DataFrame) -> None:

@@ -12,8 +12,9 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Collection, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import UTC, date, datetime, time, timedelta
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -28,7 +29,6 @@ from tillhouse.operators.arrival import digests
 from tillhouse.operators.extraction import EXPORT
 from tillhouse.operators.frames import partition_values, union_all
 from tillhouse.operators.service_levels import with_freshness
-from tillhouse.policy import STAGES
 from tillhouse.session import for_each, together
 from tillhouse.storage.lake import Lake
 from tillhouse.storage.published import PublishedTable
@@ -91,39 +91,32 @@ class DailyRun:
 
         `today` is the ingest date of batches that have none yet.
         """
-        batches = self._open_batches(extract, today or datetime.now(UTC).date())
-
-        def land(work: Work) -> None:
-            bronze.land(self.lake, extract, batches, work.batches, look_back=self.after is None)
-
-        steps = (land, self._validate, self._catalogue, self._transform, self._check, self._load)
         with Scratch(self.lake.spark) as scratch:
-            due = None
-            for stage, step in zip(STAGES, steps):
-                due = self._due(batches, stop, scratch) if due is None else due
-                if stage in due:
+            extract = replace(extract, exports=scratch.keep(extract.exports))
+            self._open_batches(extract, today or datetime.now(UTC).date())
+            steps = {
+                "LANDED": partial(self._land, extract),
+                "VALIDATED": self._validate,
+                "CRAWLED": self._catalogue,
+                "TRANSFORMED": self._transform,
+                "DQ_PASSED": self._check,
+                "LOADED": self._load,
+            }
+            registry_changed = True
+            for stage, step in steps.items():
+                if registry_changed:
+                    due = self._due(stop, scratch)
+                if registry_changed := stage in due:
                     log.info("run %s: taking batches to %s", self.run_id, stage)
                     step(due[stage])
-                    due = None
                 if stop and stop.stage == stage:
                     return None
-        verdict, *_ = together(
-            self.lake.spark,
-            self._freshness,
-            self._quarantine,
-            lambda: watermarks.advance(self.lake, self.manifests()),
-        )
-        return verdict
+        return self._finish()
 
     def batches(self) -> DataFrame:
         """The batches of this run."""
         return self._batch_table().read([self.run_id]).drop("run_id")
 
-    def manifests(self) -> DataFrame:
-        """The manifests of those that have been landed."""
-        landed = bronze.manifests(self.lake, self._dates())
-        return landed.join(self.batches(), "batch_id", "left_semi")
-
     def report(self) -> DataFrame:
         """One row per landed batch: its rows in each layer, and the stage that it is at."""
         dates = self._dates()
@@ -132,7 +125,7 @@ class DailyRun:
         stage = F.when(F.col("quarantined"), "QUARANTINED").otherwise(F.col("stage"))
         silver_rows = F.zeroifnull("count")
         return (
-            self.manifests()
+            self._manifests(self.batches(), dates)
             .join(self.lake.registry.state(), marks.BATCH)
             .join(cleaned.groupBy("batch_id").count(), "batch_id", "left")
             .select(
@@ -153,20 +146,23 @@ class DailyRun:
     def _dates(self) -> list[date]:
         return partition_values(self.batches(), "ingest_date")
 
+    def _manifests(self, batches: DataFrame, dates: Sequence[date]) -> DataFrame:
+        return bronze.manifests(self.lake, dates).join(batches, "batch_id", "left_semi")
+
     def _batch_table(self) -> PublishedTable:
         return self.lake.table("registry/batches", partition_by=["run_id"], schema=BATCH_SCHEMA)
 
-    def _open_batches(self, extract: bronze.Extract, today: date) -> DataFrame:
-        """The batches that the run has already, and new ones for any other export."""
+    def _open_batches(self, extract: bronze.Extract, today: date) -> None:
+        """Give a batch to every export that has none in this run yet."""
         watermark = self.after or watermarks.control_table(self.lake).read()
         new = extract.new_batches(today, watermark, self.ceiling)
         new = new.join(self.batches(), EXPORT, "left_anti")
         self._batch_table().append(new.withColumn("run_id", F.lit(self.run_id)))
-        return self.batches()
 
-    def _due(self, batches: DataFrame, stop: Stop | None, scratch: Scratch) -> dict[str, Work]:
+    def _due(self, stop: Stop | None, scratch: Scratch) -> dict[str, Work]:
         """What the registry shows as waiting, by the stage that it waits for."""
-        waiting, next_stage = self.lake.registry.with_next_stage(batches), F.col("next_stage")
+        waiting = self.lake.registry.with_next_stage(self.batches())
+        next_stage = F.col("next_stage")
         if stop and stop.entities is not None:
             goes_on = (next_stage != stop.stage) | F.col("entity").isin(list(stop.entities))
             waiting = waiting.where(goes_on)
@@ -181,14 +177,14 @@ class DailyRun:
             for stage, names, dates in stages.collect()
         }
 
+    def _land(self, extract: bronze.Extract, work: Work) -> None:
+        """A batch whose export is not in this extract stays open, instead of landing empty."""
+        at_hand = work.batches.join(extract.exports, EXPORT, "left_semi")
+        bronze.land(self.lake, extract, self.batches(), at_hand, look_back=self.after is None)
+
     def _validate(self, work: Work) -> None:
-        manifests = bronze.manifests(self.lake, work.dates)
         found = digests(bronze.objects(self.lake, work.dates))
-        arrival.validate(self.lake, manifests.join(work.batches, "batch_id", "left_semi"), found)
-
-    def _quarantine(self) -> None:
-        """Comes last, so that a stop after validation cannot leave a failed batch unreported."""
-        arrival.quarantine(self.lake, bronze.objects(self.lake, self._dates()))
+        arrival.validate(self.lake, self._manifests(work.batches, work.dates), found)
 
     def _catalogue(self, work: Work) -> None:
         objects = bronze.objects(self.lake, work.dates)
@@ -236,9 +232,21 @@ class DailyRun:
         rows = self.lake.silver(entity).read(dates)
         return rows.join(batches.select("batch_id", "source_name"), "batch_id")
 
+    def _finish(self) -> alerts.Freshness:
+        """Steps that no mark stands for. Every run takes them, so that a stop cannot skip one."""
+        dates = self._dates()
+        verdict, *_ = together(
+            self.lake.spark,
+            self._freshness,
+            lambda: arrival.quarantine(self.lake, bronze.objects(self.lake, dates)),
+            lambda: watermarks.advance(self.lake, self._manifests(self.batches(), dates)),
+        )
+        return verdict
+
     def _freshness(self) -> alerts.Freshness:
         """Gold was ready when the last batch was loaded; it is not while any is still open."""
-        state = self.batches().join(self.lake.registry.state(), marks.BATCH)
+        state = self.batches().join(self.lake.registry.state(), marks.BATCH, "left")
+        state = state.fillna(True, "is_open")
         last_load = F.max(F.when(F.col("stage") == "LOADED", F.col("updated_at")))
         ready_at = F.coalesce(last_load, instant(datetime.now(UTC)))
         ended = state.agg(

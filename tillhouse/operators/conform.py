@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cache
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -50,13 +51,13 @@ class Reading(NamedTuple):
         return ~(self.has_value() | values.is_blank(self.source))
 
 
-def readings(raw: DataFrame, entity: Entity) -> list[Reading]:
+def readings(raw: DataFrame, entity: Entity) -> tuple[Reading, ...]:
     """Match the raw columns to the entity's fields, accepting only changes that lose nothing.
 
     Text is parsed, a narrower number is widened and a missing optional column is null.
     """
     delivered_types = {name: DECLARED_TYPES.get(kind, kind.upper()) for name, kind in raw.dtypes}
-    found = [Reading(field, delivered_types.get(field.name)) for field in entity.fields]
+    found = tuple(Reading(field, delivered_types.get(field.name)) for field in entity.fields)
     for field, delivered in found:
         fits = delivered in (field.type, "string") or (delivered, field.type) in WIDENINGS
         if not fits and (delivered or field.required):
@@ -83,23 +84,28 @@ def is_complete(fields: Sequence[Reading]) -> Column:
     return all_of(reading.has_value() for reading in fields if reading.field.required)
 
 
-def is_sound(fields: Sequence[Reading]) -> Column:
+@cache
+def is_sound(fields: tuple[Reading, ...]) -> Column:
     """No required value is missing and no optional one is unreadable."""
     optional = (reading for reading in fields if reading.is_parsed and not reading.field.required)
     return all_of([is_complete(fields), *(~reading.is_unreadable() for reading in optional)])
 
 
+@cache
+def _typed(fields: tuple[Reading, ...], checked: bool) -> tuple[Column, ...]:
+    return tuple(reading.value(checked).alias(reading.field.name) for reading in fields)
+
+
 def sound_rows(raw: DataFrame, entity: Entity, keep: Sequence[str] = ()) -> DataFrame:
     """The rows that are fit for silver, typed and masked, with any further columns to `keep`."""
     fields = readings(raw, entity)
-    typed = (reading.value(checked=True).alias(reading.field.name) for reading in fields)
-    return raw.where(is_sound(fields)).select(*typed, *BATCH_COLUMNS, *keep)
+    return raw.where(is_sound(fields)).select(*_typed(fields, checked=True), *BATCH_COLUMNS, *keep)
 
 
 def unsound_rows(raw: DataFrame, entity: Entity) -> DataFrame:
     """All other rows, typed and masked, with the `reject_reason` bad_cast or null_mandatory."""
     fields = readings(raw, entity)
-    typed = (reading.value().alias(reading.field.name) for reading in fields)
+    typed = _typed(fields, checked=False)
     unreadable = any_of(reading.is_unreadable() for reading in fields if reading.is_parsed)
     reason = F.when(unreadable, "bad_cast").otherwise("null_mandatory").alias("reject_reason")
     return raw.where(~is_sound(fields)).select(*typed, *BATCH_COLUMNS, reason)

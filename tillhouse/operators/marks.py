@@ -50,9 +50,19 @@ def progress(log: DataFrame) -> DataFrame:
     )
 
 
+def with_next_stage(batches: DataFrame, log: DataFrame) -> DataFrame:
+    """Those of the batches that are neither loaded nor quarantined, with their `next_stage`."""
+    stages_behind = F.array_position(F.lit([*STAGES, "QUARANTINED"]), F.col("stage")).cast("int")
+    done = log.groupBy(*BATCH).agg(F.max(stages_behind).alias("done"))
+    following = F.get(_stage_names(), F.zeroifnull("done")).alias("next_stage")
+    placed = batches.join(done, BATCH, "left").select(*batches.columns, following)
+    return placed.dropna(subset="next_stage")
+
+
 def loaded(log: DataFrame) -> DataFrame:
     """The batches that are in gold, with their `loaded_at`."""
-    return progress(log.where(F.col("stage") == "LOADED")).select(*BATCH, "loaded_at")
+    loads = log.where(F.col("stage") == "LOADED")
+    return loads.groupBy(*BATCH).agg(F.min("updated_at").alias("loaded_at"))
 
 
 def loaded_ids(log: DataFrame, entity: str) -> DataFrame:

@@ -22,13 +22,14 @@ def read_exports(spark: SparkSession, root: str, entities: Sequence[Entity]) ->
     Raises `MissingSourceError` before anything is read if no source exports one of the entities.
     """
     files = Files(spark, root)
-    patterns = {entity: f"{root}/*/{entity.location or entity.name}" for entity in entities}
-    if missing := [pattern for pattern in patterns.values() if not files.has_match(pattern)]:
-        raise MissingSourceError(f"no export found at {', '.join(missing)}")
-    return union_all(
-        _lines(spark.read.text(pattern), files.qualified(root), entity)
-        for entity, pattern in patterns.items()
-    )
+
+    def read(entity: Entity) -> DataFrame:
+        pattern = f"{root}/*/{entity.location or entity.name}"
+        if not (paths := files.expand(pattern)):
+            raise MissingSourceError(f"no export found at {pattern}")
+        return _lines(spark.read.text(paths), files.qualified(root), entity)
+
+    return union_all(map(read, entities))
 
 
 def _lines(text: DataFrame, root: str, entity: Entity) -> DataFrame:

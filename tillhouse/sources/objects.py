@@ -25,7 +25,7 @@ def read_objects(spark: SparkSession, root: str, patterns: Sequence[str]) -> Dat
     Spark passes over files that are empty or whose name starts with '_' or '.'.
     """
     files = Files(spark, root)
-    paths = list(filter(files.has_match, (f"{root}/{pattern}" for pattern in patterns)))
+    paths = files.expand(*(f"{root}/{pattern}" for pattern in patterns))
     if not paths:
         return empty_frame(spark, OBJECT_SCHEMA)
     found = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)

@@ -6,6 +6,7 @@ write to and use the same credentials. Only names and small control files pass t
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from uuid import uuid4
@@ -25,7 +26,8 @@ class Files:
     """The file system that holds `location`."""
 
     def __init__(self, spark: SparkSession, location: str) -> None:
-        self._path = spark._jvm.org.apache.hadoop.fs.Path
+        self._hadoop = spark._jvm.org.apache.hadoop
+        self._path = self._hadoop.fs.Path
         self._system = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def qualified(self, path: str) -> str:
@@ -35,12 +37,14 @@ class Files:
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
 
-    def has_match(self, pattern: str) -> bool:
-        return bool(self._system.globStatus(self._path(pattern)))
-
     def matching(self, pattern: str) -> list[str]:
-        found = self._system.globStatus(self._path(pattern)) or []
-        return [status.getPath().toString() for status in found]
+        found = self._system.globStatus(self._path(pattern))
+        return [path.toString() for path in self._hadoop.fs.FileUtil.stat2Paths(found) or ()]
+
+    def expand(self, *patterns: str) -> list[str]:
+        """What matches, escaped for Spark's readers, which take every path for a pattern."""
+        found = (path for pattern in patterns for path in self.matching(pattern))
+        return [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in found]
 
     def make_folders(self, *paths: str) -> None:
         """Make the folders several at a time, since each is a round trip to the store."""

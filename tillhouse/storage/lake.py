@@ -29,7 +29,7 @@ class Lake:
         self.spark = configure(spark)
         self.files = Files(spark, root)
         self.root = self.files.qualified(root)
-        self._tables: dict[str, PublishedTable] = {}
+        self._tables: dict[tuple, PublishedTable] = {}
         self._opening = Lock()
         self.registry = Registry(self.table("registry/marks", schema=MARK_SCHEMA), earlier_marks)
 
@@ -43,10 +43,11 @@ class Lake:
 
     def table(self, name: str, **layout: Any) -> PublishedTable:
         """The table of that name; `layout` holds the options of `PublishedTable`."""
+        opened_as = name, tuple(layout.get("partition_by", ())), tuple(layout.get("sort_by", ()))
         with self._opening:
-            if name not in self._tables:
-                self._tables[name] = PublishedTable(self.spark, self.path(name), **layout)
-            return self._tables[name]
+            if opened_as not in self._tables:
+                self._tables[opened_as] = PublishedTable(self.spark, self.path(name), **layout)
+            return self._tables[opened_as]
 
     def store(self, name: str, rows: DataFrame, **layout: Any) -> DataFrame:
         """Publish the rows as the whole table of that name, and return it as stored."""

@@ -10,7 +10,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from tillhouse.functions.logic import holds
 from tillhouse.operators import marks
 from tillhouse.policy import STAGES, VALIDATOR_MARKS
 from tillhouse.storage.published import PublishedTable
@@ -44,11 +43,7 @@ class Registry:
         self._append(verdicts, stage, ["row_count", "reason"])
 
     def with_next_stage(self, batches: DataFrame) -> DataFrame:
-        """Those of the batches that are neither loaded nor quarantined, with their `next_stage`."""
-        progress = batches.join(marks.progress(self.log()), marks.BATCH, "left")
-        following = F.get(F.lit(list(STAGES)), F.zeroifnull(F.col("stage_index") + 1))
-        unfinished = progress.where(following.isNotNull() & ~holds(F.col("quarantined")))
-        return unfinished.select(*batches.columns, following.alias("next_stage"))
+        return marks.with_next_stage(batches, self.log())
 
     def get(self, batch_id: str, entity: str) -> Row | None:
         """The state of one batch, or None if it has reached no stage."""
