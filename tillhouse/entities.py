@@ -113,6 +113,10 @@ class Entity:
         """The columns that name a parent."""
         return [field for field in self.fields if field.parent]
 
+    @property
+    def is_personal(self) -> bool:
+        return any(field.personal for field in self.fields)
+
     @property
     def load_type(self) -> str:
         return "incremental" if self.event_time or self.windowed_by else "full_snapshot"

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.entities import BATCH_COLUMNS, Entity, Field
+from tillhouse.functions.values import mask
 from tillhouse.jobs import silver
 from tillhouse.operators import feeds
 from tillhouse.session import together
@@ -38,14 +39,21 @@ def publish(
 
     `manifests` must hold all batches of the ingest dates that it touches, as those are replaced.
     """
+    extended = entity.extended(*added)
     with Scratch(lake.spark) as scratch:
         records = scratch.keep(admitted_records(lake, entity, manifests, objects, *added))
-        fitting, overlong = records.where(~F.col("overlong")), records.where("overlong")
-        refused = overlong.drop("overlong").withColumn("reject_reason", F.lit("bad_record"))
-        aside = lake.table(f"bad_records/{entity.name}")
         published, _ = together(
             lake.spark,
-            lambda: silver.publish(lake, entity.extended(*added), fitting),
-            lambda: changes.upsert(aside, refused, ["batch_id"], outdated=manifests),
+            lambda: silver.publish(lake, extended, records.where(~F.col("overlong"))),
+            lambda: _set_aside(lake, extended, records.where("overlong"), manifests),
         )
     return published
+
+
+def _set_aside(lake: Lake, entity: Entity, overlong: DataFrame, manifests: DataFrame) -> None:
+    """A personal value may have slipped into any column of such a record, so all are hashed."""
+    refused = overlong.drop("overlong").withColumn("reject_reason", F.lit("bad_record"))
+    if entity.is_personal:
+        refused = refused.withColumns({name: mask(F.col(name)) for name in entity.columns})
+    aside = lake.table(f"bad_records/{entity.name}")
+    changes.upsert(aside, refused, ["batch_id"], outdated=manifests)

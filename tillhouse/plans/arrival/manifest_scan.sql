@@ -6,5 +6,6 @@ SELECT object_key AS manifest_key, coalesce(place, 0)::INT AS file_no,
     file['rows'] AS file_rows
 FROM uploaded_manifests
 LEFT JOIN (
-    SELECT object_key, unnest(document.files) AS file, generate_subscripts(document.files, 1) AS place
+    SELECT object_key, unnest(document.files) AS file,
+        generate_subscripts(document.files, 1) AS place
     FROM uploaded_manifests) USING (object_key)

@@ -7,7 +7,8 @@ announced (batch_id) AS (
     SELECT batch_id FROM batch_manifests UNION SELECT document.batch_id FROM uploaded_manifests
 ),
 objects AS (
-    SELECT object_key, strlen(body) AS byte_count, make_timestamp(epoch_us(modified_at)) AS modified_at,
+    SELECT object_key, strlen(body) AS byte_count,
+        make_timestamp(epoch_us(modified_at)) AS modified_at,
         nullif(regexp_extract(object_key, '/batch_id=([^/]+)/[^/]*$', 1), '') AS batch_id
     FROM landed_files ANTI JOIN listed USING (object_key)
     WHERE starts_with(object_key, 'raw/') AND NOT ends_with(object_key, '_MANIFEST.json')

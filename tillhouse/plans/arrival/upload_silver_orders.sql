@@ -1,6 +1,7 @@
 -- The newest sound record per order and date in the uploads that are intact and compatible.
 WITH uploads AS (
-    SELECT document.*, from_json(body -> 'schema', '[{"name": "VARCHAR", "type": "VARCHAR"}]') AS fields,
+    SELECT document.*, from_json(body -> 'schema', '[{"name": "VARCHAR", "type": "VARCHAR"}]')
+        AS fields,
         [field.name FOR field IN fields] AS names
     FROM (
         SELECT document, CASE WHEN json_valid(body) THEN body END AS body
@@ -21,7 +22,8 @@ admitted AS (
     WHERE row_count > 0 AND batch_id NOT IN (SELECT batch_id FROM parts WHERE NOT intact)
         AND NOT EXISTS (
             SELECT 1 FROM defined_fields e
-            WHERE e.entity = 'orders' AND coalesce(fields[list_position(names, field_name)].type, '')
+            WHERE e.entity = 'orders'
+                AND coalesce(fields[list_position(names, field_name)].type, '')
                 NOT IN (expected_type, replace(expected_type, 'big', '')))
 ),
 uploaded_records AS (

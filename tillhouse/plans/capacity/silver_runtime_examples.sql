@@ -1,5 +1,6 @@
 -- The successful waits for silver with their volume, split at the model's cutoff.
-SELECT run_id, try_number, input_gb, (epoch_us(ended_at) - epoch_us(started_at)) / 6e7 AS actual_minutes,
+SELECT run_id, try_number, input_gb,
+    (epoch_us(ended_at) - epoch_us(started_at)) / 6e7 AS actual_minutes,
     data_date >= '2026-03-01' AS held_out
 FROM tries
 JOIN (SELECT source_name, ingest_date - 1 AS data_date, sum(volume) / 2 ** 30 AS input_gb

@@ -1,6 +1,7 @@
 -- Orders by their customer's first month and the months since.
 WITH placed AS (
-    SELECT *, date_trunc('month', min(order_day) OVER (PARTITION BY customer_id))::DATE AS cohort_month
+    SELECT *, date_trunc('month', min(order_day) OVER (PARTITION BY customer_id))::DATE
+        AS cohort_month
     FROM order_totals
 ),
 months AS (

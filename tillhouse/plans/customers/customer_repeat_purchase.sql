@@ -1,6 +1,7 @@
 -- Each current customer's orders in sequence.
 WITH sequenced AS (
-    SELECT *, row_number() OVER history AS place, (order_day - lag(order_day) OVER history)::INT AS gap
+    SELECT *, row_number() OVER history AS place,
+        (order_day - lag(order_day) OVER history)::INT AS gap
     FROM order_totals WINDOW history AS (PARTITION BY customer_id ORDER BY order_date, order_id)
 )
 SELECT customer_id, customer_email AS email_hash, count(order_id) AS orders,

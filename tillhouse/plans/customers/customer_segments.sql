@@ -1,6 +1,7 @@
 -- Scores from the number of customers who are strictly worse.
 WITH profiles AS (
-    SELECT customer_id, (DATE '2026-04-01' - max(order_day))::INT AS recency_days, count(*) AS orders,
+    SELECT customer_id, (DATE '2026-04-01' - max(order_day))::INT AS recency_days,
+        count(*) AS orders,
         sum(revenue_cents)::BIGINT AS revenue_cents
     FROM order_totals SEMI JOIN current_customers USING (customer_id) GROUP BY ALL
 )

@@ -6,8 +6,8 @@ WITH steps AS (
 ),
 snapshots AS (SELECT customer_id, ingest_date, to_json(c) AS document FROM clean_customers c)
 SELECT later_date AS ingest_date, customer_id, previous_date,
-    CASE WHEN a.document IS NULL THEN 'added' WHEN b.document IS NULL THEN 'removed' ELSE 'changed' END
-        AS change,
+    CASE WHEN a.document IS NULL THEN 'added' WHEN b.document IS NULL THEN 'removed'
+        ELSE 'changed' END AS change,
     if(change = 'changed', [name FOR name IN [
             'customer_fname', 'customer_lname', 'customer_email', 'customer_password',
             'customer_street', 'customer_city', 'customer_state', 'customer_zipcode']

@@ -7,7 +7,8 @@ WITH landed AS (
 graded AS (
     SELECT source_name, entity, try_cast(f[1] AS BIGINT) AS row_key,
         list_bool_and([CASE split_part(fields[n], ':', 2)
-            WHEN 'bigint!' THEN f[n] SIMILAR TO ' *[+-]?\d+ *' AND try_cast(f[n] AS BIGINT) IS NOT NULL
+            WHEN 'bigint!' THEN f[n] SIMILAR TO ' *[+-]?\d+ *'
+                AND try_cast(f[n] AS BIGINT) IS NOT NULL
             WHEN 'int!' THEN f[n] SIMILAR TO ' *[+-]?\d+ *' AND try_cast(f[n] AS INT) IS NOT NULL
             WHEN 'float!' THEN f[n] SIMILAR TO ' *[+-]?\d+(\.\d+)? *'
             WHEN 'float' THEN f[n] SIMILAR TO ' *([+-]?\d+(\.\d+)?)? *'

@@ -7,8 +7,10 @@ WITH documents (entity, document) AS (
     UNION ALL SELECT 'orders', to_json(t) FROM current_orders t
     UNION ALL SELECT 'order_items', to_json(t) FROM current_items t
 )
-SELECT entity, field_name, count(document) AS row_count, count(document) - count(text) AS null_count,
+SELECT entity, field_name, count(document) AS row_count,
+    count(document) - count(text) AS null_count,
     (max(strlen(text)) FILTER (expected_type = 'string'))::INT AS max_bytes,
     count(DISTINCT text) AS approx_distinct
-FROM (SELECT *, document ->> field_name AS text FROM defined_fields LEFT JOIN documents USING (entity))
+FROM (SELECT *, document ->> field_name AS text FROM defined_fields LEFT JOIN documents
+    USING (entity))
 GROUP BY ALL

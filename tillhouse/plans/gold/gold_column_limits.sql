@@ -1,7 +1,8 @@
 -- Current texts that are longer than their column allows.
 WITH texts (entity, row_key, field_name, text) AS (
     SELECT 'departments', department_id, 'department_name', department_name FROM current_departments
-    UNION ALL SELECT 'categories', category_id, 'category_name', category_name FROM current_categories
+    UNION ALL SELECT 'categories', category_id, 'category_name', category_name
+    FROM current_categories
     UNION ALL SELECT 'orders', order_id, 'order_status', order_status FROM current_orders
     UNION ALL SELECT 'customers', customer_id, name, text FROM current_customers
         UNPIVOT (text FOR name IN (customer_fname, customer_lname, customer_street, customer_city,

@@ -1,6 +1,7 @@
 -- Sold lines rolled up by week, department and category.
 WITH placed AS (
-    SELECT date_trunc('week', order_day)::DATE AS week_start, category_department_id AS department_id,
+    SELECT date_trunc('week', order_day)::DATE AS week_start,
+        category_department_id AS department_id,
         product_category_id AS category_id, order_id, quantity, subtotal
     FROM sold_lines
     LEFT JOIN current_products USING (product_id)

@@ -1,6 +1,7 @@
 -- The sold lines of each current product, overall and in the last two periods of 28 days.
 WITH figures AS (
-    SELECT product_id, product_category_id AS category_id, coalesce(sum(quantity), 0)::BIGINT AS units,
+    SELECT product_id, product_category_id AS category_id,
+        coalesce(sum(quantity), 0)::BIGINT AS units,
         coalesce(sum(subtotal), 0) AS revenue, count(DISTINCT order_id) AS orders,
         coalesce(sum(quantity) FILTER (order_day BETWEEN '2026-03-03' AND '2026-03-30'), 0)::BIGINT
             AS units_28d,

@@ -9,7 +9,8 @@ periods AS (
     SELECT *, lead(valid_from) OVER (PARTITION BY product_id ORDER BY valid_from) AS valid_to
     FROM changes
 )
-SELECT p.product_id, valid_from, valid_to, product_price, coalesce(sum(quantity), 0)::BIGINT AS units,
+SELECT p.product_id, valid_from, valid_to, product_price,
+    coalesce(sum(quantity), 0)::BIGINT AS units,
     coalesce(sum(subtotal), 0) AS revenue,
     count(*) FILTER (price < product_price - 0.005) AS discounted_lines
 FROM periods p

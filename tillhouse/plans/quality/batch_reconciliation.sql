@@ -1,6 +1,7 @@
 -- The fate of each batch's raw rows against its manifest's count.
 WITH landed AS (
-    SELECT entity, batch_id, count(*) AS bronze, count(*) FILTER (unreadable OR incomplete) AS rejected
+    SELECT entity, batch_id, count(*) AS bronze, count(*)
+        FILTER (unreadable OR incomplete) AS rejected
     FROM all_typed GROUP BY ALL
 ),
 owners AS (SELECT entity, batch_id, count(*) AS gold FROM all_current GROUP BY ALL)

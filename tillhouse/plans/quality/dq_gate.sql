@@ -2,7 +2,8 @@
 WITH days AS (
     SELECT entity, ingest_date, sum(copies) AS t, sum(incomplete) AS incomplete,
         count(*) FILTER (copies > 1) AS repeated
-    FROM (SELECT entity, ingest_date, row_key, count(*) AS copies, sum(incomplete::INT) AS incomplete
+    FROM (SELECT entity, ingest_date, row_key, count(*) AS copies,
+        sum(incomplete::INT) AS incomplete
         FROM all_clean GROUP BY ALL)
     GROUP BY ALL
 ),

@@ -2,11 +2,13 @@
 WITH links (child_column, parent, missing_id, child_key, ingest_date) AS (
     SELECT 'category_department_id', 'departments', category_department_id, category_id, ingest_date
     FROM current_categories
-    UNION ALL SELECT 'product_category_id', 'categories', product_category_id, product_id, ingest_date
+    UNION ALL SELECT 'product_category_id', 'categories', product_category_id, product_id,
+        ingest_date
     FROM current_products
     UNION ALL SELECT 'order_customer_id', 'customers', order_customer_id, order_id, ingest_date
     FROM current_orders
-    UNION ALL SELECT 'order_item_order_id', 'orders', order_item_order_id, order_item_id, ingest_date
+    UNION ALL SELECT 'order_item_order_id', 'orders', order_item_order_id, order_item_id,
+        ingest_date
     FROM current_items
     UNION ALL SELECT 'order_item_product_id', 'products', order_item_product_id, order_item_id,
         ingest_date

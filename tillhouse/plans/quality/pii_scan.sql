@@ -15,6 +15,7 @@ counts AS (
     GROUP BY ALL
 )
 SELECT *,
-    if(field_name IN ('customer_email', 'customer_password'), filled - hash_like, email_like) AS exposed,
+    if(field_name IN ('customer_email', 'customer_password'), filled - hash_like, email_like)
+        AS exposed,
     layer <> 'bronze' AND exposed > 0 AS violation
 FROM counts

@@ -26,5 +26,6 @@ faults AS (
 )
 SELECT entity, field_name, problem, count(*) AS row_count, count(DISTINCT batch_id) AS batches,
     min(ingest_date) AS first_ingest_date, max(ingest_date) AS last_ingest_date,
-    first(offending ORDER BY same_text DESC, offending) AS top_value, max(same_text) AS top_value_rows
+    first(offending ORDER BY same_text DESC, offending) AS top_value,
+        max(same_text) AS top_value_rows
 FROM faults GROUP BY ALL

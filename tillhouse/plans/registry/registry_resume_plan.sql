@@ -2,7 +2,8 @@
 WITH candidates AS (
     SELECT source_name, entity, batch_id, stage, stage_index,
         count(*) OVER (PARTITION BY source_name, entity) AS batches,
-        (SELECT min(ingest_date) FROM batch_manifests d WHERE d.batch_id = m.batch_id) AS ingest_date
+        (SELECT min(ingest_date) FROM batch_manifests d WHERE d.batch_id = m.batch_id)
+            AS ingest_date
     FROM manifests m JOIN batch_states USING (batch_id, entity)
     WHERE stage <> 'LOADED' AND NOT quarantined
     QUALIFY 1 = row_number() OVER (PARTITION BY source_name, entity

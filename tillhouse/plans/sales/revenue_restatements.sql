@@ -11,7 +11,8 @@ first_lines AS (
         WHERE v.order_item_id = i.order_item_id AND v.ingest_date <= order_day + 1)
     GROUP BY ALL
 )
-SELECT order_day, coalesce(o.orders, 0) AS first_orders, coalesce(l.units, 0)::BIGINT AS first_units,
+SELECT order_day, coalesce(o.orders, 0) AS first_orders,
+    coalesce(l.units, 0)::BIGINT AS first_units,
     coalesce(l.revenue, 0) AS first_revenue, coalesce(f.orders, 0) AS final_orders,
     coalesce(f.units, 0)::BIGINT AS final_units, coalesce(f.revenue, 0) AS final_revenue,
     coalesce(o.orders, 0) <> final_orders OR first_units <> final_units

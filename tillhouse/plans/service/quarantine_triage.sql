@@ -7,7 +7,8 @@ WITH cases AS (
             WHERE later.batch_id = q.batch_id AND later.entity = q.entity
                 AND later.stage_index IS NOT NULL AND later.updated_at > q.updated_at) AS triaged_at
     FROM marks q WHERE stage = 'QUARANTINED'
-    QUALIFY 1 = row_number() OVER (PARTITION BY batch_id, entity ORDER BY updated_at, detail NULLS FIRST)
+    QUALIFY 1 = row_number() OVER (PARTITION BY batch_id, entity ORDER BY updated_at,
+        detail NULLS FIRST)
 )
 SELECT *, CASE WHEN triaged_at IS NULL THEN 'untriaged' WHEN triaged_at <= due_at THEN 'on_time'
     ELSE 'late' END AS status

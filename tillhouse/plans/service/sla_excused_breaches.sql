@@ -9,7 +9,8 @@ published AS (
     GROUP BY ALL
 ),
 outages AS (
-    SELECT data_date FROM (SELECT data_date, source_name, bool_or(ok) AS ok FROM scheduled GROUP BY ALL)
+    SELECT data_date FROM (SELECT data_date, source_name, bool_or(ok) AS ok FROM scheduled
+        GROUP BY ALL)
     GROUP BY ALL HAVING count(*) FILTER (NOT ok) >= 5 AND avg(ok::INT) < 0.5
 ),
 excused AS (
@@ -19,7 +20,8 @@ excused AS (
         WHEN data_date IN (FROM outages) THEN 'provider_outage' END AS excuse
     FROM scheduled LEFT JOIN published USING (source_name, data_date)
 )
-SELECT source_name, date_trunc('month', data_date)::DATE AS report_month, count(*) AS scheduled_runs,
+SELECT source_name, date_trunc('month', data_date)::DATE AS report_month,
+    count(*) AS scheduled_runs,
     count(*) FILTER (NOT ok) AS breaches,
     count(*) FILTER (excuse = 'late_source') AS excused_late_source,
     count(*) FILTER (excuse = 'provider_outage') AS excused_provider_outage,

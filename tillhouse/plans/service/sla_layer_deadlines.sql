@@ -1,6 +1,7 @@
 -- Each scheduled run against the bronze and the silver deadline.
 WITH finished AS (
-    SELECT run_id, task_id, min(ended_at) AS ended FROM tries WHERE task_state = 'success' GROUP BY ALL
+    SELECT run_id, task_id, min(ended_at) AS ended FROM tries WHERE task_state = 'success'
+    GROUP BY ALL
 ),
 layers AS (
     SELECT run_id, 'bronze' AS layer, source_name,

@@ -7,7 +7,8 @@ WITH visible AS (
 ),
 lags AS (
     SELECT order_day,
-        if(visible_at < order_date, 0, (epoch_us(visible_at) - epoch_us(order_date)) / 3.6e9) AS hours
+        if(visible_at < order_date, 0, (epoch_us(visible_at) - epoch_us(order_date)) / 3.6e9)
+            AS hours
     FROM current_orders LEFT JOIN visible USING (order_id)
 )
 SELECT order_day, count(*) AS orders, count(hours) AS visible_orders,

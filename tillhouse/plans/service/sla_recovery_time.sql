@@ -1,7 +1,8 @@
 -- Each missed deadline with the earliest load of the same or a later data date.
 SELECT b.run_id, b.source_name, b.data_date, b.deadline_utc, r.gold_ready_at AS recovered_at,
     r.run_id AS recovered_by,
-    if(recovered_at < b.deadline_utc, 0, (epoch_us(recovered_at) - epoch_us(b.deadline_utc)) / 3.6e9)
+    if(recovered_at < b.deadline_utc, 0,
+        (epoch_us(recovered_at) - epoch_us(b.deadline_utc)) / 3.6e9)
         AS outage_hours,
     coalesce(outage_hours <= 4, false) AS within_rto
 FROM runs b

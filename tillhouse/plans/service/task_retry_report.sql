@@ -3,7 +3,8 @@ WITH tasks AS (
     SELECT run_id, task_id, count(*) AS attempts,
         count(*) FILTER (task_state = 'failed') AS failures,
         count(*) FILTER (task_state = 'success') > 0 AS succeeded,
-        epoch_us(min(started_at) FILTER (task_state = 'success')) - epoch_us(min(started_at)) AS delay
+        epoch_us(min(started_at) FILTER (task_state = 'success')) - epoch_us(min(started_at))
+            AS delay
     FROM tries WHERE try_number > 0 GROUP BY ALL
 )
 SELECT task_id, date_trunc('month', data_date)::DATE AS report_month, count(*) AS runs,

@@ -37,7 +37,8 @@ typed_orders AS (
             OR order_status IS NULL AS incomplete
     FROM (
         SELECT *, regexp_extract(
-                order_date, '^ *(\d{4}-\d\d-\d\d ([01]\d|2[0-3]):\d\d:\d\d(\.\d{1,6})?) *$', 1) AS text,
+                order_date, '^ *(\d{4}-\d\d-\d\d ([01]\d|2[0-3]):\d\d:\d\d(\.\d{1,6})?) *$', 1)
+                    AS text,
             CASE WHEN text >= '0001' THEN try_cast(text AS TIMESTAMP) END AS moment
         FROM raw_orders)
 ),
@@ -205,7 +206,8 @@ landable AS (SELECT * FROM records WHERE field_count <= expected_count),
 order_records AS (
     SELECT source_name, f,
         try_cast(regexp_extract(f[1], '^ *([+-]?\d+) *$', 1) AS BIGINT) AS order_id,
-        try_cast(regexp_extract(f[2], '^ *(\d{4}-\d\d-\d\d ([01]\d|2[0-3]):\d\d:\d\d(\.\d{1,6})?) *$', 1)
+        try_cast(regexp_extract(f[2],
+            '^ *(\d{4}-\d\d-\d\d ([01]\d|2[0-3]):\d\d:\d\d(\.\d{1,6})?) *$', 1)
             AS TIMESTAMP) AS order_date,
         try_cast(regexp_extract(f[3], '^ *([+-]?\d+) *$', 1) AS BIGINT) AS order_customer_id,
         f[4] AS order_status
@@ -233,7 +235,8 @@ gated_sources AS (
     WHERE NOT EXISTS (
         SELECT 1 FROM landable c
         WHERE entity = 'customers'
-            AND try_cast(regexp_extract(c.f[1], '^ *([+-]?\d+) *$', 1) AS BIGINT) = order_customer_id)
+            AND try_cast(regexp_extract(c.f[1], '^ *([+-]?\d+) *$', 1) AS BIGINT)
+                = order_customer_id)
 ),
 
 -- Manifests, their files and columns, and what a check of the files finds.
@@ -290,9 +293,11 @@ feed_records AS (
     WHERE entity = 'products' AND starts_with(source_name, 'sftp-') AND reason = 'ok' AND line <> ''
         AND NOT EXISTS (
             SELECT 1 FROM defined_fields e
-            LEFT JOIN (SELECT * FROM declared_fields d WHERE d.batch_id = m.batch_id) USING (field_name)
+            LEFT JOIN (SELECT * FROM declared_fields d WHERE d.batch_id = m.batch_id)
+                USING (field_name)
             WHERE e.entity = 'products' AND CASE WHEN place IS NULL THEN required
-                ELSE coalesce(field_type, '') NOT IN (expected_type, replace(expected_type, 'big', ''))
+                ELSE coalesce(field_type, '')
+                    NOT IN (expected_type, replace(expected_type, 'big', ''))
             END)
 ),
 feed_products AS (
@@ -325,7 +330,8 @@ marks AS (
     FROM registry_log
 ),
 reached AS (
-    SELECT batch_id, entity, stage, stage_index, min(updated_at) AS reached_at FROM marks GROUP BY ALL
+    SELECT batch_id, entity, stage, stage_index, min(updated_at) AS reached_at FROM marks
+    GROUP BY ALL
 ),
 loaded AS (SELECT batch_id, entity, reached_at AS loaded_at FROM reached WHERE stage = 'LOADED'),
 settled AS (SELECT batch_id FROM marks WHERE stage IN ('VALIDATED', 'QUARANTINED', 'COMPLETED')),
@@ -337,9 +343,11 @@ batch_states AS (
 ),
 batch_windows AS (
     SELECT source_name, entity, batch_id, load_type, loaded_at IS NOT NULL AS is_loaded,
-        try_cast(regexp_extract(watermark_used, '^ *(\d{4}-\d\d-\d\d \d\d:\d\d:\d\d(\.\d{1,6})?) *$', 1)
+        try_cast(regexp_extract(watermark_used,
+            '^ *(\d{4}-\d\d-\d\d ([01]\d|2[0-3]):\d\d:\d\d(\.\d{1,6})?) *$', 1)
             AS TIMESTAMP) AS opens,
-        try_cast(regexp_extract(ceiling_used, '^ *(\d{4}-\d\d-\d\d \d\d:\d\d:\d\d(\.\d{1,6})?) *$', 1)
+        try_cast(regexp_extract(ceiling_used,
+            '^ *(\d{4}-\d\d-\d\d ([01]\d|2[0-3]):\d\d:\d\d(\.\d{1,6})?) *$', 1)
             AS TIMESTAMP) AS closes
     FROM manifests LEFT JOIN loaded USING (batch_id, entity)
 ),
@@ -383,7 +391,8 @@ good_pages AS (
 event_deliveries AS (
     SELECT * FROM (
         SELECT request_id, fetched_at, place, e.event_id, e.kind, e.customer_id, e.product_id,
-            try_cast(regexp_extract(e['at'], '^ *(\d{4}-\d\d-\d\d \d\d:\d\d:\d\d(\.\d{1,6})?) *$', 1)
+            try_cast(regexp_extract(e['at'],
+                '^ *(\d{4}-\d\d-\d\d ([01]\d|2[0-3]):\d\d:\d\d(\.\d{1,6})?) *$', 1)
                 AS TIMESTAMP) AS event_time
         FROM (SELECT *, unnest(page.events) AS e, generate_subscripts(page.events, 1) AS place
             FROM good_pages))

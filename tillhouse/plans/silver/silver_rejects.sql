@@ -5,4 +5,5 @@ SELECT * EXCLUDE (arrived_at, unreadable, incomplete),
 FROM (
     SELECT * FROM typed_items WHERE unreadable OR incomplete
     UNION ALL
-    (SELECT * FROM typed_items WHERE NOT (unreadable OR incomplete) EXCEPT SELECT * FROM clean_items))
+    (SELECT * FROM typed_items WHERE NOT (unreadable OR incomplete) EXCEPT SELECT *
+        FROM clean_items))
