@@ -138,6 +138,20 @@ def test_runtime_model_without_examples_predicts_nothing(spark):
     assert values(spark.range(1).select(model.predict(F.lit(3.0)))) == [None]
 
 
+def test_models_are_stored_with_their_scores_and_can_be_loaded(spark, lake):
+    curve = RuntimeModel([0.0, 10.0], [5.0, 25.0], 10.0)
+    curve.save(lake, frame(spark, "input_gb double, actual_minutes double", [(5.0, 16.0)]))
+    assert RuntimeModel.load(lake) == curve
+    errors = lake.table("models/silver_runtime").read().select("model_error", "baseline_error")
+    assert values(errors) == [(1, 6)]
+
+    model = repeat_purchase.RepeatPurchaseModel(-1.0, [0.5, 2.0])
+    outcomes = [(1, 0.0, False), (1, 0.5, False), (1, 0.5, True), (1, 1.0, True)]
+    model.save(lake, frame(spark, "cutoff int, probability double, bought boolean", outcomes))
+    assert repeat_purchase.RepeatPurchaseModel.load(lake) == model
+    assert values(lake.table(repeat_purchase.SCORE_TABLE).read()) == [(1, 0.875, 0.125, 0.25)]
+
+
 def test_models_do_not_see_past_their_cutoff(spark):
     cutoff = day("2026-03-01")
     past = [

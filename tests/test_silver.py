@@ -7,10 +7,11 @@ from hashlib import sha256
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import at, day, local_path, raw_frame, values
+from tests.support import at, day, frame, local_path, raw_frame, values
 from tillhouse.entities import CUSTOMERS, DEPARTMENTS, ORDERS, PRODUCTS, Entity, Field
 from tillhouse.errors import SchemaChangeError
 from tillhouse.jobs import maintenance, silver
+from tillhouse.sources.manifest_documents import TABLE_SCHEMA
 
 MONDAY, TUESDAY, WEDNESDAY = (day(f"2026-03-0{n}") for n in (2, 3, 4))
 
@@ -54,6 +55,31 @@ def test_a_backfill_replaces_exactly_its_dates(spark, lake):
     assert lake.silver(ORDERS).read([WEDNESDAY]).inputFiles() == untouched
 
 
+def test_only_the_dates_of_waiting_batches_are_processed(spark, lake):
+    announced = [
+        {"batch_id": f"{date:%a}", "entity": "orders", "ingest_date": date}
+        for date in (MONDAY, TUESDAY, WEDNESDAY)
+    ]
+    manifests = frame(spark, TABLE_SCHEMA, announced)
+    lake.registry.mark(manifests.where("batch_id != 'Wed'"), "VALIDATED")
+    raw = {ORDERS: raw_frame(spark, ORDERS, [order(1, on=m["ingest_date"]) for m in announced])}
+
+    for batch_ids, processed in ((["Mon", "Wed"], [MONDAY]), (None, [TUESDAY]), (None, [])):
+        account = silver.run_batches(lake, raw, manifests, batch_ids)
+        assert values(account, "ingest_date") == processed
+    assert values(lake.registry.state(), "stage") == ["TRANSFORMED"] * 2
+
+
+def test_a_corrected_order_leaves_its_business_date_and_no_other_is_rewritten(spark, lake):
+    rows = [order(1), order(2, placed="2026-02-20 10:00:00")]
+    table = silver.publish_by_business_date(lake, ORDERS, raw_frame(spark, ORDERS, rows))
+    untouched = table.read(["2026-02-20"]).inputFiles()
+    rows.append(order(1, placed="2026-02-25 10:00:00", on=TUESDAY))
+    silver.publish_by_business_date(lake, ORDERS, raw_frame(spark, ORDERS, rows))
+    assert table.partitions() == ["2026-02-20", "2026-02-25"]
+    assert table.read(["2026-02-20"]).inputFiles() == untouched
+
+
 def test_personal_values_are_masked_in_rejects_too(spark, lake):
     # The address and the password are made up for the test.
     email, password = "pat@example.com", "not-a-real-password"

@@ -85,11 +85,16 @@ def backfill(lake: Lake, entity: Entity, raw: DataFrame, first: date, last: date
     publish(lake, entity, raw, date_range(first, last))
 
 
-def run_batches(lake: Lake, raw: EntityFrames, manifests: DataFrame) -> DataFrame:
+def run_batches(
+    lake: Lake, raw: EntityFrames, manifests: DataFrame, batch_ids: Sequence[str] | None = None
+) -> DataFrame:
     """Process the ingest dates of those batches that wait for silver, and mark them TRANSFORMED.
 
-    Returns the account of `run` with the number of `pending_batches` per entity and date.
+    Dates come from the manifests of the given batches, or of all. Returns the account of `run`
+    with the number of `pending_batches` per entity and date.
     """
+    if batch_ids is not None:
+        manifests = manifests.where(F.col("batch_id").isin(list(batch_ids)))
     waiting = marks.awaiting_silver(manifests, lake.registry.state())
     pending = materialize(waiting.select(*marks.BATCH, "ingest_date"))
     account = empty_frame(lake.spark, AUDIT_SCHEMA)

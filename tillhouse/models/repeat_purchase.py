@@ -17,8 +17,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.operators.sales import order_headers
+from tillhouse.storage.lake import Lake
 from tillhouse.storage.scratch import Scratch
 
+MODEL_TABLE = "models/repeat_purchase/model"
+SCORE_TABLE = "models/repeat_purchase/scores"
+
 HORIZON_DAYS = 30
 TRAINING_HORIZONS = 2
 SCORE_BANDS = 1_000
@@ -87,29 +91,41 @@ class RepeatPurchaseModel:
             fitted = LogisticRegression(regParam=0.002, maxIter=30, tol=1e-5).fit(points)
         return cls(fitted.intercept, fitted.coefficients.toArray().tolist())
 
+    @classmethod
+    def load(cls, lake: Lake) -> RepeatPurchaseModel:
+        stored = lake.table(MODEL_TABLE).read().first()
+        return cls(stored.intercept, stored.weights)
+
+    def save(self, lake: Lake, scored: DataFrame) -> None:
+        """Store the model, and beside it the `held_out_scores` of the customers that it scored."""
+        weights = F.lit(self.weights).cast("array<double>").alias("weights")
+        intercept = F.lit(self.intercept).alias("intercept")
+        row = lake.spark.range(1, numPartitions=1).select(intercept, weights)
+        lake.table(MODEL_TABLE).replace(row)
+        lake.table(SCORE_TABLE).replace(held_out_scores(scored))
+
     def score(self, customers: DataFrame) -> DataFrame:
         """Add the `probability` to rows of `histories`."""
         terms = (feature * weight for feature, weight in zip(_features(), self.weights))
         log_odds = sum(terms, F.lit(self.intercept))
         return customers.withColumn("probability", 1 / (1 + F.exp(-log_odds)))
 
-    def scorecard(self, scored: DataFrame) -> DataFrame:
-        """Per cutoff: the model, its area under the ROC curve and its mean squared error."""
-        outcome = F.col("bought").cast("int")
-        band = F.floor(F.col("probability") * SCORE_BANDS).alias("band")
-        bands = scored.groupBy("cutoff", band).agg(
-            F.sum(outcome).cast("double").alias("buyers"),
-            F.sum(1 - outcome).cast("double").alias("others"),
-            F.sum((F.col("probability") - outcome) ** 2).alias("squared_error"),
-        )
-        upwards = Window.partitionBy("cutoff").orderBy("band")
-        bands = bands.withColumn("outranked", F.sum("others").over(upwards) - F.col("others") / 2)
-        buyers, others = F.sum("buyers"), F.sum("others")
-        pairs_in_order = F.sum(F.col("buyers") * F.col("outranked"))
-        return bands.groupBy("cutoff").agg(
-            F.lit(self.intercept).alias("intercept"),
-            F.lit(self.weights).cast("array<double>").alias("weights"),
-            F.try_divide(pairs_in_order, buyers * others).alias("roc_area"),
-            (F.sum("squared_error") / (buyers + others)).alias("model_error"),
-            (buyers * others / (buyers + others) ** 2).alias("constant_error"),
-        )
+
+def held_out_scores(scored: DataFrame) -> DataFrame:
+    """Per cutoff, the area under the ROC curve and the mean squared error, also of a constant."""
+    outcome = F.col("bought").cast("int")
+    band = F.floor(F.col("probability") * SCORE_BANDS).alias("band")
+    bands = scored.groupBy("cutoff", band).agg(
+        F.sum(outcome).cast("double").alias("buyers"),
+        F.sum(1 - outcome).cast("double").alias("others"),
+        F.sum((F.col("probability") - outcome) ** 2).alias("squared_error"),
+    )
+    upwards = Window.partitionBy("cutoff").orderBy("band")
+    bands = bands.withColumn("outranked", F.sum("others").over(upwards) - F.col("others") / 2)
+    buyers, others = F.sum("buyers"), F.sum("others")
+    pairs_in_order = F.sum(F.col("buyers") * F.col("outranked"))
+    return bands.groupBy("cutoff").agg(
+        F.try_divide(pairs_in_order, buyers * others).alias("roc_area"),
+        (F.sum("squared_error") / (buyers + others)).alias("model_error"),
+        (buyers * others / (buyers + others) ** 2).alias("constant_error"),
+    )

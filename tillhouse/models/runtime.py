@@ -17,6 +17,9 @@ from tillhouse.functions.times import minutes_between
 from tillhouse.operators.capacity import daily_volumes
 from tillhouse.operators.joins import lookup
 from tillhouse.policy import SILVER_TASK
+from tillhouse.storage.lake import Lake
+
+MODEL_TABLE = "models/silver_runtime"
 
 # Bands grow geometrically, so any volume falls into one of fewer than a hundred.
 BANDS_PER_DOUBLING = 2
@@ -60,6 +63,15 @@ class RuntimeModel:
         gb, minutes = fitted.boundaries.toArray(), fitted.predictions.toArray()
         return cls(gb.tolist(), minutes.tolist(), median)
 
+    @classmethod
+    def load(cls, lake: Lake) -> RuntimeModel:
+        stored = lake.table(MODEL_TABLE).read().first()
+        return cls(stored.gb, stored.minutes, stored.median_minutes)
+
+    def save(self, lake: Lake, held_out: DataFrame) -> None:
+        """Store the model with its median error on later runs, next to the plain median's."""
+        lake.table(MODEL_TABLE).replace(self._scorecard(held_out))
+
     def predict(self, gb: Column) -> Column:
         """Minutes for a volume; flat beyond the volumes seen, and null if none was."""
         if not self.gb:
@@ -70,9 +82,7 @@ class RuntimeModel:
         )
         return sum(rises, F.lit(self.minutes[0]))
 
-    def scorecard(self, held_out: DataFrame) -> DataFrame:
-        """One row with the model and its median error on later runs, next to the plain median's."""
-
+    def _scorecard(self, held_out: DataFrame) -> DataFrame:
         def median_error(guess: Column) -> Column:
             return F.percentile_approx(F.abs(F.col("actual_minutes") - guess), 0.5)
 

@@ -44,5 +44,5 @@ def silver_runtime_model(
     examples = materialize(runtime.examples(inputs.table("task_runs"), inputs.manifests()))
     model = runtime.RuntimeModel.fit(examples.where(F.col("data_date") < cutoff))
     later = examples.where(F.col("data_date") >= cutoff).drop("data_date")
-    Lake.create(spark).store("models/silver_runtime", model.scorecard(later))
+    model.save(Lake.create(spark), held_out=later)
     return later.withColumn("predicted_minutes", model.predict(F.col("input_gb")))

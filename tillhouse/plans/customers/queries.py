@@ -63,5 +63,5 @@ def repeat_purchase_model(
     days = materialize(repeat_purchase.order_days(orders))
     model = repeat_purchase.RepeatPurchaseModel.fit(days, cutoff)
     scored = model.score(repeat_purchase.histories(days, [cutoff]))
-    Lake.create(spark).store("models/repeat_purchase", model.scorecard(scored))
+    model.save(Lake.create(spark), scored)
     return scored.select("customer_id", "prior_orders", "recency_days", "bought", "probability")

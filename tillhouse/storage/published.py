@@ -93,7 +93,10 @@ class PublishedTable:
         self._publishing = Lock()
 
     def current(self) -> Release:
-        """The latest release, whoever published it."""
+        """The latest release, whoever published it.
+
+        Releases are numbered without gaps, so a search finds it without listing them all.
+        """
         known = self._known
 
         def missing(number: int) -> bool:
