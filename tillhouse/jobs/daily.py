@@ -160,7 +160,10 @@ class DailyRun:
         self._batch_table().append(new.withColumn("run_id", F.lit(self.run_id)))
 
     def _due(self, stop: Stop | None, scratch: Scratch) -> dict[str, Work]:
-        """What the registry shows as waiting, by the stage that it waits for."""
+        """What the registry shows as waiting, by the stage that it waits for.
+
+        The batches stay on the cluster; one row per stage is collected.
+        """
         waiting = self.lake.registry.with_next_stage(self.batches())
         next_stage = F.col("next_stage")
         if stop and stop.entities is not None:

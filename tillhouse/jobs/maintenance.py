@@ -41,6 +41,7 @@ def compact(
         before = scratch.keep(file_counts(table, "files_before"))
         needed = F.greatest(F.round(F.col("bytes") / file_bytes), F.lit(1)).cast("int")
         crowded = before.withColumn("files", needed).where(F.col("files_before") > F.col("files"))
+        # One row per ingest date is collected.
         if plan := crowded.collect():
             days = [row.ingest_date for row in plan]
             volume = math.ceil(sum(row.bytes for row in plan) / file_bytes)

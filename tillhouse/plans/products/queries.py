@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.entities import CATEGORIES, ORDER_ITEMS, ORDERS, PRODUCTS
 from tillhouse.models import demand
 from tillhouse.operators import products, sales
+from tillhouse.operators.joins import HotKeys
 from tillhouse.plans.calendar import FORECAST_START, LAST_FULL_SALES_DAY
 from tillhouse.plans.inputs import Inputs
 from tillhouse.session import together
@@ -20,6 +21,14 @@ def _shelved_products(inputs: Inputs) -> DataFrame:
     return inputs.current(PRODUCTS, ["product_category_id"])
 
 
+def _for_joining_lines(inputs: Inputs, details: DataFrame) -> tuple[DataFrame, HotKeys]:
+    """Store product details, so that the planner knows their size, and find the hot keys."""
+    stored, hot = together(
+        details.sparkSession, lambda: materialize(details), lambda: inputs.hot_keys(ORDER_ITEMS)
+    )
+    return stored, hot
+
+
 def product_movement(
     spark: SparkSession, data_dir: str, last_day: date = LAST_FULL_SALES_DAY
 ) -> DataFrame:
@@ -32,7 +41,7 @@ def category_movement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report each week's sales by category, by department and in total."""
     inputs = Inputs(spark, data_dir)
     tree = sales.product_tree(_shelved_products(inputs), inputs.current(CATEGORIES))
-    tree, hot = together(spark, lambda: materialize(tree), lambda: inputs.hot_keys(ORDER_ITEMS))
+    tree, hot = _for_joining_lines(inputs, tree)
     items = inputs.current(ORDER_ITEMS, ["order_item_subtotal"])
     return products.category_movement(inputs.current(ORDERS, ["order_date"]), items, tree, hot)
 
@@ -41,7 +50,7 @@ def product_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each list price that a product has had, and how it sold at that price."""
     inputs = Inputs(spark, data_dir)
     prices = products.price_periods(inputs.silver(PRODUCTS, ["product_price"]))
-    prices, hot = together(spark, lambda: materialize(prices), lambda: inputs.hot_keys(ORDER_ITEMS))
+    prices, hot = _for_joining_lines(inputs, prices)
     return products.sales_per_period(inputs.sold_lines(hot), prices, hot)
 
 
