@@ -19,7 +19,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.arrays import bounds_of, count_pairs, lists, owners_of, ranges, structs
+from tillhouse.llm.arrays import (
+    bounds_of,
+    count_pairs,
+    lists,
+    opens_run,
+    owners_of,
+    ranges,
+    structs,
+)
 from tillhouse.llm.batches import Batches, per_partition, per_text, slices, valid_text
 from tillhouse.llm.columns import with_fields
 from tillhouse.llm.license_templates import TEMPLATES, Template
@@ -116,16 +124,16 @@ class _Layout:
         votes = np.append(0, np.cumsum(self.weights[offsets[order]]))
         low, high = np.searchsorted(starts, [starts - self._slack, starts + self._slack + 1])
         agreed = votes[high] - votes[low] >= self._quorum
-        candidates = np.unique([owners[agreed], starts[agreed]], axis=1)
+        candidates, support = np.unique([owners[agreed], starts[agreed]], return_counts=True, axis=1)
 
-        some = np.array_split(candidates, candidates.shape[1] // _CANDIDATES_AT_ONCE + 1, axis=1)
+        some = np.array_split(candidates, len(support) // _CANDIDATES_AT_ONCE + 1, axis=1)
         shares = np.concatenate([self._verify(words, *part) for part in some])
-        (owners, starts), shares = candidates[:, shares > 0], shares[shares > 0]
+        owners, starts, support, shares = (of[shares > 0] for of in (*candidates, support, shares))
 
-        # Starts within the slack of one another are readings of the same place.
-        apart = (np.diff(starts, prepend=-np.inf) > self._slack) | (np.diff(owners, prepend=-1) > 0)
-        firsts = np.flatnonzero(apart)
-        return owners[firsts], starts[firsts], np.maximum.reduceat(shares, firsts)
+        # Starts within the slack of one another are readings of one place. The best one counts.
+        apart = (np.diff(starts, prepend=-np.inf) > self._slack) | opens_run(owners)
+        best = np.lexsort((-support, -shares, np.cumsum(apart)))[apart]
+        return owners[best], starts[best], shares[best]
 
     def _verify(self, words: Words, owners: np.ndarray, starts: np.ndarray) -> np.ndarray:
         """The share of the template's weight that is in place, or 0 if it is no match."""
