@@ -28,17 +28,22 @@ def text_turns(spark, rows):
 
 
 def test_hostile_texts_come_back_unchanged_from_conversations_of_any_length(spark, tokenizer):
-    random, pieces = Random(7), [*ChatTemplate().controls, "\\", "<", "[", "/s>", "INST]", "\n", "$1", "😀"]
+    random = Random(7)
+    pieces = [*ChatTemplate().controls, "\\", "<", "[", "/s>", "INST]", "\n", "$1", "😀"]
 
     def hostile():
         return "".join(random.choices(pieces, k=random.randrange(9)))
 
     talks = {
-        conv_id: [(random.choice(["user", "assistant", hostile()]), hostile()) for _ in range(length)]
+        conv_id: [
+            (random.choice(["user", "assistant", hostile()]), hostile()) for _ in range(length)
+        ]
         for conv_id, length in enumerate([1, 2, 7, 8, 9, 400])
     }
     talks[-1] = [("assistant", text) for text in [*ODD_TEXTS, "long text " * 20_000]]
-    rows = [(conv_id, n - 3, *turn) for conv_id, talk in talks.items() for n, turn in enumerate(talk)]
+    rows = [
+        (conv_id, n - 3, *turn) for conv_id, talk in talks.items() for n, turn in enumerate(talk)
+    ]
     random.shuffle(rows)
     formatted = format_conversations(text_turns(spark, rows), tokenizer, segment_turns=8)
     texts = values(formatted, "text")
@@ -75,12 +80,16 @@ def test_parts_become_ordered_placeholders_with_references_and_token_counts(spar
     assert expanded == [("a.png", 512), ("b.pdf", 1536), ("c.wav", 50), (None, 256)]
     assert all(row["text"].startswith(f"<|{a['type']}|>", a["start"]) for a in row["attachments"])
     assert [row["text"][s["start"] : s["end"]] for s in row["loss_spans"]] == ["<|audio|><|image|>"]
-    runs = SentencePieceProcessor(tokenizer).encode(["user", "Sée <\\|image|>", "?", "assistant", "user"])
+    runs = SentencePieceProcessor(tokenizer).encode(
+        ["user", "Sée <\\|image|>", "?", "assistant", "user"]
+    )
     assert row["n_tokens"] == sum(map(len, runs)) + 3 * 3 + 512 + 1536 + 50 + 256
 
 
 def test_ties_nulls_repeated_rows_and_clashing_columns(spark, tokenizer):
-    rows = [(None, None, "a", "last"), (None, 0, "b", "x"), (None, 0, None, "y"), (None, 0, "b", "x")]
+    rows = [
+        (None, None, "a", "last"), (None, 0, "b", "x"), (None, 0, None, "y"), (None, 0, "b", "x")
+    ]
     turns = with_extra_columns(text_turns(spark, rows), "range", "number", "content")
     segments = format_conversations(turns, tokenizer, segment_turns=2).orderBy("segment")
     assert [row["text"] for row in records(segments)] == [

@@ -33,10 +33,12 @@ def items(spark, rows):
 @settings(deadline=None, database=None)
 @given(st.lists(SYMBOLS, max_size=150), st.lists(SYMBOLS, min_size=1, max_size=4))
 def test_the_index_sorts_suffixes_and_locates_every_occurrence(text, phrase):
-    ended = [*text, 0]
-    assert suffix_array(np.array(ended)).tolist() == sorted(range(len(ended)), key=lambda i: ended[i:])
+    in_order = sorted(range(len(text) + 1), key=lambda start: text[start:])
+    assert suffix_array(np.array([*text, 0])).tolist() == in_order
     index, length = FmIndex(np.array(text)), np.array([len(phrase)])
-    (low,), (high,) = index.search(np.array([s if s in text else -1 for s in phrase]), length, length)
+    (low,), (high,) = index.search(
+        np.array([s if s in text else -1 for s in phrase]), length, length
+    )
     expected = [at for at in range(len(text)) if text[at : at + len(phrase)] == phrase]
     assert sorted(index.locate(np.arange(low, high))) == expected
 
@@ -49,7 +51,9 @@ def test_overlap_is_what_trying_every_window_finds(spark, block_bytes):
     texts = [*ODD_TEXTS, "w0 " * 30_000, " ".join(asked[0][:7]), " ".join(asked[0][7:])]
     for _ in range(120):
         quotes = (random.choice(asked)[random.randrange(3) :] for _ in range(random.randrange(3)))
-        words = [word for quote in quotes for word in prose(random, random.randrange(9), 30) + quote]
+        words = [
+            word for quote in quotes for word in prose(random, random.randrange(9), 30) + quote
+        ]
         texts.append(random.choice([" ", ", ", "_"]).join(words).upper())
 
     windows = {}
@@ -66,7 +70,8 @@ def test_overlap_is_what_trying_every_window_finds(spark, block_bytes):
                     hit.update(range(at, at + width))
                     named |= owners
         row = found[doc_id]
-        assert (row["n_words"], row["n_hit"], row["item_ids"]) == (len(words), len(hit), sorted(named))
+        assert (row["n_words"], row["n_hit"]) == (len(words), len(hit))
+        assert row["item_ids"] == sorted(named)
         assert {at for span in row["spans"] for at in range(span["start"], span["end"])} == hit
 
 
@@ -78,7 +83,9 @@ def test_five_percent_contaminates_and_less_is_cut_out(spark):
 
 
 def test_null_ids_repeated_rows_and_clashing_columns(spark):
-    docs = with_extra_columns(identified(spark, [(None, "a b"), (1, "a b"), (1, "a b")]), "spans", "x")
+    docs = with_extra_columns(
+        identified(spark, [(None, "a b"), (1, "a b"), (1, "a b")]), "spans", "x"
+    )
     marked = mark_overlap(docs, items(spark, [(None, "b"), (10, "a"), (9, "a"), (9, "a")]))
     assert values(marked, "n_hit", "item_ids", "x") == [(2, ["", "10", "9"], "extra")] * 3
 

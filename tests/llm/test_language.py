@@ -50,7 +50,9 @@ def test_scores_are_those_of_backing_off_word_by_word(spark, model):
     for doc_id, text in enumerate(texts):
         totals = Counter(dict.fromkeys(SYLLABLES, 0.0))
         for word in text.split():
-            known = next(filter(None, ([gains[f] for f in each if f in gains] for each in features(word))))
+            known = next(
+                filter(None, ([gains[f] for f in each if f in gains] for each in features(word)))
+            )
             for gain in known:
                 totals.update({lang: value / len(known) for lang, value in gain.items()})
         best = max(totals.values())

@@ -36,7 +36,9 @@ def test_weights_go_round_by_code_point_with_null_last(spark):
 def test_the_excess_of_small_sources_is_shared_again_until_none_is_above(spark):
     docs = sized(spark, [(1, "a", 10), (2, "b", 100), (3, "c", 800), (4, None, 90), (5, "x", 0)])
     targets = mixing.source_targets(docs, weighing(spark, {"a": 6, "b": 2, "c": 1, "x": 1}))
-    assert values(targets) == [(None, 90, 0), ("a", 10, 30), ("b", 100, 300), ("c", 800, 670), ("x", 0, 0)]
+    assert values(targets) == [
+        (None, 90, 0), ("a", 10, 30), ("b", 100, 300), ("c", 800, 670), ("x", 0, 0)
+    ]
 
 
 def test_each_source_ends_within_half_a_document_whatever_the_partitioning(spark):

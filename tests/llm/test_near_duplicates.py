@@ -56,7 +56,9 @@ def test_groups_are_those_of_comparing_all_pairs(spark, width, block_shingles):
     twins = [edited(random, words, 1) for words in variants[:50]]
     sharing = [hot[:70] + prose(random, 25) for _ in range(40)]
     others = [long, edited(random, long, 300), long[:15_000], ["a", "b"], ["A", "B"], ["b", "a"]]
-    texts = [*map(" ".join, variants + twins + chain + sharing + others + [hot[:9]] * 99), *ODD_TEXTS * 2]
+    texts = [
+        *map(" ".join, variants + twins + chain + sharing + others + [hot[:9]] * 99), *ODD_TEXTS * 2
+    ]
     random.shuffle(texts)
     found = duplicate_groups(documents(spark, texts), Likeness(width), block_shingles)
     assert values(found.drop("variant")) == groups_from_all_pairs(texts, width)

@@ -48,7 +48,8 @@ def test_every_stage_takes_effect_and_clean_documents_pass_unchanged(spark, tmp_
     kept = {row["doc_id"]: row["text"] for row in mix}
     masked = kept.pop(205)
     assert ADDRESS not in masked and masked.endswith(".com today")
-    assert kept == {n: texts[n] for n, toxic in labels.items() if not toxic} | {204: f"{filler} End"}
+    assert kept.pop(204) == f"{filler} End"
+    assert kept == {n: texts[n] for n, toxic in labels.items() if not toxic}
 
 
 @pytest.mark.parametrize("count", [0, 1])

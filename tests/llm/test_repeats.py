@@ -28,7 +28,9 @@ def words_in(spans):
     return [at for span in spans for at in range(span["start"], span["end"])]
 
 
-@pytest.mark.parametrize("length, vocabulary, batch", [(50, 5000, 10_000), (50, 2, 70), (6, 5, 300)])
+@pytest.mark.parametrize(
+    "length, vocabulary, batch", [(50, 5000, 10_000), (50, 2, 70), (6, 5, 300)]
+)
 def test_exactly_the_repeated_stretches_are_marked(spark, length, vocabulary, batch):
     random = Random(9)
     hot, long = prose(random, 130, vocabulary), prose(random, 8000, vocabulary)
@@ -43,8 +45,8 @@ def test_exactly_the_repeated_stretches_are_marked(spark, length, vocabulary, ba
         for at in range(len(words) - length + 1):
             places[tuple(words[at : at + length])].append((doc_id, at))
     repeated, copied = defaultdict(set), defaultdict(set)
-    for same in places.values():
-        for marks, marked in ((repeated, same[:1] * (len(same) > 1) + same[1:]), (copied, same[1:])):
+    for same in (same for same in places.values() if len(same) > 1):
+        for marks, marked in ((repeated, same), (copied, same[1:])):
             for doc_id, at in marked:
                 marks[doc_id].update(range(at, at + length))
 
@@ -68,5 +70,7 @@ def test_null_ids_repeated_rows_clashing_columns_and_no_rows(spark):
     docs = identified(spark, [(None, PASSAGE), (1, PASSAGE), (1, PASSAGE), (1, "other")])
     marked = mark_repeats(with_extra_columns(docs, "id", "variant", "n_copied"))
     expected = [(None, 50, 50), (1, 0, 0), (1, 50, 0), (1, 50, 0)]
-    assert values(marked, "doc_id", "n_repeated", "n_copied", "id") == [(*r, "extra") for r in expected]
+    assert values(marked, "doc_id", "n_repeated", "n_copied", "id") == [
+        (*r, "extra") for r in expected
+    ]
     assert mark_repeats(documents(spark, [])).isEmpty()

@@ -56,7 +56,8 @@ def test_words_pairs_and_skip_grams_are_learned_by_few_weights(spark, model):
 
 def test_the_model_does_not_depend_on_partitions_or_repeated_rows(taught, model):
     docs, labels = taught
-    assert values(toxicity.fit(docs.union(docs).repartition(5), labels.union(labels))) == values(model)
+    again = toxicity.fit(docs.union(docs).repartition(5), labels.union(labels))
+    assert values(again) == values(model)
 
 
 def test_the_end_of_a_long_text_counts(spark, model):

@@ -16,7 +16,9 @@ TEXTS = st.lists(st.none() | st.text("aAbZ09_é漢\x00\t .`{", max_size=40), max
 examples = settings(deadline=None, database=None)
 
 
-@pytest.mark.parametrize("rule, split", [(SPACED, spaced_words), (UNPUNCTUATED, unpunctuated_words)])
+@pytest.mark.parametrize(
+    "rule, split", [(SPACED, spaced_words), (UNPUNCTUATED, unpunctuated_words)]
+)
 @examples
 @given(texts=TEXTS)
 def test_words_are_those_of_the_pattern_and_equal_ones_hash_alike(rule, split, texts):

@@ -24,6 +24,7 @@ from tillhouse.llm.chat_parts import PART, ChatTemplate, Expansion, text_part
 SEGMENT_TURNS = 256
 TRAINED_ROLE = "assistant"
 
+_SUMMED = ("n_turns", "loss_chars", "formatted_chars", "n_tokens", "n_attachments")
 _READ_BACK = (
     "conv_id bigint, n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string, "
     "formatted_chars bigint, n_tokens bigint, n_attachments bigint"
@@ -130,7 +131,7 @@ def _count_tokens(
 
 def _digest(conv_id: int | None, segments: Iterator[dict]) -> dict:
     turns, loss = hashlib.sha256(), hashlib.sha256()
-    sums = dict.fromkeys(("n_turns", "loss_chars", "formatted_chars", "n_tokens", "n_attachments"), 0)
+    sums = dict.fromkeys(_SUMMED, 0)
     for segment in segments:
         turns.update(segment["lines"].encode())
         loss.update(segment["loss"].encode())

@@ -88,7 +88,7 @@ class WaveletTree:
 
 
 class FmIndex:
-    """Finds phrases in a sequence of positive symbols. A row is a suffix's place in sorted order."""
+    """Finds phrases in a sequence of positive symbols. Rows are its suffixes, sorted."""
 
     def __init__(self, symbols: np.ndarray) -> None:
         symbols = np.append(symbols, 0).astype(np.int32)

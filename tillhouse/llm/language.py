@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.arrays import bounds_of, count_pairs, opens_run, owners_of, ranges, structs
+from tillhouse.llm.arrays import count_pairs, opens_run, owners_of, ranges, structs
 from tillhouse.llm.batches import Batches, per_partition, per_text, slices, valid_text
 from tillhouse.llm.columns import with_fields
 from tillhouse.llm.words import ALPHABETIC, Words, hash_bytes

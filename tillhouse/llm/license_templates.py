@@ -114,7 +114,10 @@ TEMPLATES = (
     mention("bsd", "BSD License"),
     mention("cc0", "CC0 1.0"),
     *NOTICES,
-    *(Template(label, f"{{SPDX-License-Identifier: {tag}}}") for tag, label in _IDENTIFIERS.items()),
+    *(
+        Template(label, f"{{SPDX-License-Identifier: {tag}}}")
+        for tag, label in _IDENTIFIERS.items()
+    ),
     *(
         Template(f"cc-{short}", f"{{{name} {version}}}")
         for short, full in _CONDITIONS.items()

@@ -124,7 +124,9 @@ class _Layout:
         votes = np.append(0, np.cumsum(self.weights[offsets[order]]))
         low, high = np.searchsorted(starts, [starts - self._slack, starts + self._slack + 1])
         agreed = votes[high] - votes[low] >= self._quorum
-        candidates, support = np.unique([owners[agreed], starts[agreed]], return_counts=True, axis=1)
+        candidates, support = np.unique(
+            [owners[agreed], starts[agreed]], return_counts=True, axis=1
+        )
 
         some = np.array_split(candidates, len(support) // _CANDIDATES_AT_ONCE + 1, axis=1)
         shares = np.concatenate([self._verify(words, *part) for part in some])

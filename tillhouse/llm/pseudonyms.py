@@ -104,7 +104,8 @@ def _social_security(value: Column, key: Column) -> Column:
     """Areas run from 1 to 899 without 666, and neither group nor serial is zero."""
     area, group, serial = (F.split(value, "-")[place].cast("int") for place in range(3))
     dense = area - (area > 666).cast("int")
-    codes = permute(F.array(symbol(dense, 1, 898), symbol(group, 1, 99), symbol(serial, 1, 9999)), key)
+    symbols = F.array(symbol(dense, 1, 898), symbol(group, 1, 99), symbol(serial, 1, 9999))
+    codes = permute(symbols, key)
 
     def spell(new: Column) -> Column:
         new_area = new[0] + (new[0] >= 666).cast("int")

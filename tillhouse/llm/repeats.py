@@ -157,7 +157,7 @@ def _with_flanks(stretch: _Stretch, batches: Batches) -> Iterator[dict]:
 
 
 def _runs(heads: np.ndarray, flanks: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The suffix order, and where its runs of equal stretches open, for 0, 1, ... words to the left.
+    """The suffix order and where runs of equal stretches open, for 0, 1, ... words to the left.
 
     Neighbours are first extended to the right as far as they agree. Each word to the left is then
     put in front by a stable sort, after which one word less must agree on the right.
@@ -200,7 +200,8 @@ def _extend(stretch: _Stretch, batches: Batches) -> Iterator[dict]:
             if len(cut := order[whole & (first == own) & at_edge[order]]):
                 used = slice(width - left, 2 * width - left)
                 contents = flanks[cut, used] @ factors[used] + heads[cut]
-                yield matches(cut, left, left) | {"is_copy": pa.nulls(len(cut)), "cut_run": contents}
+                flags = {"is_copy": pa.nulls(len(cut)), "cut_run": contents}
+                yield matches(cut, left, left) | flags
 
         for is_copy, found in ((False, repeated & ~copied), (True, copied)):
             rows = np.flatnonzero(found.any(axis=1))
