@@ -37,6 +37,7 @@ PROMISES = {f"raw_{entity.name}": Promise(("batch_id", "ingest_date")) for entit
         repeats=False,
     ),
     "api_pages": Promise(("pull_id", "fetched_at"), ("request_id",), repeats=False),
+    "sla_exclusions": Promise(("kind", "starts_at"), ("exclusion_id",), repeats=False),
 }
 
 NAMES = ["", " ", "007", "_x", "a/b", "..", "50%+1", "k=v", "[*]", "Ærø", "😀", "NULL", "x" * 300]

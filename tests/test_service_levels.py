@@ -8,7 +8,6 @@ from tests.support import at, day, frame, values
 from tillhouse.errors import FreshnessBreachError
 from tillhouse.jobs import alerts
 from tillhouse.operators import incidents, service_levels
-from tillhouse.operators.manifests import latest_manifests
 from tillhouse.policy import GOLD_TASK
 from tillhouse.sources.tables import DECLARED_SCHEMAS
 
@@ -46,23 +45,35 @@ def test_only_scheduled_misses_alert_and_each_does_so_once(lake, tries):
         freshness.enforce()
 
 
-def test_a_miss_is_excused_only_for_a_cause_outside_the_platform(spark, tries):
-    runs = tries(
-        gold_load(1, "2026-03-02 05:00", "2026-03-01"),
-        gold_load(2, "2026-03-02 09:00", "2026-03-01"),
-        gold_load(3, None, "2026-03-05"),
-        gold_load(4, "2026-03-06 03:00", "2026-03-05"),
-        *(gold_load(run_id, None, "2026-03-09") for run_id in range(5, 10)),
+def declared(spark, *rows: tuple):
+    spans = ((n, *row[:2], at(row[2]), row[3] and at(row[3])) for n, row in enumerate(rows))
+    return frame(spark, DECLARED_SCHEMAS["sla_exclusions"], spans)
+
+
+def test_a_miss_is_excused_only_by_a_declaration_that_covers_the_run(spark, tries):
+    cases = [
+        ("late_source", "01:00", "03:00", True),
+        ("late_source", "01:00", "02:59", False),
+        ("change_freeze", "00:00", None, True),
+        ("change_freeze", "00:00", "02:00", False),
+        ("force_majeure", "03:59", "04:00", True),
+        ("provider_outage", "04:00", "09:00", False),
+        ("provider_outage", "03:00", "03:00", False),
+        ("Provider outage", "00:00", "09:00", False),
+    ]
+    runs = tries(*(gold_load(n, "2027-01-01 05:00") for n in range(len(cases) + 1)))
+    spans = (
+        (kind, f"source-{n}", f"2027-01-01 {start}", end and f"2027-01-01 {end}")
+        for n, (kind, start, end, _) in enumerate(cases)
     )
-    late = {"ingest_date": day("2026-03-02"), "arrived_at": at("2026-03-02 03:30")}
-    sent = [late | {"batch_id": name, "source_name": name} for name in ("source-1", "source-2")]
-    manifests = latest_manifests(frame(spark, DECLARED_SCHEMAS["batch_manifests"], sent))
-    freeze = incidents.Exclusion("change_freeze", at("2026-03-06"), at("2026-03-07"))
-
-    excused = incidents.excused_runs(runs, manifests, [freeze])
-    assert dict(values(excused, "run_id", "excuse")) == {
-        1: "late_source",
-        2: None,
-        3: "change_freeze",
-        4: None,
-    } | dict.fromkeys(range(5, 10), "provider_outage")
+    excused = incidents.excused_runs(runs, declared(spark, *spans)).dropna(subset="excuse")
+    expected = [(n, kind) for n, (kind, _, _, excuses) in enumerate(cases) if excuses]
+    assert values(excused, "run_id", "excuse") == expected
+
+
+def test_any_number_of_failing_sources_counts_unless_an_outage_is_declared(spark, tries):
+    nights = ["2026-03-01"] * 4 + ["2026-03-02"] * 5 + ["2026-03-03"] * 500 + ["2026-03-04"] * 7
+    runs = tries(*(gold_load(n, None, night) for n, night in enumerate(nights)))
+    outage = declared(spark, ("provider_outage", None, "2026-03-04 12:00", "2026-03-05 02:30"))
+    counted = incidents.excused_runs(runs, outage).where("excuse IS NULL")
+    assert values(counted.groupBy("data_date").count(), "count") == [4, 5, 500]

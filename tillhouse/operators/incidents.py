@@ -2,17 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from datetime import datetime
-from typing import NamedTuple
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse import policy
 from tillhouse.entities import ORDERS
 from tillhouse.functions import times
-from tillhouse.functions.logic import any_of, first_match, names_where, translate
+from tillhouse.functions.logic import names_where, translate
 from tillhouse.operators import gate, marks, service_levels
 from tillhouse.operators.frames import union_all
 from tillhouse.operators.joins import lookup
@@ -20,19 +16,8 @@ from tillhouse.operators.joins import lookup
 NIGHT = ["source_name", "ingest_date"]
 SOURCE_DAY = ["source_name", "data_date"]
 
-EXCUSES = ("late_source", "provider_outage", "change_freeze")
-
-# A night on which this many sources, and most of all that ran, missed gold is taken for an
-# outage of the provider even if none was declared.
-OUTAGE_MIN_SOURCES = 5
-
-
-class Exclusion(NamedTuple):
-    """A declared provider_outage or change_freeze."""
-
-    excuse: str
-    start: datetime
-    end: datetime
+# The kinds of exclusion that can excuse a missed deadline. Of several, the first is reported.
+EXCUSES = ("late_source", "provider_outage", "force_majeure", "change_freeze")
 
 
 def nightly_incidents(tries: DataFrame, manifests: DataFrame, log: DataFrame) -> DataFrame:
@@ -105,47 +90,36 @@ def recovery_times(tries: DataFrame) -> DataFrame:
     )
 
 
-def excused_runs(
-    tries: DataFrame, manifests: DataFrame, exclusions: Sequence[Exclusion] = ()
-) -> DataFrame:
+def excused_runs(tries: DataFrame, exclusions: DataFrame) -> DataFrame:
     """The scheduled runs, with the `excuse` that each missed deadline has, if any.
 
-    A source was late if it held the run up: its first batch came after the bronze deadline, and
-    from there gold took no longer than a run that starts on time is given. A declared exclusion
-    applies if it overlaps the time from the scheduled start to the deadline.
+    Only a declaration excuses, however many sources failed that night. It must be for the run's
+    source, or for all, and cover some time from the scheduled start to before the deadline. A
+    late source only shifts the clock: from its publishing, gold is given the usual time.
     """
-    if unknown := {exclusion.excuse for exclusion in exclusions} - set(EXCUSES[1:]):
-        raise ValueError(f"unknown excuses: {sorted(unknown)}")
     runs = service_levels.gold_freshness(tries).where("counted")
-    nights = manifests.groupBy("source_name", F.date_sub("first_ingest_date", 1).alias("data_date"))
-    published = nights.agg(F.min("first_arrived_at").alias("published_at"))
-    runs = lookup(lookup(runs, published, SOURCE_DAY), _widespread_misses(runs), "data_date")
-
     start, due = times.next_morning("data_date", policy.RUN_STARTS), F.col("deadline_utc")
-    came_late = F.col("published_at") > service_levels.deadline("bronze")
-    taken = times.micros_between("published_at", "gold_ready_at")
-
-    def declared(excuse: str) -> Column:
-        return any_of(
-            (times.instant(exclusion.start) <= due) & (times.instant(exclusion.end) >= start)
-            for exclusion in exclusions
-            if exclusion.excuse == excuse
-        )
-
-    applies = (
-        came_late & (taken <= times.micros_between(start, due)),
-        F.col("widespread") | declared("provider_outage"),
-        declared("change_freeze"),
+    covers = F.greatest("starts_at", start) < F.least("ends_at", due)
+    kept_pace = times.micros_between("ends_at", "gold_ready_at") <= times.micros_between(start, due)
+    applies = covers & ((F.col("kind") != "late_source") | F.isnull("ends_at") | kept_pace)
+
+    # A declaration is listed under each night that it touches, so that joins are on equal keys.
+    first, last = (tries.agg(end("data_date")).scalar() for end in (F.min, F.max))
+    spans = exclusions.where(F.col("kind").isin(*EXCUSES)).withColumns(
+        {
+            "first": F.greatest(F.date_sub("starts_at", 1), first),
+            "last": F.least(F.date_sub("ends_at", 1), last),
+        }
     )
-    excuse = F.when(~F.col("ok"), first_match(zip(applies, EXCUSES)))
-    return runs.select("run_id", *SOURCE_DAY, "ok", excuse.alias("excuse"))
-
-
-def _widespread_misses(runs: DataFrame) -> DataFrame:
-    sources = runs.groupBy(*SOURCE_DAY).agg(F.bool_or("ok").alias("ok"))
-    missed = F.count_if(~F.col("ok"))
-    widespread = (missed >= OUTAGE_MIN_SOURCES) & (missed * 2 > F.count("*"))
-    return sources.groupBy("data_date").agg(widespread.alias("widespread"))
+    nightly = spans.where("first <= last").withColumn(
+        "data_date", F.explode(F.sequence("first", "last"))
+    )
+    general = nightly.where(F.isnull("source_name")).drop("source_name")
+    missed = runs.where(~F.col("ok"))
+    declared = missed.join(nightly, SOURCE_DAY).unionByName(missed.join(general, "data_date"))
+    excuse = F.min_by("kind", F.array_position(F.lit(list(EXCUSES)), F.col("kind")))
+    excuses = declared.where(applies).groupBy("run_id").agg(excuse.alias("excuse"))
+    return runs.join(excuses, "run_id", "left").select("run_id", *SOURCE_DAY, "ok", "excuse")
 
 
 def restated_attainment(excused: DataFrame) -> DataFrame:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -68,16 +67,10 @@ def sla_recovery_time(spark: SparkSession, data_dir: str) -> DataFrame:
     return incidents.recovery_times(Inputs(spark, data_dir).table("task_runs"))
 
 
-def sla_excused_breaches(
-    spark: SparkSession, data_dir: str, exclusions: Sequence[incidents.Exclusion] = ()
-) -> DataFrame:
-    """Restate monthly attainment without the misses that were not the platform's fault.
-
-    Late sources and nights on which most sources failed are found in the data. Outages and
-    change freezes that were declared are passed as `exclusions`.
-    """
+def sla_excused_breaches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Restate monthly attainment without the misses that a declared exclusion excuses."""
     inputs = Inputs(spark, data_dir)
-    runs = incidents.excused_runs(inputs.table("task_runs"), inputs.manifests(), exclusions)
+    runs = incidents.excused_runs(inputs.table("task_runs"), inputs.table("sla_exclusions"))
     return incidents.restated_attainment(runs)
 
 

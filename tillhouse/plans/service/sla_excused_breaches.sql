@@ -1,30 +1,27 @@
--- Monthly attainment without the misses of late sources and of nights on which most sources failed.
-WITH scheduled AS (SELECT * FROM runs WHERE run_type = 'scheduled'),
-published AS (
-    SELECT source_name, first_date - 1 AS data_date, min(first_arrival) AS published_at
-    FROM manifests
-    JOIN (SELECT batch_id, min(ingest_date) AS first_date,
-            make_timestamp(epoch_us(min(arrived_at))) AS first_arrival
-        FROM batch_manifests GROUP BY ALL) USING (batch_id)
-    GROUP BY ALL
-),
-outages AS (
-    SELECT data_date FROM (SELECT data_date, source_name, bool_or(ok) AS ok FROM scheduled
-        GROUP BY ALL)
-    GROUP BY ALL HAVING count(*) FILTER (NOT ok) >= 5 AND avg(ok::INT) < 0.5
+-- Monthly attainment without the misses that a declared exclusion excuses.
+WITH declared AS (
+    SELECT kind, source_name, make_timestamp(epoch_us(starts_at)) AS starts,
+        coalesce(make_timestamp(epoch_us(ends_at)), 'infinity') AS ends,
+        list_position(['late_source', 'provider_outage', 'force_majeure', 'change_freeze'], kind)
+            AS precedence
+    FROM sla_exclusions
 ),
 excused AS (
-    SELECT source_name, data_date, ok, CASE WHEN ok THEN NULL
-        WHEN published_at > deadline_utc - INTERVAL 80 MINUTE
-            AND gold_ready_at <= published_at + INTERVAL 2 HOUR THEN 'late_source'
-        WHEN data_date IN (FROM outages) THEN 'provider_outage' END AS excuse
-    FROM scheduled LEFT JOIN published USING (source_name, data_date)
+    SELECT source_name, data_date, ok, (
+        SELECT arg_min(kind, precedence) FROM declared d
+        WHERE NOT ok AND coalesce(d.source_name = r.source_name, true)
+            AND greatest(starts, deadline_utc - INTERVAL 2 HOUR) < least(ends, deadline_utc)
+            AND (kind <> 'late_source'
+                OR coalesce(gold_ready_at, 'infinity') <= ends + INTERVAL 2 HOUR)) AS excuse
+    FROM runs r WHERE run_type = 'scheduled'
 )
 SELECT source_name, date_trunc('month', data_date)::DATE AS report_month,
     count(*) AS scheduled_runs,
     count(*) FILTER (NOT ok) AS breaches,
     count(*) FILTER (excuse = 'late_source') AS excused_late_source,
     count(*) FILTER (excuse = 'provider_outage') AS excused_provider_outage,
-    0::BIGINT AS excused_change_freeze, breaches - count(excuse) AS counted_breaches,
+    count(*) FILTER (excuse = 'force_majeure') AS excused_force_majeure,
+    count(*) FILTER (excuse = 'change_freeze') AS excused_change_freeze,
+    breaches - count(excuse) AS counted_breaches,
     avg(ok::INT) AS attainment, avg(ok::INT) FILTER (excuse IS NULL) AS restated_attainment
 FROM excused GROUP BY source_name, report_month

@@ -23,6 +23,10 @@ DECLARED_SCHEMAS = {
         "started_at timestamp, ended_at timestamp"
     ),
     "api_pages": event_pages.REQUEST_SCHEMA,
+    "sla_exclusions": (
+        "exclusion_id bigint, kind string, source_name string, starts_at timestamp, "
+        "ends_at timestamp"
+    ),
 }
 
 
