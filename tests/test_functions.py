@@ -19,7 +19,7 @@ READINGS = {
     "int": {" 3 ": 3, "03": 3, "+4": 4, "-2147483648": -(2**31)}
     | dict.fromkeys(["2.5", "2147483648", "\t3", "3\n", "٣", "1 2", "-", "", " ", None]),
     "bigint": {"9223372036854775807": 2**63 - 1} | dict.fromkeys(["9223372036854775808", "1L"]),
-    "float": {"1.50": 1.5, " -4 ": -4.0}
+    "float": {"1.50": 1.5, " -4 ": -4.0, "1" + "0" * 308: 1e308, "-2" + "0" * 308: None}
     | dict.fromkeys(["NaN", "Infinity", "1e3", ".5", "5.", "1,299.00", "1.5f", "9" * 400, None]),
     "timestamp": {
         "2024-02-29 23:59:59.5": at("2024-02-29 23:59:59.500"),

@@ -2,24 +2,30 @@
 
 from __future__ import annotations
 
+import sys
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tillhouse.entities import SPARK_TYPES
 
 # Spark's casts also take 'NaN', '1e3', bare dates and zone offsets. In an export those are
-# mistakes, so text must have one of these shapes first. Limiting the digits of a float keeps
-# it from overflowing to infinity.
+# mistakes, so text must have one of these shapes first.
 SHAPES = {
     "int": r"[+-]?[0-9]+",
     "bigint": r"[+-]?[0-9]+",
-    "float": r"[+-]?0*[0-9]{1,308}(?:\.[0-9]+)?",
+    "float": r"[+-]?[0-9]+(?:\.[0-9]+)?",
     "timestamp": r"(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d(?:\.\d{1,6})?",
 }
 
 
 def _has_shape(text: Column, declared_type: str) -> Column:
-    return text.rlike(rf"\A *{SHAPES[declared_type]} *\z")
+    """A float must also be finite. Only text that is long enough to overflow is cast to see."""
+    shaped = text.rlike(rf"\A *{SHAPES[declared_type]} *\z")
+    if declared_type != "float":
+        return shaped
+    finite = F.abs(text.try_cast("double")) <= sys.float_info.max
+    return shaped & ((F.octet_length(text) <= sys.float_info.max_10_exp) | finite)
 
 
 def parse(text: Column, declared_type: str) -> Column:
