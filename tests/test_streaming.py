@@ -7,7 +7,7 @@ import json
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import at, claim, day, frame, objects_frame, raw_frame, values
+from tests.support import at, claim, day, frame, local_path, objects_frame, raw_frame, values
 from tillhouse.entities import ORDER_ITEMS, ORDERS
 from tillhouse.operators.arrival import digests
 from tillhouse.sources.event_pages import REQUEST_SCHEMA
@@ -35,6 +35,12 @@ def deliver(spark, lake):
     return add
 
 
+def state_store_of(lake, name: str) -> str:
+    """The kind of state store that a stream's checkpoint binds it to."""
+    first_batch = local_path(lake.path(f"checkpoints/{name}/offsets/0")).read_text().splitlines()
+    return json.loads(first_batch[1])["conf"]["spark.sql.streaming.stateStore.providerClass"]
+
+
 def crash(*_) -> None:
     raise OSError("the store is unreachable")
 
@@ -98,6 +104,7 @@ def test_a_batch_stalls_by_the_logs_clock_and_never_steps_back(spark, lake, deli
         ("a", "CRAWLED", "stalled"),
         ("b", "LOADED", "loaded"),
     ]
+    assert "RocksDB" in state_store_of(lake, "batch_status")
 
 
 def test_an_event_counts_at_its_first_delivery_unless_that_is_late(spark, lake, deliver):
@@ -111,6 +118,7 @@ def test_an_event_counts_at_its_first_delivery_unless_that_is_late(spark, lake,
         counts = events.count_events(lake, deliver(frame(spark, REQUEST_SCHEMA, [page])))
     assert values(counts.read().drop("month")) == [(at("2026-03-05 10:00"), "unknown", 2, 1)]
     assert values(lake.table("streams/events/late").read(), "event_id") == [2]
+    assert "RocksDB" in state_store_of(lake, "event_counts")
 
 
 def test_a_manifest_delivered_again_gets_no_second_verdict(spark, lake, deliver):

@@ -17,6 +17,16 @@ Result = TypeVar("Result")
 
 MAX_CONCURRENT_JOBS = 8
 
+# Streams that may drop no late input remember their whole history. RocksDB keeps it on disk, in a
+# fixed amount of memory outside the heap, and checkpoints only what a micro-batch changed.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": True,
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": True,
+}
+
 
 def is_local(spark: SparkSession) -> bool:
     """Whether the whole application runs in one process."""
@@ -37,6 +47,7 @@ def _tuning(spark: SparkSession) -> dict[str, object]:
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": min(4096 * cores, 16 * MB),
         "spark.sql.adaptive.forceOptimizeSkewedJoin": True,
         "spark.sql.adaptive.skewJoin.skewedPartitionFactor": 2,
+        **STATE_ON_DISK,
     }
     on_one_machine = {
         "spark.sql.files.openCostInBytes": MB,

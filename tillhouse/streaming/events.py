@@ -21,8 +21,7 @@ def count_events(lake: Lake, pages: DataFrame) -> PublishedTable:
     """Keep a table of events and customers per hour and kind, from pages in the order fetched.
 
     An event counts at its first delivery, unless that is late; then it goes to a side table.
-    It may be delivered again at any time, so ids stay in the stream's state, which belongs in
-    the RocksDB state store on a cluster.
+    It may be delivered again at any time, so ids stay in the stream's state, which is kept on disk.
     """
     counts = lake.table("streams/events/hourly", partition_by=["month"], schema=COUNT_SCHEMA)
     tallies = lake.table("streams/events/tallies", sort_by=["hour_start"])
