@@ -30,23 +30,31 @@ def at(text: str) -> datetime:
     return datetime.fromisoformat(text)
 
 
-def frame(
-    spark: SparkSession, schema: T.StructType | str, rows: Iterable[Sequence | Mapping]
-) -> DataFrame:
-    """A DataFrame from tuples, or from mappings that may leave columns out."""
+def arrow_table(schema: T.StructType | str, rows: Iterable[Sequence | Mapping]) -> pa.Table:
+    """A table from tuples, or from mappings. Both may leave columns out."""
     if isinstance(schema, str):
         schema = T.StructType.fromDDL(schema)
     named = [row if isinstance(row, Mapping) else dict(zip(schema.names, row)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(schema)), schema)
+    return pa.Table.from_pylist(named, to_arrow_schema(schema))
 
 
-def raw_frame(spark: SparkSession, entity: Entity, rows: Iterable[Sequence]) -> DataFrame:
-    """Raw rows: ids as numbers, the other columns as text, and then the batch columns."""
+def frame(
+    spark: SparkSession, schema: T.StructType | str, rows: Iterable[Sequence | Mapping]
+) -> DataFrame:
+    return spark.createDataFrame(arrow_table(schema, rows), schema)
+
+
+def raw_schema(entity: Entity) -> T.StructType:
+    """Ids as numbers, the other columns as text, and then the batch columns."""
     own = [
         T.StructField(field.name, T.LongType() if field.type == "bigint" else T.StringType())
         for field in entity.fields
     ]
-    return frame(spark, T.StructType([*own, *BATCH_FIELDS]), rows)
+    return T.StructType([*own, *BATCH_FIELDS])
+
+
+def raw_frame(spark: SparkSession, entity: Entity, rows: Iterable[Sequence]) -> DataFrame:
+    return frame(spark, raw_schema(entity), rows)
 
 
 def local_path(uri: str) -> Path:
@@ -104,8 +112,11 @@ def _same(left: Any, right: Any) -> bool:
     return left == right
 
 
-def assert_same_rows(actual: Sequence[Record], expected: Sequence[Record]) -> None:
+def assert_same_rows(
+    actual: Sequence[Record], expected: Sequence[Record], may_be_empty: bool = False
+) -> None:
     """Compare as multisets on the expected columns. Float sums may differ in the last digits."""
+    assert expected or may_be_empty, "comparing no rows proves nothing"
     columns = list(expected[0]) if expected else []
 
     def ordered(rows: Sequence[Record]) -> list[list]:

@@ -67,7 +67,7 @@ def test_query_returns_what_its_statement_does(results, folders, name, tables):
     expected = run_sql(STATEMENTS[STATED_IN[name]], folders[tables])
     if expected and name in STATEMENTS:
         assert result.column_names == list(expected[0])
-    assert_same_rows(records(result), expected)
+    assert_same_rows(records(result), expected, may_be_empty=tables == "odd")
 
 
 @on_both_inputs
