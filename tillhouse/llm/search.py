@@ -90,10 +90,12 @@ def search(
         asked = scratch.keep(queries.select(F.col("query_id").cast("long"), terms))
         for block in blocks(asked, "terms", block_bytes):
             weighted = _weighted(block, holding, partial(ranking.idf, docs=docs))
-            run = partial(_search, spark.sparkContext.broadcast(weighted), ranking, words / docs, k)
+            shared = spark.sparkContext.broadcast(weighted)
+            run = partial(_search, shared, ranking, words / docs, k)
             hits = per_partition(index, run, "query int, query_id long, doc_id long, score double")
             ranked = hits.withColumn("rank", F.row_number().over(best_first)).where(f"rank <= {k}")
             results.append(materialize(ranked.select("query_id", "rank", "doc_id", "score")))
+            shared.destroy()
     return union_all(results)
 
 
