@@ -79,3 +79,9 @@ def test_nothing_is_toxic_without_a_toxic_example(spark, labels):
     model = toxicity.fit(docs, labelling(spark, labels))
     assert values(toxicity.score(docs, model), "predicted") == [0, 0]
     assert toxicity.score(documents(spark, []), model).isEmpty()
+
+
+def test_no_more_than_the_bound_of_examples_is_learned_from(spark):
+    docs, labels = documents(spark, [""] * 500), labelling(spark, [(n, 0) for n in range(500)])
+    untrained = toxicity.fit(docs, labels, Training(max_examples=40, epochs=0))
+    assert values(untrained) == [(toxicity.INTERCEPT, pytest.approx(np.log(0.5 / 40.5)))]

@@ -65,9 +65,10 @@ def fit(docs: DataFrame, labels: DataFrame, training: Training = Training()) ->
     known = labels.dropna(subset=["doc_id", "toxic"]).groupBy("doc_id")
     known = known.agg(F.max(F.col("toxic").cast("boolean")).alias("toxic"))
     with Scratch(docs.sparkSession) as scratch:
-        chosen = known.orderBy(F.xxhash64("doc_id")).limit(training.max_examples)
-        chosen = scratch.keep(chosen)
-        shards = max(1, math.ceil(chosen.count() / SHARD_EXAMPLES))
+        chosen = scratch.keep(known)
+        if (available := chosen.count()) > training.max_examples:
+            chosen = scratch.keep(_sample(chosen, training.max_examples, available))
+        shards = max(1, math.ceil(min(available, training.max_examples) / SHARD_EXAMPLES))
         examples = (
             docs.select("doc_id", "text")
             .join(F.broadcast(chosen), "doc_id")
@@ -97,6 +98,12 @@ def score(docs: DataFrame, model: DataFrame) -> DataFrame:
     return scored.withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))
 
 
+def _sample(labels: DataFrame, wanted: int, available: int) -> DataFrame:
+    """The labels with the least hashes. Only about twice as many are sorted."""
+    draw = F.shiftrightunsigned(F.xxhash64("doc_id"), 11) / 2.0**53
+    return labels.where(draw < 2 * wanted / available).orderBy(draw).limit(wanted)
+
+
 def _features(words: Words) -> tuple[np.ndarray, np.ndarray]:
     """The text and the hash of every occurrence of a feature."""
     owners, hashes = [words.owners], [words.hashes]
