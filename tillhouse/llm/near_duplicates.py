@@ -5,9 +5,12 @@
    buckets of one centre are its star, and any two nodes that share a bucket share a star.
 3. A task confirms a star's edges on the full sets. Members that stay apart then take their turn
    as centre, so a link between two spokes is not lost when one of them fails against the centre.
-4. A star too large for one task is cut into blocks, each with the centre. Only members that do
-   not reach the centre there, and could still have a partner, go on to meet the other blocks.
-5. The groups are the connected components of the confirmed links.
+4. The groups are the connected components of the confirmed links.
+
+A star too large for one task is cut into blocks, each with the centre. That settles a hot group
+of near copies in linear work. If such a star's members end up in several components, a link
+between its blocks could be lost. Those members therefore form stars once more, by the rare
+shingles that any two alike must share, and there the ones outside the main component meet all.
 """
 
 from __future__ import annotations
@@ -17,7 +20,7 @@ from functools import partial
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import bounds_of, owners_of
@@ -30,7 +33,7 @@ from tillhouse.storage.scratch import Scratch, materialize
 
 BLOCK_SHINGLES = 1_000_000
 # What a node counts in a block besides its shingles, which bounds the number of nodes too.
-NODE_SHINGLES = 2_000
+NODE_SHINGLES = 4_000
 
 
 def duplicate_groups(
@@ -47,24 +50,22 @@ def duplicate_groups(
         sketches = per_text(partial(sketch, likeness), SKETCH)
         rows = scratch.keep(with_fields(docs.select(*identity(), "text"), sketches).drop("text"))
         nodes = scratch.keep(_nodes(rows))
-        seats = scratch.keep(_in_blocks(_stars(nodes, block_shingles), block_shingles))
-        texts = scratch.keep(_texts(docs, nodes.join(_named(seats), "node", "left_semi")))
+        banded = nodes.withColumn("bucket", F.explode("buckets"))
+        seats = scratch.keep(_in_blocks(_stars(banded), block_shingles))
+        texts = scratch.keep(_texts(docs, _among(nodes, seats, "node")))
 
         everywhere = F.sequence(F.lit(0), F.col("blocks") - 1)
         tiles = F.when(F.col("node") == F.col("centre"), everywhere).otherwise(F.array("block"))
         tiled = seats.withColumn("tile", F.explode(tiles)).withColumn("probes", F.lit(True))
-        links = scratch.keep(_confirm(tiled, texts, likeness))
-
-        crowd = seats.where("blocks > 1 AND node != centre")
-        strays = crowd.join(links.where("root = centre"), ["centre", "node"], "left_anti")
-        if not crowd.isEmpty() and not (strays := scratch.keep(strays)).isEmpty():
-            loners = scratch.keep(_loners(texts.join(_named(crowd), "node", "left_semi"), likeness))
-            sides = (side.join(loners, "node", "left_anti") for side in (strays, crowd))
-            tiled = _meetings(*(scratch.keep(_in_blocks(side, block_shingles)) for side in sides))
-            links = links.union(_confirm(tiled, texts, likeness))
+        merges = [connected_components(_confirm(_labelled(tiled, []), texts, likeness))]
 
-        components = connected_components(links.select("node", "root").distinct())
-        return materialize(_groups(rows, nodes, components))
+        if not (cut := seats.where("blocks > 1")).isEmpty():
+            divided = _among(cut, _strays(_labelled(cut, merges)), "centre")
+            rare = _rare_shingles(_among(texts, divided, "node"), likeness, scratch)
+            stars = scratch.keep(_labelled(_in_blocks(_stars(rare), block_shingles), merges))
+            strays = scratch.keep(_in_blocks(_strays(stars), block_shingles))
+            merges.append(connected_components(_confirm(_meetings(strays, stars), texts, likeness)))
+        return materialize(_groups(rows, _labelled(nodes, merges)))
 
 
 def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
@@ -87,27 +88,67 @@ def _nodes(rows: DataFrame) -> DataFrame:
     return sets.withColumn("node", F.monotonically_increasing_id() - F.shiftleft("fame", 56))
 
 
-def _named(seats: DataFrame) -> DataFrame:
-    return seats.select("node").distinct()
+def _among(rows: DataFrame, others: DataFrame, column: str) -> DataFrame:
+    return lookup(rows, others.select(column).distinct(), column, "left_semi")
+
 
+def _labelled(nodes: DataFrame, merges: list[DataFrame]) -> DataFrame:
+    """Add each node's `component`, following it through one merge after another."""
+    nodes = nodes.withColumn("component", F.col("node"))
+    for merge in merges:
+        nodes = lookup(nodes, merge.toDF("component", "merged"), "component")
+        nodes = nodes.withColumn("component", F.coalesce("merged", "component")).drop("merged")
+    return nodes
 
-def _stars(nodes: DataFrame, block_shingles: int) -> DataFrame:
-    """(centre, node, load) for every node that shares a bucket. A centre is in its own star."""
-    load = F.least(F.col("n_shingles") + NODE_SHINGLES, F.lit(block_shingles // 4)).alias("load")
-    members = nodes.select("node", load, F.explode("buckets").alias("bucket"))
+
+def _stars(members: DataFrame) -> DataFrame:
+    """(centre, node, n_shingles) for every node that shares a `bucket`, the centre included."""
     centres = members.groupBy("bucket").agg(F.min("node").alias("centre"), F.count("*").alias("n"))
     spokes = lookup(members, centres.where("n > 1"), "bucket", "inner")
-    return spokes.select("centre", "node", "load").distinct()
+    return spokes.select("centre", "node", "n_shingles").distinct()
 
 
 def _in_blocks(stars: DataFrame, block_shingles: int) -> DataFrame:
     """Add the number of `blocks` that a star needs, and each node's `block`."""
-    needed = F.ceil(F.sum("load") / block_shingles).cast("int").alias("blocks")
-    counts = stars.groupBy("centre").agg(needed)
-    seats = lookup(stars.select("centre", "node", "load"), counts, "centre", "inner")
+    load = F.least(F.col("n_shingles") + NODE_SHINGLES, F.lit(block_shingles // 4))
+    needed = F.ceil(F.sum(load) / block_shingles).cast("int").alias("blocks")
+    seats = lookup(stars, stars.groupBy("centre").agg(needed), "centre", "inner")
     return seats.withColumn("block", F.pmod(F.hash("node"), "blocks"))
 
 
+def _strays(members: DataFrame) -> DataFrame:
+    """The members that are not in the component to which most of their star belongs."""
+    largest = F.max(F.struct("count", "component"))["component"].alias("main")
+    main = members.groupBy("centre", "component").count().groupBy("centre").agg(largest)
+    apart = lookup(members, main, "centre").where("component != main")
+    return apart.select("centre", "node", "n_shingles", "component")
+
+
+def _rare_shingles(texts: DataFrame, likeness: Likeness, scratch: Scratch) -> DataFrame:
+    """Each node under those of its shingles, as `bucket`, that can be the rarest it has in common.
+
+    Two sets overlap in no more than the `rest` that either has from their rarest common shingle
+    on. So only the start of each set counts (Xiao, Wang, Lin and Yu, WWW 2008).
+    """
+
+    def as_lists(texts: pa.Array) -> pa.Array:
+        shingles, sizes = shingle_sets(texts, likeness.shingle_words)
+        return pa.ListArray.from_arrays(bounds_of(sizes), shingles.view(np.int64))
+
+    size, rest, percent = F.col("n_shingles"), F.col("rest"), likeness.percent
+    sets = scratch.keep(texts.select("node", per_text(as_lists, "array<bigint>").alias("set")))
+    sets = sets.withColumn("n_shingles", F.size("set").cast("long"))
+    uses = sets.select("node", size, F.explode("set").alias("bucket"))
+    place = F.row_number().over(Window.partitionBy("node").orderBy("count", "bucket"))
+    ranked = lookup(uses, uses.groupBy("bucket").count(), "bucket").withColumn(
+        "rest", size - place + 1
+    )
+    starts = scratch.keep(ranked.where((F.col("count") > 1) & (100 * rest >= percent * size)))
+    partners = starts.groupBy("bucket").agg(F.min(size).alias("smallest"))
+    suffices = (100 + percent) * rest >= percent * (size + F.col("smallest"))
+    return lookup(starts, partners, "bucket").where(suffices)
+
+
 def _meetings(strays: DataFrame, crowd: DataFrame) -> DataFrame:
     """Within each star, a tile for every block of strays with every block of the crowd."""
 
@@ -115,10 +156,10 @@ def _meetings(strays: DataFrame, crowd: DataFrame) -> DataFrame:
         counts = other.select("centre", F.col("blocks").alias("others")).distinct()
         seats = lookup(own, counts, "centre", "inner")
         seats = seats.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("others") - 1)))
-        return seats.select("centre", tile.alias("tile"), "node", F.lit(probes).alias("probes"))
+        return seats.withColumns({"tile": tile, "probes": F.lit(probes)})
 
     probing = facing(strays, crowd, F.array("block", "other"), probes=True)
-    return probing.union(facing(crowd, strays, F.array("other", "block"), probes=False))
+    return probing.unionByName(facing(crowd, strays, F.array("other", "block"), probes=False))
 
 
 def _texts(docs: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -126,37 +167,25 @@ def _texts(docs: DataFrame, nodes: DataFrame) -> DataFrame:
     return lookup(texts, wanted, ["id", "variant"], "inner").select("node", valid_text()).distinct()
 
 
-def _loners(texts: DataFrame, likeness: Likeness) -> DataFrame:
-    """The nodes with so many shingles of their own that they are like none of the others."""
-
-    def as_lists(texts: pa.Array) -> pa.Array:
-        shingles, sizes = shingle_sets(texts, likeness.shingle_words)
-        return pa.ListArray.from_arrays(bounds_of(sizes), shingles.view(np.int64))
-
-    sets = texts.select("node", per_text(as_lists, "array<bigint>").alias("set"))
-    uses = sets.withColumn("size", F.size("set")).select("node", "size", F.explode("set"))
-    owners = uses.groupBy("col").agg(F.count("*"), F.min("node"), F.min("size"))
-    own = owners.toDF("shingle", "uses", "node", "size").where("uses = 1")
-    too_many = 100 * F.col("count") > (100 - likeness.percent) * F.col("size").cast("long")
-    return own.groupBy("node", "size").count().where(too_many).select("node")
-
-
 def _confirm(tiled: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
-    """(centre, node, root): the least node that each node is linked to within a tile."""
+    """Pairs of components, enough to connect all that have alike members within one tile."""
 
     def link(tile: pa.Table) -> pa.Table:
-        tile = tile.sort_by("node")
-        nodes, probes = tile["node"].to_numpy(), tile["probes"].to_numpy()
+        tile = tile.sort_by("component")
+        own, probes = tile["component"].to_numpy(), tile["probes"].to_numpy()
         shingles, sizes = shingle_sets(tile["text"].combine_chunks(), likeness.shingle_words)
-        roots = nodes[_roots(shingles, sizes, probes, likeness.percent)]
-        return tile.select(["centre", "node"]).append_column("root", [roots]).filter(roots != nodes)
+        roots = _merged(own.copy(), shingles, sizes, probes, likeness.percent)
+        return pa.table({"component": own[roots != own], "root": roots[roots != own]})
 
-    seated = lookup(tiled.select("centre", "tile", "node", "probes"), texts, "node", "inner")
-    return seated.groupBy("centre", "tile").applyInArrow(link, "centre long, node long, root long")
+    tiled = tiled.select("centre", "tile", "node", "component", "probes")
+    tiles = lookup(tiled, texts, "node", "inner").groupBy("centre", "tile")
+    return tiles.applyInArrow(link, "component long, root long")
 
 
-def _roots(shingles: np.ndarray, sizes: np.ndarray, probes: np.ndarray, percent: int) -> np.ndarray:
-    """The first set that each set is connected to, by links with a probing set at one end."""
+def _merged(
+    roots: np.ndarray, shingles: np.ndarray, sizes: np.ndarray, probes: np.ndarray, percent: int
+) -> np.ndarray:
+    """Give the least of their roots to all sets that links from the probing ones connect."""
     numbers = pd.factorize(shingles)[0]
     shared = np.bincount(numbers)[numbers] > 1
     owners, (columns, vocabulary) = owners_of(sizes)[shared], pd.factorize(numbers[shared])
@@ -164,7 +193,7 @@ def _roots(shingles: np.ndarray, sizes: np.ndarray, probes: np.ndarray, percent:
     np.add.at(bits.ravel(), owners * width + (columns >> 6), 1 << (columns & 63).view(np.uint64))
     reach = np.bincount(owners, minlength=len(sizes))
 
-    roots, waiting = np.arange(len(sizes)), 100 * reach >= percent * sizes
+    waiting = 100 * reach >= percent * sizes
     for centre in np.flatnonzero(waiting & probes):
         waiting[centre] = False
         spokes = np.flatnonzero(waiting & (roots != roots[centre]))
@@ -176,9 +205,7 @@ def _roots(shingles: np.ndarray, sizes: np.ndarray, probes: np.ndarray, percent:
     return roots
 
 
-def _groups(rows: DataFrame, nodes: DataFrame, components: DataFrame) -> DataFrame:
-    nodes = nodes.select("node", "fingerprint", "first").join(components, "node", "left")
-    nodes = nodes.withColumn("component", F.coalesce("component", "node"))
+def _groups(rows: DataFrame, nodes: DataFrame) -> DataFrame:
     keepers = nodes.groupBy("component").agg(F.min("first").alias("keeper"))
     keepers = lookup(nodes, keepers, "component").select("fingerprint", "keeper")
     own = F.struct("id", "variant")
