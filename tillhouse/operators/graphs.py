@@ -8,18 +8,21 @@ from __future__ import annotations
 
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.storage.scratch import Scratch, materialize
 
+RANDOM_PASS_EVERY = 4
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """(node, component) for every node in a frame of two columns, the ends of undirected links.
 
     Randomised contraction (Bögeholz, Brand and Todor, ICDE 2020): each node joins the neighbour
     with the least hash, and links within the resulting groups vanish. Whatever its shape, the
-    graph shrinks by a constant factor in each pass, in expectation.
+    graph shrinks by a constant factor in such a pass, in expectation. Most passes go by the
+    nodes' own order instead, which guarantees nothing but swallows whole a star around a low node.
     """
     with Scratch(links.sparkSession) as scratch:
         edges = scratch.keep(links.toDF("a", "b"))
@@ -37,7 +40,11 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def _least_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    ends = (F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("node")) for end in "ab")
+    def standing(end: str) -> Column:
+        drawn = F.lit(0) if (seed + 1) % RANDOM_PASS_EVERY else F.xxhash64(F.lit(seed), end)
+        return F.struct(drawn, F.col(end).alias("node"))
+
+    ends = map(standing, "ab")
     offers = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ends).alias("offer"))
     return offers.groupBy("node").agg(F.min("offer")["node"].alias("component"))
 
