@@ -46,7 +46,7 @@ def test_compacting_the_registry_keeps_every_mark(lake, batches):
     for stage in ("LANDED", "LANDED", "VALIDATED"):
         lake.registry.mark(batches("b1", "b2"), stage)
     marks = values(lake.registry.log())
-    maintenance.compact_registry(lake)
+    maintenance.compact_logs(lake)
     assert values(lake.registry.log()) == marks
     assert len(lake.registry.log().inputFiles()) == 1
 

@@ -175,3 +175,24 @@ def test_expiry_removes_old_dates_once_and_records_it(lake, scattered):
 def test_the_retention_cutoff_fits_into_a_short_month():
     assert maintenance.retention_cutoff(day("2027-03-31")) == day("2026-02-28")
     assert maintenance.retention_cutoff(day("2027-01-15")) == day("2025-12-15")
+
+
+def test_channels_compete_alike_in_any_order_and_a_loser_returns_when_its_rival_goes(spark, lake):
+    sent = {
+        "upload": [order(1), order(2, "SENT"), order(None)],
+        silver.DATABASE: [order(1), order(2), order(3)],
+    }
+    batch = frame(spark, "batch_id string, entity string", [("batch", "orders")])
+
+    def deliver(channel: str, rows: list) -> list:
+        raw, delivery = raw_frame(spark, ORDERS, rows), silver.Delivery(channel, batch)
+        return values(
+            silver.publish(lake, ORDERS, raw, [MONDAY], delivery=delivery), "order_id", "channel"
+        )
+
+    deliver("upload", sent["upload"])
+    for channel in (silver.DATABASE, "upload"):
+        assert deliver(channel, sent[channel]) == [(1, "database"), (2, "upload"), (3, "database")]
+        refused = values(lake.rejects(ORDERS).read(), "order_id", "channel")
+        assert refused == [(None, "upload"), (1, "upload"), (2, "database")]
+    assert deliver("upload", []) == [(key, "database") for key in (1, 2, 3)]

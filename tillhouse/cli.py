@@ -7,22 +7,29 @@ import json
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import UTC, date, datetime
+from itertools import chain
 from pathlib import Path
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.entities import RETAIL, Entity, by_name, load_entities
-from tillhouse.errors import JobError, QualityGateError
+from tillhouse.errors import JobError, QualityGateError, SchemaChangeError
 from tillhouse.functions.times import date_range
-from tillhouse.jobs import arrival, maintenance, marts, silver, watermarks
+from tillhouse.jobs import channels, maintenance, marts
+from tillhouse.jobs.backfill import replay_nights
 from tillhouse.jobs.bronze import Extract
 from tillhouse.jobs.daily import DailyRun
+from tillhouse.operators.frames import union_all
+from tillhouse.operators.manifests import latest_manifests
 from tillhouse.operators.versions import PER_BATCH
 from tillhouse.plans.index import named_queries
 from tillhouse.session import build_session
 from tillhouse.sources.database import Database
 from tillhouse.sources.exports import read_exports
+from tillhouse.sources.objects import read_objects
+from tillhouse.sources.tables import DECLARED_SCHEMAS
 from tillhouse.storage.lake import Lake
 
 log = logging.getLogger(__name__)
@@ -31,31 +38,52 @@ SHOWN_ROWS = 50
 
 
 def daily(options: Namespace) -> None:
-    """Take one day from the sources to gold, or resume it where it stopped."""
-    day = DailyRun(
-        _lake(options), options.data_date, _defined(options), options.after, options.revision
-    )
-    freshness = day.run(_extract(day, options), options.ingest_date)
-    day.report().show(SHOWN_ROWS, truncate=False)
-    if held := day.held_back().count():
-        raise QualityGateError(f"{held} batch(es) are held back; see the table audit/quality")
+    """Take one day, or several in turn, from the sources to gold, or resume where it stopped."""
+    settings = options.after, options.revision, options.initial_load
+    day = DailyRun(_lake(options), options.data_date, _defined(options), *settings)
+    extract = _extract(day, options)
+    if options.through:
+        nights = day.catch_up(extract, options.through)
+    else:
+        nights = [(day, day.run(extract, options.ingest_date))]
+    for night, _ in nights:
+        night.report().show(SHOWN_ROWS, truncate=False)
+    if extract.blocked is not None and (blocked := extract.blocked.first()):
+        raise SchemaChangeError(f"{blocked.entity} of {blocked.source_name}: {blocked.reason}")
+    _fail_if_held(union_all(night.held_back() for night, _ in nights))
     if options.enforce_deadline:
-        freshness.enforce()
+        for _, freshness in nights:
+            freshness.enforce()
+
+
+def receive(options: Namespace) -> None:
+    """Take partners' feeds and uploads to gold, and pages of the event service to silver."""
+    lake, sources = _lake(options), []
+    if options.inbox:
+        objects = read_objects(lake.spark, options.inbox, ["*"])
+        announced = None
+        if options.announced:
+            announced = latest_manifests(_table(lake, "batch_manifests", options.announced))
+        sources.append(channels.PartnerFiles(objects, announced))
+    if options.pages:
+        sources.append(channels.EventPages(_table(lake, "api_pages", options.pages)))
+    if not sources:
+        raise JobError("name --inbox or --pages")
+    _fail_if_held(channels.Intake(lake, options.dates, _entities(options), PER_BATCH).run(sources))
 
 
 def backfill(options: Namespace) -> None:
-    """Rebuild a range of ingest dates in silver from the validated batches in bronze."""
-    lake, dates = _lake(options), date_range(options.first, options.last)
-    with arrival.validated_rows(lake, _entities(options), dates) as raw:
-        for entity, rows in raw.items():
-            silver.publish(lake, entity, rows, dates, PER_BATCH)
+    """Replay a range of ingest dates from bronze through silver and the gate into gold."""
+    dates, entities = date_range(options.first, options.last), _entities(options)
+    settings = options.withdraw, _defined(options), options.initial_load
+    _fail_if_held(replay_nights(_lake(options), entities, dates, *settings))
 
 
 def compact(options: Namespace) -> None:
-    """Merge small files in silver and in the registry."""
+    """Merge small files in silver, the registry and the logs."""
     lake = _lake(options)
     maintenance.compact(lake, _entities(options), options.dates).show(SHOWN_ROWS)
-    maintenance.compact_registry(lake)
+    maintenance.compact_logs(lake)
 
 
 def expire(options: Namespace) -> None:
@@ -64,8 +92,10 @@ def expire(options: Namespace) -> None:
 
 
 def unused(options: Namespace) -> None:
-    """List the folders that no table uses any more."""
-    for path in maintenance.unused_folders(_lake(options), _entities(options)):
+    """List the folders that no table uses any more, and the raw files that no job reads."""
+    lake = _lake(options)
+    folders = maintenance.unused_folders(lake, _entities(options))
+    for path in chain(folders, maintenance.unused_raw_files(lake)):
         print(path)
 
 
@@ -130,10 +160,20 @@ def _entities(options: Namespace) -> Sequence[Entity]:
 def _extract(day: DailyRun, options: Namespace) -> Extract:
     spark, entities = day.lake.spark, _entities(options)
     if options.exports:
-        return Extract.from_lines(read_exports(spark, options.exports, entities), entities)
+        return Extract.from_headed_lines(read_exports(spark, options.exports, entities), entities)
     database = Database(**json.loads(options.database.read_text(encoding="utf-8")))
-    after = day.after or watermarks.extraction_start(day.lake, database.source_name, entities)
-    return Extract.from_database(spark, database, entities, after, day.ceiling)
+    after = day.extraction_start(database.source_name, entities)
+    last = replace(day, data_date=options.through or day.data_date)
+    return Extract.from_database(spark, database, entities, after, last.ceiling)
+
+
+def _table(lake: Lake, name: str, path: str) -> DataFrame:
+    return lake.spark.read.schema(DECLARED_SCHEMAS[name]).parquet(path)
+
+
+def _fail_if_held(batches: DataFrame) -> None:
+    if held := batches.count():
+        raise QualityGateError(f"{held} batch(es) are held back; see the table audit/quality")
 
 
 def _summary(function: Callable) -> str:
@@ -168,7 +208,10 @@ def _parser() -> ArgumentParser:
     source = own.add_mutually_exclusive_group(required=True)
     source.add_argument("--exports", help="folder of export files, as SOURCE/ENTITY/FILE")
     source.add_argument("--database", type=Path, help="JSON file: source_name, url and options")
-    own.add_argument("--ingest-date", type=day, default=today, help="given to new batches")
+    nights = own.add_mutually_exclusive_group()
+    nights.add_argument("--ingest-date", type=day, default=today, help="given to new batches")
+    nights.add_argument("--through", type=day, help="catch up night by night to this data date")
+    own.add_argument("--initial-load", action="store_true", help="let a new source's history pass")
     own.add_argument("--after", type=datetime.fromisoformat, help="overrides the watermarks")
     own.add_argument("--revision", type=int, default=1, help="raise it to load corrected exports")
     own.add_argument("--enforce-deadline", action="store_true", help="fail if gold was late")
@@ -176,6 +219,14 @@ def _parser() -> ArgumentParser:
     own = entity_command(backfill)
     own.add_argument("--first", type=day, required=True)
     own.add_argument("--last", type=day, required=True)
+    own.add_argument("--withdraw", nargs="+", default=(), help="batch ids to take out for good")
+    own.add_argument("--initial-load", action="store_true", help="let a new source's history pass")
+
+    own = entity_command(receive)
+    own.add_argument("--inbox", help="folder of partners' files and their *_MANIFEST.json")
+    own.add_argument("--announced", help="Parquet table of the manifests of feeds in the inbox")
+    own.add_argument("--pages", help="Parquet table of requests to the event service")
+    own.add_argument("--dates", type=day, nargs="+", help="ingest dates; default: all")
 
     entity_command(compact).add_argument("--dates", type=day, nargs="+", default=())
     entity_command(expire).add_argument("--as-of", type=day, default=today)

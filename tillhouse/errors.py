@@ -9,6 +9,10 @@ class MissingSourceError(JobError, FileNotFoundError):
     """An input file or table is not where it should be."""
 
 
+class LostBronzeError(JobError):
+    """Stored files of a batch that was not withdrawn are gone or have changed."""
+
+
 class SchemaChangeError(JobError, ValueError):
     """Columns changed in a way that would lose or corrupt data."""
 

@@ -7,6 +7,7 @@ decides whether a record is padded or refused, and feeds name their fields per b
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -43,6 +44,30 @@ def field_at(fields: Column, position: Column | int) -> Column:
     return F.coalesce(F.get(fields, position), F.lit(""))
 
 
+def fields_at(fields: Column, positions: Column, names: Sequence[str]) -> list[Column]:
+    """A column for each name, from the field at its position; null where that is null."""
+    return [
+        F.when(positions[place].isNotNull(), field_at(fields, positions[place])).alias(name)
+        for place, name in enumerate(names)
+    ]
+
+
+def join_record(fields: Sequence[Column]) -> Column:
+    """The line for the fields that are not null, with quotes only where a reader needs them.
+
+    It also needs them around a leading U+FEFF, which it would take for a byte order mark, and
+    around a lone empty field, which would be an empty line.
+    """
+
+    def written(field: Column) -> Column:
+        quote, needed = F.lit(QUOTE), field.rlike(NEEDS_QUOTES) | field.startswith("\ufeff")
+        quoted = F.concat(quote, F.replace(field, quote, F.lit(QUOTE * 2)), quote)
+        return F.when(needed, quoted).otherwise(field)
+
+    line = F.concat_ws(",", *map(written, fields))
+    return line if len(fields) > 1 else F.when(line == "", QUOTE * 2).otherwise(line)
+
+
 def written_bytes(fields: Column, columns: Column) -> Column:
     """The size of a record written with `columns` fields, minimal quoting and a line feed."""
 

@@ -2,20 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from contextlib import ExitStack, contextmanager
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.entities import Entity
-from tillhouse.functions.object_keys import folder_name
+from tillhouse.entities import Entity, by_name
+from tillhouse.errors import LostBronzeError
+from tillhouse.functions.object_keys import folder_name, folder_of, without_bucket
 from tillhouse.jobs import bronze
 from tillhouse.jobs.alerts import alert_table, raise_alerts
 from tillhouse.operators import arrival, marks
 from tillhouse.operators.frames import EntityFrames
-from tillhouse.session import for_each
+from tillhouse.operators.joins import KeyFilter
+from tillhouse.operators.manifests import as_declared
+from tillhouse.session import for_each, together
 from tillhouse.storage import changes
 from tillhouse.storage.lake import Lake
 from tillhouse.storage.published import PublishedTable
@@ -25,8 +27,8 @@ VERDICT_SCHEMA = (
     "batch_id string, entity string, s3_prefix string, row_count bigint, reason string, ok boolean"
 )
 QUARANTINE_SCHEMA = (
-    "object_key string, quarantine_key string, reason string, modified_at timestamp, "
-    "body binary, batch struct<batch_id string, entity string>, entity string, batch_id string"
+    "entity string, batch_id string, object_key string, quarantine_key string, reason string, "
+    "modified_at timestamp, body binary, entity_folder string"
 )
 
 
@@ -35,52 +37,71 @@ def verdict_table(lake: Lake) -> PublishedTable:
 
 
 def _quarantine_table(lake: Lake) -> PublishedTable:
-    """Not every name can be a folder's, so `batch` keeps the true ones."""
-    return lake.table("quarantine", partition_by=["entity", "batch_id"], schema=QUARANTINE_SCHEMA)
+    """Batches lie sorted in their entity's folder, so that their number adds no folders."""
+    layout = {"partition_by": ["entity_folder"], "sort_by": ["batch_id"]}
+    return lake.table("quarantine", schema=QUARANTINE_SCHEMA, **layout)
 
 
 def quarantined(lake: Lake) -> DataFrame:
     """The objects in quarantine, with their batch and the reason."""
-    stored = _quarantine_table(lake).read().drop(*marks.BATCH)
-    return stored.select("batch.*", "*").drop("batch")
+    return _quarantine_table(lake).read().drop("entity_folder")
 
 
 def validate(lake: Lake, manifests: DataFrame, found: DataFrame) -> DataFrame:
     """Give each batch its one verdict and mark it VALIDATED or QUARANTINED.
 
-    `found` holds the `digests` of the landed objects. Returns a row per manifest; batches that
-    the registry shows as settled are `skipped`. Verdicts are stored before they are marked, so
-    a call that stopped in between is completed by the next.
+    `found` holds the `digests` of the landed objects; only those that unsettled batches list are
+    computed. Returns a row per manifest; batches that the registry shows as settled are `skipped`.
     """
-    verdicts = verdict_table(lake)
     settled = marks.settled_ids(lake.registry.log())
-    unsettled = manifests.join(settled, "batch_id", "left_anti")
-    changes.append_new(verdicts, arrival.verdicts(unsettled, found), ["batch_id"])
-    unmarked = verdicts.read().join(settled, "batch_id", "left_anti")
-    lake.registry.mark_verdicts(unmarked)
-    outcome = manifests.join(unmarked.select("batch_id", "ok", "reason"), "batch_id", "left")
+    with Scratch(lake.spark) as scratch:
+        claims = manifests.select(*arrival.VERDICT_SUBJECT, "files")
+        unsettled = scratch.keep(claims.join(settled, "batch_id", "left_anti"))
+        marked = settle(lake, arrival.verdicts(unsettled, found))
+    outcome = manifests.join(marked.select("batch_id", "ok", "reason"), "batch_id", "left")
     return outcome.select("batch_id", "entity", F.isnull("ok").alias("skipped"), "ok", "reason")
 
 
-@contextmanager
-def validated_rows(
-    lake: Lake, entities: Sequence[Entity], dates: Sequence[date]
-) -> Iterator[EntityFrames]:
-    """The raw rows of the batches that were landed under these dates and passed validation.
+def settle(lake: Lake, verdicts: DataFrame) -> DataFrame:
+    """Store and mark the verdicts of batches that have none yet; returns those now marked.
+
+    They are stored before they are marked, so a call that stopped in between is completed by the
+    next.
+    """
+    changes.append_new(verdict_table(lake), verdicts, ["batch_id"])
+    settled = marks.settled_ids(lake.registry.log())
+    unmarked = verdict_table(lake).read().join(settled, "batch_id", "left_anti")
+    lake.registry.mark_verdicts(unmarked)
+    return unmarked
+
+
+def intact_rows(
+    lake: Lake,
+    entities: Sequence[Entity],
+    dates: Sequence[date],
+    listing: DataFrame,
+    rehash: bool = False,
+) -> EntityFrames:
+    """The raw rows of the landed batches in a stored `listing`, by entity with any added columns.
 
-    They are cached for the length of the block, so that the text files are split only once.
+    Raises `LostBronzeError` if one of their files is gone or has another size, or with `rehash`
+    another content. A scan would take such a batch for one with fewer rows.
     """
-    passed = verdict_table(lake).read().where("ok")
-    listing = bronze.manifests(lake, dates).join(passed, "batch_id", "left_semi")
-    with Scratch(lake.spark) as scratch, ExitStack() as cached:
-        listing = scratch.keep(listing)
+    listing = listing.where(F.col("entity").isin(*by_name(entities)))
+    found = arrival.digests(bronze.objects(lake, dates))
+    lost, declared, folders = together(
+        lake.spark,
+        lambda: arrival.verdicts(listing, found, rehash).where("NOT ok").first(),
+        lambda: as_declared(listing, entities),
+        lambda: KeyFilter.of(listing, bronze.batch_folder()),
+    )
+    if lost:
+        raise LostBronzeError(f"{lost.entity} batch {lost.batch_id}: {lost.reason}")
 
-        def read(entity: Entity) -> DataFrame:
-            rows = bronze.read(lake, entity, dates, listing).persist()
-            cached.callback(rows.unpersist)
-            return rows
+    def read(entity: Entity) -> DataFrame:
+        return bronze.read(lake, entity, dates, listing, folders).drop("source_name")
 
-        yield dict(zip(entities, for_each(lake.spark, entities, read)))
+    return dict(zip(declared, for_each(lake.spark, declared, read)))
 
 
 def quarantine(lake: Lake, objects: DataFrame) -> None:
@@ -92,11 +113,13 @@ def quarantine(lake: Lake, objects: DataFrame) -> None:
         failed = scratch.keep(failed.join(handled, "batch_id", "left_anti"))
         if failed.isEmpty():
             return
+        folders = KeyFilter.of(failed, without_bucket(F.col("s3_prefix")))
+        objects = objects.where(folders.admits(folder_of(F.col("object_key"))))
         copies = (
             arrival.objects_to_quarantine(failed, objects)
             .join(quarantined(lake), ["batch_id", "object_key"], "left_anti")
-            .withColumns({"body": F.col("body").cast("binary"), "batch": F.struct(*marks.BATCH)})
-            .withColumns({name: folder_name(F.col(name)) for name in marks.BATCH})
+            .withColumn("body", F.col("body").cast("binary"))
+            .withColumn("entity_folder", folder_name(F.col("entity")))
         )
         _quarantine_table(lake).append(copies)
         raise_alerts(lake, failed, "quarantine", "batch_id", ["entity", "reason"])

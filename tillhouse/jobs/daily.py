@@ -21,26 +21,29 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.entities import RETAIL, Entity
-from tillhouse.functions.times import instant
-from tillhouse.jobs import alerts, arrival, bronze, gate, raw_store, silver, watermarks
+from tillhouse.functions.times import date_range, instant
+from tillhouse.jobs import alerts, arrival, bronze, raw_store, silver, watermarks
+from tillhouse.jobs.batches import (
+    batch_table,
+    passing_by_source,
+    restate_gold,
+    withdraw,
+    withdrawn_table,
+)
 from tillhouse.jobs.gold import GoldTable
 from tillhouse.operators import marks, versions
 from tillhouse.operators.arrival import digests
 from tillhouse.operators.extraction import EXPORT
 from tillhouse.operators.frames import partition_values, union_all
+from tillhouse.operators.joins import lookup
 from tillhouse.operators.service_levels import with_freshness
 from tillhouse.session import for_each, together
+from tillhouse.storage import changes
 from tillhouse.storage.lake import Lake
-from tillhouse.storage.published import PublishedTable
 from tillhouse.storage.scratch import Scratch
 
 log = logging.getLogger(__name__)
 
-BATCH_SCHEMA = (
-    "source_name string, entity string, batch_id string, ingest_date date, "
-    "watermark timestamp, ceiling timestamp, run_id string"
-)
-
 
 class Stop(NamedTuple):
     """Ends a run in a stage, once the named entities, or else all, are through it."""
@@ -67,7 +70,9 @@ class DailyRun:
     Attributes:
         after: where all extraction windows begin. By default each begins at its source's stored
             watermark, less the entity's lookback.
-        revision: raise it to load corrected exports of the same day as new batches.
+        revision: raise it to load corrected exports of the same day. They are cut by the first
+            revision's windows, and once through the gate take the place of its batches.
+        initial_load: a source without a watermark sends its history, whose age then only warns.
     """
 
     lake: Lake
@@ -75,6 +80,7 @@ class DailyRun:
     entities: Sequence[Entity] = RETAIL
     after: datetime | None = None
     revision: int = 1
+    initial_load: bool = False
 
     @property
     def run_id(self) -> str:
@@ -93,6 +99,7 @@ class DailyRun:
         """
         with Scratch(self.lake.spark) as scratch:
             extract = replace(extract, exports=scratch.keep(extract.exports))
+            extract.alert_on_blocked(self.lake, self.run_id)
             self._open_batches(extract, today or datetime.now(UTC).date())
             steps = {
                 "LANDED": partial(self._land, extract),
@@ -113,9 +120,28 @@ class DailyRun:
                     return None
         return self._finish()
 
+    def catch_up(self, extract: bronze.Extract, last: date) -> list[
+        tuple[DailyRun, alerts.Freshness]
+    ]:
+        """Run the nights from this one to the data date `last`; returns each with its verdict.
+
+        Each is ingested under the morning after its data date, and starts from the watermarks
+        that the nights before it have stored.
+        """
+        nights = [replace(self, data_date=day) for day in date_range(self.data_date, last)]
+        nights[1:] = (replace(night, after=None) for night in nights[1:])
+        return [(night, night.run(extract, night.ceiling.date())) for night in nights]
+
+    def extraction_start(self, source_name: str, entities: Sequence[Entity]) -> datetime | None:
+        """How far back a source must be read to fill this run's windows; None for all the way."""
+        if self.revision > 1:
+            return watermarks.extraction_start(self._earlier_revisions(), source_name, entities)
+        reached = watermarks.control_table(self.lake).read()
+        return self.after or watermarks.extraction_start(reached, source_name, entities)
+
     def batches(self) -> DataFrame:
         """The batches of this run."""
-        return self._batch_table().read([self.run_id]).drop("run_id")
+        return batch_table(self.lake).read([self.run_id]).drop("run_id")
 
     def report(self) -> DataFrame:
         """One row per landed batch: its rows in each layer, and the stage that it is at."""
@@ -140,8 +166,11 @@ class DailyRun:
 
     def held_back(self) -> DataFrame:
         """The batches that wait at the quality gate; after a whole run, those that failed it."""
-        waiting = self.lake.registry.with_next_stage(self.batches())
-        return waiting.where(F.col("next_stage") == "DQ_PASSED").drop("next_stage")
+        return self._waiting().where(F.col("next_stage") == "DQ_PASSED").drop("next_stage")
+
+    def _waiting(self) -> DataFrame:
+        standing = self.batches().join(withdrawn_table(self.lake).read(), marks.BATCH, "left_anti")
+        return self.lake.registry.with_next_stage(standing)
 
     def _dates(self) -> list[date]:
         return partition_values(self.batches(), "ingest_date")
@@ -149,22 +178,28 @@ class DailyRun:
     def _manifests(self, batches: DataFrame, dates: Sequence[date]) -> DataFrame:
         return bronze.manifests(self.lake, dates).join(batches, "batch_id", "left_semi")
 
-    def _batch_table(self) -> PublishedTable:
-        return self.lake.table("registry/batches", partition_by=["run_id"], schema=BATCH_SCHEMA)
+    def _earlier_revisions(self) -> DataFrame:
+        earlier = (replace(self, revision=number).run_id for number in range(1, self.revision))
+        return batch_table(self.lake).read(earlier).drop("run_id")
 
     def _open_batches(self, extract: bronze.Extract, today: date) -> None:
         """Give a batch to every export that has none in this run yet."""
         watermark = self.after or watermarks.control_table(self.lake).read()
         new = extract.new_batches(today, watermark, self.ceiling)
+        new = new.withColumn("look_back", F.lit(self.after is None))
+        if self.revision > 1:
+            windows = self._earlier_revisions().drop("batch_id").distinct()
+            corrected = new.select(*EXPORT, "batch_id").join(windows, EXPORT)
+            new = new.join(windows, EXPORT, "left_anti").unionByName(corrected)
         new = new.join(self.batches(), EXPORT, "left_anti")
-        self._batch_table().append(new.withColumn("run_id", F.lit(self.run_id)))
+        batch_table(self.lake).append(new.withColumn("run_id", F.lit(self.run_id)))
 
     def _due(self, stop: Stop | None, scratch: Scratch) -> dict[str, Work]:
         """What the registry shows as waiting, by the stage that it waits for.
 
         The batches stay on the cluster; one row per stage is collected.
         """
-        waiting = self.lake.registry.with_next_stage(self.batches())
+        waiting = self._waiting()
         next_stage = F.col("next_stage")
         if stop and stop.entities is not None:
             goes_on = (next_stage != stop.stage) | F.col("entity").isin(list(stop.entities))
@@ -183,57 +218,56 @@ class DailyRun:
     def _land(self, extract: bronze.Extract, work: Work) -> None:
         """A batch whose export is not in this extract stays open, instead of landing empty."""
         at_hand = work.batches.join(extract.exports, EXPORT, "left_semi")
-        bronze.land(self.lake, extract, self.batches(), at_hand, look_back=self.after is None)
+        bronze.land(self.lake, extract, self.batches(), at_hand, F.col("look_back"))
 
     def _validate(self, work: Work) -> None:
         found = digests(bronze.objects(self.lake, work.dates))
         arrival.validate(self.lake, self._manifests(work.batches, work.dates), found)
 
     def _catalogue(self, work: Work) -> None:
-        objects = bronze.objects(self.lake, work.dates)
-        raw_store.refresh_catalogue(self.lake, objects, complete=False)
+        raw_store.catalogue_validated(self.lake, self._manifests(work.batches, work.dates))
         self.lake.registry.mark(work.batches, "CRAWLED")
 
     def _transform(self, work: Work) -> None:
-        """Silver replaces whole dates, so it takes every validated batch of these dates."""
-        with arrival.validated_rows(self.lake, work.entities, work.dates) as raw:
-            silver.run(self.lake, raw, work.dates, within=versions.PER_BATCH)
+        """Only the due batches are read and replaced. Columns that they add are kept."""
+        with Scratch(self.lake.spark) as scratch:
+            listing = scratch.keep(self._manifests(work.batches, work.dates))
+            raw = arrival.intact_rows(self.lake, work.entities, work.dates, listing)
+            delivery = silver.Delivery(silver.DATABASE, work.batches)
+            silver.run(self.lake, raw, work.dates, versions.PER_BATCH, delivery=delivery)
         self.lake.registry.mark(work.batches, "TRANSFORMED")
 
     def _check(self, work: Work) -> None:
-        """Gate each source on its own rows. Parents may have come from any source."""
-        days_before = {day - timedelta(days=1) for day in work.dates} - set(work.dates)
-        known = (work.batches, bronze.manifests(self.lake, days_before))
-        origins = union_all(batches.select("batch_id", "source_name") for batches in known)
-        sourced = {
-            entity: self._silver(entity, [*work.dates, *days_before], origins)
-            for entity in work.entities
-        }
-        named = {link.parent for entity in work.entities for link in entity.links if link.gated}
-        parents = {e: self.lake.silver(e).read() for e in self.entities if e.name in named}
-        results = gate.run(self.lake, sourced, work.dates, parents, per=["source_name"])
-        failing = results.where(~F.col("date_passed"))
-        self.lake.registry.mark(work.batches.join(failing, "source_name", "left_anti"), "DQ_PASSED")
+        passing = passing_by_source(self.lake, *work, self.entities, self.initial_load)
+        self.lake.registry.mark(passing, "DQ_PASSED")
 
     def _load(self, work: Work) -> None:
         """If several sources send a key, the greatest source name wins.
 
-        A night that is resumed after a later one leaves that one's rows in place.
+        A night that is resumed or corrected after a later one leaves that one's rows in place.
         """
+        if self.revision > 1:
+            self._load_corrections(work)
+            return
 
         def load(entity: Entity) -> None:
-            table, batches = GoldTable(self.lake, entity), work.of(entity)
+            table = GoldTable(self.lake, silver.as_stored(self.lake, entity))
             later = table.read().where(F.col("ingest_date") > max(work.dates))
-            rows = self._silver(entity, work.dates, batches).join(later, [*entity.key], "left_anti")
-            table.load(rows, ahead=[F.col("source_name")])
-            self.lake.registry.mark(batches, "LOADED")
+            sources = work.of(entity).select("batch_id", "source_name")
+            rows = lookup(self.lake.silver(entity).read(work.dates), sources, "batch_id", "inner")
+            table.load(rows.join(later, [*entity.key], "left_anti"), ahead=[F.col("source_name")])
+            self.lake.registry.mark(work.of(entity), "LOADED")
 
         for_each(self.lake.spark, work.entities, load)
 
-    def _silver(self, entity: Entity, dates: Sequence[date], batches: DataFrame) -> DataFrame:
-        """The batches' silver rows, with their source."""
-        rows = self.lake.silver(entity).read(dates)
-        return rows.join(batches.select("batch_id", "source_name"), "batch_id")
+    def _load_corrections(self, work: Work) -> None:
+        """Withdraw what earlier revisions made of the same exports, from silver and from gold."""
+        replaced = self._earlier_revisions().join(work.batches, EXPORT, "left_semi")
+        withdraw(self.lake, replaced)
+        layers, rows = (self.lake.silver, self.lake.rejects), replaced["ingest_date", "batch_id"]
+        tables = (layer(entity) for entity in work.entities for layer in layers)
+        for_each(self.lake.spark, tables, lambda table: changes.delete(table, rows))
+        restate_gold(self.lake, work.entities, work.dates, work.batches, replaced)
 
     def _finish(self) -> alerts.Freshness:
         """Steps that no mark stands for. Every run takes them, so that a stop cannot skip one."""

@@ -10,9 +10,14 @@ from tillhouse.session import together
 from tillhouse.sources import event_pages
 from tillhouse.storage import changes
 from tillhouse.storage.lake import Lake
+from tillhouse.storage.published import PublishedTable
 from tillhouse.storage.scratch import Scratch
 
 
+def event_table(lake: Lake) -> PublishedTable:
+    return lake.table("silver/events", partition_by=["ingest_date"], sort_by=["event_id"])
+
+
 def ingest(lake: Lake, pages: DataFrame) -> DataFrame:
     """Bring the event table up to date with these pages, and return it.
 
@@ -20,7 +25,7 @@ def ingest(lake: Lake, pages: DataFrame) -> DataFrame:
     derived from that log, so pages may come again and in any order.
     """
     deliveries = lake.table("events/deliveries")
-    table = lake.table("silver/events", partition_by=["ingest_date"], sort_by=["event_id"])
+    table = event_table(lake)
     first_pages = deliveries.is_empty()
     with Scratch(lake.spark) as scratch:
         parsed = scratch.keep(event_pages.deliveries(pages))

@@ -2,22 +2,47 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.entities import BATCH_COLUMNS, Entity, Field
 from tillhouse.functions.values import mask
 from tillhouse.jobs import silver
-from tillhouse.operators import feeds
+from tillhouse.operators import feeds, versions
+from tillhouse.operators.frames import partition_values
 from tillhouse.session import together
+from tillhouse.sources import manifest_documents
 from tillhouse.storage import changes
 from tillhouse.storage.lake import Lake
-from tillhouse.storage.scratch import Scratch
+from tillhouse.storage.published import PublishedTable
+from tillhouse.storage.scratch import Scratch, materialize
+
+# Feeds are announced in a table of manifests, and uploads by a document beside their files.
+FEED, UPLOAD = "feed", "upload"
 
 # What is used of a manifest.
 MANIFEST_COLUMNS = [*BATCH_COLUMNS, "entity", "s3_prefix", "row_count", "files", "schema_fields"]
 
 
+def admission_table(lake: Lake) -> PublishedTable:
+    return lake.table("arrival/admissions")
+
+
+def uploaded_manifests(lake: Lake, objects: DataFrame) -> DataFrame:
+    """Each uploaded batch's first manifest. Unusable ones are stored apart, with the reason."""
+    upload = ["object_key", "modified_at"]
+    with Scratch(lake.spark) as scratch:
+        documents = objects.select(*upload, "body").where(manifest_documents.is_manifest())
+        parsed = scratch.keep(manifest_documents.parse_manifests(documents))
+        firsts = materialize(manifest_documents.first_per_batch(parsed))
+        undated = firsts.where(F.isnull("ingest_date")).select(*upload, F.lit("no_ingest_date"))
+        refused = manifest_documents.unusable(parsed).union(undated)
+        changes.append_new(lake.table("rejects/manifests"), refused, upload)
+    return firsts.dropna(subset="ingest_date").select(MANIFEST_COLUMNS)
+
+
 def admitted_records(
     lake: Lake, entity: Entity, manifests: DataFrame, objects: DataFrame, *added: Field
 ) -> DataFrame:
@@ -26,25 +51,33 @@ def admitted_records(
     `added` are columns beyond the entity's that some partners send. They are read as they come
     and never block a batch.
     """
-    admissions = lake.table("arrival/admissions")
+    admissions = admission_table(lake)
     changes.upsert(admissions, feeds.admissions(manifests, objects, entity), ["batch_id"])
     admitted = manifests.join(admissions.read().where("ok"), "batch_id", "left_semi")
     return feeds.feed_records(admitted, objects, entity.extended(*added))
 
 
 def publish(
-    lake: Lake, entity: Entity, manifests: DataFrame, objects: DataFrame, *added: Field
+    lake: Lake,
+    entity: Entity,
+    manifests: DataFrame,
+    objects: DataFrame,
+    *added: Field,
+    channel: str = FEED,
+    within: Sequence[str] = versions.PER_DATE,
 ) -> DataFrame:
-    """Publish the admitted records to silver, and return their dates as stored.
+    """Publish the admitted records to silver, and return their ingest dates as stored.
 
-    `manifests` must hold all batches of the ingest dates that it touches, as those are replaced.
+    Only the batches in `manifests` are replaced, so other channels can share the table.
     """
-    extended = entity.extended(*added)
+    extended, delivery = entity.extended(*added), silver.Delivery(channel, manifests)
+    dates = partition_values(manifests, "ingest_date")
     with Scratch(lake.spark) as scratch:
         records = scratch.keep(admitted_records(lake, entity, manifests, objects, *added))
+        fitting = records.where(~F.col("overlong"))
         published, _ = together(
             lake.spark,
-            lambda: silver.publish(lake, extended, records.where(~F.col("overlong"))),
+            lambda: silver.publish(lake, extended, fitting, dates, within, delivery),
             lambda: _set_aside(lake, extended, records.where("overlong"), manifests),
         )
     return published

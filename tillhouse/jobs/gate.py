@@ -42,6 +42,23 @@ def passed_dates(results: DataFrame) -> list[date]:
     return partition_values(results.where("date_passed"), "ingest_date")
 
 
+def record_failures(lake: Lake, results: DataFrame) -> DataFrame:
+    """Add the checks that block a date to the record of such, and return them."""
+    failed = results.where(F.col("status") == "fail").drop("status", "date_passed")
+    return lake.table("audit/blocked_dates").append(failed)
+
+
+def update_blocked_dates(
+    lake: Lake, passed: Sequence[date], failed: DataFrame | None = None
+) -> list[date]:
+    """Keep the list of ingest dates whose published silver may not be loaded, and return it."""
+    table = lake.table("registry/blocked_dates", schema="ingest_date date")
+    blocked = table.read().where(~on_dates("ingest_date", passed))
+    if failed is not None:
+        blocked = blocked.union(failed.select("ingest_date")).distinct()
+    return partition_values(table.replace(blocked).read(), "ingest_date")
+
+
 def enforce(results: DataFrame) -> None:
     """Raise `QualityGateError` if a check failed, naming each such check and its total."""
     failed = results.where(F.col("status") == "fail")

@@ -55,9 +55,26 @@ class GoldTable(KeyedTable):
         with Scratch(self.table.spark) as staging:
             staged = staging.keep(newest(silver, self.entity, ahead=ahead))
             if retried is not None:
-                retried = staging.keep(retried.select("batch_id").distinct())
+                former = self.read().join(retried.select("batch_id").distinct(), "batch_id")
+                retried = staging.keep(former.select(*self.entity.key))
             return self.prepare_upsert(staged, retried)
 
+    def restate(
+        self, silver: DataFrame, dates: Sequence[date], ahead: Sequence[Column] = ()
+    ) -> None:
+        """Choose anew for every key that gold or silver has under these ingest dates.
+
+        `silver` holds all versions that gold may draw on, of any date. A key that has none left
+        goes. Removals and upserts are published as one change.
+        """
+        key, concerned = list(self.entity.key), on_dates("ingest_date", dates)
+        with Scratch(self.table.spark) as staging:
+            new, old = (rows.where(concerned).select(key) for rows in (silver, self.read()))
+            keys = staging.keep(new.union(old).distinct())
+            staged = newest(silver.join(keys, key, "left_semi"), self.entity, ahead=ahead)
+            self.publish(self.prepare_upsert(staging.keep(staged), keys))
+        self.refresh_statistics()
+
     def refresh_statistics(self) -> None:
         """Measure again the key ranges whose files changed since they were last measured."""
         release = self.table.current()
@@ -86,15 +103,17 @@ def load_behind_gate(
         return rows.select("batch_id", "ingest_date")
 
     results = gate.run(lake, silver, dates)
-    passed = on_dates("ingest_date", gate.passed_dates(results))
+    passed_dates = gate.passed_dates(results)
+    passed = on_dates("ingest_date", passed_dates)
     asked = F.lit(True) if dates is None else on_dates("ingest_date", dates)
     batches = per_entity(silver, batch_dates).where(asked).groupBy("entity", "batch_id")
-    blocked = results.where(F.col("status") == "fail").drop("status", "date_passed")
     with Scratch(lake.spark) as scratch:
         cleared, _ = together(
             lake.spark,
             lambda: scratch.keep(batches.agg(F.bool_and(passed).alias("passed")).where("passed")),
-            lambda: lake.table("audit/blocked_dates").append(blocked),
+            lambda: gate.update_blocked_dates(
+                lake, passed_dates, gate.record_failures(lake, results)
+            ),
         )
         lake.registry.mark(cleared, "DQ_PASSED")
 

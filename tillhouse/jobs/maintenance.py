@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import calendar
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.entities import Entity
+from tillhouse.functions.object_keys import folder_of
+from tillhouse.jobs import arrival, bronze
 from tillhouse.jobs.gold import GoldTable
 from tillhouse.operators.frames import union_all
 from tillhouse.policy import SILVER_RETENTION_MONTHS, TARGET_FILE_BYTES
@@ -19,6 +21,14 @@ from tillhouse.storage.lake import Lake
 from tillhouse.storage.published import PublishedTable
 from tillhouse.storage.scratch import Scratch
 
+# The tables that gain a folder with every run.
+LOGS = (
+    *("registry/marks", "registry/withdrawn", "arrival/verdicts", "catalogue/ledger"),
+    *("audit/silver", "audit/quality", "audit/blocked_dates", "audit/compaction"),
+    *("monitoring/alerts", "monitoring/gold_freshness/daily_runs", "retention/silver"),
+    *("events/deliveries", "rejects/events", "rejects/event_pages", "rejects/manifests"),
+)
+
 
 def compact(
     lake: Lake,
@@ -68,13 +78,17 @@ def _one_task_per_file(rows: DataFrame, entity: Entity, plan: DataFrame, tasks:
     return spread.select(rows.columns)
 
 
-def compact_registry(lake: Lake) -> None:
-    """Merge the many small appends of the registry, which every stage of every run reads."""
-    marks = lake.registry.table
-    base = marks.current()
-    if len(base.folders) > 1:
-        merged = marks.draft(marks.read(release=base).hint("rebalance"))
-        marks.publish(base.followed_by(merged, replacing=None))
+def compact_logs(lake: Lake) -> None:
+    """Merge the many small appends of the registry and the other logs into one folder each."""
+
+    def merge(name: str) -> None:
+        table = lake.table(name)
+        base = table.current()
+        if len(base.folders) > 1:
+            merged = table.draft(table.read(release=base).hint("rebalance"))
+            table.publish(base.followed_by(merged, replacing=None))
+
+    for_each(lake.spark, (name for name in LOGS if lake.files.exists(lake.path(name))), merge)
 
 
 def retention_cutoff(as_of: date, months: int = SILVER_RETENTION_MONTHS) -> date:
@@ -118,3 +132,17 @@ def unused_folders(lake: Lake, entities: Sequence[Entity]) -> list[str]:
     """
     layers = (lake.silver, lake.rejects, lambda entity: GoldTable(lake, entity).table)
     return [path for layer in layers for entity in entities for path in layer(entity).unused()]
+
+
+def unused_raw_files(lake: Lake) -> Iterator[str]:
+    """The landed files that no job reads, for the store to delete.
+
+    They have a copy in quarantine, or are left from before their batch was landed in fewer files.
+    """
+    dates = [path.rpartition("=")[2] for path in lake.files.matching(lake.path("manifests/date=*"))]
+    manifests, key = bronze.manifests(lake, dates), F.col("object_key")
+    listed = manifests.select(F.explode("files.object_key"))
+    used = listed.subtract(arrival.quarantined(lake).select(key))
+    files = bronze.objects(lake, dates).select(key, folder_of(key).alias("folder"))
+    landed = files.join(manifests.select(bronze.batch_folder().alias("folder")), "folder")
+    return (lake.path(name) for (name,) in landed.select(key).subtract(used).toLocalIterator())

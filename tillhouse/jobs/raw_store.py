@@ -44,6 +44,11 @@ def refresh_catalogue(lake: Lake, objects: DataFrame, complete: bool = True) ->
     return catalogue.read()
 
 
+def catalogue_validated(lake: Lake, manifests: DataFrame) -> None:
+    """Register the folders of batches that have passed validation."""
+    changes.upsert(lake.table("catalogue/folders"), raw_store.validated_folders(manifests), FOLDER)
+
+
 def _log_vanished(lake: Lake, folders: DataFrame) -> None:
     noticed = folders.withColumn("noticed_at", F.current_timestamp())
     if count := changes.append_new(lake.table("catalogue/vanished"), noticed, FOLDER).count():

@@ -1,23 +1,24 @@
 """The silver job: raw rows become typed, masked, de-duplicated Parquet, plus their rejects.
 
-Work is done by whole ingest dates. A date's silver rows and rejects are replaced together with
-whatever they held, so a retry or a backfill never adds a row twice and no other date changes.
+A call replaces either whole ingest dates, or within them the batches of one `Delivery`. Either
+way a retry or a backfill never adds a row twice, and no other date changes.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.entities import Entity
+from tillhouse.entities import BATCH_COLUMNS, Entity
 from tillhouse.functions.times import date_range, on_dates
 from tillhouse.operators import conform, marks, versions
 from tillhouse.operators.frames import EntityFrames, empty_frame, partition_values, union_all
+from tillhouse.operators.joins import lookup
 from tillhouse.session import for_each
 from tillhouse.storage import changes
 from tillhouse.storage.lake import Lake
@@ -30,6 +31,19 @@ AUDIT_SCHEMA = (
     "entity string, ingest_date date, rows_in bigint, bad_cast bigint, null_mandatory bigint, "
     "exact_repeats bigint, duplicate_pk bigint, rows_out bigint"
 )
+# The channel of the retailer's own sources, and of rows that name none.
+DATABASE = "database"
+
+
+class Delivery(NamedTuple):
+    """Batches (batch_id, entity) that came by one channel.
+
+    Their rows in silver and rejects are replaced, or removed if they now have none. Rows of other
+    batches stay, and compete with theirs only where both have a key that must be unique.
+    """
+
+    channel: str
+    batches: DataFrame
 
 
 def run(
@@ -38,6 +52,7 @@ def run(
     dates: Sequence[date] | None = None,
     within: Sequence[str] = versions.PER_DATE,
     keep_added_columns: bool = False,
+    delivery: Delivery | None = None,
 ) -> DataFrame:
     """Process some or all ingest dates of each entity; returns the stored account of every row.
 
@@ -50,17 +65,31 @@ def run(
         conform.readings(rows, entity)
 
     def process(entity: Entity) -> DataFrame:
-        rows = _of_dates(raw[entity], dates)
-        cleaned = _clean(lake, entity, rows, within)
-        if cleaned.dates():
-            cleaned.publish(dates)
+        typed = scratch.keep(conform.judged_rows(_of_dates(raw[entity], dates), entity))
+        cleaned = _clean(lake, entity, typed, within, delivery)
+        if cleaned.dates() or delivery:
+            cleaned.beside_others(delivery, dates, within).publish(dates)
         else:
             log.warning("%s has no raw rows for these dates and is skipped", entity.name)
-        return _fates(entity, rows, cleaned.kept, cleaned.rejects.read())
+        return _fates(entity, typed, cleaned.kept, cleaned.rejects.read())
+
+    with Scratch(lake.spark) as scratch:
+        account = _account(union_all(for_each(lake.spark, raw, process)))
+        stamped = account.withColumn("processed_at", F.current_timestamp())
+        return lake.table("audit/silver").append(stamped).drop("processed_at")
 
-    account = _account(union_all(for_each(lake.spark, raw, process)))
-    stamped = account.withColumn("processed_at", F.current_timestamp())
-    return lake.table("audit/silver").append(stamped).drop("processed_at")
+
+def prepare(
+    lake: Lake,
+    entity: Entity,
+    raw: DataFrame,
+    within: Sequence[str] = versions.PER_DATE,
+    delivery: Delivery | None = None,
+) -> Cleaned:
+    """Write silver rows and rejects without publishing them, so that they can be checked first."""
+    with Scratch(lake.spark) as scratch:
+        typed = scratch.keep(conform.judged_rows(raw, entity))
+        return _clean(lake, entity, typed, within, delivery)
 
 
 def publish(
@@ -69,13 +98,15 @@ def publish(
     raw: DataFrame,
     dates: Sequence[date] | None = None,
     within: Sequence[str] = versions.PER_DATE,
+    delivery: Delivery | None = None,
 ) -> DataFrame:
     """Replace the dates, by default all that have raw rows, and return their silver rows.
 
     A key keeps one version `within` a date, or within a batch with `versions.PER_BATCH`. A
-    listed date that has no rows left is emptied.
+    listed date that has no rows left is emptied, of the `delivery` alone if there is one.
     """
-    cleaned = _clean(lake, entity, _of_dates(raw, dates), within)
+    cleaned = prepare(lake, entity, _of_dates(raw, dates), within, delivery)
+    cleaned = cleaned.beside_others(delivery, dates, within)
     cleaned.publish(dates)
     return cleaned.kept
 
@@ -85,6 +116,18 @@ def backfill(lake: Lake, entity: Entity, raw: DataFrame, first: date, last: date
     publish(lake, entity, raw, date_range(first, last))
 
 
+def as_stored(lake: Lake, entity: Entity) -> Entity:
+    """The entity with the columns that sources have added to its silver table."""
+    columns = lake.silver(entity).read(partitions=[]).drop("deliveries", "channel")
+    return conform.with_added_columns(entity, columns)
+
+
+def with_channel(rows: DataFrame) -> DataFrame:
+    """Rows of silver or rejects, each with its `channel`."""
+    stored = F.col("channel") if "channel" in rows.columns else F.lit(None)
+    return rows.withColumn("channel", F.coalesce(stored, F.lit(DATABASE)))
+
+
 def run_batches(
     lake: Lake, raw: EntityFrames, manifests: DataFrame, batch_ids: Sequence[str] | None = None
 ) -> DataFrame:
@@ -133,7 +176,10 @@ class _Draft(NamedTuple):
         return self.table.read(release=self.written)
 
 
-class _Cleaned(NamedTuple):
+class Cleaned(NamedTuple):
+    """Silver rows and rejects that wait to be published. `kept` reads the former."""
+
+    entity: Entity
     silver: _Draft
     rejects: _Draft
     kept: DataFrame
@@ -142,25 +188,84 @@ class _Cleaned(NamedTuple):
         """The ingest dates that had raw rows, since each of those left a row on one side."""
         return {*self.silver.written.partitions(), *self.rejects.written.partitions()}
 
-    def publish(self, dates: Sequence[date] | None) -> None:
+    def publish(self, dates: Collection[date] | None) -> None:
+        """Put the rows of some or all of its dates in place of what the tables hold for them."""
         replaced = self.dates() if dates is None else dates
         for table, written in (self.rejects, self.silver):
-            table.publish(table.current().followed_by(written, replaced))
+            chosen = Release(schema=written.schema, folders=written.folders_in(replaced))
+            table.publish(table.current().followed_by(chosen, replaced))
+
+    def beside_others(
+        self, delivery: Delivery | None, dates: Collection[date] | None, within: Sequence[str]
+    ) -> Cleaned:
+        """These rows together with those that other batches have on the same dates."""
+        dates, drafts = self.dates() if dates is None else dates, (self.silver, self.rejects)
+        if not delivery or not any(draft.table.current().folders_in(dates) for draft in drafts):
+            return self
+        owner = ["batch_id", "channel"]
+        own = delivery.batches.where(F.col("entity") == self.entity.name)
+        own = own.select("batch_id", F.lit(delivery.channel).alias("channel"))
+        stored = [with_channel(draft.table.read(dates)) for draft in drafts]
+        kept, refused = (
+            draft.read().unionByName(rows.join(own, owner, "left_anti"), allowMissingColumns=True)
+            for draft, rows in zip(drafts, stored)
+        )
+        with Scratch(kept.sparkSession) as scratch:
+            if "batch_id" not in within:
+                group = [*self.entity.key, *within]
+                former = stored[0].join(own, owner, "left_semi")
+                touched = self.kept.select(group).union(former.select(group))
+                kept, refused = _compete(self.entity, kept, refused, touched, scratch)
+            silver, rejects = (
+                _Draft(draft.table, draft.table.draft(rows))
+                for draft, rows in zip(drafts, (kept, refused))
+            )
+        return Cleaned(self.entity, silver, rejects, silver.read())
+
+
+def _clean(
+    lake: Lake, entity: Entity, typed: DataFrame, within: Sequence[str], delivery: Delivery | None
+) -> Cleaned:
+    """Write the winners, and then look for losers only among keys that came more than once."""
 
+    def drafted(table: PublishedTable, rows: DataFrame) -> _Draft:
+        stamped = rows.withColumn("channel", F.lit(delivery.channel)) if delivery else rows
+        return _Draft(table, table.draft(stamped))
 
-def _clean(lake: Lake, entity: Entity, raw: DataFrame, within: Sequence[str]) -> _Cleaned:
-    """Write the winners, and then look for losers only among keys that came more than once."""
-    sound, deliveries = conform.sound_rows(raw, entity), F.count("*").alias("deliveries")
-    winners = versions.newest(sound, entity, within, measures=[deliveries])
-    silver = _Draft(lake.silver(entity), lake.silver(entity).draft(winners))
+    sound = typed.where(F.isnull("reject_reason")).drop("reject_reason")
+    winners = versions.newest(sound, entity, within, measures=[F.count("*").alias("deliveries")])
+    silver = drafted(lake.silver(entity), winners)
     kept = silver.read()
-    with Scratch(lake.spark) as scratch:
-        contested = scratch.keep(kept.where(F.col("deliveries") > 1))
-        losers = versions.superseded(raw, contested, entity, within)
-        duplicates = losers.withColumn("reject_reason", F.lit("duplicate_pk"))
-        refused = conform.unsound_rows(raw, entity).unionByName(duplicates)
-        rejects = _Draft(lake.rejects(entity), lake.rejects(entity).draft(refused))
-    return _Cleaned(silver, rejects, kept)
+    losers = versions.superseded(sound, kept.where(F.col("deliveries") > 1), entity, within)
+    duplicates = losers.withColumn("reject_reason", F.lit("duplicate_pk"))
+    refused = typed.dropna(subset="reject_reason").unionByName(duplicates)
+    return Cleaned(entity, silver, drafted(lake.rejects(entity), refused), kept)
+
+
+def _compete(
+    entity: Entity, kept: DataFrame, refused: DataFrame, touched: DataFrame, scratch: Scratch
+) -> tuple[DataFrame, DataFrame]:
+    """Choose anew among all versions of the touched keys, those that had lost included.
+
+    Of versions that are equal in everything, the retailer's own wins.
+    """
+    group, reason = touched.columns, F.col("reject_reason")
+    technical = {*entity.key, *BATCH_COLUMNS, "deliveries", "channel"}
+    values = [name for name in kept.columns if name not in technical]
+    standing = F.struct(versions.version(values), F.col("channel") == DATABASE, "channel")
+    contends = reason.isNull() | (reason == "duplicate_pk")
+    rows = kept.unionByName(refused, allowMissingColumns=True)
+    rows = rows.withColumn("_standing", F.when(contends, standing))
+    contests = rows.join(touched, group, "left_semi").groupBy(group)
+    wins = F.col("_standing") == F.col("_best")
+    rows = scratch.keep(
+        lookup(rows, contests.agg(F.max("_standing").alias("_best")), group)
+        .withColumn("reject_reason", F.when(~wins, "duplicate_pk").when(wins.isNull(), reason))
+        .drop("_standing", "_best")
+        .fillna(1, "deliveries")
+    )
+    winners, others = rows.where(reason.isNull()), rows.where(reason.isNotNull())
+    return winners.drop("reject_reason"), others.drop("deliveries")
 
 
 def _of_dates(raw: DataFrame, dates: Sequence[date] | None) -> DataFrame:

@@ -38,9 +38,11 @@ def advance(lake: Lake, manifests: DataFrame) -> DataFrame:
     return control.replace(watermarks.control_table(windows.unionByName(reached))).read()
 
 
-def extraction_start(lake: Lake, source_name: str, entities: Sequence[Entity]) -> datetime | None:
+def extraction_start(
+    table: DataFrame, source_name: str, entities: Sequence[Entity]
+) -> datetime | None:
     """How far back a source must be read for all its entities; None if one has no watermark."""
-    stored = control_table(lake).read().where(F.col("source_name") == source_name)
+    stored = table.where(F.col("source_name") == source_name)
     reached = dict(stored.select("entity", F.unix_micros("watermark")).dropna().collect())
     timed = [entity for entity in entities if entity.event_time]
     if not timed or any(entity.name not in reached for entity in timed):

@@ -7,35 +7,47 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions import object_keys
 from tillhouse.functions.logic import holds
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import KeyFilter, lookup
+
+VERDICT_SUBJECT = ["batch_id", "entity", "s3_prefix", "row_count"]
 
 
 def digests(objects: DataFrame) -> DataFrame:
     """Size and MD5 in place of the body, taken where the object is read and before any shuffle."""
-    measures = {"byte_count": F.octet_length("body").cast("bigint"), "checksum": F.md5("body")}
-    return objects.withColumns(measures).drop("body")
+    if "byte_count" not in objects.columns:
+        objects = objects.withColumn("byte_count", F.octet_length("body").cast("bigint"))
+    return objects.withColumn("checksum", F.md5("body")).drop("body")
+
+
+def listed_by(manifests: DataFrame, objects: DataFrame) -> DataFrame:
+    """The objects that the manifests list, and perhaps a few more, chosen at the scan."""
+    listed = manifests.select(F.explode("files.object_key").alias("object_key"))
+    return objects.where(KeyFilter.of(listed, F.col("object_key")).admits(F.col("object_key")))
 
 
-def verdicts(manifests: DataFrame, found: DataFrame) -> DataFrame:
+def verdicts(manifests: DataFrame, found: DataFrame, checksums: bool = True) -> DataFrame:
     """Whether each batch is `ok`, and otherwise the `reason`: its first fault in list order.
 
-    `found` holds the `digests` of the landed objects. Unlisted objects don't matter.
+    `found` holds the `digests` of the landed objects. Unlisted objects don't matter. Without
+    `checksums`, the store's listing is enough and no object is read.
     """
-    batch = ["batch_id", "entity", "s3_prefix", "row_count"]
+    if checksums:
+        found = listed_by(manifests, found)
+    altered = F.lit(checksums) & ~holds(F.col("checksum") == F.col("claim.checksum"))
     has_rows = holds(F.col("row_count") > 0)
     entries = F.posexplode_outer(F.when(has_rows, F.col("files"))).alias("position", "claim")
-    claims = manifests.select(*batch, entries).withColumn("object_key", F.col("claim.object_key"))
+    claims = manifests.select(*VERDICT_SUBJECT, entries).select("*", "claim.object_key")
     fault = (
         F.when(F.col("byte_count").isNull(), "missing file ")
         .when(~holds(F.col("byte_count") == F.col("claim.byte_count")), "size mismatch on ")
-        .when(~holds(F.col("checksum") == F.col("claim.checksum")), "checksum mismatch on ")
+        .when(altered, "checksum mismatch on ")
     )
     message = F.concat(fault, F.coalesce("object_key", F.lit("")))
     first_fault = F.min_by(message, F.when(fault.isNotNull(), F.col("position")))
     reason = F.when(~has_rows, "row_count is zero").otherwise(F.coalesce(first_fault, F.lit("ok")))
     return (
         lookup(claims, found.select("object_key", "byte_count", "checksum"), "object_key")
-        .groupBy(*batch)
+        .groupBy(VERDICT_SUBJECT)
         .agg(reason.alias("reason"))
         .withColumn("ok", F.col("reason") == "ok")
     )

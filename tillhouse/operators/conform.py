@@ -109,3 +109,18 @@ def unsound_rows(raw: DataFrame, entity: Entity) -> DataFrame:
     unreadable = any_of(reading.is_unreadable() for reading in fields if reading.is_parsed)
     reason = F.when(unreadable, "bad_cast").otherwise("null_mandatory").alias("reject_reason")
     return raw.where(~is_sound(fields)).select(*typed, *BATCH_COLUMNS, reason)
+
+
+def judged_rows(raw: DataFrame, entity: Entity) -> DataFrame:
+    """`sound_rows` and `unsound_rows` in one pass that parses each value once.
+
+    The `reject_reason` of a sound row is null.
+    """
+    fields = readings(raw, entity)
+    parsed = [reading for reading in fields if reading.is_parsed]
+    blank = (values.is_blank(reading.source).alias(f"_{n}") for n, reading in enumerate(parsed))
+    typed = raw.select(*_typed(fields, checked=False), *BATCH_COLUMNS, *blank)
+    unreadable = any_of(F.isnull(r.field.name) & ~F.col(f"_{n}") for n, r in enumerate(parsed))
+    missing = any_of(F.isnull(field.name) for field in entity.fields if field.required)
+    reason = F.when(unreadable, "bad_cast").when(missing, "null_mandatory")
+    return typed.select(*entity.columns, *BATCH_COLUMNS, reason.alias("reject_reason"))

@@ -45,16 +45,11 @@ def feed_records(manifests: DataFrame, objects: DataFrame, entity: Entity) -> Da
         F.array_size("schema_fields").alias("declared"),
         F.explode(F.array_distinct("files.object_key")).alias("object_key"),
     )
-    lines = (
-        objects.select("object_key", "body")
-        .join(listed, "object_key")
-        .select(*listed.columns, F.explode(delimited.record_lines(F.col("body"))).alias("line"))
-    )
+    line = F.explode(delimited.record_lines(F.col("body"))).alias("line")
+    lines = arrival.listed_by(manifests, objects).select("object_key", line)
+    lines = lines.join(listed, "object_key")
     split = lines.withColumn("fields", delimited.split_record(F.col("line"), entity.delimiter))
-    fields, positions = F.col("fields"), F.col("positions")
-    named = (
-        F.when(positions[i].isNotNull(), delimited.field_at(fields, positions[i])).alias(name)
-        for i, name in enumerate(entity.columns)
-    )
+    fields = F.col("fields")
+    named = delimited.fields_at(fields, F.col("positions"), entity.columns)
     overlong = (F.size(fields) > F.col("declared")).alias("overlong")
     return split.select(*named, *BATCH_COLUMNS, "object_key", overlong)

@@ -3,7 +3,7 @@
 null_check       rows that lack a required value
 duplicate_pk     keys that occur more than once
 row_count_delta  the change from the day before, if beyond the tolerance; only a warning
-freshness        rows whose event is older than the freshness limit
+freshness        rows whose event is older than the freshness limit; for history only a warning
 orphan_fk_*      rows whose gated parent had not arrived by that date
 """
 
@@ -20,7 +20,7 @@ from tillhouse.operators.frames import EntityFrames, per_entity, union_all
 from tillhouse.operators.joins import lookup
 from tillhouse.policy import FRESHNESS_DAYS, ROW_COUNT_TOLERANCE_PERCENT
 
-WARNINGS = ("row_count_delta",)
+WARNINGS = ("row_count_delta", "freshness_of_history")
 
 
 def count_jumped(today: Column, yesterday: Column) -> Column:
@@ -50,7 +50,8 @@ def run_checks(
     """Every check for every entity and ingest date, and whether the date passed as a whole.
 
     `per` names further columns, such as the source, whose groups pass or fail separately.
-    Parents are looked for in `parents`, or else among the rows being checked.
+    Parents are looked for in `parents`, or else among the rows being checked. Rows with a
+    true `is_history` are part of a source's first load, and are expected to be old.
     """
     unit = [*per, "ingest_date"]
     keys = per_entity(silver, lambda rows, entity: _key_faults(rows, entity, unit))
@@ -59,6 +60,7 @@ def run_checks(
         F.sum("incomplete").alias("null_check"),
         F.count_if(F.col("copies") > 1).alias("duplicate_pk"),
         F.sum("stale").alias("freshness"),
+        F.nullifzero(F.sum("history")).alias("freshness_of_history"),
     )
     today, yesterday = F.col("row_count"), day_before("row_count", ["entity", *per])
     delta = F.when(count_jumped(today, yesterday), jump_size(today, yesterday)).otherwise(0.0)
@@ -88,10 +90,12 @@ def _key_faults(rows: DataFrame, entity: Entity, unit: Sequence[str]) -> DataFra
     stale = F.lit(None).cast("boolean")
     if entity.event_time:
         stale = holds(F.datediff("ingest_date", entity.event_time) > FRESHNESS_DAYS)
+    is_history = F.col("is_history") if "is_history" in rows.columns else F.lit(False)
     keys = rows.groupBy(*unit, *entity.key).agg(
         F.count("*").alias("copies"),
         F.count_if(incomplete).alias("incomplete"),
-        F.sum(stale.cast("int")).alias("stale"),
+        F.sum(F.when(stale.isNotNull(), stale & ~is_history).cast("int")).alias("stale"),
+        F.count_if(stale & is_history).alias("history"),
     )
     return keys.drop(*entity.key)
 

@@ -2,34 +2,70 @@
 
 from __future__ import annotations
 
+import math
 from collections import ChainMap
 from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.entities import Entity
-from tillhouse.operators.frames import EntityFrames
+from tillhouse.operators.frames import EntityFrames, partition_values
 from tillhouse.session import for_each
 
 HOT_SHARE = 0.02
 SALTS_PER_PARTITION = 4
+FILTER_SLOTS = 2**19
 
 HotKeys = Mapping[str, Sequence]
 
 
 def frequent_values(rows: DataFrame, columns: Sequence[str], share: float = HOT_SHARE) -> HotKeys:
-    """Per column, every value that holds more than `share` of the rows, and perhaps a few more.
+    """Per column, every value that holds `share` of the rows, and none that holds much less.
 
-    One pass in fixed memory: no list is longer than 1 / share.
+    One pass in fixed memory: a sketch counts each value, too high by under a tenth of the share.
     """
-    found = rows.freqItems(list(columns), share).first()
+    most = math.ceil(2 / share)
+    sketches = (F.expr(f"approx_top_k(`{name}`, {most}, {20 * most})") for name in columns)
+    total, *found = rows.agg(F.count("*"), *sketches).first()
     return {
-        column: sorted(value for value in values if value is not None)
-        for column, values in zip(columns, found)
+        column: sorted(
+            value for value, count in top if value is not None and count >= share * total
+        )
+        for column, top in zip(columns, found)
     }
 
 
+class KeyFilter(NamedTuple):
+    """A condition of bounded size that passes some keys, and few others as long as they are few.
+
+    Unlike a join it reaches the scan, so rows are dropped before anything is computed from them
+    and files before they are opened. An exact join must still follow.
+    """
+
+    slots: Sequence[int]
+
+    @classmethod
+    def of(cls, rows: DataFrame, key: Column) -> KeyFilter:
+        return cls(partition_values(rows, cls._slot(key)))
+
+    def admits(self, key: Column) -> Column:
+        if len(self.slots) > FILTER_SLOTS // 2:
+            return F.lit(True)
+        bits = min(32 << len(self.slots).bit_length(), FILTER_SLOTS)
+        flags = bytearray(bits // 8)
+        for used in self.slots:
+            flags[used % bits // 8] |= 1 << used % 8
+        slot = self._slot(key) % bits
+        byte = F.conv(F.hex(F.substring(F.lit(bytes(flags)), F.shiftright(slot, 3) + 1, 1)), 16, 10)
+        return F.getbit(byte.cast("int"), slot % 8) == 1
+
+    @staticmethod
+    def _slot(key: Column) -> Column:
+        return F.pmod(F.hash(key), FILTER_SLOTS)
+
+
 def hot_parents(tables: EntityFrames) -> HotKeys:
     """The `frequent_values` of every column that names a parent."""
 

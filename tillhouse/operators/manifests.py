@@ -8,8 +8,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.entities import WIDENINGS, Entity
+from tillhouse.entities import WIDENINGS, Entity, Field
 from tillhouse.functions.logic import any_of, holds, translate
+from tillhouse.operators.headers import added_columns
 
 
 def _listed_total(field: str) -> Column:
@@ -68,6 +69,13 @@ def defined_fields(entities: Sequence[Entity]) -> Column:
     return F.try_element_at(F.from_json(F.lit(json.dumps(listed)), kind), "entity")
 
 
+def as_declared(manifests: DataFrame, entities: Sequence[Entity]) -> list[Entity]:
+    """The entities, each extended by the text columns that its manifests add."""
+    declared = manifests.select("entity", F.col("schema_fields.field_name").alias("header"))
+    added = added_columns(declared, entities)
+    return [entity.extended(*map(Field, added[entity.name])) for entity in entities]
+
+
 def declared_position(name: Column | str) -> Column:
     """Where a manifest first declares the column, counted from 0; null if it doesn't."""
     position = F.array_position("schema_fields.field_name", name).cast("int")

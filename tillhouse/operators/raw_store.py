@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions import object_keys
 from tillhouse.functions.delimited import record_lines
 from tillhouse.operators.arrival import digests
-from tillhouse.operators.joins import lookup, salted_lookup
+from tillhouse.operators.joins import KeyFilter, lookup, salted_lookup
 from tillhouse.policy import RAW_ARCHIVE_DAYS, RAW_EXPIRY_DAYS
 
 FOLDER = ["source_name", "entity", "ingest_date", "batch_id"]
@@ -32,7 +32,8 @@ def batch_folders(files: DataFrame, only: DataFrame | None = None) -> DataFrame:
     records = F.size(record_lines(F.col("body")))
     files = files.withColumns({"bytes": F.octet_length("body"), "records": records})
     if only is not None:
-        files = files.join(only, FOLDER, "left_semi")
+        nearby = KeyFilter.of(only, F.col("batch_id")).admits(F.col("batch_id"))
+        files = files.where(nearby).join(only, FOLDER, "left_semi")
     return files.groupBy(*FOLDER).agg(
         F.count("*").alias("file_count"),
         F.sum("bytes").alias("byte_count"),
@@ -42,6 +43,18 @@ def batch_folders(files: DataFrame, only: DataFrame | None = None) -> DataFrame:
     )
 
 
+def validated_folders(manifests: DataFrame) -> DataFrame:
+    """`batch_folders` from manifests that are known to be true, without reading any file."""
+    files = manifests.select("arrived_at", F.inline("files"))
+    return data_files(files).groupBy(*FOLDER).agg(
+        F.count("*").alias("file_count"),
+        F.sum("byte_count").alias("byte_count"),
+        F.sum("row_count").alias("record_count"),
+        F.max("arrived_at").alias("last_modified"),
+        F.bit_xor(F.xxhash64("object_key", "arrived_at")).alias("fingerprint"),
+    )
+
+
 def received_files(objects: DataFrame) -> DataFrame:
     """The non-empty delimited files of each source, with a `content` hash in place of the body.
 

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.entities import BATCH_COLUMNS, Entity
-from tillhouse.operators.conform import sound_rows, with_typed_key
+from tillhouse.operators.conform import sound_rows
 
 PER_DATE = ("ingest_date",)
 PER_BATCH = ("ingest_date", "batch_id")
@@ -84,17 +84,13 @@ def newer_than(rows: DataFrame, stored: DataFrame, entity: Entity) -> DataFrame:
 
 
 def superseded(
-    raw: DataFrame, winners: DataFrame, entity: Entity, within: Sequence[str]
+    sound: DataFrame, winners: DataFrame, entity: Entity, within: Sequence[str]
 ) -> DataFrame:
     """The distinct sound rows that lost to one of the `winners`; a winner's copies didn't lose.
 
-    Only raw rows with a winner's key are parsed. Both sides should come straight from storage,
-    so that a hot key's partition can be split.
+    Both sides should come straight from storage, so that a hot key's partition can be split.
     """
     group = [*entity.key, *within]
     own_version = version(_value_columns(winners, entity))
-    rivals = with_typed_key(raw, entity).join(
-        winners.select(*group, own_version.alias("_winner")), group
-    )
-    contests = sound_rows(rivals, entity, keep=["_winner"])
+    contests = sound.join(winners.select(*group, own_version.alias("_winner")), group)
     return contests.where(own_version != F.col("_winner")).drop("_winner").distinct()

@@ -136,10 +136,9 @@ def _uploaded_manifests(objects: DataFrame) -> DataFrame:
 
 def upload_silver_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish to silver the orders that sources upload as files, each with a manifest beside it."""
-    objects = Inputs(spark, data_dir).table("landed_files")
-    announced = manifest_documents.first_per_batch(_uploaded_manifests(objects))
-    uploads = announced.where((F.col("entity") == ORDERS.name) & F.isnotnull("ingest_date"))
-    silver = feeds.publish(Lake.create(spark), ORDERS, materialize(uploads), objects)
+    lake, objects = Lake.create(spark), Inputs(spark, data_dir).table("landed_files")
+    uploads = feeds.uploaded_manifests(lake, objects).where(F.col("entity") == ORDERS.name)
+    silver = feeds.publish(lake, ORDERS, uploads, objects, channel=feeds.UPLOAD)
     return silver.select(*ORDERS.columns, "batch_id", "ingest_date")
 
 

@@ -19,6 +19,7 @@ MONTH_START = date(2026, 3, 1)
 FORECAST_START = date(2026, 3, 17)
 
 # Upkeep.
+FIRST_LOAD_DATE = date(2026, 3, 30)
 BACKFILL_FIRST = date(2025, 10, 1)
 BACKFILL_LAST = date(2026, 3, 15)
 SILVER_RETENTION_DATE = date(2026, 12, 15)

@@ -1,19 +1,25 @@
-"""The daily run over the sources' exports in `source_lines`."""
+"""Whole runs from the sources to gold."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.entities import ORDERS, RETAIL
+from tillhouse.entities import ORDER_ITEMS, ORDERS, PRODUCTS, RETAIL
+from tillhouse.jobs import channels
+from tillhouse.jobs.batches import batch_table
 from tillhouse.jobs.bronze import Extract
 from tillhouse.jobs.daily import DailyRun, Stop
 from tillhouse.jobs.gold import GoldTable
+from tillhouse.jobs.watermarks import control_table
 from tillhouse.operators import marks
-from tillhouse.plans.calendar import DATA_DATE, WINDOW_START
-from tillhouse.plans.inputs import Inputs
+from tillhouse.operators.extraction import EXPORT
+from tillhouse.operators.joins import lookup
+from tillhouse.plans.calendar import DATA_DATE, FIRST_LOAD_DATE, RUN_DATE, WINDOW_START
+from tillhouse.plans.inputs import Inputs, is_supplier_batch
 from tillhouse.storage.lake import Lake
 
 
@@ -50,3 +56,40 @@ def daily_run_resume(
     times_landed = F.col("landings").cast("int").alias("times_landed")
     orders = GoldTable(day.lake, ORDERS).read().join(landings, "batch_id")
     return orders.select(*ORDERS.columns, "source_name", "batch_id", times_landed)
+
+
+def first_load_catch_up(
+    spark: SparkSession, data_dir: str, first: date = FIRST_LOAD_DATE, last: date = RUN_DATE
+) -> DataFrame:
+    """Load each source's history under the ingest date `first`, then a night at a time to `last`.
+
+    Returns the gold orders with the source and night that loaded them, their number of items,
+    and that source's final watermark.
+    """
+    extract = Extract.from_lines(Inputs(spark, data_dir).table("source_lines"), RETAIL)
+    lake, a_day = Lake.create(spark), timedelta(days=1)
+    DailyRun(lake, first - a_day, initial_load=True).catch_up(extract, last - a_day)
+
+    reached = control_table(lake).read().select(*EXPORT, "watermark")
+    origins = batch_table(lake).read().select(*EXPORT, "batch_id").join(reached, EXPORT)
+    items = GoldTable(lake, ORDER_ITEMS).read()
+    lines = items.groupBy(F.col("order_item_order_id").alias("order_id")).count()
+    orders = GoldTable(lake, ORDERS).read().join(lines, "order_id", "left")
+    orders = lookup(orders, origins, "batch_id")
+    line_count = F.zeroifnull("count").alias("line_count")
+    return orders.select(*ORDERS.columns, "source_name", "ingest_date", line_count, "watermark")
+
+
+def all_sources_run(
+    spark: SparkSession, data_dir: str, dates: Sequence[date] | None = None
+) -> DataFrame:
+    """Take databases, feeds, uploads and event pages into one lake; count what became of each."""
+    inputs = Inputs(spark, data_dir)
+    supplied = inputs.manifests().where((F.col("entity") == PRODUCTS.name) & is_supplier_batch())
+    sources = (
+        channels.DatabaseBatches(inputs.all_raw()),
+        channels.PartnerFiles(inputs.table("landed_files"), supplied),
+        channels.EventPages(inputs.table("api_pages")),
+    )
+    intake = channels.Intake(Lake.create(spark), dates)
+    return intake.report(intake.run(sources))

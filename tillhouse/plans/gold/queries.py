@@ -9,12 +9,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.entities import CUSTOMERS, ORDER_ITEMS, ORDERS, RETAIL, Entity
-from tillhouse.jobs import gold
+from tillhouse.functions.times import date_range
+from tillhouse.jobs import backfill, gold
 from tillhouse.jobs.gold import GoldTable
-from tillhouse.operators import audits, customers, sales
+from tillhouse.jobs.silver import publish as publish_silver
+from tillhouse.operators import audits, customers, marks, sales
 from tillhouse.operators.frames import EntityFrames, per_entity
-from tillhouse.plans.calendar import HISTORY_END, LAST_INGEST_DATE, MONTH_START, RUN_DATE
-from tillhouse.plans.inputs import Inputs
+from tillhouse.operators.joins import lookup
+from tillhouse.plans.calendar import (
+    BACKFILL_FIRST,
+    BACKFILL_LAST,
+    HISTORY_END,
+    LAST_INGEST_DATE,
+    MONTH_START,
+    RUN_DATE,
+)
+from tillhouse.plans.inputs import Inputs, is_database_batch
 from tillhouse.session import for_each
 from tillhouse.storage.catalog import register_for_reporting
 from tillhouse.storage.lake import Lake
@@ -41,6 +51,38 @@ def gold_load_all(spark: SparkSession, data_dir: str) -> DataFrame:
     return per_entity({entity: GoldTable(lake, entity).read() for entity in silver}, owners)
 
 
+def backfill_to_gold(
+    spark: SparkSession, data_dir: str, first: date = BACKFILL_FIRST, last: date = BACKFILL_LAST
+) -> DataFrame:
+    """Replay orders and items with the batches once missed, and without those that don't add up.
+
+    The lake starts from the batches that the registry shows as loaded. Returns the batch that
+    supplies each key of gold before and after.
+    """
+    inputs, facts = Inputs(spark, data_dir), (ORDERS, ORDER_ITEMS)
+    lake = Lake.create(spark, earlier_marks=inputs.table("registry_log"))
+
+    def store(entity: Entity) -> DataFrame:
+        rows = inputs.raw(entity)
+        if entity in facts:
+            backfill.BronzeTables(lake, entity).store(rows)
+            loaded = marks.loaded_ids(lake.registry.log(), entity.name)
+            rows = lookup(rows, loaded, "batch_id", "left_semi")
+        return publish_silver(lake, entity, rows)
+
+    def owners(name: str) -> DataFrame:
+        stored = {entity: GoldTable(lake, entity).read() for entity in facts}
+        return per_entity(stored, lambda rows, e: rows[*e.key, "batch_id"].toDF("row_key", name))
+
+    entities = (CUSTOMERS, *facts)
+    gold.load_behind_gate(lake, dict(zip(entities, for_each(spark, entities, store))))
+    before, raw = owners("batch_before"), inputs.all_raw(facts)
+    balances = audits.reconcile_batches(raw, inputs.manifests(), is_database_batch())
+    withdrawn = materialize(balances.where(F.col("status") == "mismatch").select(marks.BATCH))
+    backfill.replay_dates(lake, facts, date_range(first, last), withdrawn)
+    return before.join(owners("batch_after"), ["entity", "row_key"], "full")
+
+
 def gold_load_orders(
     spark: SparkSession, data_dir: str, last_date: date = LAST_INGEST_DATE
 ) -> DataFrame:

@@ -59,6 +59,7 @@ SEVERITIES = {
     "run_over_budget": "P2",
     "stage_over_budget": "P2",
     "row_count_delta": "P2",
+    "schema_change": "P2",
     "quarantine": "P3",
 }
 ON_CALL_SEVERITIES = ("P1", "P2")

@@ -25,9 +25,9 @@ def read_exports(spark: SparkSession, root: str, entities: Sequence[Entity]) ->
 
     def read(entity: Entity) -> DataFrame:
         pattern = f"{root}/*/{entity.location or entity.name}"
-        if not (paths := files.expand(pattern)):
+        if not files.matches_any(pattern):
             raise MissingSourceError(f"no export found at {pattern}")
-        return _lines(spark.read.text(paths), files.qualified(root), entity)
+        return _lines(spark.read.text(pattern), files.qualified(root), entity)
 
     return union_all(map(read, entities))
 

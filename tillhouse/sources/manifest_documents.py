@@ -61,8 +61,14 @@ def first_per_batch(parsed: DataFrame) -> DataFrame:
     return parsed.where(names_batch()).groupBy("batch_id").agg(first).select("batch_id", "claims.*")
 
 
+def unusable(parsed: DataFrame) -> DataFrame:
+    """(object_key, modified_at, reason) for those of `parse_manifests` that name no batch."""
+    reason = F.when(F.col("readable"), "no_batch_named").otherwise("malformed").alias("reason")
+    return parsed.where(~names_batch()).select("object_key", "modified_at", reason).distinct()
+
+
 def write_manifests(manifests: DataFrame, root: str) -> None:
-    """Write each manifest as one document under ROOT/date=DATE/batch=ID, replacing its last.
+    """Write the manifests, a document per line, under ROOT/date=DATE/landing=TIME.
 
     They have a tree of their own because Spark cannot read a file named `_MANIFEST.json`.
     """
@@ -70,22 +76,21 @@ def write_manifests(manifests: DataFrame, root: str) -> None:
     documents = manifests.select(row.cast(DOCUMENT_SCHEMA).alias("document"))
     (
         documents.select("document.*")
-        .withColumns({"date": F.col("ingest_date"), "batch": F.col("batch_id")})
-        .repartition(manifests.sparkSession.sparkContext.defaultParallelism, "batch")
-        .write.partitionBy("date", "batch")
-        .option("partitionOverwriteMode", "dynamic")
-        .json(root, mode="overwrite", timestampFormat=TIME_FORMAT, ignoreNullFields=False)
+        .withColumns({"date": F.col("ingest_date"), "landing": F.unix_micros("arrived_at")})
+        .write.partitionBy("date", "landing")
+        .json(root, mode="append", timestampFormat=TIME_FORMAT, ignoreNullFields=False)
     )
 
 
 def read_manifests(spark: SparkSession, root: str, dates: Iterable[date]) -> DataFrame:
-    """What `write_manifests` wrote for these ingest dates, as a manifest table."""
+    """What `write_manifests` last wrote for each batch of these ingest dates, as a table."""
     folders = list(filter(Files(spark, root).exists, (f"{root}/date={day}" for day in dates)))
     if not folders:
         return empty_frame(spark, ROW_SCHEMA)
     schema = T.StructType.fromDDL(DOCUMENT_SCHEMA)
-    documents = spark.read.json(folders, schema=schema, recursiveFileLookup=True)
-    return documents.select(F.struct("*").cast(ROW_SCHEMA).alias("row")).select("row.*")
+    documents = spark.read.option("basePath", root).json(folders, schema=schema)
+    last = F.max_by(F.struct(*schema.names).cast(ROW_SCHEMA), "landing")
+    return documents.groupBy("batch_id").agg(last.alias("row")).select("row.*")
 
 
 def listed_files(objects: DataFrame) -> DataFrame:

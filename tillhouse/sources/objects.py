@@ -1,4 +1,4 @@
-"""Whole files as rows of (object_key, modified_at, body)."""
+"""Whole files as rows of (object_key, modified_at, body), with the `byte_count` of the listing."""
 
 from __future__ import annotations
 
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillhouse.operators.frames import empty_frame
 from tillhouse.storage.files import Files
 
-OBJECT_SCHEMA = "object_key string, modified_at timestamp, body binary"
+OBJECT_SCHEMA = "object_key string, modified_at timestamp, body binary, byte_count bigint"
 
 
 def path_below(qualified_root: str, file_path: str = "_metadata.file_path") -> Column:
@@ -25,7 +25,7 @@ def read_objects(spark: SparkSession, root: str, patterns: Sequence[str]) -> Dat
     Spark passes over files that are empty or whose name starts with '_' or '.'.
     """
     files = Files(spark, root)
-    paths = files.expand(*(f"{root}/{pattern}" for pattern in patterns))
+    paths = list(filter(files.matches_any, (f"{root}/{pattern}" for pattern in patterns)))
     if not paths:
         return empty_frame(spark, OBJECT_SCHEMA)
     found = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
@@ -33,4 +33,5 @@ def read_objects(spark: SparkSession, root: str, patterns: Sequence[str]) -> Dat
         path_below(files.qualified(root)).alias("object_key"),
         F.col("modificationTime").alias("modified_at"),
         F.col("content").alias("body"),
+        F.col("length").alias("byte_count"),
     )

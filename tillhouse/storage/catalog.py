@@ -2,60 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
-from itertools import batched
 from uuid import uuid4
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.entities import Entity
-from tillhouse.storage.files import Files
 from tillhouse.storage.lake import Lake
-from tillhouse.storage.scratch import Scratch
-
-PARTITIONS_PER_STATEMENT = 500
 
 
 def _literal(value: object) -> str:
     return "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def write_csv_to_folders(
-    rows: DataFrame, column: str, folders: Iterable[tuple[str, str]], options: Mapping[str, object]
-) -> None:
-    """In one job, overwrite each (value, folder) with the rows that have the value in `column`.
-
-    `partitionBy` can only make NAME=VALUE paths. The partitions of a table may lie anywhere, so
-    the folders are declared as those of an external table that exists for this write alone.
-    A value with a large share of the rows is written by several tasks.
-    """
-    spark, table = rows.sparkSession, f"landing_{uuid4().hex}"
-    rows = rows.select(*(name for name in rows.columns if name != column), column)
-    settings = {**options, "partitionOverwriteMode": "static"}
-    listed = ", ".join(f"{key} {_literal(value)}" for key, value in settings.items())
-    with Scratch(spark) as scratch:
-        # Spark overwrites the partitions only if the table's own folder exists.
-        Files(spark, scratch.root).make_folders(scratch.root)
-        spark.sql(
-            f"CREATE TABLE {table} ({rows.schema.toNullable().toDDL()}) USING csv "
-            f"OPTIONS ({listed}) PARTITIONED BY ({column}) LOCATION {_literal(scratch.root)}"
-        )
-        try:
-            for some in batched(folders, PARTITIONS_PER_STATEMENT):
-                # The catalog would make missing folders itself, but one by one.
-                _, places = zip(*some)
-                Files(spark, places[0]).make_folders(*places)
-                declared = " ".join(
-                    f"PARTITION ({column} = {_literal(value)}) LOCATION {_literal(folder)}"
-                    for value, folder in some
-                )
-                spark.sql(f"ALTER TABLE {table} ADD {declared}")
-            rows.hint("rebalance", column).write.insertInto(table, overwrite=True)
-        finally:
-            spark.sql(f"DROP TABLE {table}")
-
-
 def register_for_reporting(
     lake: Lake, database: str, entity: Entity, rows: DataFrame, buckets: int | None = None
 ) -> DataFrame:

@@ -46,4 +46,4 @@ def _exchange(table: PublishedTable, leaving: DataFrame, arriving: DataFrame) ->
         former = leaving if column in keys else table.read().join(leaving, keys, "left_semi")
         touched = partition_values(former.select(column).union(arriving.select(column)), column)
     staying = table.read(touched).join(leaving, keys, "left_anti")
-    table.replace(arriving.unionByName(staying), touched)
+    table.replace(arriving.unionByName(staying, allowMissingColumns=True), touched)

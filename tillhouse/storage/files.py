@@ -6,15 +6,11 @@ write to and use the same credentials. Only names and small control files pass t
 
 from __future__ import annotations
 
-import re
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-CONCURRENT_REQUESTS = 8
-
 
 def write_parquet(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:
     """Write a new folder. Nobody learns its name before it is complete, so it needs no marker."""
@@ -41,15 +37,12 @@ class Files:
         found = self._system.globStatus(self._path(pattern))
         return [path.toString() for path in self._hadoop.fs.FileUtil.stat2Paths(found) or ()]
 
-    def expand(self, *patterns: str) -> list[str]:
-        """What matches, escaped for Spark's readers, which take every path for a pattern."""
-        found = (path for pattern in patterns for path in self.matching(pattern))
-        return [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in found]
+    def matches_any(self, pattern: str) -> bool:
+        """Whether a reader would find something. However many paths match, none is fetched."""
+        return bool(self._system.globStatus(self._path(pattern)))
 
-    def make_folders(self, *paths: str) -> None:
-        """Make the folders several at a time, since each is a round trip to the store."""
-        with ThreadPoolExecutor(CONCURRENT_REQUESTS) as pool:
-            list(pool.map(lambda path: self._system.mkdirs(self._path(path)), paths))
+    def make_folder(self, path: str) -> None:
+        self._system.mkdirs(self._path(path))
 
     def read_text(self, path: str) -> str:
         stream = self._system.open(self._path(path))

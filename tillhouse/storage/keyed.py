@@ -69,18 +69,18 @@ class KeyedTable:
         versions = rows.unionByName(self.table.read(touched), allowMissingColumns=True)
         return self.table.prepare(self._ranged(newest(versions, self.entity)), touched)
 
-    def prepare_upsert(self, staged: DataFrame, retried: DataFrame | None = None) -> Release:
+    def prepare_upsert(self, staged: DataFrame, dropped: DataFrame | None = None) -> Release:
         """Put staged rows, one per key, in place of the stored ones, whichever is newer.
 
-        Rows stamped with a batch_id in `retried` are taken out too, staged again or not. Both
+        The keys in `dropped` are taken out too, unless they are staged again. Both
         frames are read several times, so they should come from storage.
         """
         if self.table.is_empty():
             return self.prepare_rebuild(staged)
         key = list(self.entity.key)
         leaving = staged.select(key)
-        if retried is not None:
-            leaving = leaving.union(self.read().join(retried, "batch_id", "left_semi").select(key))
+        if dropped is not None:
+            leaving = leaving.unionByName(dropped)
         touched = self._ranges_of(leaving)
         staying = self.table.read(touched).join(leaving, key, "left_anti")
         merged = self._ranged(staged).unionByName(staying, allowMissingColumns=True)

@@ -43,7 +43,8 @@ class Registry:
         self._append(verdicts, stage, ["row_count", "reason"])
 
     def with_next_stage(self, batches: DataFrame) -> DataFrame:
-        return marks.with_next_stage(batches, self.log())
+        """Only the batches' own marks are aggregated, however long the registry's history is."""
+        return marks.with_next_stage(batches, self.log().join(batches, marks.BATCH, "left_semi"))
 
     def get(self, batch_id: str, entity: str) -> Row | None:
         """The state of one batch, or None if it has reached no stage."""

@@ -3,15 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tillhouse.jobs import arrival
 from tillhouse.session import together
 from tillhouse.sources.manifest_documents import (
     first_per_batch,
     is_manifest,
-    names_batch,
     parse_manifests,
+    unusable,
 )
 from tillhouse.storage import changes
 from tillhouse.storage.lake import Lake
@@ -29,12 +28,10 @@ def validate_arrivals(lake: Lake, notices: DataFrame, found: DataFrame) -> None:
     unreadable = lake.table("rejects/manifests")
 
     def handle(manifests: DataFrame, _: int) -> None:
-        reason = F.when(F.col("readable"), "no_batch_named").otherwise("malformed").alias("reason")
-        refused = manifests.where(~names_batch()).select(*UPLOAD, reason).distinct()
         together(
             lake.spark,
             lambda: arrival.validate(lake, first_per_batch(manifests), found),
-            lambda: changes.append_new(unreadable, refused, UPLOAD),
+            lambda: changes.append_new(unreadable, unusable(manifests), UPLOAD),
         )
 
     manifests = parse_manifests(notices.where(is_manifest()))
