@@ -134,10 +134,8 @@ class DailyRun:
 
     def extraction_start(self, source_name: str, entities: Sequence[Entity]) -> datetime | None:
         """How far back a source must be read to fill this run's windows; None for all the way."""
-        if self.revision > 1:
-            return watermarks.extraction_start(self._earlier_revisions(), source_name, entities)
-        reached = watermarks.control_table(self.lake).read()
-        return self.after or watermarks.extraction_start(reached, source_name, entities)
+        start = partial(watermarks.extraction_start, self.lake, source_name, entities)
+        return start(self._earlier_revisions()) if self.revision > 1 else self.after or start()
 
     def batches(self) -> DataFrame:
         """The batches of this run."""

@@ -39,10 +39,14 @@ def advance(lake: Lake, manifests: DataFrame) -> DataFrame:
 
 
 def extraction_start(
-    table: DataFrame, source_name: str, entities: Sequence[Entity]
+    lake: Lake, source_name: str, entities: Sequence[Entity], batches: DataFrame | None = None
 ) -> datetime | None:
-    """How far back a source must be read for all its entities; None if one has no watermark."""
-    stored = table.where(F.col("source_name") == source_name)
+    """How far back a source must be read for all its entities; None if one has no watermark.
+
+    With `batches`, the watermarks that those started from count instead of the present ones.
+    """
+    stored = control_table(lake).read() if batches is None else batches
+    stored = stored.where(F.col("source_name") == source_name)
     reached = dict(stored.select("entity", F.unix_micros("watermark")).dropna().collect())
     timed = [entity for entity in entities if entity.event_time]
     if not timed or any(entity.name not in reached for entity in timed):
