@@ -140,9 +140,8 @@ def _rare_shingles(texts: DataFrame, likeness: Likeness, scratch: Scratch) -> Da
     sets = sets.withColumn("n_shingles", F.size("set").cast("long"))
     uses = sets.select("node", size, F.explode("set").alias("bucket"))
     place = F.row_number().over(Window.partitionBy("node").orderBy("count", "bucket"))
-    ranked = lookup(uses, uses.groupBy("bucket").count(), "bucket").withColumn(
-        "rest", size - place + 1
-    )
+    counted = lookup(uses, uses.groupBy("bucket").count(), "bucket")
+    ranked = counted.withColumn("rest", size - place + 1)
     starts = scratch.keep(ranked.where((F.col("count") > 1) & (100 * rest >= percent * size)))
     partners = starts.groupBy("bucket").agg(F.min(size).alias("smallest"))
     suffices = (100 + percent) * rest >= percent * (size + F.col("smallest"))
