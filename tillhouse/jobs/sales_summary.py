@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.entities import ORDER_ITEMS, ORDERS
+from tillhouse.functions.logic import any_of
 from tillhouse.functions.times import on_dates
 from tillhouse.operators import sales
 from tillhouse.operators.conform import sound_rows
@@ -100,6 +101,12 @@ def _new_and_former(changes: DataFrame, column: str) -> DataFrame:
 
 
 def _near(rows: DataFrame, column: str, orders: DataFrame) -> DataFrame:
-    """Rows within the orders' range of ids. The bounds reach the scan, which skips old files."""
-    low, high = (orders.agg(bound("order_id")).scalar() for bound in (F.min, F.max))
-    return rows.where(F.col(column).between(low, high))
+    """Rows within the orders' ranges of ids. The bounds reach the scan, which skips other files.
+
+    There is a range for each power of two in the distance from the greatest id, so at most 65,
+    and one old correction adds a narrow one of its own.
+    """
+    greatest = orders.agg(F.max("order_id")).scalar().cast("double")
+    aged = orders.select("order_id", F.floor(F.log2(greatest - F.col("order_id") + 1)).alias("age"))
+    ranges = aged.dropna().groupBy("age").agg(F.min("order_id"), F.max("order_id")).collect()
+    return rows.where(any_of(F.col(column).between(low, high) for _, low, high in ranges))
