@@ -106,6 +106,10 @@ def test_feeds_may_add_and_move_columns_but_not_retype_them(spark, lake):
     refused = values(lake.table("arrival/admissions").read().where("NOT ok"), "reason")
     assert refused == ["schema change: product_price is string, expected float"]
 
+    lost = objects.limit(0)
+    stored = feeds.publish(lake, PRODUCTS, frame(spark, TABLE_SCHEMA, announced), lost)
+    assert values(stored, "product_category_id", "product_brand") == silver
+
 
 def test_the_catalogue_keeps_and_logs_a_vanished_folder(spark, lake):
     one, two = (f"raw/s/orders/ingest_date=2026-03-01/batch_id={n}/" for n in ("01", "02"))

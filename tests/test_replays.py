@@ -121,7 +121,7 @@ def test_a_night_an_upload_a_feed_and_pages_share_a_lake_and_a_date(spark, shop,
     bodies = {"up.csv": sales((3, "03-20", "upload")), "feed.csv": sales((4, "03-20", "feed,blue"))}
     batch = {"entity": "sales", "ingest_date": day("2026-03-21"), "row_count": 1}
     entry = dict(zip(["key", "bytes", "checksum"], claim("up.csv", bodies["up.csv"]).values()))
-    bodies["up_MANIFEST.json"] = json.dumps(
+    bodies["_MANIFEST.json"] = json.dumps(
         batch | {"batch_id": "u", "files": [entry]}, default=str
     )
     bodies["undated_MANIFEST.json"] = json.dumps({"batch_id": "v", "entity": "sales"})

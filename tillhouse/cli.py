@@ -28,7 +28,6 @@ from tillhouse.plans.index import named_queries
 from tillhouse.session import build_session
 from tillhouse.sources.database import Database
 from tillhouse.sources.exports import read_exports
-from tillhouse.sources.objects import read_objects
 from tillhouse.sources.tables import DECLARED_SCHEMAS
 from tillhouse.storage.lake import Lake
 
@@ -60,11 +59,10 @@ def receive(options: Namespace) -> None:
     """Take partners' feeds and uploads to gold, and pages of the event service to silver."""
     lake, sources = _lake(options), []
     if options.inbox:
-        objects = read_objects(lake.spark, options.inbox, ["*"])
         announced = None
         if options.announced:
             announced = latest_manifests(_table(lake, "batch_manifests", options.announced))
-        sources.append(channels.PartnerFiles(objects, announced))
+        sources.append(channels.PartnerFiles.in_folder(lake.spark, options.inbox, announced))
     if options.pages:
         sources.append(channels.EventPages(_table(lake, "api_pages", options.pages)))
     if not sources:
@@ -223,7 +221,7 @@ def _parser() -> ArgumentParser:
     own.add_argument("--initial-load", action="store_true", help="let a new source's history pass")
 
     own = entity_command(receive)
-    own.add_argument("--inbox", help="folder of partners' files and their *_MANIFEST.json")
+    own.add_argument("--inbox", help="folder of partners' files and their _MANIFEST.json")
     own.add_argument("--announced", help="Parquet table of the manifests of feeds in the inbox")
     own.add_argument("--pages", help="Parquet table of requests to the event service")
     own.add_argument("--dates", type=day, nargs="+", help="ingest dates; default: all")

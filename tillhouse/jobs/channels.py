@@ -11,10 +11,11 @@ from dataclasses import dataclass
 from datetime import date
 from typing import Protocol
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.entities import RETAIL, Entity, by_name
+from tillhouse.functions.object_keys import folder_of
 from tillhouse.functions.times import month_of, on_dates
 from tillhouse.jobs import arrival, batches, events, feeds, gate, raw_store, silver
 from tillhouse.jobs.gold import GoldTable
@@ -26,13 +27,18 @@ from tillhouse.operators.frames import (
     per_entity,
     union_all,
 )
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import KeyFilter, lookup
 from tillhouse.operators.manifests import as_declared, defined_fields
-from tillhouse.storage import changes
+from tillhouse.sources.manifest_documents import MANIFEST_SUFFIX
+from tillhouse.sources.objects import read_objects
+from tillhouse.storage.batch_files import read_hidden
+from tillhouse.storage.files import Files
 from tillhouse.storage.lake import Lake
+from tillhouse.storage.published import PublishedTable
 from tillhouse.storage.scratch import Scratch, materialize
 
 DELIVERED_SCHEMA = "batch_id string, entity string, ingest_date date"
+STORE_SCHEMA = "object_key string, modified_at timestamp, body binary, month date"
 DELIVERED = [*marks.BATCH, "ingest_date"]
 
 
@@ -124,14 +130,18 @@ class PartnerFiles:
     objects: DataFrame
     announced: DataFrame | None = None
 
-    def publish(self, intake: Intake) -> DataFrame:
-        lake = intake.lake
-        store = lake.table("raw_objects", partition_by=["month"])
-        version, month = ["object_key", "modified_at"], month_of("modified_at").alias("month")
-        received = self.objects.select(*version, F.col("body").cast("binary"), month)
-        received = received.join(arrival.quarantined(lake), version, "left_anti")
-        changes.append_new(store, received, version)
+    @classmethod
+    def in_folder(
+        cls, spark: SparkSession, inbox: str, announced: DataFrame | None = None
+    ) -> PartnerFiles:
+        """The files in and below a folder. Keys are relative to it."""
+        visible, root = read_objects(spark, inbox, ["*"]), Files(spark, inbox).qualified(inbox)
+        folders = visible.select(folder_of(F.col("object_key")).alias("folder"))
+        manifests = materialize(read_hidden(folders, root, MANIFEST_SUFFIX))
+        return cls(visible.union(manifests), announced)
 
+    def publish(self, intake: Intake) -> DataFrame:
+        lake, store = intake.lake, self._stored(intake.lake)
         uploads = feeds.uploaded_manifests(lake, self.objects)
         sent = {feeds.UPLOAD: uploads.withColumn("schema_fields", defined_fields(intake.entities))}
         if self.announced is not None:
@@ -143,9 +153,21 @@ class PartnerFiles:
         lake.registry.mark(admitted, "CRAWLED")
         return admitted
 
+    def _stored(self, lake: Lake) -> PublishedTable:
+        """The lake's own raw store, with those of the objects added that it has never held."""
+        store = lake.table("raw_objects", partition_by=["month"], schema=STORE_SCHEMA)
+        version, key = ["object_key", "modified_at"], F.col("object_key")
+        known = store.read().select(version).union(arrival.quarantined(lake).select(version))
+        unknown = KeyFilter.of(self.objects.join(known, version, "left_anti"), key)
+        new = self.objects.where(unknown.admits(key)).join(known, version, "left_anti")
+        month = month_of("modified_at").alias("month")
+        store.append(new.select(*version, F.col("body").cast("binary"), month))
+        return store
+
     def _admit(self, intake: Intake, channel: str, manifests: DataFrame) -> DataFrame:
+        """The files of batches that are already in gold or in quarantine are not looked at."""
         lake, known = intake.lake, F.col("entity").isin(*by_name(intake.entities))
-        manifests = materialize(intake.due(manifests).where(known))
+        manifests = materialize(lake.registry.with_next_stage(intake.due(manifests).where(known)))
         if not (names := partition_values(manifests, "entity")):
             return empty_frame(lake.spark, DELIVERED_SCHEMA)
         lake.registry.mark(manifests, "LANDED", ["row_count"])
@@ -155,9 +177,8 @@ class PartnerFiles:
                 added = declared.fields[len(entity.fields) :]
                 options = {"channel": channel, "within": intake.within}
                 feeds.publish(lake, entity, own, self.objects, *added, **options)
-        verdicts = feeds.admission_table(lake).read()
-        arrival.settle(lake, verdicts)
-        return manifests.join(verdicts.where("ok"), "batch_id", "left_semi").select(DELIVERED)
+        arrival.settle(lake, feeds.admission_table(lake).read())
+        return feeds.admitted(lake, manifests).select(DELIVERED)
 
 
 @dataclass(frozen=True)

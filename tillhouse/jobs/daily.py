@@ -120,9 +120,9 @@ class DailyRun:
                     return None
         return self._finish()
 
-    def catch_up(self, extract: bronze.Extract, last: date) -> list[
-        tuple[DailyRun, alerts.Freshness]
-    ]:
+    def catch_up(
+        self, extract: bronze.Extract, last: date
+    ) -> list[tuple[DailyRun, alerts.Freshness]]:
         """Run the nights from this one to the data date `last`; returns each with its verdict.
 
         Each is ingested under the morning after its data date, and starts from the watermarks

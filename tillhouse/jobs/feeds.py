@@ -51,10 +51,14 @@ def admitted_records(
     `added` are columns beyond the entity's that some partners send. They are read as they come
     and never block a batch.
     """
-    admissions = admission_table(lake)
-    changes.upsert(admissions, feeds.admissions(manifests, objects, entity), ["batch_id"])
-    admitted = manifests.join(admissions.read().where("ok"), "batch_id", "left_semi")
-    return feeds.feed_records(admitted, objects, entity.extended(*added))
+    verdicts = feeds.admissions(manifests, objects, entity)
+    changes.upsert(admission_table(lake), verdicts, ["batch_id"])
+    return feeds.feed_records(admitted(lake, manifests), objects, entity.extended(*added))
+
+
+def admitted(lake: Lake, manifests: DataFrame) -> DataFrame:
+    """Those of the manifests whose batch passed when it was last validated."""
+    return manifests.join(admission_table(lake).read().where("ok"), "batch_id", "left_semi")
 
 
 def publish(
@@ -68,17 +72,18 @@ def publish(
 ) -> DataFrame:
     """Publish the admitted records to silver, and return their ingest dates as stored.
 
-    Only the batches in `manifests` are replaced, so other channels can share the table.
+    Only the admitted batches are replaced. So other channels can share the table, and a batch
+    whose files have since been lost keeps the rows that it had.
     """
-    extended, delivery = entity.extended(*added), silver.Delivery(channel, manifests)
-    dates = partition_values(manifests, "ingest_date")
+    extended, dates = entity.extended(*added), partition_values(manifests, "ingest_date")
     with Scratch(lake.spark) as scratch:
         records = scratch.keep(admitted_records(lake, entity, manifests, objects, *added))
+        delivery = silver.Delivery(channel, admitted(lake, manifests))
         fitting = records.where(~F.col("overlong"))
         published, _ = together(
             lake.spark,
             lambda: silver.publish(lake, extended, fitting, dates, within, delivery),
-            lambda: _set_aside(lake, extended, records.where("overlong"), manifests),
+            lambda: _set_aside(lake, extended, records.where("overlong"), delivery.batches),
         )
     return published
 

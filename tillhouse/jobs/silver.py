@@ -167,10 +167,14 @@ def publish_by_business_date(lake: Lake, entity: Entity, raw: DataFrame) -> Publ
 
 
 class _Draft(NamedTuple):
-    """Rows that are written to a table but not yet published."""
+    """Rows that are written to a table but not yet published.
+
+    If they build on the table's state `base`, they are refused once that has changed.
+    """
 
     table: PublishedTable
     written: Release
+    base: Release | None = None
 
     def read(self) -> DataFrame:
         return self.table.read(release=self.written)
@@ -191,21 +195,24 @@ class Cleaned(NamedTuple):
     def publish(self, dates: Collection[date] | None) -> None:
         """Put the rows of some or all of its dates in place of what the tables hold for them."""
         replaced = self.dates() if dates is None else dates
-        for table, written in (self.rejects, self.silver):
+        for table, written, base in (self.rejects, self.silver):
             chosen = Release(schema=written.schema, folders=written.folders_in(replaced))
-            table.publish(table.current().followed_by(chosen, replaced))
+            table.publish((base or table.current()).followed_by(chosen, replaced))
 
     def beside_others(
         self, delivery: Delivery | None, dates: Collection[date] | None, within: Sequence[str]
     ) -> Cleaned:
         """These rows together with those that other batches have on the same dates."""
-        dates, drafts = self.dates() if dates is None else dates, (self.silver, self.rejects)
-        if not delivery or not any(draft.table.current().folders_in(dates) for draft in drafts):
+        if not delivery:
             return self
+        dates = self.dates() if dates is None else dates
+        drafts = [each._replace(base=each.table.current()) for each in (self.silver, self.rejects)]
+        if not any(draft.base.folders_in(dates) for draft in drafts):
+            return Cleaned(self.entity, *drafts, self.kept)
         owner = ["batch_id", "channel"]
         own = delivery.batches.where(F.col("entity") == self.entity.name)
         own = own.select("batch_id", F.lit(delivery.channel).alias("channel"))
-        stored = [with_channel(draft.table.read(dates)) for draft in drafts]
+        stored = [with_channel(draft.table.read(dates, draft.base)) for draft in drafts]
         kept, refused = (
             draft.read().unionByName(rows.join(own, owner, "left_anti"), allowMissingColumns=True)
             for draft, rows in zip(drafts, stored)
@@ -217,7 +224,7 @@ class Cleaned(NamedTuple):
                 touched = self.kept.select(group).union(former.select(group))
                 kept, refused = _compete(self.entity, kept, refused, touched, scratch)
             silver, rejects = (
-                _Draft(draft.table, draft.table.draft(rows))
+                draft._replace(written=draft.table.draft(rows))
                 for draft, rows in zip(drafts, (kept, refused))
             )
         return Cleaned(self.entity, silver, rejects, silver.read())

@@ -31,7 +31,7 @@ def frequent_values(rows: DataFrame, columns: Sequence[str], share: float = HOT_
     total, *found = rows.agg(F.count("*"), *sketches).first()
     return {
         column: sorted(
-            value for value, count in top if value is not None and count >= share * total
+            value for value, count in top or () if value is not None and count >= share * total
         )
         for column, top in zip(columns, found)
     }
