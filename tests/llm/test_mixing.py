@@ -57,6 +57,12 @@ def test_each_source_ends_within_half_a_document_whatever_the_partitioning(spark
     assert values(mixing.allot(docs.repartition(5), weights)) == values(allotted)
 
 
+def test_small_documents_make_good_the_rounding_of_a_giant(spark):
+    docs = sized(spark, [(-1, "a", 3000), *((n, "a", 10) for n in range(700))])
+    allotted = mixing.allot(docs, weighing(spark, {"a": 1}), share=1.4)
+    assert allotted.agg(F.sum(F.col("copies") * F.col("size"))).first()[0] == 14_000
+
+
 def test_small_and_large_documents_have_the_same_chance(spark):
     docs = sized(spark, [(n, "a", 1 + 40 * (n % 3)) for n in range(9000)])
     allotted = mixing.allot(docs, weighing(spark, {"a": 1}), share=0.3, seed=1)

@@ -5,6 +5,9 @@ independently would miss the target by a random amount. Instead, two documents a
 words move at random from one to the other until one has a whole number of copies, and the other
 goes on. Duels run in small groups whose survivors meet in the next level of a tree, so no task
 holds a source. Every duel keeps both the sum of words and each document's expected copies.
+
+The last survivor has nobody left to trade with. So that it is a small document, the few that
+make up a noticeable part of their source duel first, and the rest make good what those leave.
 """
 
 from __future__ import annotations
@@ -15,7 +18,7 @@ from collections.abc import Iterator, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.llm.columns import attach, let, word_count
+from tillhouse.llm.columns import attach, let, with_fields, word_count
 from tillhouse.operators.frames import union_all
 from tillhouse.operators.joins import frequent_values, lookup
 from tillhouse.storage.scratch import Scratch, materialize
@@ -84,9 +87,9 @@ def allot(
     """Add to `measured` documents their source's `source_size` and `target`, and their `copies`.
 
     Targets are those of `source_targets`. Copies are target / source_size, rounded down or up.
-    The last survivor of a source rounds to the nearer, so the source misses its target by at
-    most half of one document. Documents without words get no copy. Rows that are equal in
-    `doc_id`, `source` and `size`, nulls included, round together as one large document. The
+    A last survivor rounds to the nearer, so a source misses its target by at most half of one
+    document, and mostly of a small one. Documents without words get no copy. Rows that are equal
+    in `doc_id`, `source` and `size`, nulls included, round together as one large document. The
     result depends on the seed, but not on the order or partitioning of the rows.
     """
     key = [F.col("doc_id"), F.col("source"), F.col("size")]
@@ -101,16 +104,18 @@ def allot(
         hot = frequent_values(units, ["stratum"])["stratum"]
         rate = F.when(F.col("words") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
         units = lookup(units, targets, "stratum", hot=hot, spread_by="doc_id")
-        units = units.withColumns({"whole": F.floor(rate), "chance": rate % 1})
-
-        players = units.where("chance > 0").select(
-            "stratum",
-            F.xxhash64(F.lit(seed), *key).alias("draw"),
-            F.struct(*key).alias("unit"),
-            F.col("words").cast("double").alias("room"),
-            (F.col("chance") * F.col("words")).alias("mass"),
-        )
-        winners = union_all(_tournament(players, scratch)).select("unit.*", F.lit(1).alias("won"))
+        draw = F.xxhash64(F.lit(seed), *key)
+        units = units.withColumns({"whole": F.floor(rate), "chance": rate % 1, "draw": draw})
+
+        is_large = F.col("words") * FAN_IN > F.col("source_size")
+        opening = scratch.keep(_level(_players(units.where(is_large)), bits=0))
+        owed = F.col("holder.mass") - F.when(_rounds_up(), F.col("holder.room")).otherwise(0)
+        debts = opening.select("stratum", "total_room", owed.alias("owed"))
+        small = lookup(units.where(~is_large), debts, "stratum", hot=hot, spread_by="doc_id")
+        extra = F.zeroifnull(F.try_divide("owed", F.col("source_size") - F.col("total_room")))
+        small = small.withColumn("chance", F.least(F.col("chance") + extra, F.lit(1.0)))
+
+        winners = union_all([_winners(opening, last=True), *_tournament(_players(small), scratch)])
         copies = (F.col("whole") + F.zeroifnull("won")).alias("copies")
         decided = attach(units, key, winners).select(*key, "source_size", "target", copies)
         return attach(sized, key, materialize(decided))
@@ -122,23 +127,45 @@ def repeat(allotted: DataFrame) -> DataFrame:
     return taken.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
 
 
-def _tournament(players: DataFrame, scratch: Scratch) -> Iterator[DataFrame]:
-    """Level by level, the units that round up.
+def _players(units: DataFrame) -> DataFrame:
+    """The undecided units. Each holds `mass` words of the `room` that one more copy has."""
+    return units.where("chance > 0 AND words > 0").select(
+        "stratum",
+        "draw",
+        F.struct("doc_id", "source", "size").alias("unit"),
+        F.col("words").cast("double").alias("room"),
+        (F.col("chance") * F.col("words")).alias("mass"),
+    )
 
-    A player holds `mass` words of the `room` that one more copy has. The leading bits of its
-    draw name its group, and each level takes fewer of them.
-    """
+
+def _tournament(players: DataFrame, scratch: Scratch) -> Iterator[DataFrame]:
+    """Level by level, the units that round up. Each level has `FAN_IN` times fewer groups."""
     largest = players.groupBy("stratum").count().agg(F.max("count")).first()[0] or 1
     group_bits = int(math.log2(FAN_IN))
-    player = F.struct("draw", "unit", "room", "mass")
     for bits in [*range(largest.bit_length() - group_bits, 0, -group_bits), 0]:
-        group = F.shiftrightunsigned("draw", 64 - bits) if bits else F.lit(0)
-        groups = players.groupBy("stratum", group.alias("group"))
-        lineups = groups.agg(F.sort_array(F.collect_list(player)).alias("lineup"))
-        played = scratch.keep(lineups.select("stratum", _play(F.col("lineup")).alias("outcome")))
-        yield played.select(F.explode("outcome.winners").alias("unit"))
-        players = played.select("stratum", "outcome.holder.*")
-    yield players.where(2 * F.col("mass") >= F.col("room")).select("unit")
+        played = scratch.keep(_level(players, bits))
+        yield _winners(played, last=not bits)
+        players = played.select("stratum", "holder.*")
+
+
+def _level(players: DataFrame, bits: int) -> DataFrame:
+    """The outcome in each group: the players of a source whose draws agree in the leading bits."""
+    group = F.shiftrightunsigned("draw", 64 - bits) if bits else F.lit(0)
+    lineups = players.groupBy("stratum", group.alias("group")).agg(
+        F.sort_array(F.collect_list(F.struct("draw", "unit", "room", "mass"))).alias("lineup"),
+        F.sum("room").alias("total_room"),
+    )
+    return with_fields(lineups, _play(F.col("lineup"))).drop("lineup")
+
+
+def _rounds_up() -> Column:
+    return 2 * F.col("holder.mass") >= F.col("holder.room")
+
+
+def _winners(played: DataFrame, last: bool) -> DataFrame:
+    with_holder = F.array_append("winners", F.col("holder.unit"))
+    units = F.when(F.lit(last) & _rounds_up(), with_holder).otherwise(F.col("winners"))
+    return played.select(F.inline(units), F.lit(1).alias("won"))
 
 
 def _play(lineup: Column) -> Column:
