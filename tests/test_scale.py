@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from tests.support import day, values
 from tillhouse.entities import DEPARTMENTS, ORDERS
 from tillhouse.functions.times import on_dates
-from tillhouse.jobs import silver
+from tillhouse.jobs import bronze, silver
+from tillhouse.operators.graphs import connected_components
 from tillhouse.operators.joins import frequent_values, lookup
 from tillhouse.plans.index import named_queries
 from tillhouse.plans.inputs import Inputs
@@ -133,3 +134,34 @@ def test_tasks_that_fail_halfway_leave_no_trace(spark, lake):
     numbers = spark.range(0, 400, numPartitions=4).withColumn("key", F.col("id") % 300)
     account = silver.run(lake, {DEPARTMENTS: departments(numbers, flaky_name("id"))})
     assert values(account, "rows_in", "duplicate_pk", "rows_out") == [(400, 100, 300)]
+
+
+def test_a_hot_source_is_landed_by_several_tasks_although_each_fails_once(cramped, facts):
+    @F.udf("string")
+    def flaky_line(number):
+        if number % 1000 == 500 and TaskContext.get().attemptNumber() == 0:
+            raise OSError("executor lost")
+        return f"{number},Toys"
+
+    lines = facts.select(
+        (F.col("key") % 30).cast("string").alias("source_name"),
+        F.lit(DEPARTMENTS.name).alias("entity"),
+        flaky_line.asNondeterministic()("id").alias("line_text"),
+    )
+    lake, today = Lake.create(cramped), day("2026-03-01")
+    extract = bronze.Extract.from_lines(lines, [DEPARTMENTS])
+    bronze.land(lake, extract, extract.new_batches(today))
+    files = values(bronze.manifests(lake, [today]).select(F.explode("files.row_count")))
+    assert sum(files) == ROWS and max(files) < 0.2 * ROWS
+
+
+def test_a_component_of_a_third_of_all_nodes_is_found(facts):
+    sizes = connected_components(facts.select("id", "key")).groupBy("component").count()
+    assert values(sizes.groupBy(F.col("count").alias("size")).count()) == [
+        (1, 2 * ROWS // 3),
+        (ROWS // 3, 1),
+    ]
+
+
+def test_only_values_that_are_really_frequent_are_salted(facts):
+    assert frequent_values(facts, ["key", "id"]) == {"key": [0], "id": []}
