@@ -108,9 +108,9 @@ def read_back(formatted: DataFrame, template: ChatTemplate = ChatTemplate()) ->
     def as_lines(turn: Column) -> Column:
         return F.concat(turn.role, F.lit("\n"), turn.text, F.lit("\n"))
 
-    parsed = formatted.withColumn("turns", template.parse(F.col("text"))).select(
+    ordered = formatted.repartition("conv_id").sortWithinPartitions("conv_id", "segment")
+    parsed = ordered.withColumn("turns", template.parse(F.col("text"))).select(
         "conv_id",
-        "segment",
         F.size("turns").alias("n_turns"),
         F.array_join(F.transform("turns", as_lines), "").alias("lines"),
         F.array_join(F.transform("loss_spans", masked), "").alias("loss"),
@@ -118,8 +118,7 @@ def read_back(formatted: DataFrame, template: ChatTemplate = ChatTemplate()) ->
         "n_tokens",
         F.size("attachments").alias("n_attachments"),
     )
-    ordered = parsed.repartition("conv_id").sortWithinPartitions("conv_id", "segment")
-    return per_partition(ordered, _digests, _READ_BACK)
+    return per_partition(parsed, _digests, _READ_BACK)
 
 
 def _count_tokens(

@@ -9,6 +9,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tillhouse.functions.logic import any_of
+
 PART = (
     "struct<type: string, text: string, uri: string, "
     "width: int, height: int, seconds: double, pages: int>"
@@ -111,10 +113,12 @@ class ChatTemplate:
         return "(" + "|".join(rf"{first}(?=\\*+{rest})" for first, rest in pairs) + ")"
 
     def escape(self, text: Column) -> Column:
-        return F.regexp_replace(text, self._initials(), r"$1\\")
+        suspect = any_of(map(text.contains, sorted({control[0] for control in self.controls})))
+        return F.when(suspect, F.regexp_replace(text, self._initials(), r"$1\\")).otherwise(text)
 
     def unescape(self, text: Column) -> Column:
-        return F.regexp_replace(text, self._initials() + r"\\", "$1")
+        restored = F.regexp_replace(text, self._initials() + r"\\", "$1")
+        return F.when(text.contains("\\"), restored).otherwise(text)
 
     def header(self, role: Column) -> Column:
         return F.concat(F.lit(self.opening), self.escape(role), F.lit(self.says))
@@ -147,12 +151,10 @@ class ChatTemplate:
 
     def parse(self, formatted: Column) -> Column:
         """The turns of a formatted text, each with its original `role` and `text`."""
-        opening, says, closing = map(re.escape, (self.opening, self.says, self.closing))
-        pattern = F.lit(f"(?s){opening}(.*?){says}(.*?){closing}")
-        return F.zip_with(
-            F.regexp_extract_all(formatted, pattern, 1),
-            F.regexp_extract_all(formatted, pattern, 2),
-            lambda role, text: F.struct(
-                self.unescape(role).alias("role"), self.unescape(text).alias("text")
-            ),
-        )
+
+        def read(turn: Column) -> Column:
+            header, body = (F.substring_index(turn, self.says, side) for side in (1, -1))
+            role = F.substring_index(header, self.opening, -1)
+            return F.struct(self.unescape(role).alias("role"), self.unescape(body).alias("text"))
+
+        return F.transform(F.array_remove(F.split(formatted, re.escape(self.closing)), ""), read)
