@@ -97,6 +97,12 @@ def test_versions_are_reduced_before_their_only_shuffle(spark, usual_tables):
     assert steps == ["partial_max", "hashpartitioning"]
 
 
+def test_batches_are_reconciled_in_one_scan_of_each_raw_table(spark, usual_tables):
+    plan = plan_of(named_queries()["batch_reconciliation"](spark, usual_tables))
+    scanned = re.findall(r"Location: .*/(raw_\w+)\.parquet", plan)
+    assert len(scanned) == len(set(scanned)) == 6
+
+
 @pytest.mark.parametrize("salted", [True, False])
 def test_a_hot_key_is_joined_by_several_tasks(facts, salted):
     hot = frequent_values(facts, ["key"])["key"] if salted else ()

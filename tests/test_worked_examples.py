@@ -226,9 +226,8 @@ def test_every_row_of_a_batch_is_rejected_superseded_or_in_gold(ask):
 
 def test_a_row_counts_under_each_of_its_problems_and_ties_go_to_the_least_text(ask):
     items = [
-        item(1, 1, quantity="x", subtotal=" ", price=""), item(
-            2, 1, quantity=" 2.5", batch="c", on=3
-        )
+        item(1, 1, quantity="x", subtotal=" ", price=""),
+        item(2, 1, quantity=" 2.5", batch="c", on=3),
     ]
     assert values(ask("reject_triage", raw_order_items=items * 2).drop("entity")) == [
         ("order_item_quantity", "unreadable", 4, 2, march(1), march(3), " 2.5", 2),

@@ -12,16 +12,24 @@ from tillhouse.functions import sketches, values
 from tillhouse.functions.logic import any_of, holds, or_zero
 from tillhouse.operators import conform
 from tillhouse.operators.frames import EntityFrames, per_entity, union_all
-from tillhouse.operators.versions import current_rows
+from tillhouse.operators.versions import version
 
 
 def _batch_fates(raw: DataFrame, entity: Entity) -> DataFrame:
-    sound = conform.is_sound(conform.readings(raw, entity))
-    landed = raw.groupBy("batch_id").agg(
-        F.count("*").alias("bronze_rows"), F.count_if(~sound).alias("rejected_rows")
+    """One pass groups the rows by batch, to count them, and by key, to find its newest batch."""
+    sound, is_key = F.col("sound"), F.col("is_key")
+    judged = raw.withColumn("sound", conform.is_sound(conform.readings(raw, entity)))
+    judged = conform.with_typed_key(judged, entity)
+    groups = judged.groupingSets([entity.key, ["batch_id"]], *entity.key, "batch_id").agg(
+        (F.grouping("batch_id") == 1).alias("is_key"),
+        F.count("*").alias("bronze_rows"),
+        F.count_if(~sound).alias("rejected_rows"),
+        F.max(F.when(sound, version([]))).alias("newest"),
     )
-    owners = current_rows(raw, entity, columns=[]).groupBy("batch_id")
-    return landed.join(owners.agg(F.count("*").alias("gold_rows")), "batch_id", "left")
+    owner = F.when(is_key, F.col("newest.batch_id")).otherwise(F.col("batch_id"))
+    counts = (F.sum(F.when(~is_key, F.col(n))).alias(n) for n in ("bronze_rows", "rejected_rows"))
+    batches = groups.where(~is_key | F.isnotnull("newest")).groupBy(owner.alias("batch_id"))
+    return batches.agg(*counts, F.count_if(is_key).alias("gold_rows"))
 
 
 def reconcile_batches(raw: EntityFrames, manifests: DataFrame, expected: Column) -> DataFrame:
