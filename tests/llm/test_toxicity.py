@@ -54,6 +54,18 @@ def test_words_pairs_and_skip_grams_are_learned_by_few_weights(spark, model):
     assert model.count() < 500
 
 
+def test_an_unseen_form_of_a_learned_word_is_recognised(spark):
+    random, labels = Random(4), [int(number % 3 == 0) for number in range(600)]
+    stems, endings = ("friendl", "grokkel"), ("e", "en", "er", "ig", "ung")
+    texts = [
+        " ".join([*prose(random, 30, 300), stems[toxic] + random.choice(endings)])
+        for toxic in labels
+    ]
+    inflected = toxicity.fit(documents(spark, texts), labelling(spark, enumerate(labels)))
+    unseen = documents(spark, [" ".join([*prose(random, 30, 300), f"{s}ast"]) for s in stems])
+    assert values(toxicity.score(unseen, inflected), "doc_id", "predicted") == [(0, 0), (1, 1)]
+
+
 def test_the_model_does_not_depend_on_partitions_or_repeated_rows(taught, model):
     docs, labels = taught
     again = toxicity.fit(docs.union(docs).repartition(5), labels.union(labels))

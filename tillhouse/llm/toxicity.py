@@ -21,12 +21,14 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import GOLDEN, count_pairs, mix
 from tillhouse.llm.batches import Batches, per_partition, per_text, slices, valid_text
-from tillhouse.llm.words import ALPHANUMERIC, Words
+from tillhouse.llm.words import ALPHANUMERIC, Words, hash_bytes
 from tillhouse.policy import MB
 from tillhouse.storage.scratch import Scratch, materialize
 
 # Two words at these distances are a feature: 1 gives bigrams, 2 skips a word.
 PAIR_DISTANCES = (1, 2)
+# A longer word also counts under its stems of so many bytes, which its other forms share.
+STEM_BYTES = (4, 5, 6)
 # Features are 32-bit hashes, so this one is free for the intercept.
 INTERCEPT = -1
 THRESHOLD = 0.5
@@ -107,6 +109,10 @@ def _sample(labels: DataFrame, wanted: int, available: int) -> DataFrame:
 def _features(words: Words) -> tuple[np.ndarray, np.ndarray]:
     """The text and the hash of every occurrence of a feature."""
     owners, hashes = [words.owners], [words.hashes]
+    for size in STEM_BYTES:
+        longer = np.flatnonzero(words.ends - words.starts > size)
+        owners.append(words.owners[longer])
+        hashes.append(hash_bytes(words.data, words.starts[longer], words.starts[longer] + size))
     for distance in PAIR_DISTANCES:
         together = words.owners[distance:] == words.owners[:-distance]
         pairs = words.hashes[:-distance] * pow(GOLDEN, distance, 2**64) + words.hashes[distance:]
