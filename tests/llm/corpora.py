@@ -41,6 +41,14 @@ def identified(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
     return frame(spark, "doc_id bigint, text string", rows).coalesce(2)
 
 
+def colliding_texts(spark: SparkSession, ending: str = "") -> list[str]:
+    """Two texts that differ in their first word, yet have the same 32-bit hash in Spark."""
+    text = F.concat(F.md5(F.col("id").cast("string")), F.lit(ending))
+    groups = spark.range(400_000).groupBy(F.hash(text))
+    alike = groups.agg(F.sort_array(F.collect_list(text)).alias("texts")).where("size(texts) = 2")
+    return alike.agg(F.min("texts")).first()[0]
+
+
 def with_extra_columns(docs: DataFrame, *names: str) -> DataFrame:
     return docs.withColumns({name: F.lit("extra") for name in names})
 

@@ -11,6 +11,7 @@ import pytest
 
 from tests.llm.corpora import (
     ODD_TEXTS,
+    colliding_texts,
     documents,
     edited,
     identified,
@@ -18,7 +19,7 @@ from tests.llm.corpora import (
     spaced_words,
     with_extra_columns,
 )
-from tests.support import values
+from tests.support import frame, values
 from tillhouse.llm.minhash import Likeness, shingle_sets, signatures
 from tillhouse.llm.near_duplicates import drop_near_duplicates, duplicate_groups
 
@@ -82,3 +83,16 @@ def test_one_row_of_each_group_stays_whatever_its_id_and_columns(spark):
     expected = [(None, "d"), (3, "b"), (3, "c"), (4, None), (5, None), (7, "A")]
     assert values(kept, "doc_id", "text", "kept") == [(*row, "extra") for row in expected]
     assert drop_near_duplicates(documents(spark, [])).isEmpty()
+
+
+def test_texts_without_an_id_are_not_confused_by_a_short_hash(spark):
+    texts = colliding_texts(spark)
+    docs = identified(spark, [(None, text) for text in texts])
+    assert values(drop_near_duplicates(docs), "text") == texts
+
+
+@pytest.mark.parametrize("sources", [("books", "web"), ("web", "books")])
+def test_the_row_that_stays_does_not_depend_on_the_order_of_rows(spark, sources):
+    rows = [(1, "same", source) for source in sources]
+    docs = frame(spark, "doc_id bigint, text string, source string", rows).coalesce(1)
+    assert values(drop_near_duplicates(docs)) == [(1, "same", "books")]

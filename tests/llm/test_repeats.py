@@ -10,6 +10,7 @@ import pytest
 from tests.llm.corpora import (
     ODD_TEXTS,
     by_id,
+    colliding_texts,
     documents,
     edited,
     identified,
@@ -74,3 +75,8 @@ def test_null_ids_repeated_rows_clashing_columns_and_no_rows(spark):
         (*r, "extra") for r in expected
     ]
     assert mark_repeats(documents(spark, [])).isEmpty()
+
+
+def test_texts_without_an_id_are_not_confused_by_a_short_hash(spark):
+    docs = identified(spark, [(None, text) for text in colliding_texts(spark, f" {PASSAGE}")])
+    assert values(mark_repeats(docs), "n_repeated", "n_copied") == [(50, 0), (50, 50)]

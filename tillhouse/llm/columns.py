@@ -30,10 +30,11 @@ def identity() -> list[Column]:
     """What tells documents apart and orders them: `id`, with null last, then `variant`.
 
     The variant is a hash of the text. It separates different texts under one id, while rows
-    that repeat both id and text are the same document.
+    that repeat both id and text are the same document. It needs 64 bits, since a large part of a
+    corpus can have one id, or none.
     """
     known = F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID))
-    return [known.alias("id"), F.hash("text").alias("variant")]
+    return [known.alias("id"), F.xxhash64("text").alias("variant")]
 
 
 def private_name() -> str:

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import bounds_of, owners_of
 from tillhouse.llm.batches import per_text, valid_text
-from tillhouse.llm.columns import NO_ID, identity, private_name, with_fields
+from tillhouse.llm.columns import NO_ID, identity, with_fields
 from tillhouse.llm.minhash import SKETCH, Likeness, shingle_sets, sketch
 from tillhouse.operators.graphs import connected_components
 from tillhouse.operators.joins import lookup
@@ -69,12 +69,15 @@ def duplicate_groups(
 
 
 def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
-    """The documents that `duplicate_groups` keeps, each once, with all their columns."""
-    key = private_name()
-    kept = duplicate_groups(docs, likeness).where("kept")
-    kept = kept.select(F.struct(identity()[0], "variant").alias(key))
-    once = docs.withColumn(key, F.struct(*identity())).dropDuplicates([key])
-    return once.join(kept, key, "left_semi").drop(key)
+    """The documents that `duplicate_groups` keeps, each once, with all their columns.
+
+    Of rows with one id and text, that stays whose other columns sort first as JSON.
+    """
+    kept = duplicate_groups(docs, likeness).where("kept").select(identity()[0], "variant")
+    rows = docs.select(*identity(), F.struct("*").alias("row"))
+    first = F.min_by("row", F.to_json(F.col("row").dropFields("text")))
+    once = rows.groupBy(*kept.columns).agg(first.alias("row"))
+    return once.join(kept, kept.columns, "left_semi").select("row.*")
 
 
 def _nodes(rows: DataFrame) -> DataFrame:

@@ -31,8 +31,8 @@ from tillhouse.storage.scratch import Scratch, materialize
 MIN_WORDS = 50
 
 _DOC = ["id", "variant"]
-_SUFFIX = "head bigint, id bigint, variant int, position int"
-_MATCH = "id bigint, variant int, start bigint, end bigint, is_copy boolean, cut_run bigint"
+_SUFFIX = "head bigint, id bigint, variant bigint, position int"
+_MATCH = "id bigint, variant bigint, start bigint, end bigint, is_copy boolean, cut_run bigint"
 
 
 @dataclass(frozen=True)
