@@ -21,6 +21,7 @@ VALID = {
     "3782-822463-10005": "card",
     "DE89 3704 0044 0532 0130 00": "iban",
     "GB82WEST12345698765432": "iban",
+    "BE68 5390 0754 7034": "iban",
     "+1 (202) 555-0143": "phone",
     "202-555-0143": "phone",
     "+44 20 7946 0958": "phone",
@@ -32,6 +33,7 @@ VALID = {
     "Pat.Doe7@mail.example.com": "email",
     "pat.doe7@mail.example.com": "email",
     "zoë@example.org": "email",
+    "customer_relations@example.org": "email",
     "TOKEN = 0123456789abcdef0123456789abcdef": "secret",
 }
 INVALID = [
@@ -113,6 +115,24 @@ def test_different_values_stay_different_in_one_long_text(spark):
     assert len(moved) == len(days) and all(1900 <= day.year < 2100 for day in moved)
 
 
+def test_an_invalid_reading_of_its_neighbours_does_not_hide_a_value(spark, new):
+    contexts = {
+        "paid in 2024 {0}": "4111 1111 1111 1111",
+        "order PO12 {0}": "4111 1111 1111 1111",
+        "order AT12 {0}": "4111 1111 1111 1111",
+        "{0} {0} 4322 {0} 2030": "4111 1111 1111 1111",
+        "{0} 100 EUR": "BE68 5390 0754 7034",
+        "😀{0} 2024😀": "BE68 5390 0754 7034",
+        "lost password: {0}": "customer_relations@example.org",
+        "{0} " * 128: "+1 (202) 555-0143",
+        "2024 {0} " * 300: "4111 1111 1111 1111",
+    }
+    rows = rewritten(spark, [context.format(value) for context, value in contexts.items()])
+    for (context, value), row in zip(contexts.items(), rows.values(), strict=True):
+        assert row["text"] == context.format(new[value])
+        assert len(row["findings"]) == context.count("{0}")
+
+
 def test_another_key_gives_other_pseudonyms(spark, new):
     assert all(row["text"] != new[value] for value, row in rewritten(spark, VALID, "other").items())
     with pytest.raises(ValueError):

@@ -15,12 +15,35 @@ from tillhouse.operators.joins import lookup
 SPANS = "array<struct<start: bigint, end: bigint>>"
 NO_ID = 2**63 - 1
 
+_STATES_AT_ONCE = 128
+
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """`body(value)`, with the value computed once however often the body uses it."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def running(values: Column, initial: Column, step: Callable[[Column, Column], Column]) -> Column:
+    """Like `aggregate`, but with every state: the initial one and that after each value.
+
+    Appending to an array copies it, so the states are gathered in short blocks.
+    """
+
+    def add_state(states: Column, value: Column) -> Column:
+        return F.array_append(states, step(F.element_at(states, -1), value))
+
+    def in_blocks(values: Column) -> Column:
+        def add_block(blocks: Column, start: Column) -> Column:
+            latest = F.slice(F.element_at(blocks, -1), -1, 1)
+            states = F.aggregate(F.slice(values, start + 1, _STATES_AT_ONCE), latest, add_state)
+            return F.array_append(blocks, F.slice(states, 2, _STATES_AT_ONCE))
+
+        starts = F.sequence(F.lit(0), F.size(values), F.lit(_STATES_AT_ONCE))
+        return F.flatten(F.aggregate(starts, F.array(F.array(initial)), add_block))
+
+    return let(values, in_blocks)
+
+
 def word_count(rule: WordRule = SPACED) -> Column:
     words = F.regexp_count("text", F.lit(f"[^{rule.separators}]+"))
     return F.coalesce(words, F.lit(0)).cast("long")

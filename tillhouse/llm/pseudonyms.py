@@ -16,7 +16,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.columns import let, with_fields
+from tillhouse.llm.columns import let, running, with_fields
 from tillhouse.llm.feistel import permute, permute_characters, symbol, symbol_within
 
 DIGITS = ("09",)
@@ -28,6 +28,32 @@ SECRET_ALPHABETS = ("09", "af", "gz", "AF", "GZ")
 FIRST_DAY = "1900-01-01"
 DAY_RADICES = (17, 4297)
 
+# The countries of ISO 13616, by the number of characters in their bank account numbers.
+IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FK FO GL NL SD",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST",
+    26: "IS TR",
+    27: "BI DJ FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU YE",
+    31: "MT SC",
+    32: "LC",
+    33: "RU",
+}
+
+_FINDING = "struct<kind: string, pseudonym: string>"
+# A rewritten piece of text, and by how many characters its value reaches into the next pieces.
+_PIECE = f"struct<text: string, finding: {_FINDING}, overhang: int>"
+
 
 @dataclass(frozen=True)
 class Format:
@@ -149,6 +175,10 @@ _NOT_AFTER_NUMBER = r"(?<![0-9][.,/-])"
 _ENDS = r"(?![0-9A-Za-z]|[.-][0-9])"
 _YEAR = r"(?:19|20)[0-9]{2}"
 _OCTET = r"(?:0|[1-9][0-9]{0,2})"
+_ACCOUNTS = "|".join(
+    rf"(?:{countries.replace(' ', '|')})[0-9]{{2}}(?: ?[A-Z0-9]){{{length - 4}}}"
+    for length, countries in IBAN_COUNTRIES.items()
+)
 
 FORMATS = (
     Format(
@@ -162,12 +192,7 @@ FORMATS = (
         r"[A-Za-z0-9_+/-]{16,}+",
         _secret,
     ),
-    Format(
-        "iban",
-        r"[A-Z]{2}[0-9]{2}(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2}(?: (?=[A-Z]{0,3}[0-9])[A-Z0-9]{4})"
-        rf"{{0,5}}(?: [0-9]{{1,3}})?){_ENDS}",
-        _iban,
-    ),
+    Format("iban", rf"(?=[A-Z]{{2}}[0-9])(?:{_ACCOUNTS}){_ENDS}", _iban),
     Format(
         "card",
         r"(?<![0-9]\.)[2-6][0-9]{3}(?:[0-9]{9,15}|(?:[ -][0-9]{4}){3}|[ -][0-9]{6}[ -][0-9]{4,5})"
@@ -211,29 +236,50 @@ def pseudonymize(docs: DataFrame, key: str, formats: Sequence[Format] = FORMATS)
     addresses and social security numbers lie in their ranges. Their pseudonyms do so too. All
     else stays as it is, and so does the length of the text. A null text stays null and has no
     findings. Every value has a digit or an at sign.
+
+    Candidates may overlap, as when a year stands before the groups of a card number. They are
+    read from left to right, and an invalid one hides none of those that start inside it.
     """
     if not key:
         raise ValueError("pseudonyms need a key")
-    pattern = "(?<![0-9A-Za-z])(?:" + "|".join(form.pattern for form in formats) + ")"
+    before_candidate = "(?<![0-9A-Za-z])(?=(" + "|".join(form.pattern for form in formats) + "))"
 
     def finding(value: Column) -> Column:
         def read_as(form: Format) -> Column:
             pseudonym = form.rewrite(value, F.sha2(F.lit(f"{form.kind}:{key}"), 256))
-            found = F.struct(F.lit(form.kind).alias("kind"), pseudonym.alias("pseudonym"))
+            found = F.struct(F.lit(form.kind), pseudonym).cast(_FINDING)
             return F.when(value.rlike(f"^(?:{form.pattern})$"), found)
 
         return F.coalesce(*map(read_as, formats))
 
-    def rewritten(values: Column, findings: Column) -> Column:
-        shown = F.zip_with(findings.pseudonym, values, lambda new, old: F.coalesce(new, old))
-        replaced = _interleaved(F.split("text", pattern), shown)
-        return F.struct(
-            F.when(F.size(values) > 0, replaced).otherwise(F.col("text")).alias("text"),
-            F.filter(findings, lambda found: found.pseudonym.isNotNull()).alias("findings"),
-        )
-
     def outcome(values: Column) -> Column:
-        return let(F.transform(values, finding), partial(rewritten, values))
+        # With a space in front, a piece comes before the first candidate wherever that stands.
+        pieces = F.split(F.concat(F.lit(" "), "text"), before_candidate)
+        rewritten = let(let(pieces, partial(_rewritten, finding, values)), _joined)
+        untouched = F.struct("text", F.array().cast(f"array<{_FINDING}>").alias("findings"))
+        return F.when(F.size(values) > 0, rewritten).otherwise(untouched)
 
     searched = F.when(F.col("text").rlike("[0-9@]"), F.col("text")).otherwise("")
-    return with_fields(docs, let(F.regexp_extract_all(searched, F.lit(pattern), 0), outcome))
+    return with_fields(docs, let(F.regexp_extract_all(searched, F.lit(before_candidate)), outcome))
+
+
+def _rewritten(finding: Callable[[Column], Column], values: Column, pieces: Column) -> Column:
+    """The pieces of a text with pseudonyms. Each but the first starts with one of the values."""
+
+    def rewrite(previous: Column, number: Column) -> Column:
+        value, piece = values[number - 1], pieces[number]
+
+        def replaced(found: Column) -> Column:
+            gone = F.when(found.pseudonym.isNull(), previous.overhang).otherwise(F.length(value))
+            text = F.concat_ws("", found.pseudonym, F.substr(piece, gone + 1))
+            return F.struct(text, found, F.greatest(gone - F.length(piece), F.lit(0))).cast(_PIECE)
+
+        return let(F.when(previous.overhang == 0, finding(value)), replaced)
+
+    first = F.struct(F.substr(pieces[0], F.lit(2)), F.lit(None), F.lit(0)).cast(_PIECE)
+    return running(F.sequence(F.lit(1), F.size(values)), first, rewrite)
+
+
+def _joined(pieces: Column) -> Column:
+    findings = F.filter(pieces.finding, lambda found: found.pseudonym.isNotNull())
+    return F.struct(F.array_join(pieces.text, "").alias("text"), findings.alias("findings"))
