@@ -97,3 +97,10 @@ def test_no_more_than_the_bound_of_examples_is_learned_from(spark):
     docs, labels = documents(spark, [""] * 500), labelling(spark, [(n, 0) for n in range(500)])
     untrained = toxicity.fit(docs, labels, Training(max_examples=40, epochs=0))
     assert values(untrained) == [(toxicity.INTERCEPT, pytest.approx(np.log(0.5 / 40.5)))]
+
+
+def test_many_texts_under_one_id_do_not_exceed_the_bound(spark):
+    docs = identified(spark, [(1, " " * length) for length in range(500)] + [(2, "")])
+    labels = labelling(spark, [(1, 0), (2, 0)])
+    untrained = toxicity.fit(docs, labels, Training(max_examples=2, epochs=0))
+    assert values(untrained) == [(toxicity.INTERCEPT, pytest.approx(np.log(0.5 / 2.5)))]

@@ -61,8 +61,9 @@ def fit(docs: DataFrame, labels: DataFrame, training: Training = Training()) ->
     """The model, as a table of `feature` and its non-zero `weight`.
 
     `labels` has `doc_id` and `toxic`, 0 or 1. Labels with a null in either are ignored, and a
-    document with several is toxic if any says so. Repeated documents count once. Without any
-    example the model is empty, and scores everything 0.
+    document with several is toxic if any says so. A label gives one example: of several rows
+    under its id, that with the least hash. Without any example the model is empty, and scores
+    everything 0.
     """
     known = labels.dropna(subset=["doc_id", "toxic"]).groupBy("doc_id")
     known = known.agg(F.max(F.col("toxic").cast("boolean")).alias("toxic"))
@@ -74,8 +75,9 @@ def fit(docs: DataFrame, labels: DataFrame, training: Training = Training()) ->
         examples = (
             docs.select("doc_id", "text")
             .join(F.broadcast(chosen), "doc_id")
-            .select(F.xxhash64("text", "doc_id").alias("draw"), valid_text(), "toxic")
-            .distinct()
+            .select("doc_id", "toxic", F.xxhash64("text", "doc_id").alias("draw"), valid_text())
+            .groupBy("doc_id", "toxic")
+            .agg(F.min_by("text", "draw").alias("text"), F.min("draw").alias("draw"))
             .repartitionById(shards, F.pmod("draw", F.lit(shards)).cast("int"))
             .sortWithinPartitions("draw")
         )
