@@ -49,6 +49,8 @@ def test_hostile_texts_come_back_unchanged_from_conversations_of_any_length(spar
     texts = values(formatted, "text")
     assert all(text.count("<s>") <= 8 and "[INST]" not in text for text in texts)
     assert sum(text.count("</s>") for text in texts) == len(rows)
+    declared = formatted.select("conv_id", "n_segments").distinct()
+    assert values(declared) == values(formatted.groupBy("conv_id").count())
 
     found = by_id(read_back(formatted), "conv_id")
     for conv_id, talk in talks.items():
@@ -97,6 +99,8 @@ def test_ties_nulls_repeated_rows_and_clashing_columns(spark, tokenizer):
         "<s>b<|says|>x</s>",
         "<s>a<|says|>last</s>",
     ]
+    digest = sha256(b"\ny\nb\nx\nb\nx\na\nlast\n").hexdigest()
+    assert values(read_back(segments), "conv_id", "n_turns", "turns_sha256") == [(None, 4, digest)]
     assert read_back(format_conversations(text_turns(spark, []), tokenizer)).isEmpty()
 
 

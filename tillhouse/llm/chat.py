@@ -20,10 +20,12 @@ from sentencepiece import SentencePieceProcessor
 
 from tillhouse.llm.batches import Batches, per_partition, per_text
 from tillhouse.llm.chat_parts import PART, ChatTemplate, Expansion, text_part
+from tillhouse.llm.columns import attach
 
 SEGMENT_TURNS = 256
 TRAINED_ROLE = "assistant"
 
+_DIGESTED = ("turns", "loss")
 _SUMMED = ("n_turns", "loss_chars", "formatted_chars", "n_tokens", "n_attachments")
 _READ_BACK = (
     "conv_id bigint, n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string, "
@@ -45,7 +47,7 @@ def format_conversations(
 ) -> DataFrame:
     """Format rows of (conv_id, turn, role, parts) into one row per segment of a conversation.
 
-    - `conv_id` and `segment`, by which a conversation's rows sort; most have only one
+    - `conv_id` and `segment`, by which a conversation's rows sort, and `n_segments`, mostly 1
     - `text`, with a placeholder for each attachment
     - `loss_spans`, the `start` and `end` of what the assistant says, in code points from 0
     - `attachments` in the order of their placeholders: `type`, `uri`, `start` and `n_tokens`
@@ -56,19 +58,20 @@ def format_conversations(
     content. A null role, part or list of parts is empty; null ids are one conversation.
     """
     parts = F.coalesce("parts", F.array().cast(f"array<{PART}>"))
+    number_range = F.coalesce(F.floor(F.col("turn") / segment_turns), F.lit(2**63 - 1))
     flat = turns.select(
-        F.col("conv_id").cast("long"),
+        F.struct("conv_id", number_range).cast("struct<conv_id: long, range: long>").alias("place"),
         "turn",
         F.coalesce("role", F.lit("")).alias("role"),
         template.flatten(F.transform(parts, expansion.visit)).alias("content"),
-        F.coalesce(F.floor(F.col("turn") / segment_turns), F.lit(2**63 - 1)).alias("range"),
     )
+    several = _several_segments(flat.select("place"), segment_turns)
 
     # Repeated turn numbers can crowd a range, which then takes several segments.
-    in_range = Window.partitionBy("conv_id", "range").orderBy("turn", "role", "content")
+    in_range = Window.partitionBy("place").orderBy("turn", "role", "content")
     flat = flat.withColumn("number", F.row_number().over(in_range) - 1)
     flat = flat.withColumn("overflow", F.floor(F.col("number") / segment_turns))
-    segment = ["conv_id", "range", "overflow"]
+    segment = ["place", "overflow"]
     earlier = Window.partitionBy(*segment).orderBy("number")
     earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
 
@@ -80,9 +83,10 @@ def format_conversations(
     moved = F.transform("content.attachments", lambda a: a.withField("start", a.start + start))
     turn = F.struct("number", "role", "text", span.alias("span"), moved.alias("attachments"))
     joined = placed.groupBy(*segment).agg(F.sort_array(F.collect_list(turn)).alias("turns"))
-    formatted = joined.select(
-        "conv_id",
-        F.struct("range", "overflow").alias("segment"),
+    formatted = joined.join(several, "place", "left").select(
+        "place.conv_id",
+        F.struct("place.range", "overflow").alias("segment"),
+        F.coalesce("n_segments", F.lit(1)).alias("n_segments"),
         F.array_join("turns.text", "").alias("text"),
         F.filter("turns", lambda turn: turn.role == TRAINED_ROLE).span.alias("loss_spans"),
         F.flatten("turns.attachments").alias("attachments"),
@@ -98,8 +102,9 @@ def read_back(formatted: DataFrame, template: ChatTemplate = ChatTemplate()) ->
     """Per conversation, digests of what its formatted text holds, to compare with the source.
 
     `turns_sha256` covers role, line feed, text and line feed of each parsed turn. `loss_sha256`
-    and `loss_chars` cover the unescaped text under the loss mask. A digest is sequential, so one
-    task streams through a conversation's segments, holding only a batch of them at a time.
+    and `loss_chars` cover the unescaped text under the loss mask. A conversation of one segment
+    is digested where it lies, and its text is not shuffled. A digest is sequential, so one task
+    streams through the segments of a longer one, holding only a batch of them at a time.
     """
 
     def masked(span: Column) -> Column:
@@ -108,17 +113,33 @@ def read_back(formatted: DataFrame, template: ChatTemplate = ChatTemplate()) ->
     def as_lines(turn: Column) -> Column:
         return F.concat(turn.role, F.lit("\n"), turn.text, F.lit("\n"))
 
-    ordered = formatted.repartition("conv_id").sortWithinPartitions("conv_id", "segment")
-    parsed = ordered.withColumn("turns", template.parse(F.col("text"))).select(
+    def condensed(name: str) -> Column:
+        digest = F.unhex(F.sha2(name, 256))
+        return F.when(F.col("is_whole"), digest).otherwise(F.col(name).cast("binary"))
+
+    parsed = formatted.withColumn("turns", template.parse(F.col("text"))).select(
         "conv_id",
+        "segment",
+        (F.col("n_segments") == 1).alias("is_whole"),
         F.size("turns").alias("n_turns"),
-        F.array_join(F.transform("turns", as_lines), "").alias("lines"),
+        F.array_join(F.transform("turns", as_lines), "").alias("turns"),
         F.array_join(F.transform("loss_spans", masked), "").alias("loss"),
         F.length("text").alias("formatted_chars"),
         "n_tokens",
         F.size("attachments").alias("n_attachments"),
     )
-    return per_partition(parsed, _digests, _READ_BACK)
+    parsed = parsed.withColumn("loss_chars", F.length("loss"))
+    parsed = parsed.withColumns({name: condensed(name) for name in _DIGESTED})
+    ordered = parsed.repartition("conv_id").sortWithinPartitions("conv_id", "segment")
+    return per_partition(ordered.drop("segment"), _digests, _READ_BACK)
+
+
+def _several_segments(places: DataFrame, segment_turns: int) -> DataFrame:
+    """Each `place` of the conversations that take more than one segment, with `n_segments`."""
+    conv_id = F.col("place.conv_id").alias("conv_id")
+    ranges = places.groupBy("place").agg(F.ceil(F.count("*") / segment_turns).alias("segments"))
+    totals = ranges.groupBy(conv_id).agg(F.sum("segments").alias("n_segments"))
+    return attach(ranges.select("place"), [conv_id], totals.where("n_segments > 1")).dropna()
 
 
 def _count_tokens(
@@ -129,14 +150,15 @@ def _count_tokens(
 
 
 def _digest(conv_id: int | None, segments: Iterator[dict]) -> dict:
-    turns, loss = hashlib.sha256(), hashlib.sha256()
-    sums = dict.fromkeys(_SUMMED, 0)
+    hashes, sums = {name: hashlib.sha256() for name in _DIGESTED}, dict.fromkeys(_SUMMED, 0)
     for segment in segments:
-        turns.update(segment["lines"].encode())
-        loss.update(segment["loss"].encode())
-        segment["loss_chars"] = len(segment["loss"])
+        for name, so_far in hashes.items():
+            so_far.update(segment[name])
         sums = {name: total + segment[name] for name, total in sums.items()}
-    digests = {"turns_sha256": turns.hexdigest(), "loss_sha256": loss.hexdigest()}
+    digests = {
+        f"{name}_sha256": (segment[name] if segment["is_whole"] else streamed.digest()).hex()
+        for name, streamed in hashes.items()
+    }
     return {"conv_id": conv_id} | sums | digests
 
 
