@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pathlib import Path
 from zlib import crc32
 
 import pytest
@@ -22,7 +21,7 @@ STATED_IN = {
 
 @pytest.mark.parametrize("query", STATED_IN)
 def test_query_returns_what_its_statement_does(spark, usual_tables, query):
-    statement = Path(queries.__file__).with_name(f"{STATED_IN[query]}.sql").read_text()
+    statement = queries.statement(STATED_IN[query])
     assert_same_rows(records(query(spark, usual_tables)), run_sql(statement, usual_tables))
 
 

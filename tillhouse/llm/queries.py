@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import logging
 import os
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -57,6 +58,11 @@ def tuned(spark: SparkSession) -> SparkSession:
     return configure(spark)
 
 
+def statement(name: str) -> str:
+    """The plain SQL beside this module that states a query's result, for DuckDB."""
+    return Path(__file__).with_name(f"{name}.sql").read_text(encoding="utf-8")
+
+
 def held_out() -> Column:
     """Whether a document is in the fifth that models never learn from."""
     return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
