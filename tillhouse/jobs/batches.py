@@ -12,7 +12,7 @@ from tillhouse.entities import Entity
 from tillhouse.jobs import gate, silver
 from tillhouse.jobs.gold import GoldTable
 from tillhouse.operators import marks
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import among, lookup
 from tillhouse.session import for_each
 from tillhouse.storage import changes
 from tillhouse.storage.lake import Lake
@@ -86,11 +86,15 @@ def restate_gold(
     cleared, barred, loaded = (rows.select(marks.BATCH) for rows in (cleared, barred, loaded))
     usable = cleared.union(loaded).subtract(barred.union(withdrawn))
     sources = batch_table(lake).read().select(*marks.BATCH, "source_name")
-    ahead = [F.col("ingest_date").alias("night"), F.col("source_name")]
 
     def restate(entity: Entity) -> None:
         own = F.col("entity") == entity.name
-        rows = lookup(lake.silver(entity).read(), usable.where(own), "batch_id", "inner")
+        rows = lake.silver(entity).read()
+        if batch_table(lake).is_empty():
+            rows, ahead = among(rows, usable.where(own), "batch_id"), []
+        else:
+            rows = lookup(rows, usable.where(own), "batch_id", "inner")
+            ahead = [F.col("ingest_date").alias("night"), F.col("source_name")]
         GoldTable(lake, silver.as_stored(lake, entity)).restate(rows, dates, ahead)
         lake.registry.mark(cleared.where(own).subtract(loaded), "LOADED")
 

@@ -27,8 +27,9 @@ from tillhouse.operators.frames import (
     per_entity,
     union_all,
 )
-from tillhouse.operators.joins import KeyFilter, lookup
+from tillhouse.operators.joins import KeyFilter
 from tillhouse.operators.manifests import as_declared, defined_fields
+from tillhouse.session import for_each
 from tillhouse.sources.manifest_documents import MANIFEST_SUFFIX
 from tillhouse.sources.objects import read_objects
 from tillhouse.storage.batch_files import read_hidden
@@ -76,24 +77,41 @@ class Intake:
         return held
 
     def report(self, held: DataFrame) -> DataFrame:
-        """Per channel, entity and date, the rows in silver, in `held` batches and in gold."""
-
-        def fates(rows: DataFrame, entity: Entity) -> DataFrame:
-            row = [*entity.key, "ingest_date", "batch_id"]
-            gold = GoldTable(self.lake, entity).read().select(*row, F.lit(1).alias("in_gold"))
+        """Per channel, entity and date, the rows in silver, in `held` batches and in gold.
+
+        After `run`, every row of gold is one of silver, so both are counted batch by batch. Rows
+        are matched by key only where several channels used one batch id on one date.
+        """
+        batch = ["ingest_date", "batch_id"]
+        origin = ["channel", *batch]
+
+        def counted(rows: DataFrame, group: Sequence[str], name: str) -> DataFrame:
+            return rows.groupBy(*group).agg(F.count("*").alias(name))
+
+        def fates(entity: Entity) -> DataFrame:
+            rows = silver.with_channel(self.lake.silver(entity).read(self.dates))
+            gold = GoldTable(self.lake, entity).read()
+            sent = materialize(counted(rows, origin, "silver_rows"))
+            shared = materialize(sent.groupBy(batch).count().where("count > 1").select(batch))
+            whole = counted(gold, batch, "gold_rows").join(shared, batch, "left_anti")
             waiting = held.where(F.col("entity") == entity.name).withColumnRenamed("entity", "held")
-            rows = lookup(silver.with_channel(rows).join(gold, row, "left"), waiting, "batch_id")
-            return rows.select("channel", "ingest_date", "held", "in_gold")
-
-        rows = per_entity({e: self.lake.silver(e).read(self.dates) for e in self.entities}, fates)
+            counts = sent.join(whole, batch, "left").join(waiting, "batch_id", "left")
+            if not shared.isEmpty():
+                rows, gold = (side.join(shared, batch, "left_semi") for side in (rows, gold))
+                loaded = rows.join(gold, [*entity.key, *batch], "left_semi")
+                matched = counted(loaded, origin, "gold_rows")
+                counts = counts.unionByName(matched, allowMissingColumns=True)
+            return counts.withColumn("entity", F.lit(entity.name))
+
+        counts = union_all(for_each(self.lake.spark, self.entities, fates))
         if not (table := events.event_table(self.lake)).is_empty():
             names = {"channel": F.lit("api"), "entity": F.lit("events")}
-            logged = table.read(self.dates).select("ingest_date").withColumns(names)
-            rows = rows.unionByName(logged, allowMissingColumns=True)
-        return rows.groupBy("channel", "entity", "ingest_date").agg(
-            F.count("*").alias("silver_rows"),
-            F.count("held").alias("held_rows"),
-            F.count("in_gold").alias("gold_rows"),
+            logged = counted(table.read(self.dates), ["ingest_date"], "silver_rows")
+            counts = counts.unionByName(logged.withColumns(names), allowMissingColumns=True)
+        counts = counts.withColumn("held_rows", F.when(F.isnotnull("held"), F.col("silver_rows")))
+        totals = ("silver_rows", "held_rows", "gold_rows")
+        return counts.groupBy("channel", "entity", "ingest_date").agg(
+            *(F.zeroifnull(F.sum(name)).alias(name) for name in totals)
         )
 
     def due(self, rows: DataFrame, column: str = "ingest_date") -> DataFrame:

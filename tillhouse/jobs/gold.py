@@ -67,12 +67,7 @@ class GoldTable(KeyedTable):
         `silver` holds all versions that gold may draw on, of any date. A key that has none left
         goes. Removals and upserts are published as one change.
         """
-        key, concerned = list(self.entity.key), on_dates("ingest_date", dates)
-        with Scratch(self.table.spark) as staging:
-            new, old = (rows.where(concerned).select(key) for rows in (silver, self.read()))
-            keys = staging.keep(new.union(old).distinct())
-            staged = newest(silver.join(keys, key, "left_semi"), self.entity, ahead=ahead)
-            self.publish(self.prepare_upsert(staging.keep(staged), keys))
+        self.publish(self.prepare_restatement(silver, on_dates("ingest_date", dates), ahead))
         self.refresh_statistics()
 
     def refresh_statistics(self) -> None:

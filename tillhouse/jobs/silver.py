@@ -11,7 +11,7 @@ from collections.abc import Collection, Sequence
 from datetime import date
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.entities import BATCH_COLUMNS, Entity
@@ -19,6 +19,7 @@ from tillhouse.functions.times import date_range, on_dates
 from tillhouse.operators import conform, marks, versions
 from tillhouse.operators.frames import EntityFrames, empty_frame, partition_values, union_all
 from tillhouse.operators.joins import lookup
+from tillhouse.operators.placement import TASK, Placement, batch_by_batch
 from tillhouse.session import for_each
 from tillhouse.storage import changes
 from tillhouse.storage.lake import Lake
@@ -213,66 +214,130 @@ class Cleaned(NamedTuple):
         own = delivery.batches.where(F.col("entity") == self.entity.name)
         own = own.select("batch_id", F.lit(delivery.channel).alias("channel"))
         stored = [with_channel(draft.table.read(dates, draft.base)) for draft in drafts]
-        kept, refused = (
-            draft.read().unionByName(rows.join(own, owner, "left_anti"), allowMissingColumns=True)
-            for draft, rows in zip(drafts, stored)
-        )
-        with Scratch(kept.sparkSession) as scratch:
-            if "batch_id" not in within:
+        tables = [draft.table for draft in drafts]
+        with Scratch(own.sparkSession) as scratch:
+            own = scratch.keep(own)
+            others = (rows.join(own, owner, "left_anti") for rows in stored)
+            kept, refused = (
+                draft.read().unionByName(rows, allowMissingColumns=True)
+                for draft, rows in zip(drafts, others)
+            )
+            if "batch_id" in within:
+                written = _draft_each(tables, kept, refused)
+            else:
                 group = [*self.entity.key, *within]
                 former = stored[0].join(own, owner, "left_semi")
                 touched = self.kept.select(group).union(former.select(group))
-                kept, refused = _compete(self.entity, kept, refused, touched, scratch)
-            silver, rejects = (
-                draft._replace(written=draft.table.draft(rows))
-                for draft, rows in zip(drafts, (kept, refused))
-            )
+                written = _compete(self.entity, tables, kept, refused, touched, scratch)
+        silver, rejects = (draft._replace(written=new) for draft, new in zip(drafts, written))
         return Cleaned(self.entity, silver, rejects, silver.read())
 
 
 def _clean(
     lake: Lake, entity: Entity, typed: DataFrame, within: Sequence[str], delivery: Delivery | None
 ) -> Cleaned:
-    """Write the winners, and then look for losers only among keys that came more than once."""
+    """Write the winners and the rejects; unless a key is hot, every row is shuffled once."""
 
-    def drafted(table: PublishedTable, rows: DataFrame) -> _Draft:
-        stamped = rows.withColumn("channel", F.lit(delivery.channel)) if delivery else rows
-        return _Draft(table, table.draft(stamped))
+    def stamped(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("channel", F.lit(delivery.channel)) if delivery else rows
+
+    tables = lake.silver(entity), lake.rejects(entity)
+    placement = Placement.by_date(typed, entity.key)
+    if _brings_together(placement, within):
+        rows = stamped(_decided(placement.deal(typed), entity, within))
+        silver, rejects = map(_Draft, tables, _draft_dealt(tables, rows))
+        return Cleaned(entity, silver, rejects, silver.read())
 
     sound = typed.where(F.isnull("reject_reason")).drop("reject_reason")
     winners = versions.newest(sound, entity, within, measures=[F.count("*").alias("deliveries")])
-    silver = drafted(lake.silver(entity), winners)
+    silver = _Draft(tables[0], tables[0].draft(stamped(winners)))
     kept = silver.read()
     losers = versions.superseded(sound, kept.where(F.col("deliveries") > 1), entity, within)
     duplicates = losers.withColumn("reject_reason", F.lit("duplicate_pk"))
     refused = typed.dropna(subset="reject_reason").unionByName(duplicates)
-    return Cleaned(entity, silver, drafted(lake.rejects(entity), refused), kept)
+    return Cleaned(entity, silver, _Draft(tables[1], tables[1].draft(stamped(refused))), kept)
+
+
+def _brings_together(placement: Placement, group: Sequence[str]) -> bool:
+    """Whether dealing by date puts all rivals into one task, and they fit into it."""
+    return "ingest_date" in group and not placement.crowded
+
+
+def _decided(dealt: DataFrame, entity: Entity, within: Sequence[str]) -> DataFrame:
+    """Winners with their `deliveries`, each loser once as a duplicate, and all unsound rows."""
+    reason = F.col("reject_reason")
+    rivals = Window.partitionBy(*entity.key, *within, reason, TASK)
+    rivals = rivals.orderBy(*versions.newest_first(dealt, entity))
+    everyone = rivals.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    ranked = dealt.withColumns(
+        {
+            "_place": F.row_number().over(rivals),
+            "_rank": F.rank().over(rivals),
+            "deliveries": F.count("*").over(everyone),
+        }
+    )
+    lost = F.when(F.col("_place") > 1, "duplicate_pk")
+    return (
+        ranked.where(reason.isNotNull() | (F.col("_place") == F.col("_rank")))
+        .withColumn("reject_reason", F.coalesce(reason, lost))
+        .drop("_place", "_rank", TASK)
+    )
 
 
 def _compete(
-    entity: Entity, kept: DataFrame, refused: DataFrame, touched: DataFrame, scratch: Scratch
-) -> tuple[DataFrame, DataFrame]:
+    entity: Entity,
+    tables: Sequence[PublishedTable],
+    kept: DataFrame,
+    refused: DataFrame,
+    touched: DataFrame,
+    scratch: Scratch,
+) -> list[Release]:
     """Choose anew among all versions of the touched keys, those that had lost included.
 
-    Of versions that are equal in everything, the retailer's own wins.
+    Of versions that are equal in everything, the retailer's own wins. Returns the drafts of silver
+    and of rejects.
     """
     group, reason = touched.columns, F.col("reject_reason")
     technical = {*entity.key, *BATCH_COLUMNS, "deliveries", "channel"}
     values = [name for name in kept.columns if name not in technical]
     standing = F.struct(versions.version(values), F.col("channel") == DATABASE, "channel")
-    contends = reason.isNull() | (reason == "duplicate_pk")
+    standing = F.when(reason.isNull() | (reason == "duplicate_pk"), standing)
+    wins = standing == F.col("_best")
+    verdict = F.when(~wins, "duplicate_pk").when(wins.isNull(), reason)
+
+    def decided(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("reject_reason", verdict).drop("_best").fillna(1, "deliveries")
+
     rows = kept.unionByName(refused, allowMissingColumns=True)
-    rows = rows.withColumn("_standing", F.when(contends, standing))
+    placement = Placement.by_date(rows, entity.key)
+    if _brings_together(placement, group):
+        marked = touched.withColumn("_touch", F.lit(True))
+        dealt = placement.deal(batch_by_batch(marked.unionByName(rows, allowMissingColumns=True)))
+        rivals = Window.partitionBy(*group, TASK)
+        best = F.max(F.when(F.isnull("_touch"), standing)).over(rivals)
+        best = F.when(F.bool_or("_touch").over(rivals), best)
+        rows = dealt.withColumn("_best", best).where(F.isnull("_touch")).drop("_touch", TASK)
+        return _draft_dealt(tables, decided(rows))
     contests = rows.join(touched, group, "left_semi").groupBy(group)
-    wins = F.col("_standing") == F.col("_best")
-    rows = scratch.keep(
-        lookup(rows, contests.agg(F.max("_standing").alias("_best")), group)
-        .withColumn("reject_reason", F.when(~wins, "duplicate_pk").when(wins.isNull(), reason))
-        .drop("_standing", "_best")
-        .fillna(1, "deliveries")
-    )
-    winners, others = rows.where(reason.isNull()), rows.where(reason.isNotNull())
-    return winners.drop("reject_reason"), others.drop("deliveries")
+    rows = scratch.keep(decided(lookup(rows, contests.agg(F.max(standing).alias("_best")), group)))
+    return _draft_each(tables, *_sides(rows))
+
+
+def _sides(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Of decided rows, those for silver and those for rejects."""
+    wins = F.isnull("reject_reason")
+    return rows.where(wins).drop("reject_reason"), rows.where(~wins).drop("deliveries")
+
+
+def _draft_each(tables: Sequence[PublishedTable], *sides: DataFrame) -> list[Release]:
+    return [table.draft(rows) for table, rows in zip(tables, sides)]
+
+
+def _draft_dealt(tables: Sequence[PublishedTable], rows: DataFrame) -> list[Release]:
+    """Draft silver and rejects from the tasks in which the rows were decided."""
+    silver, rejects = tables
+    written = silver.draft_with(rejects, rows, F.isnotnull("reject_reason"))
+    return [Release(0, side.schema, folders) for side, folders in zip(_sides(rows), written)]
 
 
 def _of_dates(raw: DataFrame, dates: Sequence[date] | None) -> DataFrame:

@@ -16,9 +16,11 @@ from pyspark.sql import functions as F
 
 from tillhouse.entities import Entity, Field, by_name
 from tillhouse.functions.logic import any_of, holds
-from tillhouse.operators.frames import EntityFrames, per_entity, union_all
+from tillhouse.functions.times import on_dates
+from tillhouse.operators.frames import EntityFrames, partition_values, per_entity, union_all
 from tillhouse.operators.joins import lookup
 from tillhouse.policy import FRESHNESS_DAYS, ROW_COUNT_TOLERANCE_PERCENT
+from tillhouse.storage.scratch import materialize
 
 WARNINGS = ("row_count_delta", "freshness_of_history")
 
@@ -52,13 +54,16 @@ def run_checks(
     `per` names further columns, such as the source, whose groups pass or fail separately.
     Parents are looked for in `parents`, or else among the rows being checked. Rows with a
     true `is_history` are part of a source's first load, and are expected to be old.
+
+    Faults are first looked for by keys and dates alone, and only then traced to their groups. So
+    the rows are read more than once, and should come from storage.
     """
-    unit = [*per, "ingest_date"]
-    keys = per_entity(silver, lambda rows, entity: _key_faults(rows, entity, unit))
+    unit, suspect = [*per, "ingest_date"], _may_repeat_keys(silver)
+    keys = per_entity(silver, lambda rows, entity: _key_faults(rows, entity, unit, suspect))
     totals = keys.groupBy("entity", *unit).agg(
         F.sum("copies").alias("row_count"),
         F.sum("incomplete").alias("null_check"),
-        F.count_if(F.col("copies") > 1).alias("duplicate_pk"),
+        F.count_if(suspect & (F.col("copies") > 1)).alias("duplicate_pk"),
         F.sum("stale").alias("freshness"),
         F.nullifzero(F.sum("history")).alias("freshness_of_history"),
     )
@@ -85,13 +90,26 @@ def run_checks(
     return checks.withColumn("status", status).withColumn("date_passed", passed)
 
 
-def _key_faults(rows: DataFrame, entity: Entity, unit: Sequence[str]) -> DataFrame:
+def _may_repeat_keys(silver: EntityFrames) -> Column:
+    """Whether the ingest date is unknown, or one on which some entity has a key twice."""
+
+    def repeats(rows: DataFrame, entity: Entity) -> DataFrame:
+        keys = rows.groupBy("ingest_date", *entity.key).agg(F.count("*").alias("copies"))
+        return keys.where(F.col("copies") > 1).select("ingest_date")
+
+    dates = partition_values(per_entity(silver, repeats), "ingest_date")
+    return F.isnull("ingest_date") | on_dates("ingest_date", dates)
+
+
+def _key_faults(rows: DataFrame, entity: Entity, unit: Sequence[str], suspect: Column) -> DataFrame:
+    """Counts per key on the `suspect` dates, and for all keys together on the others."""
     incomplete = any_of(F.col(field.name).isNull() for field in entity.fields if field.required)
     stale = F.lit(None).cast("boolean")
     if entity.event_time:
         stale = holds(F.datediff("ingest_date", entity.event_time) > FRESHNESS_DAYS)
     is_history = F.col("is_history") if "is_history" in rows.columns else F.lit(False)
-    keys = rows.groupBy(*unit, *entity.key).agg(
+    key = (F.when(suspect, F.col(name)).alias(name) for name in entity.key)
+    keys = rows.groupBy(*unit, *key).agg(
         F.count("*").alias("copies"),
         F.count_if(incomplete).alias("incomplete"),
         F.sum(F.when(stale.isNotNull(), stale & ~is_history).cast("int")).alias("stale"),
@@ -108,9 +126,12 @@ def _orphan_check(
             raise ValueError(f"{entity.name}.{link.name} cannot be checked without {link.parent}")
         known = parents[parent].groupBy(F.col(parent.key[0]).alias(link.name))
         arrivals = known.agg(F.min("ingest_date").alias("known_since"))
-        named = lookup(rows.groupBy(*unit, link.name).count(), arrivals, link.name)
-        in_time = F.col("known_since") <= F.col("ingest_date")
-        return named.select(*unit, F.when(in_time, 0).otherwise(F.col("count")).alias("orphans"))
+        mention = [link.name, "ingest_date"]
+        named = lookup(rows.select(mention).distinct(), arrivals, link.name)
+        in_time = holds(F.col("known_since") <= F.col("ingest_date"))
+        unknown = materialize(named.where(~in_time).select(*mention, F.lit(True).alias("_unknown")))
+        is_orphan = any_of([F.isnotnull("_unknown"), *map(F.isnull, mention)])
+        return lookup(rows, unknown, mention).select(*unit, is_orphan.cast("int").alias("orphans"))
 
     counts = union_all(orphans(field) for field in entity.fields if field.gated)
     return counts.groupBy(*unit).agg(

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tillhouse.entities import Entity
 from tillhouse.operators.frames import EntityFrames, partition_values
 from tillhouse.session import for_each
+from tillhouse.storage.scratch import materialize
 
 HOT_SHARE = 0.02
 SALTS_PER_PARTITION = 4
@@ -107,6 +108,16 @@ def lookup(
     return facts.join(details, [*keys, "_salt"], how).drop("_salt")
 
 
+def among(facts: DataFrame, wanted: DataFrame, on: str) -> DataFrame:
+    """The facts whose value of `on` is wanted, for facts that are cheap to read once more.
+
+    The unwanted values are found first. Where most are wanted, as most batches are, those are few
+    enough to broadcast long after the wanted ones are not, and the facts are not shuffled.
+    """
+    unwanted = facts.select(on).distinct().join(wanted.select(on), on, "left_anti")
+    return lookup(facts.where(F.isnotnull(on)), materialize(unwanted), on, "left_anti")
+
+
 def salted_lookup(
     facts: DataFrame, details: DataFrame, on: Sequence[str], spread_by: str, how: str = "left"
 ) -> DataFrame:

@@ -5,7 +5,8 @@ latest), then the greatest batch id, then the greatest values in column order. T
 total, so a rerun or a retried task always picks the same row.
 
 The choice is an aggregate, not a window: every task reduces a key to one row before the
-shuffle, so a key that was sent a billion times costs no more than any other.
+shuffle, so a key that was sent a billion times costs no more than any other. Only rows that a
+`Placement` has dealt out, and that are thus known to hold no such key, are ranked in a window.
 """
 
 from __future__ import annotations
@@ -33,6 +34,12 @@ def _value_columns(rows: DataFrame, entity: Entity) -> list[str]:
     return [name for name in entity.columns if name in present]
 
 
+def newest_first(rows: DataFrame, entity: Entity) -> list[Column]:
+    """The order of `version`, reversed and as the sort columns of a window."""
+    arrival = [F.desc("ingest_date"), F.desc_nulls_first("arrived_at"), F.desc("batch_id")]
+    return [*arrival, *map(F.desc, _value_columns(rows, entity))]
+
+
 def newest(
     rows: DataFrame,
     entity: Entity,

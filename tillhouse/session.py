@@ -17,6 +17,10 @@ Result = TypeVar("Result")
 
 MAX_CONCURRENT_JOBS = 8
 
+# Parquet rows take ten to twenty times their stored size in the task that sorts or groups them.
+SCAN_BYTES = 16 * MB
+SMALL_FILES_PER_SCAN = 64
+
 # Streams that may drop no late input remember their whole history. RocksDB keeps it on disk, in a
 # fixed amount of memory outside the heap, and checkpoints only what a micro-batch changed.
 STATE_ON_DISK = {
@@ -47,10 +51,11 @@ def _tuning(spark: SparkSession) -> dict[str, object]:
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": min(4096 * cores, 16 * MB),
         "spark.sql.adaptive.forceOptimizeSkewedJoin": True,
         "spark.sql.adaptive.skewJoin.skewedPartitionFactor": 2,
+        "spark.sql.files.maxPartitionBytes": SCAN_BYTES,
+        "spark.sql.files.openCostInBytes": SCAN_BYTES // SMALL_FILES_PER_SCAN,
         **STATE_ON_DISK,
     }
     on_one_machine = {
-        "spark.sql.files.openCostInBytes": MB,
         "spark.sql.shuffle.partitions": cores,
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": cores,
     }

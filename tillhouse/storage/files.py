@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 def write_parquet(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:
     """Write a new folder. Nobody learns its name before it is complete, so it needs no marker."""
     writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
-    writer.partitionBy(*partition_by).parquet(folder)
+    writer.partitionBy(*partition_by).parquet(folder, compression="zstd")
 
 
 class Files:

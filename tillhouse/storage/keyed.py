@@ -10,13 +10,15 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.entities import Entity
+from tillhouse.functions.logic import holds
 from tillhouse.functions.sizing import quotient
 from tillhouse.operators.frames import partition_values
-from tillhouse.operators.versions import newer_than, newest
+from tillhouse.operators.placement import TASK, Placement, batch_by_batch
+from tillhouse.operators.versions import newer_than, newest, newest_first
 from tillhouse.storage.lake import Lake
 from tillhouse.storage.published import Release
 
@@ -57,9 +59,7 @@ class KeyedTable:
 
         Passing the table's own rows lays it out afresh after it has outgrown its ranges.
         """
-        width = self._choose_width(rows)
-        latest = self._ranged(newest(rows, self.entity, ahead=ahead), width)
-        return self.table.prepare(latest, range_width=width)
+        return self._prepare(self._offered(rows, ahead), width=self._choose_width(rows))
 
     def prepare_merge(self, rows: DataFrame) -> Release:
         """Keep each key's newest version among the stored and these typed rows."""
@@ -67,7 +67,7 @@ class KeyedTable:
             return self.prepare_rebuild(rows)
         touched = self._ranges_of(rows)
         versions = rows.unionByName(self.table.read(touched), allowMissingColumns=True)
-        return self.table.prepare(self._ranged(newest(versions, self.entity)), touched)
+        return self._prepare(self._offered(versions), touched=touched)
 
     def prepare_upsert(self, staged: DataFrame, dropped: DataFrame | None = None) -> Release:
         """Put staged rows, one per key, in place of the stored ones, whichever is newer.
@@ -82,16 +82,71 @@ class KeyedTable:
         if dropped is not None:
             leaving = leaving.unionByName(dropped)
         touched = self._ranges_of(leaving)
-        staying = self.table.read(touched).join(leaving, key, "left_anti")
-        merged = self._ranged(staged).unionByName(staying, allowMissingColumns=True)
-        return self.table.prepare(merged, touched)
+        return self._prepare(self._offered(staged), self.table.read(touched), dropped, touched)
+
+    def prepare_restatement(
+        self, versions: DataFrame, concerned: Column, ahead: Sequence[Column] = ()
+    ) -> Release:
+        """Choose anew among `versions` for each key with a `concerned` row there or in the table.
+
+        Such a key goes if it has no version. All other keys stay as they are.
+        """
+        offered, key = self._offered(versions, ahead, concerned), list(self.entity.key)
+        if self.table.is_empty():
+            return self._prepare(offered, width=self._choose_width(versions))
+        new, old = (rows.where(concerned).select(key) for rows in (versions, self.read()))
+        touched = self._ranges_of(new.union(old))
+        stored = self.table.read(touched)
+        staying, dropped = stored.where(~holds(concerned)), stored.where(concerned).select(key)
+        return self._prepare(offered.where(self._range().isin(touched)), staying, dropped, touched)
+
+    def _offered(
+        self, rows: DataFrame, ahead: Sequence[Column] = (), reopens: Column | bool = True
+    ) -> DataFrame:
+        """Typed rows as candidates. They count only for keys that some row `reopens`."""
+        roles = [F.lit(False).alias("_stored"), F.lit(reopens).alias("_reopens")]
+        rank = [F.struct(*ahead).alias("_ahead")] if ahead else []
+        return rows.select(*self.entity.schema.names, *roles, *rank)
+
+    def _prepare(
+        self,
+        offered: DataFrame,
+        stored: DataFrame | None = None,
+        dropped: DataFrame | None = None,
+        touched: Sequence[int] | None = None,
+        width: int | None = None,
+    ) -> Release:
+        """Write the touched ranges, choosing each key's row in the task that writes it.
+
+        A key that is reopened or `dropped` gets its best candidate, if it has one. Any other keeps
+        its `stored` row.
+        """
+        rows, key = offered, self.entity.key
+        for others, role in ((stored, "_stored"), (dropped, "_reopens")):
+            if others is not None:
+                others = others.withColumn(role, F.lit(True))
+                rows = rows.unionByName(others, allowMissingColumns=True)
+        width = width or self.table.current().properties["range_width"]
+        rows = rows.withColumn(KEY_RANGE, self._range(width))
+        rank = [F.desc("_ahead")] if "_ahead" in rows.columns else []
+        order = [F.asc_nulls_last("_stored"), *rank, *newest_first(rows, self.entity)]
+
+        placement = Placement.of(rows, F.col(KEY_RANGE), key)
+        if placement.crowded:
+            # Spark applies this limit before the shuffle too, so a hot key is reduced in place.
+            alike = Window.partitionBy(*key, "_stored", "_reopens").orderBy(*order)
+            rows = rows.withColumn("_place", F.row_number().over(alike)).where("_place = 1")
+        rivals = Window.partitionBy(KEY_RANGE, *key, TASK).orderBy(*order)
+        everyone = rivals.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        is_best = (F.row_number().over(rivals) == 1) & ~F.col("_stored")
+        chosen = F.when(F.bool_or("_reopens").over(everyone), is_best).otherwise(F.col("_stored"))
+        rows = placement.deal(batch_by_batch(rows)).withColumn("_chosen", chosen).where("_chosen")
+        rows = rows.drop("_stored", "_reopens", "_ahead", "_place", "_chosen", TASK)
+        return self.table.prepare(rows, touched, rebalance=False, range_width=width)
 
     def _ranges_of(self, rows: DataFrame) -> list[int]:
         return [] if self.table.is_empty() else partition_values(rows, self._range())
 
-    def _ranged(self, rows: DataFrame, width: int | None = None) -> DataFrame:
-        return rows.select(*self.entity.schema.names, self._range(width).alias(KEY_RANGE))
-
     def _range(self, width: int | None = None) -> Column:
         width = width or self.table.current().properties["range_width"]
         return F.pmod(quotient(self._position(), width), MAX_RANGES).cast("int")

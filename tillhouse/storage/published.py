@@ -20,7 +20,7 @@ from threading import Lock
 from typing import Any
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -154,8 +154,34 @@ class PublishedTable:
         write_parquet(rows, f"{self.root}/{name}", self.partition_by)
         return Release(schema=rows.schema, folders=self._folders_of(name))
 
+    def draft_with(
+        self, other: PublishedTable, rows: DataFrame, for_other: Column
+    ) -> list[Sequence[str]]:
+        """Write drafts of this table and of another with the same partitions, in one pass.
+
+        The caller has spread the rows. Returns the folders of both drafts.
+        """
+        names = {table: table._files.new_name(f"{WRITE_COLUMN}=") for table in (self, other)}
+        own, others = (name.removeprefix(f"{WRITE_COLUMN}=") for name in names.values())
+        layout = WRITE_COLUMN, *self.partition_by
+        rows = rows.withColumn(WRITE_COLUMN, F.when(for_other, others).otherwise(own))
+        both = f"{self.root}/{self._files.new_name('_both-')}"
+        try:
+            write_parquet(rows.sortWithinPartitions(*layout, *self.sort_by), both, layout)
+            for table, name in names.items():
+                if self._files.exists(f"{both}/{name}"):
+                    table._files.make_folder(table.root)
+                    table._files.move(f"{both}/{name}", f"{table.root}/{name}")
+        finally:
+            self._files.remove(both)
+        return [table._folders_of(name) for table, name in names.items()]
+
     def prepare(
-        self, rows: DataFrame, partitions: Collection | None = None, **properties: Any
+        self,
+        rows: DataFrame,
+        partitions: Collection | None = None,
+        rebalance: bool = True,
+        **properties: Any,
     ) -> Release:
         """Draft rows that are to take the place of some or all partitions.
 
@@ -163,7 +189,7 @@ class PublishedTable:
         """
         base = self.current()
         nothing_listed = partitions is not None and not partitions
-        draft = Release(schema=rows.schema) if nothing_listed else self.draft(rows)
+        draft = Release(schema=rows.schema) if nothing_listed else self.draft(rows, rebalance)
         return base.followed_by(draft, partitions, **properties)
 
     def publish(self, release: Release) -> None:
