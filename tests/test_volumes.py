@@ -13,7 +13,8 @@ from tests.test_scale import plan_of
 from tillhouse.entities import ORDERS
 from tillhouse.jobs import channels, silver
 from tillhouse.jobs.gold import GoldTable
-from tillhouse.operators import conform
+from tillhouse.operators import audits, conform
+from tillhouse.operators.joins import among
 from tillhouse.storage import files, published, scratch
 
 MONDAY, TUESDAY = day("2026-03-02"), day("2026-03-03")
@@ -81,3 +82,24 @@ def test_channels_compete_for_a_hot_key(lake, small_tasks):
     rows = deliver(lake, "upload", [order(1, "SENT")])
     assert values(rows, "order_status", "channel") == [("SENT", "upload")]
     assert lake.rejects(ORDERS).read().count() == 1000
+
+
+def test_a_replay_and_its_comparison_with_the_state_before_shuffle_once(spark, lake, shuffles):
+    table, late = GoldTable(lake, ORDERS), {"on": TUESDAY, "batch": "withdrawn"}
+    rows = typed(spark, order(1), order(1, **late), order(2, **late), order(3, on=TUESDAY))
+
+    def owners(name):
+        found = table.read().select(F.lit("orders"), "order_id", "batch_id")
+        return found.toDF("entity", "row_key", name)
+
+    table.upsert(rows.where("order_id < 3"))
+    before, _ = owners("before"), shuffles()
+    table.restate(among(rows, frame(spark, BATCH, [("batch", "orders")]), "batch_id"), [TUESDAY])
+    assert shuffles() == 1
+    both = audits.side_by_side(before, owners("after"))
+    assert plan_of(both).count(") Exchange") == 1
+    assert values(both.drop("entity")) == [
+        (1, "withdrawn", "batch"),
+        (2, "withdrawn", None),
+        (3, None, "batch"),
+    ]

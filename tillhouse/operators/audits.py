@@ -14,6 +14,9 @@ from tillhouse.operators import conform
 from tillhouse.operators.frames import EntityFrames, per_entity, union_all
 from tillhouse.operators.versions import version
 
+# Keys that differ only in so many low bits are neighbours.
+NEIGHBOUR_BITS = 16
+
 
 def _batch_fates(raw: DataFrame, entity: Entity) -> DataFrame:
     """One pass groups the rows by batch, to count them, and by key, to find its newest batch."""
@@ -83,6 +86,20 @@ def key_audit(silver: DataFrame, gold: DataFrame, entity: Entity) -> DataFrame:
     return totals.select(or_zero(*totals.columns))
 
 
+def side_by_side(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The full join of two states that have one row per entity and integer `row_key`.
+
+    Neighbouring keys stay in one task. They tend to come from the same batches, so their rows
+    compress well both in the shuffle and where the result is stored.
+    """
+    identity = ["entity", "row_key"]
+    both = before.unionByName(after, allowMissingColumns=True)
+    states = [F.max(name).alias(name) for name in both.columns if name not in identity]
+    blocks = both.withColumn("_block", F.shiftright("row_key", NEIGHBOUR_BITS))
+    keys = blocks.repartition("entity", "_block").groupBy("row_key", "entity", "_block")
+    return keys.agg(*states).select(both.columns)
+
+
 def _profile(
     rows: DataFrame,
     fields: Sequence[Field],

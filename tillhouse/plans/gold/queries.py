@@ -15,7 +15,7 @@ from tillhouse.jobs.gold import GoldTable
 from tillhouse.jobs.silver import publish as publish_silver
 from tillhouse.operators import audits, customers, marks, sales
 from tillhouse.operators.frames import EntityFrames, per_entity
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import among
 from tillhouse.plans.calendar import (
     BACKFILL_FIRST,
     BACKFILL_LAST,
@@ -67,7 +67,7 @@ def backfill_to_gold(
         if entity in facts:
             backfill.BronzeTables(lake, entity).store(rows)
             loaded = marks.loaded_ids(lake.registry.log(), entity.name)
-            rows = lookup(rows, loaded, "batch_id", "left_semi")
+            rows = among(rows, loaded, "batch_id")
         return publish_silver(lake, entity, rows)
 
     def owners(name: str) -> DataFrame:
@@ -80,7 +80,7 @@ def backfill_to_gold(
     balances = audits.reconcile_batches(raw, inputs.manifests(), is_database_batch())
     withdrawn = materialize(balances.where(F.col("status") == "mismatch").select(marks.BATCH))
     backfill.replay_dates(lake, facts, date_range(first, last), withdrawn)
-    return before.join(owners("batch_after"), ["entity", "row_key"], "full")
+    return audits.side_by_side(before, owners("batch_after"))
 
 
 def gold_load_orders(
