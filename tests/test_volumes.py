@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from tests.support import at, day, frame, raw_frame, values
 from tests.test_scale import plan_of
+from tillhouse import session
 from tillhouse.entities import ORDERS
-from tillhouse.jobs import channels, silver
+from tillhouse.jobs import arrival, bronze, channels, silver
 from tillhouse.jobs.gold import GoldTable
 from tillhouse.operators import audits, conform
 from tillhouse.operators.joins import among
@@ -103,3 +104,15 @@ def test_a_replay_and_its_comparison_with_the_state_before_shuffle_once(spark, l
         (2, "withdrawn", None),
         (3, None, "batch"),
     ]
+
+
+def test_a_cluster_lists_folders_with_one_task_per_core(spark, monkeypatch):
+    monkeypatch.setattr(session, "is_local", lambda _: False)
+    settings = session.configure(spark.newSession()).conf
+    tasks = settings.get("spark.sql.sources.parallelPartitionDiscovery.parallelism")
+    assert int(tasks) == spark.sparkContext.defaultParallelism
+
+
+def test_bronze_is_not_listed_for_quarantine_if_no_batch_failed(lake, monkeypatch):
+    monkeypatch.setattr(bronze, "objects", lambda *_: pytest.fail("bronze was listed"))
+    arrival.quarantine_landed(lake, [MONDAY])

@@ -104,13 +104,22 @@ def intact_rows(
     return dict(zip(declared, for_each(lake.spark, declared, read)))
 
 
-def quarantine(lake: Lake, objects: DataFrame) -> None:
-    """Copy the objects of batches that failed validation, then alert once for each batch."""
+def _awaiting_quarantine(lake: Lake) -> DataFrame:
     alerted = alert_table(lake).read().where(F.col("cause") == "quarantine")
     handled = alerted.select(F.col("subject").alias("batch_id"))
+    return verdict_table(lake).read().where(~F.col("ok")).join(handled, "batch_id", "left_anti")
+
+
+def quarantine_landed(lake: Lake, dates: Sequence[date]) -> None:
+    """`quarantine` from the bronze of these dates, which is listed only if a batch has failed."""
+    if not _awaiting_quarantine(lake).isEmpty():
+        quarantine(lake, bronze.objects(lake, dates))
+
+
+def quarantine(lake: Lake, objects: DataFrame) -> None:
+    """Copy the objects of batches that failed validation, then alert once for each batch."""
     with Scratch(lake.spark) as scratch:
-        failed = verdict_table(lake).read().where(~F.col("ok"))
-        failed = scratch.keep(failed.join(handled, "batch_id", "left_anti"))
+        failed = scratch.keep(_awaiting_quarantine(lake))
         if failed.isEmpty():
             return
         folders = KeyFilter.of(failed, without_bucket(F.col("s3_prefix")))

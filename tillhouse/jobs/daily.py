@@ -273,7 +273,7 @@ class DailyRun:
         verdict, *_ = together(
             self.lake.spark,
             self._freshness,
-            lambda: arrival.quarantine(self.lake, bronze.objects(self.lake, dates)),
+            lambda: arrival.quarantine_landed(self.lake, dates),
             lambda: watermarks.advance(self.lake, self._manifests(self.batches(), dates)),
         )
         return verdict

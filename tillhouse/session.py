@@ -43,6 +43,7 @@ def _tuning(spark: SparkSession) -> dict[str, object]:
     The smallest shuffle partition grows with the cluster: a few cores are all kept busy even by
     a small shuffle, and thousands don't write a tiny file each. The skew factor is low because
     partitions are compared by compressed size, and the rows of one key compress very well.
+    Folders are listed by one task per core, not one each, since every task sends back a report.
     """
     cores = spark.sparkContext.defaultParallelism
     anywhere = {
@@ -53,12 +54,10 @@ def _tuning(spark: SparkSession) -> dict[str, object]:
         "spark.sql.adaptive.skewJoin.skewedPartitionFactor": 2,
         "spark.sql.files.maxPartitionBytes": SCAN_BYTES,
         "spark.sql.files.openCostInBytes": SCAN_BYTES // SMALL_FILES_PER_SCAN,
-        **STATE_ON_DISK,
-    }
-    on_one_machine = {
-        "spark.sql.shuffle.partitions": cores,
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": cores,
+        **STATE_ON_DISK,
     }
+    on_one_machine = {"spark.sql.shuffle.partitions": cores}
     return anywhere | on_one_machine if is_local(spark) else anywhere
 
 
