@@ -16,6 +16,7 @@ from tillhouse.jobs import arrival, bronze, channels, silver
 from tillhouse.jobs.gold import GoldTable
 from tillhouse.operators import audits, conform
 from tillhouse.operators.joins import among
+from tillhouse.sources.manifest_documents import TABLE_SCHEMA
 from tillhouse.storage import files, published, scratch
 
 MONDAY, TUESDAY = day("2026-03-02"), day("2026-03-03")
@@ -116,3 +117,13 @@ def test_a_cluster_lists_folders_with_one_task_per_core(spark, monkeypatch):
 def test_bronze_is_not_listed_for_quarantine_if_no_batch_failed(lake, monkeypatch):
     monkeypatch.setattr(bronze, "objects", lambda *_: pytest.fail("bronze was listed"))
     arrival.quarantine_landed(lake, [MONDAY])
+
+
+def test_the_rows_of_waiting_batches_are_shuffled_once(spark, lake, shuffles):
+    announced = {"batch_id": "batch", "entity": "orders", "ingest_date": MONDAY}
+    manifests = frame(spark, TABLE_SCHEMA, [announced])
+    lake.registry.mark(manifests, "VALIDATED")
+    raw = raw_frame(spark, ORDERS, [order(1), order(1, "HELD"), order(2, on=TUESDAY)])
+    account = silver.run_batches(lake, {ORDERS: raw}, manifests)
+    assert values(account, "ingest_date", "rows_in", "rows_out") == [(MONDAY, 2, 1)]
+    assert shuffles() == 1
