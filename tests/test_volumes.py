@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 from tests.support import at, day, frame, raw_frame, values
 from tests.test_scale import plan_of
 from tillhouse import session
-from tillhouse.entities import ORDERS
+from tillhouse.entities import ORDER_ITEMS, ORDERS
 from tillhouse.jobs import arrival, bronze, channels, silver
 from tillhouse.jobs.gold import GoldTable
-from tillhouse.operators import audits, conform
+from tillhouse.operators import audits, conform, products
 from tillhouse.operators.joins import among
 from tillhouse.sources.manifest_documents import TABLE_SCHEMA
 from tillhouse.storage import files, published, scratch
@@ -127,3 +127,17 @@ def test_the_rows_of_waiting_batches_are_shuffled_once(spark, lake, shuffles):
     account = silver.run_batches(lake, {ORDERS: raw}, manifests)
     assert values(account, "ingest_date", "rows_in", "rows_out") == [(MONDAY, 2, 1)]
     assert shuffles() == 1
+
+
+def item(key, quantity="2", on=MONDAY) -> tuple:
+    return key, 1, 5, quantity, "3.0", "1.5", "batch", on, None
+
+
+def test_more_lines_are_rolled_up_by_more_tasks(spark):
+    items = conform.sound_rows(raw_frame(spark, ORDER_ITEMS, [item(1), item(2)]), ORDER_ITEMS)
+    tree = frame(spark, "product_id long, department_id long, category_id long", [(5, 1, 1)])
+    orders, lines = typed(spark, order(1)), 700 * products.ROLLED_UP_LINES_PER_TASK
+    plan = plan_of(products.category_movement(orders, items, tree, item_count=lines))
+    assert len(re.findall(r"hashpartitioning\(order_id#\w+, 700\)", plan)) == 2
+    weeks = products.category_movement(orders, items, tree)
+    assert values(weeks, "units", "orders") == [(4, 1)] * 3

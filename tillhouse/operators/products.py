@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
@@ -18,6 +19,7 @@ from tillhouse.storage.scratch import materialize
 SHELF = ["department_id", "category_id"]
 PERIOD_DAYS = 28
 RANK_BLOCK_UNITS = 10_000
+ROLLED_UP_LINES_PER_TASK = 500_000
 
 
 def product_movement(lines: DataFrame, products: DataFrame, last_day: date) -> DataFrame:
@@ -55,19 +57,31 @@ def product_movement(lines: DataFrame, products: DataFrame, last_day: date) -> D
 
 
 def category_movement(
-    orders: DataFrame, items: DataFrame, tree: DataFrame, hot: HotKeys | None = None
+    orders: DataFrame,
+    items: DataFrame,
+    tree: DataFrame,
+    hot: HotKeys | None = None,
+    item_count: int | None = None,
 ) -> DataFrame:
     """Weekly sales per category, per department and in total, with shares and the week before.
 
     The join leaves each order's few category sums in one task. They are rolled up there, so
     distinct orders at every level are plain counts and need no shuffle of their own.
+
+    Those sums are tiny in a shuffle and large once rolled up, so the number of tasks follows from
+    the number of items. An upper bound in `item_count` spares counting them.
     """
+    item_count = items.count() if item_count is None else item_count
+    cores = items.sparkSession.sparkContext.defaultParallelism
+    tasks = max(math.ceil(item_count / ROLLED_UP_LINES_PER_TASK), cores)
     shelves = tree.select("product_id", *SHELF)
+    placed = orders.select("order_id", week_of("order_date").alias("week_start"))
     baskets = (
         sales.with_details(sales.order_lines(items), shelves, "product_id", hot)
         .groupBy("order_id", *SHELF)
         .agg(*sales.line_totals())
-        .join(orders.select("order_id", week_of("order_date").alias("week_start")), "order_id")
+        .repartition(tasks, "order_id")
+        .join(placed.repartition(tasks, "order_id"), "order_id")
     )
 
     def level(name: str, *kept: str) -> Column:

@@ -43,7 +43,8 @@ def category_movement(spark: SparkSession, data_dir: str) -> DataFrame:
     tree = sales.product_tree(_shelved_products(inputs), inputs.current(CATEGORIES))
     tree, hot = _for_joining_lines(inputs, tree)
     items = inputs.current(ORDER_ITEMS, ["order_item_subtotal"])
-    return products.category_movement(inputs.current(ORDERS, ["order_date"]), items, tree, hot)
+    orders = inputs.current(ORDERS, ["order_date"])
+    return products.category_movement(orders, items, tree, hot, inputs.raw(ORDER_ITEMS).count())
 
 
 def product_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
