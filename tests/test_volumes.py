@@ -14,10 +14,10 @@ from tillhouse import session
 from tillhouse.entities import ORDER_ITEMS, ORDERS
 from tillhouse.jobs import arrival, bronze, channels, silver
 from tillhouse.jobs.gold import GoldTable
-from tillhouse.operators import audits, conform, products
+from tillhouse.operators import audits, conform, products, versions
 from tillhouse.operators.joins import among
 from tillhouse.sources.manifest_documents import TABLE_SCHEMA
-from tillhouse.storage import files, published, scratch
+from tillhouse.storage import files, keyed, published, scratch
 
 MONDAY, TUESDAY = day("2026-03-02"), day("2026-03-03")
 BATCH = "batch_id string, entity string"
@@ -141,3 +141,17 @@ def test_more_lines_are_rolled_up_by_more_tasks(spark):
     assert len(re.findall(r"hashpartitioning\(order_id#\w+, 700\)", plan)) == 2
     weeks = products.category_movement(orders, items, tree)
     assert values(weeks, "units", "orders") == [(4, 1)] * 3
+
+
+def test_only_stored_rows_near_a_change_are_compared_with_it(spark, lake, monkeypatch):
+    table, compared = GoldTable(lake, ORDERS), []
+    table.upsert(typed(spark, order(1), order(20_000), order(40_000)))
+
+    def newer_than(rows, stored, entity):
+        compared.extend(values(stored, "order_id"))
+        return versions.newer_than(rows, stored, entity)
+
+    monkeypatch.setattr(keyed, "newer_than", newer_than)
+    changed = table.changes(typed(spark, order(1, "HELD", TUESDAY), order(2)))
+    assert values(changed, "order_id", "former.order_status") == [(1, "PAID"), (2, None)]
+    assert compared == [1]

@@ -17,6 +17,7 @@ from tillhouse.entities import Entity
 from tillhouse.functions.logic import holds
 from tillhouse.functions.sizing import quotient
 from tillhouse.operators.frames import partition_values
+from tillhouse.operators.joins import KeyFilter
 from tillhouse.operators.placement import TASK, Placement, batch_by_batch
 from tillhouse.operators.versions import newer_than, newest, newest_first
 from tillhouse.storage.lake import Lake
@@ -30,6 +31,9 @@ MIN_KEYS_PER_RANGE = 2**16
 FIRST_LOAD_RANGES = 256
 MAX_RANGES = 4096
 
+# Stored rows are compared with new ones only if they share a block of so many keys with one.
+KEYS_PER_BLOCK = 2**10
+
 
 class KeyedTable:
     """The table AREA/ENTITY of a lake. Its `prepare_` methods write a change for `publish`."""
@@ -51,7 +55,10 @@ class KeyedTable:
 
     def changes(self, rows: DataFrame) -> DataFrame:
         """Of typed rows, each key's newest if that is news to the table, with its `former` row."""
-        stored = self.table.read(self._ranges_of(rows))
+        stored = self.table.read(touched := self._ranges_of(rows))
+        if touched:
+            block = quotient(self._position().cast("bigint"), KEYS_PER_BLOCK)
+            stored = stored.where(KeyFilter.of(rows, block).admits(block))
         return newer_than(newest(rows, self.entity), stored, self.entity)
 
     def prepare_rebuild(self, rows: DataFrame, ahead: Sequence[Column] = ()) -> Release:
