@@ -14,6 +14,7 @@ from tillhouse import session
 from tillhouse.entities import ORDER_ITEMS, ORDERS
 from tillhouse.jobs import arrival, bronze, channels, silver
 from tillhouse.jobs.gold import GoldTable
+from tillhouse.jobs.sales_summary import SalesSummary
 from tillhouse.operators import audits, conform, products, versions
 from tillhouse.operators.joins import among
 from tillhouse.sources.manifest_documents import TABLE_SCHEMA
@@ -155,3 +156,10 @@ def test_only_stored_rows_near_a_change_are_compared_with_it(spark, lake, monkey
     changed = table.changes(typed(spark, order(1, "HELD", TUESDAY), order(2)))
     assert values(changed, "order_id", "former.order_status") == [(1, "PAID"), (2, None)]
     assert compared == [1]
+
+
+def test_the_sales_summary_stores_its_items_with_one_shuffle(spark, lake, shuffles):
+    summary, orders = SalesSummary(lake), raw_frame(spark, ORDERS, [order(1)])
+    summary.refresh(orders, raw_frame(spark, ORDER_ITEMS, [item(1), item(1, "5", TUESDAY)]))
+    assert shuffles("order_item_product_price") == 1
+    assert values(summary.table.read(), "line_count", "units") == [(1, 5)]
