@@ -163,3 +163,12 @@ def test_the_sales_summary_stores_its_items_with_one_shuffle(spark, lake, shuffl
     summary.refresh(orders, raw_frame(spark, ORDER_ITEMS, [item(1), item(1, "5", TUESDAY)]))
     assert shuffles("order_item_product_price") == 1
     assert values(summary.table.read(), "line_count", "units") == [(1, 5)]
+
+
+def test_silver_rows_that_will_be_stored_keep_their_dates_together(spark):
+    sent = [(key, status) for key in range(50) for status in ("PAID", "HELD")]
+    raw = raw_frame(spark, ORDERS, [order(*row, on) for row in sent for on in (MONDAY, TUESDAY)])
+    rows = versions.silver_rows(raw, ORDERS, by_date=True)
+    assert plan_of(rows).count(") Exchange") == 1
+    assert values(rows) == values(versions.silver_rows(raw, ORDERS))
+    assert len(set(values(rows.select("ingest_date", F.spark_partition_id())))) == 2

@@ -17,7 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.entities import BATCH_COLUMNS, Entity
-from tillhouse.operators.conform import sound_rows
+from tillhouse.operators.conform import sound_rows, with_typed_key
+from tillhouse.operators.placement import TASK, Placement
 
 PER_DATE = ("ingest_date",)
 PER_BATCH = ("ingest_date", "batch_id")
@@ -69,9 +70,20 @@ def _contenders(raw: DataFrame, entity: Entity, columns: Sequence[str] | None) -
     return rows.drop(*entity.columns[last + 1 :])
 
 
-def silver_rows(raw: DataFrame, entity: Entity, columns: Sequence[str] | None = None) -> DataFrame:
-    """The newest sound row per key and ingest date, with at least the given columns."""
-    return newest(_contenders(raw, entity, columns), entity, PER_DATE)
+def silver_rows(
+    raw: DataFrame, entity: Entity, columns: Sequence[str] | None = None, by_date: bool = False
+) -> DataFrame:
+    """The newest sound row per key and ingest date, with at least the given columns.
+
+    `by_date` is for rows that will be stored. They are measured first and, unless a key is hot,
+    chosen in tasks of bounded size that keep each date together, where they compress far better.
+    """
+    rows = _contenders(raw, entity, columns)
+    if by_date:
+        placement = Placement.by_date(with_typed_key(raw, entity), entity.key)
+        if not placement.crowded:
+            return newest(placement.deal(rows), entity, [*PER_DATE, TASK])
+    return newest(rows, entity, PER_DATE)
 
 
 def current_rows(raw: DataFrame, entity: Entity, columns: Sequence[str] | None = None) -> DataFrame:

@@ -14,7 +14,7 @@ from tillhouse.jobs import backfill, gold
 from tillhouse.jobs.gold import GoldTable
 from tillhouse.jobs.silver import publish as publish_silver
 from tillhouse.operators import audits, customers, marks, sales
-from tillhouse.operators.frames import EntityFrames, per_entity
+from tillhouse.operators.frames import per_entity
 from tillhouse.operators.joins import among
 from tillhouse.plans.calendar import (
     BACKFILL_FIRST,
@@ -31,14 +31,9 @@ from tillhouse.storage.lake import Lake
 from tillhouse.storage.scratch import materialize
 
 
-def _stored_silver(spark: SparkSession, data_dir: str) -> EntityFrames:
-    silver = Inputs(spark, data_dir).all_silver()
-    return dict(zip(silver, for_each(spark, silver.values(), materialize)))
-
-
 def gold_load_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the dates that pass the quality gate, and show which batches own gold's rows."""
-    lake, silver = Lake.create(spark), _stored_silver(spark, data_dir)
+    lake, silver = Lake.create(spark), Inputs(spark, data_dir).stored_silver()
     gold.load_behind_gate(lake, silver)
 
     def owners(rows: DataFrame, entity: Entity) -> DataFrame:
@@ -129,7 +124,7 @@ def gold_key_audit(
     spark: SparkSession, data_dir: str, last_date: date = LAST_INGEST_DATE
 ) -> DataFrame:
     """Load every entity in two loads that share a date, then audit the stored keys."""
-    lake, silver = Lake.create(spark), _stored_silver(spark, data_dir)
+    lake, silver = Lake.create(spark), Inputs(spark, data_dir).stored_silver()
     day, shared_date = F.col("ingest_date"), last_date - timedelta(days=1)
 
     def load_overlapping(entity: Entity) -> None:

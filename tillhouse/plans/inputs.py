@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +13,7 @@ from tillhouse.operators.joins import HotKeys, hot_parents
 from tillhouse.operators.manifests import latest_manifests
 from tillhouse.session import configure, for_each
 from tillhouse.sources.tables import read_table
+from tillhouse.storage.scratch import materialize
 
 
 def is_database_batch() -> Column:
@@ -59,6 +60,17 @@ class Inputs:
     def all_silver(self) -> dict[Entity, DataFrame]:
         return {entity: self.silver(entity) for entity in self.all_raw()}
 
+    def stored_silver(
+        self, columns: Callable[[Entity], Sequence[str]] | None = None
+    ) -> dict[Entity, DataFrame]:
+        """`all_silver`, with at least each entity's `columns`, stored to be read several times."""
+
+        def store(entity: Entity) -> DataFrame:
+            wanted = columns(entity) if columns else None
+            return materialize(versions.silver_rows(self.raw(entity), entity, wanted, by_date=True))
+
+        return dict(zip(RETAIL, for_each(self._spark, RETAIL, store)))
+
     def current(self, entity: Entity, columns: Sequence[str] | None = None) -> DataFrame:
         """What gold holds once all of silver is loaded."""
         return versions.current_rows(self.raw(entity), entity, columns)
