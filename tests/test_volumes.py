@@ -172,3 +172,11 @@ def test_silver_rows_that_will_be_stored_keep_their_dates_together(spark):
     assert plan_of(rows).count(") Exchange") == 1
     assert values(rows) == values(versions.silver_rows(raw, ORDERS))
     assert len(set(values(rows.select("ingest_date", F.spark_partition_id())))) == 2
+
+
+def test_a_large_date_is_cleaned_by_several_tasks_in_one_shuffle(lake, small_tasks, shuffles):
+    rows = [order(key, status) for key in range(600) for status in ("PAID", "HELD", "HELD")]
+    account = silver.run(lake, {ORDERS: raw_frame(lake.spark, ORDERS, rows)})
+    assert values(account, "exact_repeats", "duplicate_pk", "rows_out") == [(600, 600, 600)]
+    assert shuffles() == 1
+    assert len(lake.silver(ORDERS).read().inputFiles()) > 3
