@@ -180,3 +180,13 @@ def test_a_large_date_is_cleaned_by_several_tasks_in_one_shuffle(lake, small_tas
     assert values(account, "exact_repeats", "duplicate_pk", "rows_out") == [(600, 600, 600)]
     assert shuffles() == 1
     assert len(lake.silver(ORDERS).read().inputFiles()) > 3
+
+
+@pytest.mark.parametrize("copies", [1, 2000])
+def test_batches_are_reconciled_without_doubling_their_rows(spark, small_tasks, copies):
+    later = [order(1, None, TUESDAY, "later"), order(2, on=TUESDAY, batch="later")]
+    raw = raw_frame(spark, ORDERS, [*[order(1)] * copies, order(2), order(None), *later])
+    report = audits.reconcile_batches({ORDERS: raw}, frame(spark, TABLE_SCHEMA, []), F.lit(True))
+    assert "Expand" not in plan_of(report)
+    fates = values(report, "batch_id", "rejected_rows", "superseded_rows", "gold_rows")
+    assert fates == [("batch", 1, copies, 1), ("later", 1, 0, 1)]

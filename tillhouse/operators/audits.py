@@ -4,35 +4,49 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.entities import Entity, Field, by_name
+from tillhouse.entities import BATCH_COLUMNS, Entity, Field, by_name
 from tillhouse.functions import sketches, values
 from tillhouse.functions.logic import any_of, holds, or_zero
 from tillhouse.operators import conform
 from tillhouse.operators.frames import EntityFrames, per_entity, union_all
-from tillhouse.operators.versions import version
+from tillhouse.operators.placement import TASK, Placement
+from tillhouse.operators.versions import newest_first
+from tillhouse.session import for_each
 
 # Keys that differ only in so many low bits are neighbours.
 NEIGHBOUR_BITS = 16
+NEIGHBOURHOODS = 256
+
+
+def _neighbourhood(entity: Entity) -> Column:
+    """A small number that all versions of a key share, and integer keys with their neighbours."""
+    first = entity.field(entity.key[0])
+    is_number = first.type in ("int", "bigint")
+    block = F.shiftright(first.name, NEIGHBOUR_BITS) if is_number else F.col(first.name)
+    return F.pmod(F.hash(block), NEIGHBOURHOODS)
 
 
 def _batch_fates(raw: DataFrame, entity: Entity) -> DataFrame:
-    """One pass groups the rows by batch, to count them, and by key, to find its newest batch."""
-    sound, is_key = F.col("sound"), F.col("is_key")
+    """Mark each key's newest sound row, in tasks of bounded size, and count the rows by batch."""
+    sound = F.col("sound")
     judged = raw.withColumn("sound", conform.is_sound(conform.readings(raw, entity)))
-    judged = conform.with_typed_key(judged, entity)
-    groups = judged.groupingSets([entity.key, ["batch_id"]], *entity.key, "batch_id").agg(
-        (F.grouping("batch_id") == 1).alias("is_key"),
-        F.count("*").alias("bronze_rows"),
-        F.count_if(~sound).alias("rejected_rows"),
-        F.max(F.when(sound, version([]))).alias("newest"),
+    judged = conform.with_typed_key(judged, entity).select(*entity.key, *BATCH_COLUMNS, sound)
+    placement = Placement.of(judged, _neighbourhood(entity), entity.key)
+    if placement.crowded:
+        rows = judged.groupBy(judged.columns).agg(F.count("*").alias("copies"))
+    else:
+        rows = judged.withColumn("copies", F.lit(1))
+    rivals = Window.partitionBy(*entity.key, TASK)
+    place = F.row_number().over(rivals.orderBy(sound.desc(), *newest_first(judged, entity)))
+    batches = placement.deal(rows).withColumn("in_gold", sound & (place == 1)).groupBy("batch_id")
+    return batches.agg(
+        F.sum("copies").alias("bronze_rows"),
+        F.sum(F.when(~sound, F.col("copies"))).alias("rejected_rows"),
+        F.count_if("in_gold").alias("gold_rows"),
     )
-    owner = F.when(is_key, F.col("newest.batch_id")).otherwise(F.col("batch_id"))
-    counts = (F.sum(F.when(~is_key, F.col(n))).alias(n) for n in ("bronze_rows", "rejected_rows"))
-    batches = groups.where(~is_key | F.isnotnull("newest")).groupBy(owner.alias("batch_id"))
-    return batches.agg(*counts, F.count_if(is_key).alias("gold_rows"))
 
 
 def reconcile_batches(raw: EntityFrames, manifests: DataFrame, expected: Column) -> DataFrame:
@@ -43,8 +57,9 @@ def reconcile_batches(raw: EntityFrames, manifests: DataFrame, expected: Column)
     claims = manifests.where(F.col("entity").isin(*by_name(raw))).select(
         "entity", "batch_id", F.col("row_count").alias("manifest_rows"), expected.alias("expected")
     )
+    fates = for_each(manifests.sparkSession, raw, lambda e: per_entity({e: raw[e]}, _batch_fates))
     batches = (
-        per_entity(raw, _batch_fates)
+        union_all(fates)
         .join(claims, ["entity", "batch_id"], "full")
         .where(F.col("bronze_rows").isNotNull() | F.col("expected"))
         .fillna(0, ["bronze_rows", "rejected_rows", "gold_rows"])
