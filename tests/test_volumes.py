@@ -190,3 +190,17 @@ def test_batches_are_reconciled_without_doubling_their_rows(spark, small_tasks,
     assert "Expand" not in plan_of(report)
     fates = values(report, "batch_id", "rejected_rows", "superseded_rows", "gold_rows")
     assert fates == [("batch", 1, copies, 1), ("later", 1, 0, 1)]
+
+
+def test_a_first_gold_load_shuffles_its_rows_once(spark, lake, shuffles):
+    table = GoldTable(lake, ORDERS)
+    table.upsert(typed(spark, order(1), order(1, "HELD", TUESDAY), order(2)))
+    assert shuffles() == 1
+    assert values(table.read(), "order_id", "order_status") == [(1, "HELD"), (2, "PAID")]
+
+
+def test_a_hot_key_is_reduced_before_it_is_loaded(spark, lake, small_tasks, shuffles):
+    table = GoldTable(lake, ORDERS)
+    table.upsert(typed(spark, *(order(1, f"{n:04}") for n in range(1000)), order(2)))
+    assert shuffles() == 2
+    assert values(table.read(), "order_id", "order_status") == [(1, "0999"), (2, "PAID")]
