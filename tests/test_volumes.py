@@ -5,18 +5,20 @@ from __future__ import annotations
 import re
 from threading import Lock
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import at, day, frame, raw_frame, values
+from tests.support import arrow_table, at, day, frame, raw_frame, raw_schema, values
 from tests.test_scale import plan_of
 from tillhouse import session
-from tillhouse.entities import ORDER_ITEMS, ORDERS
+from tillhouse.entities import ORDER_ITEMS, ORDERS, RETAIL
 from tillhouse.jobs import arrival, bronze, channels, silver
 from tillhouse.jobs.gold import GoldTable
 from tillhouse.jobs.sales_summary import SalesSummary
 from tillhouse.operators import audits, conform, products, versions
 from tillhouse.operators.joins import among
+from tillhouse.plans.quality.queries import dq_gate
 from tillhouse.sources.manifest_documents import TABLE_SCHEMA
 from tillhouse.storage import files, keyed, published, scratch
 
@@ -204,3 +206,15 @@ def test_a_hot_key_is_reduced_before_it_is_loaded(spark, lake, small_tasks, shuf
     table.upsert(typed(spark, *(order(1, f"{n:04}") for n in range(1000)), order(2)))
     assert shuffles() == 2
     assert values(table.read(), "order_id", "order_status") == [(1, "0999"), (2, "PAID")]
+
+
+def test_the_gate_checks_stored_rows_and_chooses_no_versions_itself(spark, tmp_path, shuffles):
+    for entity in RETAIL:
+        rows = [order(1), order(1, "HELD"), order(2)] if entity == ORDERS else []
+        table = arrow_table(raw_schema(entity), rows)
+        pq.write_table(table, tmp_path / f"raw_{entity.name}.parquet")
+    results = dq_gate(spark, str(tmp_path))
+    assert values(results.where("failures > 0"), "check_name", "failures") == [
+        ("orphan_fk_orders", 2)
+    ]
+    assert shuffles() == 1

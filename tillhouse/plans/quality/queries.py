@@ -18,8 +18,7 @@ FACTS = (ORDERS, ORDER_ITEMS)
 
 def dq_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the gate's checks on every silver date, and store which dates may go to gold."""
-    inputs = Inputs(spark, data_dir)
-    silver = {entity: inputs.silver(entity, checked_columns(entity)) for entity in inputs.all_raw()}
+    silver = Inputs(spark, data_dir).stored_silver(checked_columns)
     return gate.run(Lake.create(spark), silver)
 
 
