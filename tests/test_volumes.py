@@ -218,3 +218,23 @@ def test_the_gate_checks_stored_rows_and_chooses_no_versions_itself(spark, tmp_p
         ("orphan_fk_orders", 2)
     ]
     assert shuffles() == 1
+
+
+@pytest.mark.parametrize(("sent", "copies"), [(2, 0), (1000, 1)])
+def test_a_raw_table_is_copied_only_for_a_hot_key(lake, small_tasks, monkeypatch, sent, copies):
+    copied = []
+
+    def write(rows, *where):
+        copied.extend(rows.columns)
+        files.write_parquet(rows, *where)
+
+    announced = {"batch_id": "batch", "entity": "orders", "ingest_date": MONDAY}
+    manifests = frame(lake.spark, TABLE_SCHEMA, [announced])
+    lake.registry.mark(manifests, "VALIDATED")
+    rows = [*(order(1, f"{n:04}") for n in range(sent)), order(None), order(2, on=TUESDAY)]
+    raw = lake.store("raw", raw_frame(lake.spark, ORDERS, rows))
+    monkeypatch.setattr(scratch, "write_parquet", write)
+    account = silver.run_batches(lake, {ORDERS: raw}, manifests, from_tables=True)
+    fates = values(account, "rows_in", "null_mandatory", "duplicate_pk", "rows_out")
+    assert fates == [(sent + 1, 1, sent - 1, 1)]
+    assert copied.count("order_status") == copies

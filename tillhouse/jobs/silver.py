@@ -54,11 +54,15 @@ def run(
     within: Sequence[str] = versions.PER_DATE,
     keep_added_columns: bool = False,
     delivery: Delivery | None = None,
+    from_tables: bool = False,
 ) -> DataFrame:
     """Process some or all ingest dates of each entity; returns the stored account of every row.
 
     A breaking schema change in any entity stops the job before anything is written. Columns
     that an entity doesn't define are dropped, unless `keep_added_columns` is set.
+
+    Raw rows are read once, into a typed copy. Those that come straight `from_tables`, in a columnar
+    format and unchanged during the job, are measured and counted where they lie instead.
     """
     if keep_added_columns:
         raw = {conform.with_added_columns(entity, rows): rows for entity, rows in raw.items()}
@@ -66,8 +70,9 @@ def run(
         conform.readings(rows, entity)
 
     def process(entity: Entity) -> DataFrame:
-        typed = scratch.keep(conform.judged_rows(_of_dates(raw[entity], dates), entity))
-        cleaned = _clean(lake, entity, typed, within, delivery)
+        rows = _of_dates(raw[entity], dates)
+        typed, placement = _typed(rows, entity, within, scratch, from_tables)
+        cleaned = _clean(lake, entity, typed, placement, within, delivery)
         if cleaned.dates() or delivery:
             cleaned.beside_others(delivery, dates, within).publish(dates)
         else:
@@ -89,8 +94,8 @@ def prepare(
 ) -> Cleaned:
     """Write silver rows and rejects without publishing them, so that they can be checked first."""
     with Scratch(lake.spark) as scratch:
-        typed = scratch.keep(conform.judged_rows(raw, entity))
-        return _clean(lake, entity, typed, within, delivery)
+        typed, placement = _typed(raw, entity, within, scratch)
+        return _clean(lake, entity, typed, placement, within, delivery)
 
 
 def publish(
@@ -130,7 +135,11 @@ def with_channel(rows: DataFrame) -> DataFrame:
 
 
 def run_batches(
-    lake: Lake, raw: EntityFrames, manifests: DataFrame, batch_ids: Sequence[str] | None = None
+    lake: Lake,
+    raw: EntityFrames,
+    manifests: DataFrame,
+    batch_ids: Sequence[str] | None = None,
+    from_tables: bool = False,
 ) -> DataFrame:
     """Process the ingest dates of those batches that wait for silver, and mark them TRANSFORMED.
 
@@ -143,7 +152,7 @@ def run_batches(
     pending = materialize(waiting.select(*marks.BATCH, "ingest_date"))
     account = empty_frame(lake.spark, AUDIT_SCHEMA)
     if dates := partition_values(pending, "ingest_date"):
-        account = run(lake, raw, dates)
+        account = run(lake, raw, dates, from_tables=from_tables)
         processed = F.col("entity").isin([entity.name for entity in raw])
         lake.registry.mark(pending.where(processed), "TRANSFORMED")
     counts = pending.groupBy("entity", "ingest_date").agg(F.count("*").alias("pending_batches"))
@@ -233,8 +242,29 @@ class Cleaned(NamedTuple):
         return Cleaned(self.entity, silver, rejects, silver.read())
 
 
+def _typed(
+    raw: DataFrame,
+    entity: Entity,
+    within: Sequence[str],
+    scratch: Scratch,
+    from_tables: bool = False,
+) -> tuple[DataFrame, Placement]:
+    """The judged rows and their tasks. A table is copied only if cleaning takes several passes."""
+    typed = conform.judged_rows(raw, entity)
+    if not from_tables:
+        typed = scratch.keep(typed)
+        return typed, Placement.by_date(typed, entity.key)
+    placement = Placement.by_date(conform.for_sizing(raw, entity), entity.key)
+    return typed if _brings_together(placement, within) else scratch.keep(typed), placement
+
+
 def _clean(
-    lake: Lake, entity: Entity, typed: DataFrame, within: Sequence[str], delivery: Delivery | None
+    lake: Lake,
+    entity: Entity,
+    typed: DataFrame,
+    placement: Placement,
+    within: Sequence[str],
+    delivery: Delivery | None,
 ) -> Cleaned:
     """Write the winners and the rejects; unless a key is hot, every row is shuffled once."""
 
@@ -242,7 +272,6 @@ def _clean(
         return rows.withColumn("channel", F.lit(delivery.channel)) if delivery else rows
 
     tables = lake.silver(entity), lake.rejects(entity)
-    placement = Placement.by_date(typed, entity.key)
     if _brings_together(placement, within):
         rows = stamped(_decided(placement.deal(typed), entity, within))
         silver, rejects = map(_Draft, tables, _draft_dealt(tables, rows))

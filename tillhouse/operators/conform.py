@@ -79,6 +79,12 @@ def with_typed_key(raw: DataFrame, entity: Entity) -> DataFrame:
     return raw.withColumns({reading.field.name: reading.value() for reading in key})
 
 
+def for_sizing(raw: DataFrame, entity: Entity) -> DataFrame:
+    """`with_typed_key`, and a constant of a hash's width in place of each personal value."""
+    hashes = {field.name: values.mask(F.lit("")) for field in entity.fields if field.personal}
+    return with_typed_key(raw, entity).withColumns(hashes)
+
+
 def is_complete(fields: Sequence[Reading]) -> Column:
     """Every required field has a value."""
     return all_of(reading.has_value() for reading in fields if reading.field.required)

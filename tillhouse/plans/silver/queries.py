@@ -69,7 +69,7 @@ def silver_pending_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     lake = Lake.create(spark, earlier_marks=inputs.table("registry_log"))
     manifests = inputs.manifests().where(is_database_batch())
-    account = silver.run_batches(lake, inputs.all_raw(), manifests)
+    account = silver.run_batches(lake, inputs.all_raw(), manifests, from_tables=True)
     return account.select("entity", "ingest_date", "pending_batches", "rows_in", "rows_out")
 
 
