@@ -238,3 +238,17 @@ def test_a_raw_table_is_copied_only_for_a_hot_key(lake, small_tasks, monkeypatch
     fates = values(account, "rows_in", "null_mandatory", "duplicate_pk", "rows_out")
     assert fates == [(sent + 1, 1, sent - 1, 1)]
     assert copied.count("order_status") == copies
+
+
+@pytest.mark.parametrize(("sent", "exchanges"), [(2, 1), (1000, 2)])
+def test_new_rows_meet_stored_ones_in_one_shuffle(spark, lake, small_tasks, sent, exchanges):
+    table = GoldTable(lake, ORDERS)
+    table.upsert(typed(spark, order(1), order(2), order(3, on=TUESDAY), order(5)))
+    corrections = (order(1, f"{n:04}", TUESDAY) for n in range(sent))
+    changed = table.changes(typed(spark, *corrections, *map(order, (2, 3, 4, 6, 6))))
+    assert len(re.findall(r"\) \w*Exchange", plan_of(changed))) == exchanges
+    assert values(changed, "order_id", "order_status", "former.ingest_date") == [
+        (1, f"{sent - 1:04}", MONDAY),
+        (4, "PAID", None),
+        (6, "PAID", None),
+    ]

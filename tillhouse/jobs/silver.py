@@ -170,7 +170,7 @@ def publish_by_business_date(lake: Lake, entity: Entity, raw: DataFrame) -> Publ
         sort_by=entity.key,
         schema=entity.schema.add("business_date", "date"),
     )
-    changed = versions.newer_than(versions.current_rows(raw, entity), table.read(), entity)
+    changed = versions.newer_than(conform.sound_rows(raw, entity), table.read(), entity)
     dated = changed.drop("former").withColumn("business_date", F.to_date(entity.event_time))
     changes.upsert(table, dated, entity.key)
     return table

@@ -12,29 +12,17 @@ from tillhouse.functions import sketches, values
 from tillhouse.functions.logic import any_of, holds, or_zero
 from tillhouse.operators import conform
 from tillhouse.operators.frames import EntityFrames, per_entity, union_all
-from tillhouse.operators.placement import TASK, Placement
+from tillhouse.operators.placement import NEIGHBOUR_BITS, TASK, Placement, neighbourhood
 from tillhouse.operators.versions import newest_first
 from tillhouse.session import for_each
 
-# Keys that differ only in so many low bits are neighbours.
-NEIGHBOUR_BITS = 16
-NEIGHBOURHOODS = 256
-
-
-def _neighbourhood(entity: Entity) -> Column:
-    """A small number that all versions of a key share, and integer keys with their neighbours."""
-    first = entity.field(entity.key[0])
-    is_number = first.type in ("int", "bigint")
-    block = F.shiftright(first.name, NEIGHBOUR_BITS) if is_number else F.col(first.name)
-    return F.pmod(F.hash(block), NEIGHBOURHOODS)
-
 
 def _batch_fates(raw: DataFrame, entity: Entity) -> DataFrame:
     """Mark each key's newest sound row, in tasks of bounded size, and count the rows by batch."""
     sound = F.col("sound")
     judged = raw.withColumn("sound", conform.is_sound(conform.readings(raw, entity)))
     judged = conform.with_typed_key(judged, entity).select(*entity.key, *BATCH_COLUMNS, sound)
-    placement = Placement.of(judged, _neighbourhood(entity), entity.key)
+    placement = Placement.of(judged, neighbourhood(entity), entity.key)
     if placement.crowded:
         rows = judged.groupBy(judged.columns).agg(F.count("*").alias("copies"))
     else:

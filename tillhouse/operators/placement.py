@@ -14,10 +14,16 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.entities import Entity
+
 TASK = "_task"
 KEY_BUCKETS = 64
 TASKS_PER_CORE = 2
 
+# Keys that differ only in so many low bits are neighbours.
+NEIGHBOUR_BITS = 16
+NEIGHBOURHOODS = 256
+
 # The session's partition sizes are of compressed rows, which take at least twice that in memory.
 EXPANSION = 2
 
@@ -69,6 +75,14 @@ class Placement(NamedTuple):
         return rows.withColumn(TASK, self.task).repartitionById(max(self.tasks, 2), TASK)
 
 
+def neighbourhood(entity: Entity) -> Column:
+    """A small number that all versions of a key share, and integer keys with their neighbours."""
+    first = entity.field(entity.key[0])
+    is_number = first.type in ("int", "bigint")
+    block = F.shiftright(first.name, NEIGHBOUR_BITS) if is_number else F.col(first.name)
+    return F.pmod(F.hash(block), NEIGHBOURHOODS)
+
+
 def batch_by_batch(rows: DataFrame) -> DataFrame:
     """Put each batch's rows side by side, so that a shuffle compresses their batch columns away."""
     return rows.sortWithinPartitions(F.hash("batch_id"))

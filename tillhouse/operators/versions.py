@@ -13,12 +13,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.entities import BATCH_COLUMNS, Entity
 from tillhouse.operators.conform import sound_rows, with_typed_key
-from tillhouse.operators.placement import TASK, Placement
+from tillhouse.operators.placement import TASK, Placement, batch_by_batch, neighbourhood
 
 PER_DATE = ("ingest_date",)
 PER_BATCH = ("ingest_date", "batch_id")
@@ -92,14 +92,30 @@ def current_rows(raw: DataFrame, entity: Entity, columns: Sequence[str] | None =
 
 
 def newer_than(rows: DataFrame, stored: DataFrame, entity: Entity) -> DataFrame:
-    """Of rows that are one per key, those that are new or newer than the stored version.
+    """Of typed rows, each key's newest if it is new or newer than the stored version.
 
-    That version is added as the struct `former`, which is null for a new key.
+    That version is added as the struct `former`, which is null for a new key. Both sides are
+    measured first and, unless a key is hot, then share a single shuffle.
     """
-    own_version = version(_value_columns(rows, entity))
-    known = stored.select(*entity.key, own_version.alias("former"))
-    newer = F.isnull("former") | (own_version > F.col("former"))
-    return rows.join(known, list(entity.key), "left").where(newer).select(*rows.columns, "former")
+    values = _value_columns(rows, entity)
+    columns = [name for name in entity.schema.names if name in rows.columns]
+
+    def beside_stored(offered: DataFrame) -> DataFrame:
+        known = stored.select(*columns, F.lit(True).alias("_stored"))
+        return offered.select(*columns, F.lit(False).alias("_stored")).unionByName(known)
+
+    placement = Placement.of(beside_stored(rows), neighbourhood(entity), entity.key)
+    both = beside_stored(newest(rows, entity) if placement.crowded else rows)
+    rivals = Window.partitionBy(*entity.key, TASK)
+    rivals = rivals.orderBy(*newest_first(rows, entity), F.desc("_stored"))
+    everyone = rivals.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    ranked = placement.deal(batch_by_batch(both)).withColumns(
+        {
+            "_news": (F.row_number().over(rivals) == 1) & ~F.col("_stored"),
+            "former": F.max(F.when(F.col("_stored"), version(values))).over(everyone),
+        }
+    )
+    return ranked.where("_news").select(*columns, "former")
 
 
 def superseded(

@@ -19,7 +19,7 @@ from tillhouse.functions.sizing import quotient
 from tillhouse.operators.frames import partition_values
 from tillhouse.operators.joins import KeyFilter
 from tillhouse.operators.placement import TASK, Placement, batch_by_batch
-from tillhouse.operators.versions import newer_than, newest, newest_first
+from tillhouse.operators.versions import newer_than, newest_first
 from tillhouse.storage.lake import Lake
 from tillhouse.storage.published import Release
 
@@ -59,7 +59,7 @@ class KeyedTable:
         if touched:
             block = quotient(self._position().cast("bigint"), KEYS_PER_BLOCK)
             stored = stored.where(KeyFilter.of(rows, block).admits(block))
-        return newer_than(newest(rows, self.entity), stored, self.entity)
+        return newer_than(rows, stored, self.entity)
 
     def prepare_rebuild(self, rows: DataFrame, ahead: Sequence[Column] = ()) -> Release:
         """Make each key's newest typed row the whole table, in ranges chosen to fit them.
