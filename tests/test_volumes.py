@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import re
+from datetime import timedelta
+from hashlib import sha256
 from threading import Lock
 
 import pyarrow.parquet as pq
@@ -12,12 +14,13 @@ from pyspark.sql import functions as F
 from tests.support import arrow_table, at, day, frame, raw_frame, raw_schema, values
 from tests.test_scale import plan_of
 from tillhouse import session
-from tillhouse.entities import ORDER_ITEMS, ORDERS, RETAIL
+from tillhouse.entities import CUSTOMERS, ORDER_ITEMS, ORDERS, RETAIL
 from tillhouse.jobs import arrival, bronze, channels, silver
 from tillhouse.jobs.gold import GoldTable
 from tillhouse.jobs.sales_summary import SalesSummary
 from tillhouse.operators import audits, conform, products, versions
 from tillhouse.operators.joins import among
+from tillhouse.operators.placement import Placement
 from tillhouse.plans.quality.queries import dq_gate
 from tillhouse.sources.manifest_documents import TABLE_SCHEMA
 from tillhouse.storage import files, keyed, published, scratch
@@ -252,3 +255,32 @@ def test_new_rows_meet_stored_ones_in_one_shuffle(spark, lake, small_tasks, sent
         (4, "PAID", None),
         (6, "PAID", None),
     ]
+
+
+def customer(key, password, on=MONDAY) -> tuple:
+    """The person, and every password passed here, is made up for the tests."""
+    return key, "Al", "Bo", "al@shop.example", password, None, None, None, None, "batch", on, None
+
+
+def hashed(text: str) -> str:
+    return sha256(text.encode()).hexdigest()
+
+
+def test_hashes_reach_silver_as_bytes_and_are_stored_as_text(spark, lake, shuffles):
+    raw = raw_frame(spark, CUSTOMERS, [customer(1, "first"), customer(2, None)])
+    silver.run(lake, {CUSTOMERS: raw}, from_tables=True)
+    assert shuffles("_digest_customer_password") == 1
+    assert values(lake.silver(CUSTOMERS).read(), "customer_password") == [None, hashed("first")]
+
+
+def test_values_that_are_no_hashes_are_dealt_unchanged(spark):
+    texts = [None, "", "abc", "plain text", hashed("a"), hashed("a").upper(), hashed("a") + "\n"]
+    rows = frame(spark, "key long, text string", enumerate(texts))
+    dealt = Placement.of(rows, F.lit(0), ["key"]).deal(rows, ["text", "absent"])
+    assert values(dealt, "key", "text") == list(enumerate(texts))
+
+
+def test_small_dates_do_not_fill_a_task_between_them(spark, small_tasks):
+    dates = [MONDAY + timedelta(days=n) for n in range(8)]
+    rows = typed(spark, *(order(key, on=on) for key in range(50) for on in dates))
+    assert Placement.by_date(rows, ORDERS.key).tasks == 4

@@ -113,6 +113,11 @@ class Entity:
         """The columns that name a parent."""
         return [field for field in self.fields if field.parent]
 
+    @property
+    def masked(self) -> list[str]:
+        """The columns that hold a hash once they have left bronze."""
+        return [field.name for field in self.fields if field.personal]
+
     @property
     def is_personal(self) -> bool:
         return any(field.personal for field in self.fields)

@@ -273,7 +273,7 @@ def _clean(
 
     tables = lake.silver(entity), lake.rejects(entity)
     if _brings_together(placement, within):
-        rows = stamped(_decided(placement.deal(typed), entity, within))
+        rows = stamped(_decided(placement.deal(typed, entity.masked), entity, within))
         silver, rejects = map(_Draft, tables, _draft_dealt(tables, rows))
         return Cleaned(entity, silver, rejects, silver.read())
 
@@ -341,7 +341,8 @@ def _compete(
     placement = Placement.by_date(rows, entity.key)
     if _brings_together(placement, group):
         marked = touched.withColumn("_touch", F.lit(True))
-        dealt = placement.deal(batch_by_batch(marked.unionByName(rows, allowMissingColumns=True)))
+        both = batch_by_batch(marked.unionByName(rows, allowMissingColumns=True))
+        dealt = placement.deal(both, entity.masked)
         rivals = Window.partitionBy(*group, TASK)
         best = F.max(F.when(F.isnull("_touch"), standing)).over(rivals)
         best = F.when(F.bool_or("_touch").over(rivals), best)

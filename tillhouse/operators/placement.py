@@ -15,11 +15,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.entities import Entity
+from tillhouse.functions.values import looks_masked
 
 TASK = "_task"
 KEY_BUCKETS = 64
 TASKS_PER_CORE = 2
 
+# Partitions that share a task fill only this much of it: more could spill, and enlarges no file.
+SHARED_FILL = 0.25
+
 # Keys that differ only in so many low bits are neighbours.
 NEIGHBOUR_BITS = 16
 NEIGHBOURHOODS = 256
@@ -52,7 +56,7 @@ class Placement(NamedTuple):
         limit = _in_memory(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes")
         least = _in_memory(spark, "spark.sql.adaptive.coalescePartitions.minPartitionSize")
         wanted = TASKS_PER_CORE * spark.sparkContext.defaultParallelism
-        share = min(max(sum(size for _, size, _ in sizes) / wanted, least), limit)
+        share = min(max(sum(size for _, size, _ in sizes) / wanted, least), limit * SHARED_FILL)
 
         spans, last, filled = {0: (0, 1)}, 0, 0
         for number, size, _ in sorted(sizes):
@@ -70,9 +74,20 @@ class Placement(NamedTuple):
     def by_date(cls, rows: DataFrame, key: Sequence[str]) -> Placement:
         return cls.of(rows, F.unix_date("ingest_date"), key)
 
-    def deal(self, rows: DataFrame) -> DataFrame:
-        """Send rows to their tasks. Groups and windows that include `TASK` shuffle no further."""
-        return rows.withColumn(TASK, self.task).repartitionById(max(self.tasks, 2), TASK)
+    def deal(self, rows: DataFrame, masked: Sequence[str] = ()) -> DataFrame:
+        """Send rows to their tasks. Groups and windows that include `TASK` shuffle no further.
+
+        A shuffle hardly compresses hex digits, so hashes in `masked` columns travel as bytes, at
+        half the size. Every value arrives unchanged, also one that is no hash.
+        """
+        rows = rows.withColumn(TASK, self.task)
+        packed, unpacked = {}, {}
+        for name in (name for name in masked if name in rows.columns):
+            is_hash, digest = looks_masked(F.col(name)), f"_digest_{name}"
+            packed |= {name: F.when(~is_hash, F.col(name)), digest: F.when(is_hash, F.unhex(name))}
+            unpacked[name] = F.coalesce(name, F.lower(F.hex(digest)))
+        dealt = rows.withColumns(packed).repartitionById(max(self.tasks, 2), TASK)
+        return dealt.withColumns(unpacked).select(rows.columns)
 
 
 def neighbourhood(entity: Entity) -> Column:

@@ -30,7 +30,8 @@ def _published(spark: SparkSession, data_dir: str, entity: Entity, dates: Dates)
 
 def silver_run_all(spark: SparkSession, data_dir: str, dates: Dates = None) -> DataFrame:
     """Clean all entities, and show per ingest date where each raw row ended up."""
-    return silver.run(Lake.create(spark), Inputs(spark, data_dir).all_raw(), dates)
+    lake, raw = Lake.create(spark), Inputs(spark, data_dir).all_raw()
+    return silver.run(lake, raw, dates, from_tables=True)
 
 
 def silver_orders(spark: SparkSession, data_dir: str, dates: Dates = None) -> DataFrame:
