@@ -284,3 +284,12 @@ def test_small_dates_do_not_fill_a_task_between_them(spark, small_tasks):
     dates = [MONDAY + timedelta(days=n) for n in range(8)]
     rows = typed(spark, *(order(key, on=on) for key in range(50) for on in dates))
     assert Placement.by_date(rows, ORDERS.key).tasks == 4
+
+
+def test_hashes_reach_gold_as_bytes_and_are_stored_as_text(spark, lake, shuffles):
+    sent = [customer(1, "first"), customer(1, "second", TUESDAY), customer(2, None)]
+    rows = versions.silver_rows(raw_frame(spark, CUSTOMERS, sent), CUSTOMERS, by_date=True)
+    table = GoldTable(lake, CUSTOMERS)
+    table.upsert(scratch.materialize(rows))
+    assert shuffles("_digest_customer_password") == 2
+    assert values(table.read(), "customer_password") == [None, hashed("second")]

@@ -82,7 +82,7 @@ def silver_rows(
     if by_date:
         placement = Placement.by_date(with_typed_key(raw, entity), entity.key)
         if not placement.crowded:
-            return newest(placement.deal(rows), entity, [*PER_DATE, TASK])
+            return newest(placement.deal(rows, entity.masked), entity, [*PER_DATE, TASK])
     return newest(rows, entity, PER_DATE)
 
 
@@ -109,7 +109,7 @@ def newer_than(rows: DataFrame, stored: DataFrame, entity: Entity) -> DataFrame:
     rivals = Window.partitionBy(*entity.key, TASK)
     rivals = rivals.orderBy(*newest_first(rows, entity), F.desc("_stored"))
     everyone = rivals.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    ranked = placement.deal(batch_by_batch(both)).withColumns(
+    ranked = placement.deal(batch_by_batch(both), entity.masked).withColumns(
         {
             "_news": (F.row_number().over(rivals) == 1) & ~F.col("_stored"),
             "former": F.max(F.when(F.col("_stored"), version(values))).over(everyone),

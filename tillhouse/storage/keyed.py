@@ -147,7 +147,8 @@ class KeyedTable:
         everyone = rivals.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         is_best = (F.row_number().over(rivals) == 1) & ~F.col("_stored")
         chosen = F.when(F.bool_or("_reopens").over(everyone), is_best).otherwise(F.col("_stored"))
-        rows = placement.deal(batch_by_batch(rows)).withColumn("_chosen", chosen).where("_chosen")
+        rows = placement.deal(batch_by_batch(rows), self.entity.masked)
+        rows = rows.withColumn("_chosen", chosen).where("_chosen")
         rows = rows.drop("_stored", "_reopens", "_ahead", "_place", "_chosen", TASK)
         return self.table.prepare(rows, touched, rebalance=False, range_width=width)
 
